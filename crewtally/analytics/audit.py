@@ -45,7 +45,7 @@ def overlapping_visits(services: DataFrame) -> DataFrame:
 
 
 def target_bunching(bonus: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """How often each worker's rows end just on the target rather than just under it, and others'."""
+    """How often each worker, and everyone else, ends just on the target rather than just under."""
     whole_margin = F.floor(target_margin(policy))
     workers = materialize(
         bonus.groupBy("worker_id").agg(
@@ -73,17 +73,12 @@ def bonus_audit_sample(bonus: DataFrame, one_in: int = 10, seed: int = 0) -> Dat
     ``weight`` scales a drawn row up to its stratum.
     """
     stratum = ["branch", "fortnight"]
-    population = materialize(
-        bonus.where("gross_bonus > 0").select(
-            *BONUS_KEY,
-            "gross_bonus",
-            *named(fortnight=fortnight_id("business_date"), lot=F.xxhash64(F.lit(seed), *BONUS_KEY)),
-        )
-    )
-    sizes = population.groupBy(*stratum).agg(
+    draw = named(fortnight=fortnight_id("business_date"), lot=F.xxhash64(F.lit(seed), *BONUS_KEY))
+    paid = materialize(bonus.where("gross_bonus > 0").select(*BONUS_KEY, "gross_bonus", *draw))
+    sizes = paid.groupBy(*stratum).agg(
         *named(stratum_rows="count(*)", drawn=f"(count(*) - 1) DIV {one_in:d} + 1")
     )
-    in_turn = running_sum(population, stratum, ["lot", *BONUS_KEY], turn=F.lit(1))
+    in_turn = running_sum(paid, stratum, ["lot", *BONUS_KEY], turn=F.lit(1))
     return (
         lookup(in_turn, sizes, stratum)
         .where("turn <= drawn")

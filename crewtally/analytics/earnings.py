@@ -11,7 +11,7 @@ from crewtally.sources.scratch import materialize
 
 
 def bonus_cost_rollup(bonus: DataFrame) -> DataFrame:
-    """Cost, workers and earners by fortnight, branch and vehicle, with subtotals named by ``level``.
+    """Cost, workers and earners by fortnight, branch and vehicle, with a ``level`` per subtotal.
 
     The subtotals are first taken per worker, which turns distinct counts into plain ones.
     """
@@ -69,9 +69,9 @@ def target_streaks(bonus: DataFrame) -> DataFrame:
     """Each worker's longest and current run of scored days on target. Days off end no run."""
     days = bonus.groupBy(*WORKER_DAY).agg(*named(hit="bool_or(target_bonus > 0)"))
     # A run is a miss and the hits that follow it. A worker has one row per date here.
-    misses = F.count_if(~F.col("hit")).over(Window.partitionBy("worker_id").orderBy("business_date"))
+    so_far = Window.partitionBy("worker_id").orderBy("business_date")
     runs = (
-        days.withColumn("run", misses)
+        days.withColumn("run", F.count_if(~F.col("hit")).over(so_far))
         .groupBy("worker_id", "run")
         .agg(
             *named(

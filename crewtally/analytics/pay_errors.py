@@ -21,6 +21,7 @@ from crewtally.operators.worker_days import (
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.schemas import TICKET
+from crewtally.sources.scratch import materialize
 
 
 def unrostered_tickets(
@@ -31,29 +32,15 @@ def unrostered_tickets(
     ``night_spillover`` marks work done after midnight on a rostered night shift, which is lost
     only because the worker has no roster row for the new date.
     """
-    # A roster row speaks for its own date and, if it is a night shift, for the next morning.
-    days_later = F.explode(F.sequence(F.lit(0), is_night_shift().cast("int")))
-    cover = (
-        dated_shifts(shifts)
-        .withColumn("days_later", days_later)
-        .groupBy("worker_id", F.date_add("shift_date", "days_later").alias("shift_date"))
-        .agg(
-            *named(
-                rostered="bool_or(days_later = 0)",
-                night_end_s="max(if(days_later = 1, end_s, NULL))",
-            )
-        )
-    )
     reason = (
         F.when(F.col("worker_id").isNull(), "no_worker")
         .when(F.col("opened_at").isNull(), "no_opening")
-        .when(F.col("opened_at") < at_time("shift_date", "night_end_s"), "night_spillover")
+        .when(F.col("spillover"), "night_spillover")
         .otherwise("no_roster")
     )
-    tickets = services.where(is_countable()).withColumn("shift_date", day_of("opened_at"))
     return (
-        lookup(tickets, cover, ROSTER_DAY)
-        .where("rostered IS NOT TRUE")
+        _with_roster_cover(services, shifts)
+        .where("NOT rostered")
         .select(
             "service_id",
             "worker_id",
@@ -64,21 +51,43 @@ def unrostered_tickets(
     )
 
 
-def duplicate_overpayment(
+def night_spillover_backpay(
     services: DataFrame,
     shifts: DataFrame,
     excluded_workers: DataFrame,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Worker-days whose bonus would differ if copied ticket and roster rows counted once."""
+    """Worker-days whose bonus would differ if night-spillover tickets counted for their shift.
+
+    ``owed`` can be negative, as when a recovered swap lowers a car's multiplier.
+    """
+    nights = dated_shifts(shifts).where(is_night_shift())
+    mornings = nights.withColumn("shift_date", F.date_add("shift_date", 1))
+    rostered_days = shifts.select(*ROSTER_DAY).distinct()
+    extended = shifts.unionByName(lookup(mornings, rostered_days, ROSTER_DAY, "anti"))
+    tickets = lookup(services, nights.select("worker_id").distinct(), ["worker_id"], "semi")
+    covered = materialize(_with_roster_cover(tickets, shifts).where("rostered OR spillover"))
+
+    paid = _day_sums("paid", worker_day_bonus(covered, shifts, excluded_workers, policy))
+    due = _day_sums("due", worker_day_bonus(covered, extended, excluded_workers, policy))
+    return (
+        paid.join(due, WORKER_DAY, "right")
+        .fillna(0)
+        .where("paid_bonus <> due_bonus")
+        .selectExpr("*", "due_bonus - paid_bonus AS owed")
+    )
 
-    def day_sums(prefix: str, tickets: DataFrame, roster: DataFrame) -> DataFrame:
-        sums = {f"{prefix}_points": "sum(points)", f"{prefix}_bonus": "sum(gross_bonus)"}
-        bonus = worker_day_bonus(tickets, roster, excluded_workers, policy)
-        return bonus.groupBy(*WORKER_DAY).agg(*named(**sums))
 
-    paid = day_sums("paid", services, shifts)
-    clean = day_sums("clean", services.selectExpr(*TICKET).distinct(), shifts.distinct())
+def duplicate_overpayment(
+    services: DataFrame,
+    shifts: DataFrame,
+    excluded_workers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Worker-days whose bonus would differ if copied ticket and roster rows counted once."""
+    tickets, roster = services.selectExpr(*TICKET).distinct(), shifts.distinct()
+    paid = _day_sums("paid", worker_day_bonus(services, shifts, excluded_workers, policy))
+    clean = _day_sums("clean", worker_day_bonus(tickets, roster, excluded_workers, policy))
     return (
         paid.join(clean, WORKER_DAY)
         .where("paid_bonus <> clean_bonus")
@@ -93,6 +102,28 @@ def duplicate_overpayment(
     )
 
 
+def double_paid_shifts(bonus: DataFrame) -> DataFrame:
+    """Shifts paid more than once because the roster gives them several branches or spellings.
+
+    Such roster rows are not copies, so removing duplicates does not catch them. ``excess`` is what
+    was paid beyond the shift's best row.
+    """
+    one_branch = "count(branch) IN (0, count(*)) AND min(branch) <=> max(branch)"
+    return (
+        bonus.where("gross_bonus > 0")
+        .groupBy(*WORKER_DAY, "shift_kind")
+        .agg(
+            *named(
+                paid_rows="count(*)",
+                cause=f"if({one_branch}, 'name', 'branch')",
+                paid_bonus="sum(gross_bonus)",
+                excess="sum(gross_bonus) - max(gross_bonus)",
+            )
+        )
+        .where("paid_rows > 1")
+    )
+
+
 def bonus_restatements(
     services: DataFrame,
     shifts: DataFrame,
@@ -158,3 +189,30 @@ def unnotified_earners(
         .where("notified IS NOT TRUE")
         .select("worker_id", reason.alias("reason"), "paid_days", "last_paid_date", "gross_bonus")
     )
+
+
+def _with_roster_cover(services: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Countable tickets, with whether their opening date is ``rostered`` and whether they are
+    ``spillover``: opened before the end of the previous date's night shift.
+    """
+    # A roster row speaks for its own date and, if it is a night shift, for the next morning.
+    days_later = F.explode(F.sequence(F.lit(0), is_night_shift().cast("int")))
+    facts = named(rostered="bool_or(later = 0)", night_end_s="max(if(later = 1, end_s, NULL))")
+    cover = (
+        dated_shifts(shifts)
+        .withColumn("later", days_later)
+        .groupBy("worker_id", F.date_add("shift_date", "later").alias("shift_date"))
+        .agg(*facts)
+    )
+    tickets = services.where(is_countable()).withColumn("shift_date", day_of("opened_at"))
+    return lookup(tickets, cover, ROSTER_DAY).withColumns(
+        {
+            "rostered": holds(F.col("rostered")),
+            "spillover": holds(F.col("opened_at") < at_time("shift_date", "night_end_s")),
+        }
+    )
+
+
+def _day_sums(prefix: str, bonus: DataFrame) -> DataFrame:
+    sums = {f"{prefix}_points": "sum(points)", f"{prefix}_bonus": "sum(gross_bonus)"}
+    return bonus.groupBy(*WORKER_DAY).agg(*named(**sums))

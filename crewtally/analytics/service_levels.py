@@ -30,9 +30,10 @@ def branch_sla_rolling(services: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
 
 def hourly_ticket_backlog(services: DataFrame) -> DataFrame:
-    """Per branch and hour with any change: tickets opened, completed, and open at the hour's end."""
+    """Per branch and hour with any change: tickets opened, completed, and still open at its end."""
     hours = (
-        services.where("service_id IS NOT NULL AND branch IS NOT NULL AND opened_at <= completed_at")
+        services.where("service_id IS NOT NULL AND branch IS NOT NULL")
+        .where("opened_at <= completed_at")
         .groupBy("branch", "service_id")
         .agg(
             start_of_hour(F.min("opened_at")).alias("opening"),

@@ -36,12 +36,11 @@ def staffing_gaps(
     the plan, and the collective gate by the roster.
     """
     branch_day = ["branch", "shift_date"]
+    due = holds(is_workday())
     counts = (
         shifts.where("branch IS NOT NULL AND shift_date IS NOT NULL")
         .groupBy(*branch_day, "worker_id")
-        .agg(
-            *named(due=F.bool_or(is_workday()), absent=F.bool_or(holds(is_workday()) & was_absent()))
-        )
+        .agg(*named(due=F.bool_or(due), absent=F.bool_or(due & was_absent())))
         .groupBy(*branch_day)
         .agg(
             *named(

@@ -58,7 +58,7 @@ def time_cell(moment: ColumnOrName, minutes: int) -> Column:
 
 def cell_date(cell: ColumnOrName, minutes: int) -> Column:
     """The date on which a cell of :func:`time_cell` begins."""
-    return F.date_add(day_of(wall_clock(date.min)), (column(cell) * minutes / (24 * 60)).cast("int"))
+    return day_of(at_time(wall_clock(date.min), column(cell) * (minutes * 60)))
 
 
 def falls_on(moment: ColumnOrName, days: Collection[date]) -> Column:

@@ -14,7 +14,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def json_object(text: ColumnOrName, fields: str) -> Column:
-    """A struct of ``fields`` if the text is exactly one JSON object, else null.
+    """A top-level column: a struct of ``fields`` if the text is exactly one JSON object, or null.
 
     ``from_json`` ignores whatever follows the first value. The text is therefore read as the
     first element of an array, and accepted only if the next element is an end mark derived from
@@ -28,16 +28,18 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
         complete = (F.size(parsed) == 2) & (F.get(parsed, 1)["_end"] == mark)
         return F.when(complete, F.get(parsed, 0))
 
-    # Binding the parsed array to a lambda variable makes Spark parse each text once.
-    return F.transform(F.array(values), only_value)[0]
+    # Behind a generator, the parse is not repeated by every filter and column that uses it.
+    return F.explode(F.transform(F.array(values), only_value))
 
 
-def whole_number(value: ColumnOrName, data_type: str) -> Column:
-    """A variant as an integer type, if it is a JSON integer or a string of digits that fits."""
-    text = column(value).try_cast("string")
-    kind = F.schema_of_variant(value)
-    readable = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(_DIGITS))
-    return F.when(readable, text.try_cast(data_type))
+def whole_number(text: Column, document: ColumnOrName, field: str, data_type: str) -> Column:
+    """A field of a JSON document, if it is an integer or a string of digits that fits the type.
+
+    ``text`` is the field as already read into a string. Only a minus sign makes it necessary to
+    look at the document again, to tell the number from a string that is not all digits.
+    """
+    as_number = F.from_json(document, f"{field} {data_type}")[field]
+    return F.when(text.rlike(_DIGITS), text.try_cast(data_type)).when(text.like("-%"), as_number)
 
 
 def lenient_flag(text: ColumnOrName) -> Column:

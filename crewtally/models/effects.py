@@ -1,134 +1,150 @@
 """Models in which every value of a few categories adds its own effect to the prediction.
 
-The categories are hashed into a vector of bounded size, so the model stays small, scoring needs no
-join however hot a worker or branch is, and a null or unseen value needs no special case. A ridge
-penalty pulls the effects of rarely seen values toward zero.
+Training takes one grouped aggregation per category. Each compares what happened with what the
+earlier categories predict, so a worker is judged after their branch and hour have been allowed
+for. Effects are tables, which makes any number of workers or branches affordable, and a value that
+was never seen has no effect.
 """
 
+import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from typing import Self
-
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import ColumnOrName, column, named
+from crewtally.skewsafe.joins import lookup
 from crewtally.sources.files import Folder
-from crewtally.sources.scratch import materialize
 
-# Hash slots per distinct value, which keeps collisions rare, and the bounds on their total.
-_SLOTS_PER_VALUE = 16
-_MIN_SLOTS, _MAX_SLOTS = 2**12, 2**22
-_CURRENT = "current.txt"
+_CURRENT = "current.json"
+# What is stored about each value of a category.
+_EVIDENCE = "cases bigint, expected double, error double, squared_error double"
 
 
 class EffectsModel(ABC):
-    """A named model over ``features``, each a category computed from the input's columns.
+    """The model stored at ``<warehouse>/models/<name>``.
 
-    ``penalty`` is the weight of the squared effects against the loss summed over the rows.
+    ``features`` are categories computed from the input's columns, listed from coarse to fine.
     """
 
-    _fitted_type: type[Model]
-
-    def __init__(self, name: str, features: Mapping[str, ColumnOrName], penalty: float):
-        self.name = name
-        self.features = {f"_{key}": column(value).cast("string") for key, value in features.items()}
-        self.penalty = penalty
-        self._fitted: Model | None = None
-
-    def fit(self, rows: DataFrame, label: ColumnOrName) -> Self:
-        """Learn from ``rows``. Rows with the same features become one weighted example first."""
-        labelled = rows.select(*named(**self.features, label=column(label).cast("double")))
-        examples = materialize(self._examples(labelled))
-        distinct_values = sum(F.approx_count_distinct(name) for name in self.features)
-        weight, values = examples.agg(F.sum("weight"), distinct_values).first()
-        slots = min(max(1 << (values * _SLOTS_PER_VALUE).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
-
-        # Half an example of each label is a weak prior that defines the model on any history.
-        prior = rows.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "0.5D AS weight")
-        examples = examples.unionByName(prior, allowMissingColumns=True)
-        estimator = self._estimator().setParams(
-            weightCol="weight",
-            regParam=self.penalty / ((weight or 0) + 1),
-            standardization=False,
-            maxIter=50,
-            tol=1e-4,
-        )
-        self._fitted = estimator.fit(self._hash(examples, slots))
-        return self
+    def __init__(self, spark: SparkSession, warehouse: str, name: str, **features: ColumnOrName):
+        self.spark = spark
+        self.features = {f"by_{key}": column(value) for key, value in features.items()}
+        self._folder = Folder(spark, f"{warehouse}/models/{name}")
+
+    def train(self, rows: DataFrame, label: ColumnOrName) -> None:
+        """Learn a new version from ``rows``. It becomes current only once it is stored whole."""
+        examples = rows.select(*named(**self.features, target=self._target(column(label))))
+        # Half an example on either side keeps the baseline usable on any history, even none.
+        total, count = examples.selectExpr("coalesce(sum(target), 0)", "count(*)").first()
+        baseline = (total + 0.5) / (count + 1)
+        version, priors = uuid.uuid4().hex, {}
+        examples = self._start(examples, baseline)
+        for feature in self.features:
+            expected = self._mean(F.col("_score"))
+            error = F.col("target") - expected
+            evidence = examples.groupBy(feature).agg(
+                *named(
+                    cases="count(*)",
+                    expected=F.avg(expected),
+                    error=F.sum(error),
+                    squared_error=F.sum(error * error),
+                )
+            )
+            evidence.write.parquet(f"{self._folder.path}/{version}/{feature}")
+            prior = _prior_cases(self._evidence(examples, version, feature))
+            if prior is not None:
+                priors[feature] = prior
+                examples = self._add_effect(examples, version, feature, prior)
+        model = {"version": version, "baseline": baseline, "prior_cases": priors}
+        self._folder.write_text(_CURRENT, json.dumps(model, indent=1))
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction as column ``output``."""
-        if self._fitted is None:
-            raise RuntimeError(f"model {self.name} has been neither fitted nor loaded")
-        hashed = self._hash(rows.withColumns(self.features), self._fitted.numFeatures)
-        return self._fitted.transform(hashed).select(*rows.columns, self._prediction().alias(output))
-
-    def save(self, spark: SparkSession, warehouse: str) -> Self:
-        """Store a new version under ``<warehouse>/models/<name>`` and then make it current."""
-        folder, version = self._folder(spark, warehouse), uuid.uuid4().hex
-        self._fitted.save(f"{folder.path}/{version}")
-        folder.write_text(_CURRENT, version)
-        return self
-
-    def load(self, spark: SparkSession, warehouse: str) -> Self:
-        """Take on the current stored version."""
-        folder = self._folder(spark, warehouse)
-        version = folder.read_text(_CURRENT)
-        if version is None:
-            raise FileNotFoundError(f"no model has been stored at {folder.path}")
-        self._fitted = self._fitted_type.load(f"{folder.path}/{version}")
-        return self
-
-    def _folder(self, spark: SparkSession, warehouse: str) -> Folder:
-        return Folder(spark, f"{warehouse}/models/{self.name}")
-
-    def _hash(self, rows: DataFrame, slots: int) -> DataFrame:
-        hasher = FeatureHasher(inputCols=[*self.features], outputCol="features", numFeatures=slots)
-        return hasher.transform(rows)
+        """Add the prediction of the current stored version as column ``output``."""
+        stored = self._folder.read_text(_CURRENT)
+        if stored is None:
+            raise FileNotFoundError(f"no model has been trained at {self._folder.path}")
+        model = json.loads(stored)
+        scored = self._start(rows.withColumns(self.features), model["baseline"])
+        for feature, prior in model["prior_cases"].items():
+            scored = self._add_effect(scored, model["version"], feature, prior)
+        return scored.select(*rows.columns, self._prediction(F.col("_score")).alias(output))
+
+    def _start(self, rows: DataFrame, baseline: float) -> DataFrame:
+        return rows.withColumn("_score", self._link(F.lit(baseline)))
+
+    def _add_effect(self, rows: DataFrame, version: str, feature: str, prior: float) -> DataFrame:
+        """Move each score by its value's mean error, diluted with ``prior`` faultless cases."""
+        expected = F.col("expected")
+        corrected = expected + F.col("error") / (F.col("cases") + prior)
+        effects = self._evidence(rows, version, feature).select(
+            feature, (self._link(corrected) - self._link(expected)).alias("_effect")
+        )
+        moved = F.expr("_score + coalesce(_effect, 0)")
+        return lookup(rows, effects, [feature]).withColumn("_score", moved).drop("_effect")
+
+    def _evidence(self, rows: DataFrame, version: str, feature: str) -> DataFrame:
+        schema = f"{feature} {rows.schema[feature].dataType.simpleString()}, {_EVIDENCE}"
+        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{version}/{feature}")
+
+    @abstractmethod
+    def _target(self, label: Column) -> Column:
+        """The double whose mean is modelled."""
 
     @abstractmethod
-    def _examples(self, labelled: DataFrame) -> DataFrame: ...
+    def _link(self, mean: Column) -> Column:
+        """A mean of the target, on the scale on which effects add up."""
 
     @abstractmethod
-    def _estimator(self) -> Estimator: ...
+    def _mean(self, score: Column) -> Column:
+        """The inverse of :meth:`_link`."""
 
     @abstractmethod
-    def _prediction(self) -> Column: ...
+    def _prediction(self, score: Column) -> Column:
+        """A score in the label's own terms."""
 
 
 class ProbabilityModel(EffectsModel):
-    """Logistic regression: the probability that a 0/1 label is 1."""
+    """The probability that a 0/1 label is 1. Effects multiply the odds."""
 
-    _fitted_type = LogisticRegressionModel
+    def _target(self, label: Column) -> Column:
+        return label.cast("double")
 
-    def _examples(self, labelled: DataFrame) -> DataFrame:
-        return labelled.groupBy(*self.features, "label").agg(*named(weight="count(*)"))
+    def _link(self, mean: Column) -> Column:
+        return F.log(F.try_divide(mean, 1 - mean))
 
-    def _estimator(self) -> Estimator:
-        return LogisticRegression(family="binomial")
+    def _mean(self, score: Column) -> Column:
+        return 1 / (1 + F.exp(-score))
 
-    def _prediction(self) -> Column:
-        return vector_to_array(F.col("probability"))[1]
+    def _prediction(self, score: Column) -> Column:
+        return self._mean(score)
 
 
 class DurationModel(EffectsModel):
-    """Linear regression on a log scale: effects multiply, and the prediction is near the median."""
+    """A duration that is not negative. Effects multiply it, and predictions lie near the median."""
+
+    def _target(self, label: Column) -> Column:
+        return F.log1p(label)
+
+    def _link(self, mean: Column) -> Column:
+        return mean
 
-    _fitted_type = LinearRegressionModel
+    def _mean(self, score: Column) -> Column:
+        return score
 
-    def _examples(self, labelled: DataFrame) -> DataFrame:
-        example = named(label="avg(log1p(label))", weight="count(*)")
-        return labelled.groupBy(*self.features).agg(*example)
+    def _prediction(self, score: Column) -> Column:
+        return F.greatest(F.expm1(score), F.lit(0.0))
 
-    def _estimator(self) -> Estimator:
-        return LinearRegression(solver="l-bfgs")
 
-    def _prediction(self) -> Column:
-        return F.expr("greatest(expm1(prediction), 0)")
+def _prior_cases(evidence: DataFrame) -> float | None:
+    """How many cases a value needs before half of its error is believed.
+
+    This is the empirical Bayes estimate: the variance of single cases over the variance between
+    values beyond chance. It is None for a category whose values differ by chance alone.
+    """
+    noise, signal = evidence.selectExpr(
+        "sum(squared_error)",
+        "sum(error * error / cases) - count(*) * sum(squared_error) / sum(cases)",
+    ).first()
+    return noise / signal if signal and signal > 0 else None

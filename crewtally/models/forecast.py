@@ -40,9 +40,8 @@ def branch_demand_forecast(
             )
         )
     )
-    company_shares = weekdays.select(
-        F.array(*(F.expr(f"try_divide(sum(if(weekday = {day}, seen, 0)), sum(seen))") for day in range(WEEK)))
-    ).scalar()
+    shares = (f"try_divide(sum(if(weekday = {day}, seen, 0)), sum(seen))" for day in range(WEEK))
+    company_shares = weekdays.select(F.array(*map(F.expr, shares))).scalar()
     branches = (
         weekdays.groupBy("branch")
         .agg(*named(branch_seen="sum(seen)", branch_weeks="max(weeks)"))

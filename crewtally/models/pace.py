@@ -16,7 +16,7 @@ from crewtally.functions.columns import named
 from crewtally.functions.dates import minutes_between
 from crewtally.functions.tickets import is_done
 from crewtally.skewsafe.joins import lookup
-from crewtally.sources.scratch import materialize
+from crewtally.sources.scratch import materialize, materialize_as_table
 
 # Up to this many service types, the system's matrix (8 MB) is summed in one pass and solved
 # directly. Beyond it, the system is solved by iteration without ever being formed.
@@ -28,8 +28,9 @@ _MAX_ITERATIONS = 500
 def worker_adjusted_pace(
     services: DataFrame, penalty: float = 10, max_direct_types: int = MAX_DIRECT_TYPES
 ) -> DataFrame:
-    """Per worker, time on site relative to everyone: ``raw_factor``, and for the same work,
-    ``pace_factor``. Above 1 is slower.
+    """Each worker's time on site as a factor of the usual time; above 1 is slower.
+
+    ``raw_factor`` compares with all visits, and ``pace_factor`` with visits of the same types.
     """
     cells = materialize(
         services.where(is_done())
@@ -98,7 +99,7 @@ def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
     """Type effects by preconditioned conjugate gradients, with every vector kept as a DataFrame."""
 
     def left_to_types(values: DataFrame, name: str) -> DataFrame:
-        """Per type, the sum of the cells' ``value`` after each worker's effect has taken its part."""
+        """Per type, the cells' summed ``value`` after each worker's effect has taken its part."""
         worker_effect = F.sum("value") / (F.sum("visits") + penalty)
         workers = values.groupBy("worker_id").agg(worker_effect.alias("worker_effect"))
         left = named(**{name: "sum(value - visits * worker_effect)"})
@@ -108,7 +109,7 @@ def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
         return state.selectExpr(f"coalesce(sum({term}), 0)").first()[0]
 
     scales = cells.groupBy("service_type").agg((F.sum("visits") + penalty).alias("scale"))
-    state = materialize(
+    state = materialize_as_table(
         left_to_types(cells.withColumn("value", F.col("excess")), "residual")
         .join(scales, "service_type")
         .selectExpr("*", "0D AS effect", "residual / scale AS direction")
@@ -117,8 +118,9 @@ def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
     for _ in range(_MAX_ITERATIONS):
         if error <= _TOLERANCE**2:
             return state.select("service_type", "effect")
-        moved = lookup(cells, state, ["service_type"]).selectExpr("*", "visits * direction AS value")
-        state = materialize(
+        moved = lookup(cells, state, ["service_type"])
+        moved = moved.selectExpr("*", "visits * direction AS value")
+        state = materialize_as_table(
             state.join(left_to_types(moved, "image"), "service_type").withColumn(
                 "image", F.col("image") + penalty * F.col("direction")
             )

@@ -1,12 +1,12 @@
 """The scheme's four predictions: missed service levels, swaps, travel times and attendance.
 
-Each has a function that defines its model, ready to be fitted or loaded, and a backtest that trains
-on what was known before a cutoff, stores the model and scores what followed.
+Each has a function that opens its model, to be trained or used for scoring, and a backtest that
+trains and stores it on what was known before a cutoff and then scores what followed.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewtally import codes
@@ -20,17 +20,17 @@ from crewtally.operators.tickets import ROSTER_DAY
 from crewtally.policy import DEFAULT_POLICY, Policy
 
 
-def sla_breach_model() -> EffectsModel:
+def sla_breach_model(spark: SparkSession, warehouse: str) -> EffectsModel:
     """Whether a ticket will miss the service level, from what is known when it is opened."""
-    features = {
-        "worker": "worker_id",
-        "branch": "branch",
-        "vehicle": "vehicle",
-        "group": "service_group",
-        "type": "service_type",
-        "hour": F.hour("opened_at"),
-    }
-    return ProbabilityModel("sla_breach", features, penalty=8)
+    return ProbabilityModel(
+        spark,
+        warehouse,
+        "sla_breach",
+        hour_and_vehicle=F.concat_ws("/", F.hour("opened_at"), "vehicle"),
+        service_type="service_type",
+        branch="branch",
+        worker="worker_id",
+    )
 
 
 def backtest_sla_breaches(
@@ -41,21 +41,23 @@ def backtest_sla_breaches(
         "breached", flag(~within_sla(policy))
     )
     past, future = _split(tickets, cutoff, known_at="completed_at", asked_at="opened_at")
-    model = sla_breach_model().fit(past, "breached").save(services.sparkSession, warehouse)
+    model = sla_breach_model(services.sparkSession, warehouse)
+    model.train(past, "breached")
     return model.score(future, "breach_probability").select(
         "service_id", "opened_at", "breached", "breach_probability"
     )
 
 
-def swap_model() -> EffectsModel:
-    """Whether a support ticket will end in a swap. It ignores the worker, whose pay it would set."""
-    features = {
-        "type": "service_type",
-        "vehicle": "vehicle",
-        "type_by_vehicle": F.concat_ws("/", "service_type", "vehicle"),
-        "branch": "branch",
-    }
-    return ProbabilityModel("swap_likelihood", features, penalty=4)
+def swap_model(spark: SparkSession, warehouse: str) -> EffectsModel:
+    """Whether a support ticket will end in a swap, regardless of the worker whose pay it sets."""
+    return ProbabilityModel(
+        spark,
+        warehouse,
+        "swap_likelihood",
+        service_type="service_type",
+        type_and_vehicle=F.concat_ws("/", "service_type", "vehicle"),
+        branch="branch",
+    )
 
 
 def backtest_swaps(services: DataFrame, cutoff: date, warehouse: str) -> DataFrame:
@@ -64,22 +66,23 @@ def backtest_swaps(services: DataFrame, cutoff: date, warehouse: str) -> DataFra
         is_countable() & (F.col("service_group") == codes.SUPPORT) & F.col("swap_done").isin(0, 1)
     )
     past, future = _split(tickets, cutoff, known_at="opened_at", asked_at="opened_at")
-    model = swap_model().fit(past, "swap_done").save(services.sparkSession, warehouse)
+    model = swap_model(services.sparkSession, warehouse)
+    model.train(past, "swap_done")
     return model.score(future, "swap_probability").select(
         "service_id", "opened_at", "service_type", "swap_done", "swap_probability"
     )
 
 
-def travel_time_model() -> EffectsModel:
+def travel_time_model(spark: SparkSession, warehouse: str) -> EffectsModel:
     """A ticket's typical minutes from dispatch to arrival."""
-    features = {
-        "worker": "worker_id",
-        "branch": "branch",
-        "vehicle": "vehicle",
-        "opening_hour": F.hour("opened_at"),
-        "dispatch_hour": F.hour("dispatched_at"),
-    }
-    return DurationModel("travel_time", features, penalty=30)
+    return DurationModel(
+        spark,
+        warehouse,
+        "travel_time",
+        hour_and_vehicle=F.concat_ws("/", F.hour("opened_at"), "vehicle"),
+        branch="branch",
+        worker="worker_id",
+    )
 
 
 def backtest_travel_times(services: DataFrame, cutoff: date, warehouse: str) -> DataFrame:
@@ -88,20 +91,23 @@ def backtest_travel_times(services: DataFrame, cutoff: date, warehouse: str) ->
         "travel_min", minutes_between("dispatched_at", "arrived_at")
     )
     past, future = _split(tickets, cutoff, known_at="arrived_at", asked_at="dispatched_at")
-    model = travel_time_model().fit(past, "travel_min").save(services.sparkSession, warehouse)
+    model = travel_time_model(services.sparkSession, warehouse)
+    model.train(past, "travel_min")
     return model.score(future, "predicted_min").select(
         "service_id", "dispatched_at", "travel_min", "predicted_min"
     )
 
 
-def attendance_risk_model() -> EffectsModel:
+def attendance_risk_model(spark: SparkSession, warehouse: str) -> EffectsModel:
     """Whether a worker will be absent, late or gone early on a planned workday."""
-    features = {
-        "worker": "worker_id",
-        "weekday": F.weekday("shift_date"),
-        "hours": F.concat_ws("-", "start_s", "end_s"),
-    }
-    return ProbabilityModel("attendance_risk", features, penalty=1)
+    return ProbabilityModel(
+        spark,
+        warehouse,
+        "attendance_risk",
+        weekday=F.weekday("shift_date"),
+        planned_hours=F.concat_ws("-", "start_s", "end_s"),
+        worker="worker_id",
+    )
 
 
 def backtest_attendance(shifts: DataFrame, cutoff: date, warehouse: str) -> DataFrame:
@@ -113,7 +119,8 @@ def backtest_attendance(shifts: DataFrame, cutoff: date, warehouse: str) -> Data
     )
     workdays = workday_shifts(shifts).groupBy(*ROSTER_DAY).agg(*workday)
     past, future = _split(workdays, cutoff, known_at="shift_date", asked_at="shift_date")
-    model = attendance_risk_model().fit(past, "incident").save(shifts.sparkSession, warehouse)
+    model = attendance_risk_model(shifts.sparkSession, warehouse)
+    model.train(past, "incident")
     return model.score(future, "incident_probability").select(
         *ROSTER_DAY, "incident", "incident_probability"
     )
@@ -122,6 +129,6 @@ def backtest_attendance(shifts: DataFrame, cutoff: date, warehouse: str) -> Data
 def _split(
     rows: DataFrame, cutoff: date, known_at: str, asked_at: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Rows whose outcome was known before the cutoff, and rows that were first asked about after."""
+    """Rows whose outcome was known before the cutoff, and rows that only began from it on."""
     start = wall_clock(cutoff)
     return rows.where(F.col(known_at) < start), rows.where(F.col(asked_at) >= start)

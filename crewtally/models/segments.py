@@ -1,6 +1,5 @@
 """Kinds of worker, found from the work they do, to see whether one target per vehicle fits all."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -36,16 +35,19 @@ def worker_profiles(services: DataFrame, excluded_workers: DataFrame) -> DataFra
     )
 
 
-def worker_segments(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Add each worker's ``segment``: k-means over the profile's columns, scaled to variance 1."""
+def worker_segments(profiles: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+    """Add each worker's ``segment``: k-means over the profile's columns, scaled to variance 1.
+
+    k-means can settle in a poor optimum, so the tightest result of several ``starts`` is kept.
+    """
     profiles = materialize(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     traits = [name for name in profiles.columns if name != "worker_id"]
-    stages = [
-        VectorAssembler(inputCols=traits, outputCol="traits"),
-        StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment"),
-    ]
-    model = Pipeline(stages=stages).fit(profiles)
-    return model.transform(profiles).select(*profiles.columns, "segment")
+    if not any(profiles.selectExpr(*(f"min({name}) < max({name})" for name in traits)).first()):
+        return profiles.withColumn("segment", F.lit(0))
+    points = VectorAssembler(inputCols=traits, outputCol="traits").transform(profiles)
+    scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
+    points = scaler.fit(points).transform(points)
+    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    models = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).select(*profiles.columns, "segment")

@@ -32,7 +32,7 @@ def workday_shifts(shifts: DataFrame) -> DataFrame:
 
 
 def clock_flags(shifts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per roster day, whether login or logout missed the plan by more whole minutes than allowed."""
+    """Per roster day, whether login or logout missed the plan by too many whole minutes."""
     beyond_grace_s = (policy.clock_grace_minutes + 1) * 60
     flags = named(
         clock_late=flag(F.expr("max(bigint(login_s) - start_s)") >= beyond_grace_s),

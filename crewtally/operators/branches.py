@@ -52,6 +52,6 @@ def eligible_branches(branch_plan: DataFrame, policy: Policy = DEFAULT_POLICY) -
 
 
 def branch_snapshot(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The collective metrics of branches with enough rostered workers, from one day's bonus rows."""
+    """From one day's bonus rows, the metrics of each branch with enough rostered workers."""
     staffed = daily.where(F.col("headcount") >= policy.min_branch_staff)
     return staffed.select("branch", *COLLECTIVE_METRICS).distinct()

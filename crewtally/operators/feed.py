@@ -7,18 +7,14 @@ from crewtally.functions.columns import named
 from crewtally.functions.dates import or_midnight
 from crewtally.functions.parsing import json_object, lenient_flag, local_time, whole_number
 from crewtally.skewsafe.joins import lookup
-from crewtally.sources.schemas import TICKET, TICKET_TIMES
+from crewtally.sources.schemas import TICKET
 
 _INTEGERS = ("worker_id", "service_group", "service_type", "status")
 _FLAGS = ("swap_done", "pickup_done")
 _TEXTS = ("branch", "vehicle")
 
-# Producers mix JSON types, so fields are first read loosely and then coerced to ``TICKET``.
-# An integer field is a variant because the rules for it differ between numbers and strings.
-PAYLOAD_SCHEMA = ", ".join(
-    [f"{name}: variant" for name in _INTEGERS]
-    + [f"{name}: string" for name in (*_TEXTS, *_FLAGS, *TICKET_TIMES)]
-)
+# Producers mix JSON types, so each field is first read as text and then coerced to ``TICKET``.
+PAYLOAD_SCHEMA = ", ".join(f"{name}: string" for name in TICKET if name != "service_id")
 
 # Of two changes to a ticket, the one that is greater in these columns is the newer.
 VERSION = ["changed_at", "feed_seq"]
@@ -38,7 +34,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     )
     fields = {
         **{name: raw[name] for name in _TEXTS},
-        **{name: whole_number(raw[name], TICKET[name]) for name in _INTEGERS},
+        **{name: whole_number(raw[name], "payload", name, TICKET[name]) for name in _INTEGERS},
         **{name: lenient_flag(raw[name]) for name in _FLAGS},
         "opened_at": F.col("opened_at"),
         "dispatched_at": or_midnight(local_time(raw["dispatched_at"]), "opened_at"),

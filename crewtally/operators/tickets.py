@@ -8,6 +8,7 @@ from crewtally.functions.conduct import shift_kind
 from crewtally.functions.dates import day_of
 from crewtally.functions.tickets import business_date, is_countable, ticket_dates, ticket_scores
 from crewtally.policy import DEFAULT_POLICY, Policy
+from crewtally.skewsafe.joins import lookup
 
 ROSTER_DAY = ["worker_id", "shift_date"]
 
@@ -21,7 +22,7 @@ def completed_tickets(services: DataFrame) -> DataFrame:
 
 def exclude_workers(rows: DataFrame, excluded_workers: DataFrame) -> DataFrame:
     """Leave out rows of workers on the deny-list, and rows without a worker."""
-    return rows.where("worker_id IS NOT NULL").join(excluded_workers, "worker_id", "anti")
+    return lookup(rows.where("worker_id IS NOT NULL"), excluded_workers, ["worker_id"], "anti")
 
 
 def roster_of(shifts: DataFrame, tickets: DataFrame) -> DataFrame:

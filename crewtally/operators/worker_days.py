@@ -102,7 +102,9 @@ def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *named(**{name: f"if(service_id IS NULL, sum({name}), max({name}))" for name in COUNTERS}),
     )
     per_vehicle = per_id.groupBy(*key, "vehicle").agg(*summed(*_ADDITIVE, *COUNTERS))
-    means = {name: f"try_divide(sum(points * ({name} / tickets)), sum(points))" for name in DURATIONS}
+    means = {
+        name: f"try_divide(sum(points * ({name} / tickets)), sum(points))" for name in DURATIONS
+    }
     totals = per_vehicle.groupBy(*key).agg(
         *summed(*POINTS, *COUNTERS), *named(**means, by_car=F.bool_or(pay.is_car()))
     )

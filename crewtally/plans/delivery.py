@@ -58,8 +58,9 @@ class Gateway:
 
     @classmethod
     def rehearsal(cls, replies: DataFrame, max_attempts: int = 3) -> "Gateway":
-        """A stand-in that answers from a table of replies, without a network and without waiting."""
-        script = "to_json(map_from_entries(collect_set(struct(attempt, struct(http_status, body)))))"
+        """A stand-in that answers from a table of replies, with no network and no waiting."""
+        entries = F.collect_set(F.struct("attempt", F.struct("http_status", "body")))
+        script = F.to_json(F.map_from_entries(entries))
         reachable = replies.where(F.col("attempt").between(1, max_attempts))
         routes = reachable.groupBy("employee_id").agg(*named(route=script))
         return cls(scripted_transport, routes, max_attempts=max_attempts, pause=None)
@@ -97,7 +98,7 @@ class Delivery:
             return
         waves = _waves(self._pending(events, gateway, event_time), wave_size)
         for number, wave in enumerate(islice(waves, max_waves), start=1):
-            # The sending tasks write their own results, so losing an executor later resends nothing.
+            # The sending tasks store their own results, so a later executor loss resends nothing.
             results = materialize(_send(wave.repartition(concurrency), gateway))
             self.table.append(results.withColumn("report_date", F.lit(self.report_date)))
             logger.info("Stored the results of wave %d for %s", number, self.report_date)

@@ -20,7 +20,7 @@ from crewtally.sources.table import Table
 
 
 class FeedArchive:
-    """Every feed message once: typed in ``ticket_changes``, or as it came in ``feed_quarantine``."""
+    """Every feed message once: typed in ``ticket_changes``, or raw in ``feed_quarantine``."""
 
     def __init__(self, spark: SparkSession, warehouse: str):
         self.changes = Table(spark, warehouse, "ticket_changes", "change_date")

@@ -80,8 +80,12 @@ def http_transport(url: str, token: Callable[[], str], timeout_s: float = 30) ->
     """Post each message to ``url``. ``token`` gives the bearer token and may cache or renew it."""
 
     def post(message: Message) -> Reply:
+        try:
+            credential = token()
+        except Exception as error:
+            raise PermissionError("no token for the gateway") from error
         headers = {
-            "Authorization": f"Bearer {token()}",
+            "Authorization": f"Bearer {credential}",
             "Content-Type": "application/json",
             "Idempotency-Key": message.key,
         }

@@ -20,6 +20,18 @@ def duplicate_overpayment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def night_spillover_backpay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bonus owed for night-shift tickets that were lost by being opened after midnight."""
+    sources = open_sources(spark, data_dir)
+    tables = (sources.services, sources.shifts, sources.excluded_workers)
+    return money_as_double(pay_errors.night_spillover_backpay(*tables))
+
+
+def double_paid_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts paid more than once because the roster gives them several branches or spellings."""
+    return money_as_double(pay_errors.double_paid_shifts(bonus_rows(open_sources(spark, data_dir))))
+
+
 def bonus_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bonuses that changed after workers were told about them, because tickets loaded late."""
     sources = open_sources(spark, data_dir)

@@ -5,6 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crewtally.operators import attendance, branches, speeding, tickets, worker_days
+from crewtally.operators.daily import newest_first
+from crewtally.periods import Fortnight, days_between
 from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.queries.common import bonus_rows, money_as_double, open_sources, output_folder
@@ -84,6 +86,21 @@ def daily_bonus_late_merge(
     return money_as_double(daily.read())
 
 
+def daily_bonus_range(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: date | None = None,
+    last: date = REPORT_DATE,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Refresh and show stored daily rows, newest first: by default, the fortnight to date."""
+    first = first or Fortnight.of(last).first
+    daily = DailyBonusTable(open_sources(spark, data_dir), output_folder(spark, warehouse))
+    daily.refresh(days_between(first, last))
+    return newest_first(money_as_double(daily.read(first, last)))
+
+
 def branch_snapshot(
     spark: SparkSession,
     data_dir: str,

@@ -59,6 +59,6 @@ def collective_goal_sweep(
 
 
 def budget_bonus_cap(spark: SparkSession, data_dir: str, *, budget_percent: int = 90) -> DataFrame:
-    """Per branch and fortnight, the highest cap on a day's bonus that would meet a smaller budget."""
+    """Per branch and fortnight, the highest cap on a day's bonus that meets a smaller budget."""
     bonus = bonus_rows(open_sources(spark, data_dir))
     return money_as_double(what_if.budget_bonus_cap(bonus, budget_percent))

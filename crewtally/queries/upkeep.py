@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewtally.analytics import repairs
 from crewtally.operators import documents, quality
 from crewtally.periods import Fortnight
 from crewtally.plans.branch_history import BranchHistory
@@ -19,6 +20,18 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staff_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active staff records whose key misspells a rostered worker's id, with the id meant."""
+    sources = open_sources(spark, data_dir)
+    return repairs.staff_key_repairs(sources.employees, sources.shifts)
+
+
+def branch_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt branch names on tickets, with the planned branch whose metrics miss them."""
+    sources = open_sources(spark, data_dir)
+    return repairs.branch_name_repairs(sources.services, sources.branch_plan)
+
+
 def ticket_feed_ingest(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
@@ -43,7 +56,7 @@ def ticket_feed_upsert(
 def worker_branch_history(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Store each worker's spells at branches up to the current fortnight, then merge in the rest."""
+    """Store each worker's spells at branches before this fortnight, then merge in the rest."""
     shifts = open_sources(spark, data_dir).shifts
     history = BranchHistory(spark, output_folder(spark, warehouse))
     closed = F.col("shift_date") < Fortnight.of(REPORT_DATE).first

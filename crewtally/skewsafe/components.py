@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
 from crewtally.skewsafe.joins import lookup
-from crewtally.sources.scratch import materialize
+from crewtally.sources.scratch import materialize_as_table
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str, group: str) -> DataFrame:
@@ -23,7 +23,7 @@ def linked_groups(memberships: DataFrame, node: str, link: str, group: str) -> D
     members = memberships.selectExpr(f"{node} AS node", f"{link} AS link").distinct()
     # A star around one member connects the same nodes as all pairs would.
     hubs = members.groupBy("link").agg(*named(other="min(node)", size="count(*)")).where("size > 1")
-    labels = materialize(_component_labels(lookup(members, hubs, ["link"], "inner")))
+    labels = materialize_as_table(_component_labels(lookup(members, hubs, ["link"], "inner")))
     smallest = labels.groupBy("label").agg(F.min("node").alias(group))
     return lookup(labels, smallest, ["label"]).selectExpr(f"node AS {node}", group)
 
@@ -31,10 +31,10 @@ def linked_groups(memberships: DataFrame, node: str, link: str, group: str) -> D
 def _component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label`` for a graph of (``node``, ``other``); equal labels mean connected."""
     levels = []
-    edges = materialize(_simplify(edges))
+    edges = materialize_as_table(_simplify(edges))
     while not edges.isEmpty():
         levels.append(_merge_targets(edges, seed=len(levels)))
-        edges = materialize(_simplify(_rename_ends(edges, levels[-1])))
+        edges = materialize_as_table(_simplify(_rename_ends(edges, levels[-1])))
 
     labels = edges.selectExpr("node", "other AS label")
     for level in reversed(levels):

@@ -1,5 +1,9 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +18,14 @@ class Folder:
         self._root = self._hadoop.Path(path)
         self._fs = self._root.getFileSystem(self._conf)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file in this folder, or None if there is no such file."""
-        file = self._child(name)
-        if not self._fs.exists(file):
+        if not self.has(name):
             return None
-        stream = self._fs.open(file)
+        stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -42,5 +48,13 @@ class Folder:
         """The names of the entries of a subfolder, which must exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._child(name))]
 
+    @contextmanager
+    def work_folder(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder and give its name. It is removed again unless the work fails."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        yield name
+        self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop.Path(self._root, name)

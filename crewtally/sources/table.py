@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.files import Folder
 from crewtally.sources.scratch import materialize
 
+_DATA = "data"
 _PROPERTIES = "properties.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -20,25 +22,25 @@ class MissingTableError(FileNotFoundError):
 
 
 class Table:
-    """One output table, ``<warehouse>/<name>``, partitioned by a date, a fortnight or a shard.
+    """One output table, ``<warehouse>/<name>``, partitioned by a date, a fortnight or a short code.
 
     ``data/`` is ordinary partitioned Parquet. ``properties.json`` holds the schema and whatever
-    the job records about the table, such as a description or its progress. A change to existing
-    partitions is first written whole to ``staged/`` and noted in the properties, so a job that
-    stops at any point has either changed nothing or is completed by the next write.
+    the job records about the table, such as a description or its progress.
 
-    A table takes one writer at a time.
+    Spark does not overwrite several partitions atomically. A change to stored partitions is
+    therefore written whole to a staging folder and noted in the properties before it is copied
+    into place. A job that stops at any point has either changed nothing, or is completed by the
+    next write. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, name: str, partition_by: str):
         self.spark = spark
         self.partition_by = partition_by
         self._folder = Folder(spark, f"{warehouse}/{name}")
-        self._data = f"{self._folder.path}/data"
-        self._staged = f"{self._folder.path}/staged"
+        self.data_path = f"{self._folder.path}/{_DATA}"
 
     def properties(self) -> dict[str, Any]:
-        """What has been recorded about the table; empty before its first write."""
+        """What has been recorded about the table; empty until its first write has finished."""
         return json.loads(self._folder.read_text(_PROPERTIES) or "{}")
 
     def exists(self) -> bool:
@@ -50,13 +52,15 @@ class Table:
         if not properties:
             raise MissingTableError(f"no table has been written at {self._folder.path}")
         schema = StructType.fromJson(properties["schema"])
-        unfinished = set(properties.get("unfinished", ()))
         stored = self._stored_partitions()
-        wanted = stored | unfinished if partitions is None else _folder_names(partitions)
-        paths = [self._partition_path(name) for name in sorted(wanted & stored - unfinished)]
-        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
-        if wanted & unfinished:
-            rows = rows.unionByName(self._staged_rows(schema, wanted))
+        staged = set(properties.get("change", {}).get("partitions", ()))
+        wanted = stored | staged if partitions is None else _folder_names(partitions)
+        paths = [self._partition_path(name) for name in sorted((wanted & stored) - staged)]
+        rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
+        if wanted & staged:
+            name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+            change = self._staged_rows(properties["change"]["folder"], schema)
+            rows = rows.unionByName(change.where(name.isin(wanted)))
         return rows.selectExpr(*schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set:
@@ -69,19 +73,24 @@ class Table:
         A partition for which there is no row becomes empty. ``rows`` may be derived from the
         table itself. Keyword arguments are recorded as properties along with the change.
         """
-        properties = {**self._finish_interrupted(), **record, "schema": rows.schema.jsonValue()}
-        if not self.exists():
-            self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
-            self._record(properties)
+        before = self._finish_change()
+        properties = {**before, **record, "schema": rows.schema.jsonValue()}
+        if not before:
+            self._create(rows, properties)
             return
-        rows.write.parquet(self._staged, mode="overwrite")
-        written = _folder_names(self.partitions_of(self._staged_rows(rows.schema)))
         replaced = self._stored_partitions() if partitions is None else _folder_names(partitions)
-        if partitions is not None and not written <= replaced:
-            raise ValueError(f"rows lie outside the partitions to replace: {written - replaced}")
-        plan = {"unfinished": sorted(written | replaced), "emptied": sorted(replaced - written)}
-        self._record({**properties, **plan})
-        self._finish_interrupted()
+        with self._folder.work_folder("staged") as folder:
+            rows.write.parquet(f"{self._folder.path}/{folder}", mode="append")
+            written = _folder_names(self.partitions_of(self._staged_rows(folder, rows.schema)))
+            if partitions is not None and not written <= replaced:
+                raise ValueError(f"rows lie outside the given partitions: {written - replaced}")
+            change = {
+                "folder": folder,
+                "partitions": sorted(written | replaced),
+                "emptied": sorted((replaced - written) & self._stored_partitions()),
+            }
+            self._record({**properties, "change": change})
+            self._finish_change()
 
     def merge(
         self,
@@ -95,7 +104,7 @@ class Table:
         Where new rows can supersede stored rows of other partitions, ``touches(all stored rows,
         rows)`` selects those, and their partitions are rewritten too.
         """
-        if not self._finish_interrupted():
+        if not self._finish_change():
             self.replace(combine(rows.limit(0), rows), **record)
             return
         rows = materialize(rows)
@@ -110,65 +119,73 @@ class Table:
         key = [self.partition_by, *key]
         self.merge(rows, lambda stored, new: lookup(stored, new, key, "anti").unionByName(new))
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a change recorded with this or a later ``batch_id=`` is in place.
+
+        A change that adds to counts needs this guard against being replayed.
+        """
+        return self._finish_change().get("batch_id", -1) >= batch_id
+
     def append(self, rows: DataFrame) -> None:
-        if self._finish_interrupted():
-            self._writer(rows).save(mode="append")
+        if self._finish_change():
+            self._write(rows, "append")
         else:
             self.replace(rows)
 
+    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows whose ``key`` is not stored yet, which makes a replay harmless."""
+        self.append(self.unseen(rows, key))
+
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return self.mark_unseen(rows, key).where("unseen").drop("unseen")
+
     def mark_unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``unseen``: whether a row's ``key`` is not stored yet.
 
         The key must be unique in the table and decide the partition.
         """
-        if not self._finish_interrupted():
+        if not self._finish_change():
             return rows.selectExpr("*", "true AS unseen")
         rows = materialize(rows)
         stored = self.read(self.partitions_of(rows)).selectExpr(*key, "false AS unseen")
         return lookup(rows, stored, key).fillna({"unseen": True})
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return self.mark_unseen(rows, key).where("unseen").drop("unseen")
+    def _create(self, rows: DataFrame, properties: dict[str, Any]) -> None:
+        # Empty properties claim the folder, so only the remains of our own attempt are replaced.
+        if self._folder.has(_DATA) and not self._folder.has(_PROPERTIES):
+            raise FileExistsError(f"{self.data_path} holds files that are not this table's")
+        self._record({})
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._record(properties)
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose ``key`` is not stored yet, which makes a replay harmless."""
-        self.append(self.unseen(rows, key))
-
-    def _finish_interrupted(self) -> dict[str, Any]:
+    def _finish_change(self) -> dict[str, Any]:
         """Copy a staged change into place, if one is noted, and return the properties."""
         properties = self.properties()
-        if properties.pop("unfinished", None) is not None:
-            staged = self._staged_rows(StructType.fromJson(properties["schema"]))
-            self._writer(staged).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
-            for name in properties.pop("emptied"):
-                nothing = staged.drop(self.partition_by).limit(0)
-                nothing.write.parquet(self._partition_path(name), mode="overwrite")
+        if change := properties.pop("change", None):
+            rows = self._staged_rows(change["folder"], StructType.fromJson(properties["schema"]))
+            self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+            # A dynamic overwrite passes over the partitions for which it has no rows.
+            for name in change["emptied"]:
+                no_rows = rows.drop(self.partition_by).limit(0)
+                no_rows.write.parquet(self._partition_path(name), mode="overwrite")
             self._record(properties)
         return properties
 
-    def _staged_rows(self, schema: StructType, names: set[str] | None = None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self._staged)
-        if names is None:
-            return rows
-        value = rows[self.partition_by]
-        return rows.where(
-            value.cast("string").isin(*names) | (value.isNull() & (_NULL_PARTITION in names))
-        )
-
-    def _writer(self, rows: DataFrame):
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        return balanced.write.format("parquet").partitionBy(self.partition_by).option(
-            "path", self._data
-        )
+        writer = rows.hint("rebalance", self.partition_by).write.options(**options)
+        writer.parquet(self.data_path, mode=mode, partitionBy=self.partition_by)
+
+    def _staged_rows(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{folder}")
 
     def _stored_partitions(self) -> set[str]:
         prefix = f"{self.partition_by}="
-        names = self._folder.names_in("data")
+        names = self._folder.names_in(_DATA)
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def _partition_path(self, name: str) -> str:
-        return f"{self._data}/{self.partition_by}={name}"
+        return f"{self.data_path}/{self.partition_by}={name}"
 
     def _record(self, properties: dict[str, Any]) -> None:
         self._folder.write_text(_PROPERTIES, json.dumps(properties, ensure_ascii=False, indent=1))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep a stored table current as rows arrive.
 
 Rows come days late and all of them count, so no watermark can ever close a key, and state held by
-Spark would grow for good. Most jobs therefore use their own date-partitioned table as the state:
+Spark would grow for good. Each job therefore uses its own date-partitioned tables as the state:
 a batch reads and rewrites only the dates that it touches, and history costs nothing.
 """

@@ -8,7 +8,7 @@ from crewtally.functions.conduct import trip_speed
 from crewtally.functions.dates import cell_date, day_of, plus_minutes, time_cell
 from crewtally.operators.speeding import TRIP_DAY, dated_trips, speeding_levels
 from crewtally.sources.scratch import materialize
-from crewtally.streaming.job import StreamJob, already_applied
+from crewtally.streaming.job import StreamJob
 
 
 class SpeedFlagStream(StreamJob):
@@ -54,7 +54,7 @@ class DrivingSessionStream(StreamJob):
         trips = batch.groupBy(*key).agg(F.max(trip_speed()).alias("top_speed_kmh"))
         trips = materialize(known_trips.mark_unseen(trips, key))
         # Trips become known only after they are counted, so a replay still finds them unseen.
-        if not already_applied(self.current, batch_id):
+        if not self.current.has_batch(batch_id):
             self.current.merge(self._stretches(trips), self._stitch, self._near, batch_id=batch_id)
         known_trips.append(trips.where("unseen").select(*key))
 
@@ -88,7 +88,8 @@ class DrivingSessionStream(StreamJob):
 
     def _stitch(self, sessions: DataFrame, stretches: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("worker_id").orderBy("first_trip_at")
-        last_before = F.max("last_trip_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        last_before = F.max("last_trip_at").over(earlier)
         after_break = F.col("first_trip_at") > plus_minutes(last_before, self.gap_minutes)
         session = named(
             first_trip_at="min(first_trip_at)",
@@ -129,13 +130,14 @@ class SpeedingAlertStream(StreamJob):
             .drop("trip_date")
         )
         leg_end = F.least("arrived_at", plus_minutes("dispatched_at", self.max_leg_minutes))
-        cells = F.sequence(*(time_cell(at, self.cell_minutes) for at in ("dispatched_at", leg_end)))
+        first_cell = time_cell("dispatched_at", self.cell_minutes)
+        last_cell = time_cell("leg_end", self.cell_minutes)
         legs = (
             self.stream("services")
-            .where("worker_id IS NOT NULL AND service_id IS NOT NULL AND dispatched_at < arrived_at")
-            .select("worker_id", "service_id", "dispatched_at", *named(leg_end=leg_end, cells=cells))
-            .withColumn("cell", F.explode("cells"))
-            .drop("cells")
+            .where("worker_id IS NOT NULL AND service_id IS NOT NULL")
+            .where("dispatched_at < arrived_at")
+            .select("worker_id", "service_id", "dispatched_at", leg_end.alias("leg_end"))
+            .withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
         )
         return trips.unionByName(legs, allowMissingColumns=True).withColumn(
             "cell_date", cell_date("cell", self.cell_minutes)

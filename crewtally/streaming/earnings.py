@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from crewtally.functions.columns import named
 from crewtally.operators.attendance import (
     DAY_SETS,
     WORKER_FORTNIGHT,
@@ -21,7 +22,7 @@ from crewtally.operators.worker_days import (
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.scratch import materialize
 from crewtally.sources.table import Table
-from crewtally.streaming.job import StreamJob, already_applied
+from crewtally.streaming.job import StreamJob
 
 
 class WorkerBonusStream(StreamJob):
@@ -43,7 +44,7 @@ class WorkerBonusStream(StreamJob):
         tickets = exclude_workers(batch, self.sources.read_latest("excluded_workers"))
         new = materialize(ticket_tallies(tickets, self.policy))
         is_all_there_is = not tallies.exists()
-        if not already_applied(tallies, batch_id):
+        if not tallies.has_batch(batch_id):
             tallies.merge(
                 new, lambda stored, more: merge_tallies(stored.unionByName(more)), batch_id=batch_id
             )

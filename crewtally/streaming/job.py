@@ -21,7 +21,6 @@ class StreamJob(ABC):
     name: str
     partition_by: str
     columns: tuple[str, ...]
-    output_mode = "append"
 
     def __init__(
         self,
@@ -49,8 +48,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.arrivals()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.apply)
             .start()
@@ -73,8 +71,3 @@ class StreamJob(ABC):
 
     def table(self, name: str, partition_by: str) -> Table:
         return Table(self.sources.spark, self.folder, name, partition_by)
-
-
-def already_applied(table: Table, batch_id: int) -> bool:
-    """Whether a change recorded with ``batch_id=`` has reached the table. Sums need this guard."""
-    return table.properties().get("batch_id", -1) >= batch_id

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewtally.functions.columns import named
-from crewtally.functions.dates import day_of
+from crewtally.functions.columns import named, summed
+from crewtally.functions.dates import day_of, start_of_hour
 from crewtally.operators.branches import branch_tickets, service_level
 from crewtally.operators.feed import VERSION, accepted_changes, parse_messages, rejected_messages
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.schemas import TICKET
 from crewtally.sources.scratch import materialize
-from crewtally.streaming.job import StreamJob, already_applied
+from crewtally.streaming.job import StreamJob
 
 
 class TicketDedupStream(StreamJob):
@@ -59,7 +59,7 @@ class TicketStateStream(StreamJob):
         )
         changes = materialize(known_changes.mark_unseen(changes, key))
         # Changes become known only after they are counted, so a replay still finds them unseen.
-        if not already_applied(self.current, batch_id):
+        if not self.current.has_batch(batch_id):
             states = changes.selectExpr(
                 "service_id",
                 "newest.*",
@@ -90,24 +90,33 @@ class TicketStateStream(StreamJob):
 
 
 class BranchSlaStream(StreamJob):
-    """Each branch's service level over three-hour windows that start every hour.
-
-    Its state is two counts per branch and hour, which is small enough for Spark's state store.
-    """
+    """Each branch's service level over three-hour windows that start every hour."""
 
     name = "live_branch_sla"
     partition_by = "window_date"
     columns = ("branch", "window_start", "tickets", "within_sla", "sla_share")
-    output_mode = "update"
 
     def arrivals(self) -> DataFrame:
-        return (
-            branch_tickets(self.stream("services"))
-            .groupBy("branch", F.window("completed_at", "3 hours", "1 hour"))
+        return branch_tickets(self.stream("services"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.current.has_batch(batch_id):
+            return
+        # Tickets are counted per hour first, so only the counts are repeated for three windows.
+        counts = (
+            batch.groupBy("branch", start_of_hour("completed_at").alias("hour"))
             .agg(*service_level(self.policy))
-            .withColumn("window_start", F.col("window.start"))
-            .select(*self.columns, day_of("window_start").alias("window_date"))
+            .withColumn("window", F.window("hour", "3 hours", "1 hour"))
+            .selectExpr("branch", "window.start AS window_start", "tickets", "within_sla")
+            .withColumn("window_date", day_of("window_start"))
         )
+        self.current.merge(counts, self._add_up, batch_id=batch_id)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.current.upsert(batch, ["branch", "window_start"])
+    def _add_up(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
+        return (
+            stored.drop("sla_share")
+            .unionByName(counts)
+            .groupBy("branch", "window_start", "window_date")
+            .agg(*summed("tickets", "within_sla"))
+            .selectExpr("*", "within_sla / tickets AS sla_share")
+        )

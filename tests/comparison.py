@@ -32,14 +32,17 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     for found, wanted in zip(actual, expected, strict=False):
         same = len(found) == len(wanted) and all(map(_same_value, found, wanted))
         assert same, f"first difference:\n  found    {tuple(found)}\n  expected {tuple(wanted)}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
 def assert_matches_sql(rows: DataFrame, statement: str, folder: str | Path) -> None:
+    """The same columns and rows as the SQL gives, which must be some, or nothing is shown."""
     with duckdb_over(folder) as connection:
-        expected = connection.sql(statement)
-        assert rows.columns == expected.columns
-        assert_same_rows(rows.collect(), expected.fetchall())
+        result = connection.sql(statement)
+        columns, expected = result.columns, result.fetchall()
+    assert expected, "the data gives this query no rows"
+    assert rows.columns == columns, f"found {rows.columns}, expected {columns}"
+    assert_same_rows(rows.collect(), expected)
 
 
 def _same_value(found, wanted) -> bool:
