@@ -80,7 +80,7 @@ def daily_bonus(
 ) -> DataFrame:
     """The daily bonus table, for all of history or for the business dates in ``days``."""
     if days is None:
-        bonus = worker_day_bonus(services, shifts, excluded_workers, policy)
+        bonus = worker_day_bonus(services, shifts, excluded_workers, policy, timed=True)
     else:
         bonus = _bonus_on(days, services, shifts, excluded_workers, policy)
         services = services.where(falls_on("completed_at", days))
@@ -129,5 +129,5 @@ def _bonus_on(
         | (F.col("completed_at").isNull() & falls_on("opened_at", finish_days))
     )
     roster = roster_of(shifts, tickets.withColumn("shift_date", day_of("opened_at")))
-    bonus = worker_day_bonus(tickets, roster, excluded_workers, policy)
+    bonus = worker_day_bonus(tickets, roster, excluded_workers, policy, timed=True)
     return bonus.where(F.col("business_date").isin(*days))

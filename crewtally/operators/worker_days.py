@@ -38,27 +38,25 @@ BONUS_COLUMNS = [*BONUS_KEY, "vehicle", "points", *PRICES]
 
 # Tickets that agree in these columns reach the same bonus rows, whatever the roster says.
 _SLOT = ["worker_id", "vehicle", "shift_date", "finish_date", "before_cutoff"]
-_ADDITIVE = ["tickets", *POINTS, *DURATIONS]
 
 
 def ticket_tallies(
-    services: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ()
+    services: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    by: Sequence[str] = (),
+    timed: bool = False,
 ) -> DataFrame:
     """Sum the countable tickets per worker, vehicle and dates, and per any columns in ``by``.
 
-    Points and minutes count every row, but the counters count distinct ids. A ticket that some
-    counter wants therefore keeps its ``service_id`` and a tally of its own.
+    Points, and the minutes of ``timed`` tallies, count every row, but the counters count distinct
+    ids. A ticket that some counter wants therefore keeps its ``service_id`` and a tally of its own.
     """
     has_id = F.col("service_id").isNotNull()
     marks = {name: flag(has_id & wanted) for name, wanted in counter_conditions(policy).items()}
+    minutes = {**stage_minutes(), "tickets": F.lit(1)} if timed else {}
     payable = is_countable() & F.expr("worker_id IS NOT NULL AND opened_at IS NOT NULL")
-    tickets = services.where(payable).select(
-        "worker_id",
-        "vehicle",
-        "service_id",
-        *by,
-        *named(**ticket_dates(policy), **ticket_scores(policy), **stage_minutes(), **marks),
-        F.lit(1).alias("tickets"),
+    tickets = services.where(payable).withColumns(
+        {**ticket_dates(policy), **ticket_scores(policy), **minutes, **marks}
     )
     counted_id = F.expr(f"if({' + '.join(COUNTERS)} > 0, service_id, NULL)")
     return merge_tallies(tickets.withColumn("service_id", counted_id), by)
@@ -67,7 +65,7 @@ def ticket_tallies(
 def merge_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine the tallies of several sets of tickets into the tallies of them all."""
     marks = named(**{counter: f"max({counter})" for counter in COUNTERS})
-    return tallies.groupBy("service_id", *_SLOT, *by).agg(*summed(*_ADDITIVE), *marks)
+    return tallies.groupBy("service_id", *_SLOT, *by).agg(*summed(*_additive(tallies)), *marks)
 
 
 def place_on_roster(tallies: DataFrame, shifts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +78,7 @@ def place_on_roster(tallies: DataFrame, shifts: DataFrame, by: Sequence[str] = (
     slots = (
         tallies.withColumn("service_id", open_id)
         .groupBy("service_id", *_SLOT, *by)
-        .agg(*summed(*_ADDITIVE, *COUNTERS))
+        .agg(*summed(*_additive(tallies), *COUNTERS))
     )
     entries = roster_entries(shifts)
     roster = entries.groupBy(*entries.columns).agg(*named(copies="count(*)"))
@@ -90,34 +88,32 @@ def place_on_roster(tallies: DataFrame, shifts: DataFrame, by: Sequence[str] = (
 
 
 def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per bonus key (and ``by``) with its vehicle, points, counters and mean durations.
+    """One row per bonus key (and ``by``): its vehicle, points, counters and, if timed, durations.
 
     Counters are distinct within each ticket vehicle and then added. Durations are plain means
     within each ticket vehicle, and those means are weighted by points. One car ticket makes all of
     the worker's rows on that date car rows.
     """
-    key = [*BONUS_KEY, *by]
-    per_id = placed.groupBy(*key, "vehicle", "service_id").agg(
-        *named(**{name: f"sum({name} * copies)" for name in _ADDITIVE}),
+    key, additive = [*BONUS_KEY, *by], _additive(placed)
+    parts = placed.groupBy(*key, "vehicle", "service_id").agg(
+        *named(**{name: f"sum({name} * copies)" for name in additive}),
         *named(**{name: f"if(service_id IS NULL, sum({name}), max({name}))" for name in COUNTERS}),
     )
-    per_vehicle = per_id.groupBy(*key, "vehicle").agg(*summed(*_ADDITIVE, *COUNTERS))
-    means = {
-        name: f"try_divide(sum(points * ({name} / tickets)), sum(points))" for name in DURATIONS
-    }
-    totals = per_vehicle.groupBy(*key).agg(
-        *summed(*POINTS, *COUNTERS), *named(**means, by_car=F.bool_or(pay.is_car()))
-    )
+    totals = [*summed(*POINTS, *COUNTERS), F.bool_or(pay.is_car()).alias("by_car")]
+    if "tickets" in additive:
+        parts = parts.groupBy(*key, "vehicle").agg(*summed(*additive, *COUNTERS))
+        weighted_mean = "try_divide(sum(points * ({} / tickets)), sum(points))"
+        totals += named(**{name: weighted_mean.format(name) for name in DURATIONS})
     car_day = F.bool_or("by_car").over(Window.partitionBy(*WORKER_DAY, *by))
     vehicle = F.when(car_day, codes.CAR).otherwise(codes.MOTO)
-    return totals.withColumn("vehicle", vehicle).drop("by_car")
+    return parts.groupBy(*key).agg(*totals).withColumn("vehicle", vehicle).drop("by_car")
 
 
 def worker_days(
-    services: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY
+    services: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY, timed: bool = False
 ) -> DataFrame:
     """The totals of :func:`total_worker_days`, straight from tickets and roster."""
-    return total_worker_days(place_on_roster(ticket_tallies(services, policy), shifts))
+    return total_worker_days(place_on_roster(ticket_tallies(services, policy, timed=timed), shifts))
 
 
 def worker_day_durations(
@@ -126,7 +122,7 @@ def worker_day_durations(
     """Only the mean minutes per stage of each bonus key."""
     # Ids matter to the counters alone. Without them, all tickets are summed before any shuffle.
     anonymous = services.withColumn("service_id", F.lit(None).cast("bigint"))
-    return worker_days(anonymous, shifts, policy).select(*BONUS_KEY, *DURATIONS)
+    return worker_days(anonymous, shifts, policy, timed=True).select(*BONUS_KEY, *DURATIONS)
 
 
 def price_worker_days(totals: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -150,7 +146,13 @@ def worker_day_bonus(
     shifts: DataFrame,
     excluded_workers: DataFrame,
     policy: Policy = DEFAULT_POLICY,
+    timed: bool = False,
 ) -> DataFrame:
     """Totals and gross bonus per bonus key, for all workers who are not on the deny-list."""
     tickets = exclude_workers(services, excluded_workers)
-    return price_worker_days(worker_days(tickets, shifts, policy), policy)
+    return price_worker_days(worker_days(tickets, shifts, policy, timed), policy)
+
+
+def _additive(tallies: DataFrame) -> list[str]:
+    """The measures of these tallies to which every ticket row adds."""
+    return [*POINTS, *DURATIONS, "tickets"] if "tickets" in tallies.columns else POINTS

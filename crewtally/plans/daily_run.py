@@ -1,7 +1,7 @@
 """The daily entry point: from raw tables to delivered messages."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,21 +55,32 @@ def run_day(
     else:
         daily.refresh(report.fortnight_to_date)
 
+    nothing = sources.spark.range(0).selectExpr("id AS worker_id", "false AS ok")
     statement = materialize(report.statement())
-    ledger = events = statement.limit(0)
-    results = statement.limit(0).select(F.lit(False).alias("ok"))
     if statement.isEmpty():
         logger.warning("Nobody has a bonus row to be told about for %s", report_date)
-    else:
-        ledger = materialize(report.ledger())
-        events = materialize(notification_events(statement, penalty_summary(ledger)))
-        for event in event_preview(events, preview).collect():
-            logger.info("Preview: %s", event.asDict())
-        if send:
-            delivery = Delivery(sources.spark, warehouse, report_date)
-            delivery.run(events, gateway, now, send=True, concurrency=concurrency)
-            results = delivery.results()
+        return run_summary(report_date, statement, ledger=nothing, events=nothing, results=nothing)
+
+    ledger = materialize(report.ledger())
+    events = materialize(notification_events(statement, penalty_summary(ledger)))
+    for event in event_preview(events, preview).collect():
+        logger.info("Preview: %s", event.asDict())
+    if not send:
+        return run_summary(report_date, statement, ledger, events, results=nothing)
+
+    delivery = Delivery(sources.spark, warehouse, report_date)
+    delivery.run(events, gateway, now, send=True, concurrency=concurrency)
+    return run_summary(report_date, statement, ledger, events, delivery.results())
 
+
+def run_summary(
+    report_date: date,
+    statement: DataFrame,
+    ledger: DataFrame,
+    events: DataFrame,
+    results: DataFrame,
+) -> DataFrame:
+    """One row that counts what each stage of a run produced."""
     counts = named(
         report_date=F.lit(report_date),
         statement_rows=statement.selectExpr("count(*)").scalar(),

@@ -1,6 +1,7 @@
 """Partitioned Parquet output, with the ways of writing it that are safe to run again."""
 
 import json
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
@@ -174,6 +175,8 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.partition_by).write.options(**options)
+        # Under the default attempt id, the commit would also publish what a dead job left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.data_path, mode=mode, partitionBy=self.partition_by)
 
     def _staged_rows(self, folder: str, schema: StructType) -> DataFrame:

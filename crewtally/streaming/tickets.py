@@ -12,6 +12,8 @@ from crewtally.sources.schemas import TICKET
 from crewtally.sources.scratch import materialize
 from crewtally.streaming.job import StreamJob
 
+_TRACKED = ("worker_id", "status", "completed_at")
+
 
 class TicketDedupStream(StreamJob):
     """Arriving tickets without the copies that would earn their points twice.
@@ -39,8 +41,7 @@ class TicketStateStream(StreamJob):
 
     name = "live_ticket_state"
     partition_by = "first_change_date"
-    _state = (*VERSION, "worker_id", "status", "completed_at")
-    columns = ("service_id", "feed_seq", "changed_at", *_state[2:], "first_changed_at", "changes")
+    columns = ("service_id", "feed_seq", "changed_at", *_TRACKED, "first_changed_at", "changes")
 
     def arrivals(self) -> DataFrame:
         return parse_messages(self.stream("ticket_feed"))
@@ -55,7 +56,7 @@ class TicketStateStream(StreamJob):
         changes = (
             accepted_changes(parsed)
             .groupBy(*key, day_of("changed_at").alias("change_date"))
-            .agg(F.max(F.struct(*self._state)).alias("newest"))
+            .agg(F.max(F.struct(*VERSION, *_TRACKED)).alias("newest"))
         )
         changes = materialize(known_changes.mark_unseen(changes, key))
         # Changes become known only after they are counted, so a replay still finds them unseen.
@@ -84,7 +85,7 @@ class TicketStateStream(StreamJob):
         return (
             stored.unionByName(new)
             .groupBy("service_id")
-            .agg(*named(newest=F.max(F.struct(*self._state)), **history))
+            .agg(*named(newest=F.max(F.struct(*VERSION, *_TRACKED)), **history))
             .select("service_id", "newest.*", *history)
         )
 

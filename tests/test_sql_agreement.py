@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives exactly that result, on deliberately rough data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from importlib.resources import files
 
@@ -26,7 +27,21 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_dir):
+    """The finished comparison of each selected query. They are small, so they run side by side."""
+
+    def compare(name):
+        report_date = REPORT_DATES.get(name, REPORT_DATE)
+        statement = sql.statement(SAME_RESULT_AS.get(name, name), report_date)
+        assert_matches_sql(QUERIES[name](spark, rough_dir), statement, rough_dir)
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, rough_dir, name):
-    statement = sql.statement(SAME_RESULT_AS.get(name, name), REPORT_DATES.get(name, REPORT_DATE))
-    assert_matches_sql(QUERIES[name](spark, rough_dir), statement, rough_dir)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()

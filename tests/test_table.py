@@ -98,3 +98,12 @@ def test_a_registered_table_shows_its_rows_description_and_labels(spark, stored,
     assert tuples(spark.table("scores"), "part", "id") == [("a", 1), ("b", 2)]
     assert spark.catalog.getTable("scores").description == "Workers' scores"
     assert ("area", "field") in tuples(spark.sql("SHOW TBLPROPERTIES scores"))
+
+
+def test_files_of_an_append_that_died_before_its_commit_never_appear(stored, rows):
+    stored.replace(rows("('a', 1, 1)"))
+    # Where Hadoop's committer leaves a finished task's output until the whole job commits.
+    orphan = f"{stored.data_path}/_temporary/0/task_202508200000_0001_m_000000"
+    rows("('a', 2, 1)").write.partitionBy("part").parquet(orphan)
+    stored.append_unseen(rows("('a', 2, 1)"), ["id"])
+    assert tuples(stored.read(), "id") == [(1,), (2,)]

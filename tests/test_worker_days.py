@@ -100,7 +100,7 @@ def test_durations_weight_each_vehicle_by_its_points(table):
         ticket(4, vehicle="CARRO", completed_at=at(20, "11:30"), service_group=3),
         ticket(5, day=21, service_group=3),
     )
-    days = worker_days(services, table("shifts", shift(20), shift(21)))
+    days = worker_days(services, table("shifts", shift(20), shift(21)), timed=True)
     assert tuples(days, "business_date", "total_min") == [(aug(20), 50.0), (aug(21), None)]
 
 
