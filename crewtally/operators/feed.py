@@ -77,6 +77,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return ranked.where("_age = 1").drop("_age")
 
 
+def tickets_changed_by(tickets: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows that share an id with one of the changes."""
+    # Ids are handed out in order, so their range lets the scan skip most files of a long history.
+    low, high = changes.selectExpr("min(service_id)", "max(service_id)").first()
+    in_range = tickets.where(F.col("service_id").between(low, high))
+    return lookup(in_range, changes, ["service_id"], "semi")
+
+
 def apply_changes(tickets: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace all rows of each changed ticket by its newest version, and add new tickets.
 

@@ -12,8 +12,8 @@ from crewtally.operators.feed import (
     latest_changes,
     parse_messages,
     rejected_messages,
+    tickets_changed_by,
 )
-from crewtally.skewsafe.joins import lookup
 from crewtally.sources.schemas import TICKET
 from crewtally.sources.scratch import materialize
 from crewtally.sources.table import Table
@@ -56,11 +56,8 @@ class TicketStore:
 
     def apply(self, feed: DataFrame) -> None:
         """Merge a batch of raw messages. Rejected ones change nothing."""
-        self.table.merge(
-            _by_opening(latest_changes(accepted_changes(parse_messages(feed)))),
-            apply_changes,
-            touches=lambda stored, changes: lookup(stored, changes, ["service_id"], "semi"),
-        )
+        changes = _by_opening(latest_changes(accepted_changes(parse_messages(feed))))
+        self.table.merge(changes, apply_changes, touches=tickets_changed_by)
 
     def read(self) -> DataFrame:
         """The tickets, with the ``feed_seq`` of the change that last wrote each, if any."""

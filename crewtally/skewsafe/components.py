@@ -6,7 +6,7 @@ graph by a constant factor. The number of passes is thus logarithmic even for on
 each pass is cheaper than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
@@ -22,7 +22,8 @@ def linked_groups(memberships: DataFrame, node: str, link: str, group: str) -> D
     """
     members = memberships.selectExpr(f"{node} AS node", f"{link} AS link").distinct()
     # A star around one member connects the same nodes as all pairs would.
-    hubs = members.groupBy("link").agg(*named(other="min(node)", size="count(*)")).where("size > 1")
+    hub = F.min(_ranked("node", seed=0))["node"]
+    hubs = members.groupBy("link").agg(*named(other=hub, size="count(*)")).where("size > 1")
     labels = materialize_as_table(_component_labels(lookup(members, hubs, ["link"], "inner")))
     smallest = labels.groupBy("label").agg(F.min("node").alias(group))
     return lookup(labels, smallest, ["label"]).selectExpr(f"node AS {node}", group)
@@ -33,7 +34,8 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     levels = []
     edges = materialize_as_table(_simplify(edges))
     while not edges.isEmpty():
-        levels.append(_merge_targets(edges, seed=len(levels)))
+        # Priorities last two passes, so that a node that has won can absorb its new neighbours.
+        levels.append(_merge_targets(edges, seed=len(levels) // 2))
         edges = materialize_as_table(_simplify(_rename_ends(edges, levels[-1])))
 
     labels = edges.selectExpr("node", "other AS label")
@@ -53,16 +55,18 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, as ``label``, the one of lowest priority among itself and its neighbours."""
-    candidates = (
-        f"named_struct('priority', xxhash64({seed}, {end}), 'node', {end})"
-        for end in ("node", "other")
-    )
-    offers = edges.selectExpr(
-        "explode(array(node, other)) AS end", f"least({', '.join(candidates)}) AS offer"
+    offers = edges.select(
+        F.explode(F.array("node", "other")).alias("end"),
+        F.least(_ranked("node", seed), _ranked("other", seed)).alias("offer"),
     )
     return offers.groupBy(F.col("end").alias("node")).agg(*named(label="min(offer).node"))
 
 
+def _ranked(node: str, seed: int) -> Column:
+    """A node behind its priority, so that the least of several is the one of lowest priority."""
+    return F.expr(f"named_struct('priority', xxhash64({seed:d}, {node}), 'node', {node})")
+
+
 def _rename_ends(edges: DataFrame, targets: DataFrame) -> DataFrame:
     one_end = lookup(edges, targets, ["node"]).selectExpr("other AS node", "label AS other")
     return lookup(one_end, targets, ["node"]).selectExpr("other AS node", "label AS other")

@@ -42,6 +42,6 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.mkdtemp(prefix="crewtally-")

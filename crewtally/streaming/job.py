@@ -9,13 +9,16 @@ from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.sources.inputs import Sources
 from crewtally.sources.table import Table
 
+# A long backlog is taken in several batches, so that a stop does not lose all progress on it.
+DEFAULT_READ_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30}
+
 
 class StreamJob(ABC):
     """A stream that maintains the table ``<warehouse>/<name>/current``.
 
     The checkpoint and any helper tables lie beside it and belong together. After a stop, Spark
     offers the unfinished batch again under the same id, and :meth:`apply` must be harmless then.
-    ``read_options`` go to the source, for example ``maxBytesPerTrigger`` to bound a batch.
+    ``read_options`` go to the source in place of ``DEFAULT_READ_OPTIONS``.
     """
 
     name: str
@@ -33,7 +36,7 @@ class StreamJob(ABC):
         self.policy = policy
         self.folder = f"{warehouse}/{self.name}"
         self.current = self.table("current", self.partition_by)
-        self._read_options = read_options
+        self._read_options = read_options or DEFAULT_READ_OPTIONS
 
     @abstractmethod
     def arrivals(self) -> DataFrame:

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from crewtally.functions.columns import named, summed
 from crewtally.functions.dates import day_of, start_of_hour
 from crewtally.operators.branches import branch_tickets, service_level
-from crewtally.operators.feed import VERSION, accepted_changes, parse_messages, rejected_messages
-from crewtally.skewsafe.joins import lookup
+from crewtally.operators.feed import (
+    VERSION,
+    accepted_changes,
+    parse_messages,
+    rejected_messages,
+    tickets_changed_by,
+)
 from crewtally.sources.schemas import TICKET
 from crewtally.sources.scratch import materialize
 from crewtally.streaming.job import StreamJob
@@ -68,12 +73,7 @@ class TicketStateStream(StreamJob):
                 "change_date AS first_change_date",
                 "bigint(unseen) AS changes",
             )
-            self.current.merge(
-                states,
-                self._newest,
-                touches=lambda stored, new: lookup(stored, new, ["service_id"], "semi"),
-                batch_id=batch_id,
-            )
+            self.current.merge(states, self._newest, tickets_changed_by, batch_id=batch_id)
         known_changes.append(changes.where("unseen").select(*key, "change_date"))
 
     def _newest(self, stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewtally import build_session
 from crewtally.sources.schemas import ddl
 from tests import samples
+from tests.dense import write_dense
 
 
 @pytest.fixture(scope="session")
@@ -78,6 +79,12 @@ def rough_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def dense_dir(tmp_path_factory) -> str:
+    """Small tables in which ties and collisions are the rule."""
+    return write_dense(tmp_path_factory.mktemp("dense"))
+
+
 @pytest.fixture
 def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")

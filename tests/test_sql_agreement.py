@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state gives exactly that result, on deliberately rough data."""
+"""Every query whose result SQL can state gives exactly that result, on deliberately odd data."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -17,6 +17,14 @@ SAME_RESULT_AS = {
     "daily_bonus_late_merge": "daily_bonus",
     "approx_duration_quantiles": "duration_quantiles",
     "approx_frequent_demand": "frequent_demand",
+    "stream_speed_flags": "daily_top_speeds",
+    "stream_driving_sessions": "driving_sessions",
+    "stream_speeding_en_route": "speeding_en_route",
+    "stream_branch_sla": "sliding_branch_sla",
+    "stream_ticket_dedup": "distinct_tickets",
+    "stream_ticket_state": "ticket_state",
+    "stream_worker_day_bonus": "worker_day_bonus",
+    "stream_attendance_standing": "attendance_standing",
 }
 REPORT_DATES = {"daily_run_send": date(2025, 8, 15)}
 
@@ -27,19 +35,20 @@ STATED = [
 ]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, rough_dir):
+@pytest.fixture(scope="module", params=["rough_dir", "dense_dir"])
+def comparisons(request, spark):
     """The finished comparison of each selected query. They are small, so they run side by side."""
+    folder = request.getfixturevalue(request.param)
 
     def compare(name):
         report_date = REPORT_DATES.get(name, REPORT_DATE)
         statement = sql.statement(SAME_RESULT_AS.get(name, name), report_date)
-        assert_matches_sql(QUERIES[name](spark, rough_dir), statement, rough_dir)
+        assert_matches_sql(QUERIES[name](spark, folder), statement, folder)
 
     tests = [item for item in request.session.items if item.module is request.module]
-    selected = [test.callspec.params["name"] for test in tests]
+    selected = {test.callspec.params["name"] for test in tests}
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(compare, name) for name in selected}
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -14,7 +14,7 @@ from crewtally.streaming.earnings import AttendanceStream, WorkerBonusStream
 from crewtally.streaming.tickets import BranchSlaStream, TicketDedupStream, TicketStateStream
 from tests.comparison import assert_matches_sql, tuples
 from tests.faults import stop_at
-from tests.samples import at, read_rows, shift, ticket, trip, write_roughened, write_tables
+from tests.samples import at, read_rows, shift, ticket, trip, write_tables
 
 # The query, its job, the tables that it streams and the SQL of its final result.
 STREAMS = [
@@ -35,25 +35,23 @@ STREAMS = [
 
 
 @pytest.fixture(scope="module")
-def rough_rows(data_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("small")
-    write_roughened(data_dir / "sf0.001", folder)
-    return {name: read_rows(folder, name) for name in SCHEMAS}
+def all_rows(dense_dir):
+    return {name: read_rows(dense_dir, name) for name in SCHEMAS}
 
 
 @pytest.mark.parametrize(
     ("query", "job", "streamed", "result"), STREAMS, ids=[case[-1] for case in STREAMS]
 )
 def test_shuffled_batches_and_replays_give_the_batch_result(
-    spark, rough_rows, tmp_path, warehouse, query, job, streamed, result
+    spark, all_rows, tmp_path, warehouse, query, job, streamed, result
 ):
     folder, chance = tmp_path / "in", random.Random(1)
-    rows = {name: chance.sample(rough_rows[name], len(rough_rows[name])) for name in streamed}
+    rows = {name: chance.sample(all_rows[name], len(all_rows[name])) for name in streamed}
 
     def run():
         return query(spark, str(folder), warehouse=warehouse)
 
-    write_tables(folder, **{**rough_rows, **{name: rows[name][::2] for name in streamed}})
+    write_tables(folder, **{**all_rows, **{name: rows[name][::2] for name in streamed}})
     run()
     write_tables(folder, **{name: rows[name][1::2] for name in streamed})
     # The second batch first dies after its first write, then just before it is acknowledged.
