@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,9 @@ from crewtally.plans.daily_run import run_day
 from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.plans.delivery import Gateway
 from crewtally.plans.fortnight_close import store_payouts, store_penalty_ledger
+from crewtally.plans.ticket_feed import FeedArchive, TicketStore, feed_batches
 from crewtally.plans.transport import http_transport
-from crewtally.policy import CollectiveGoals
+from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
 from crewtally.queries import (
     audits,
     bonus,
@@ -53,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _rebuild(options: argparse.Namespace) -> None:
     """Rebuild the stored daily bonus table."""
-    daily = DailyBonusTable(_sources(options), options.warehouse)
+    daily = DailyBonusTable(_sources(options), options.warehouse, options.policy)
     if options.incremental:
         daily.catch_up()
     else:
@@ -85,6 +87,8 @@ def _daily_run(options: argparse.Namespace) -> None:
         concurrency=options.concurrency,
         full_rebuild=not options.fortnight_only,
         basis=options.basis,
+        write_outbox=options.outbox,
+        policy=options.policy,
     ).show()
 
 
@@ -93,14 +97,25 @@ def _settle(options: argparse.Namespace) -> None:
     sources, warehouse = _sources(options), options.warehouse
     daily = DailyBonusTable(sources, warehouse).read()
     goals = CollectiveGoals(options.min_sla_share, options.min_recovery_rate)
-    store_penalty_ledger(daily, sources, warehouse, options.fortnight)
-    payouts = store_payouts(daily, sources, warehouse, goals, options.fortnight)
+    store_penalty_ledger(daily, sources, warehouse, options.fortnight, options.policy)
+    payouts = store_payouts(daily, sources, warehouse, goals, options.fortnight, options.policy)
     payouts.read().groupBy("fortnight").sum("gross", "payout").orderBy("fortnight").show()
 
 
+def _feed(options: argparse.Namespace) -> None:
+    """Archive the change feed, and merge it into the stored tickets (loaded on the first run)."""
+    sources = _sources(options)
+    FeedArchive(sources.spark, options.warehouse).ingest(sources.ticket_feed)
+    store = TicketStore(sources.spark, options.warehouse)
+    if not store.table.exists():
+        store.load(sources.services)
+    for batch in feed_batches(sources.ticket_feed, options.batches):
+        store.apply(batch)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job: at an interval with --every, or else until it has caught up."""
-    job = STREAMS[options.name](_sources(options), options.warehouse)
+    job = STREAMS[options.name](_sources(options), options.warehouse, options.policy)
     job.start(options.every).awaitTermination()
 
 
@@ -125,6 +140,13 @@ def _sources(options: argparse.Namespace) -> Sources:
     return Sources.in_folder(build_session(), options.data)
 
 
+def _policy_file(path: str) -> Policy:
+    try:
+        return Policy.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crewtally", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -134,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--data", help="folder of the input tables, as <name>.parquet")
     inputs.add_argument("--database", help="catalog database of the input tables")
     tables.add_argument("--warehouse", required=True, help="folder of the output tables")
+    tables.add_argument(
+        "--policy", type=_policy_file, default=DEFAULT_POLICY, help="JSON file of changed rules"
+    )
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
         purpose = run.__doc__
@@ -156,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--preview", type=int, default=3, help="how many messages to log")
     option("--basis", choices=("net", "gross"), default="net", help="what penalties take")
     option("--fortnight-only", action="store_true", help="recompute only the fortnight to date")
+    option("--outbox", action="store_true", help="also write the messages as JSON documents")
     option("--send-to", metavar="URL", help=f"the gateway; executors need ${TOKEN_VARIABLE}")
     option("--concurrency", type=int, default=5, help="how many messages to send at a time")
 
@@ -164,6 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--min-sla-share", type=float, required=True)
     option("--min-recovery-rate", type=float, required=True)
 
+    option = command("feed", _feed, tables)
+    option("--batches", type=int, default=1, help="how many merges to spread the feed over")
+
     option = command("stream", _stream, tables)
     option("name", choices=sorted(STREAMS))
     option("--every", metavar="INTERVAL", help="such as '5 minutes'")

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
@@ -95,9 +95,7 @@ def event_key(channel: Channel = DEFAULT_CHANNEL) -> Column:
 def event_preview(events: DataFrame, size: int = 3) -> DataFrame:
     """The first events in statement order, for a look before sending. Losses show if incurred."""
     order = ["full_name", "worker_id", "worker_name", "branch", "whole_points", "bonus_text"]
-    first = events.orderBy(*order).limit(size)
-    return first.select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"),
+    shown = F.struct(
         "worker_id",
         "worker_name",
         "first_name",
@@ -113,6 +111,14 @@ def event_preview(events: DataFrame, size: int = 3) -> DataFrame:
             lateness_loss_text="nullif(lateness_loss_text, '0.00')",
         ),
     )
+    in_order = F.sort_array(F.collect_list(F.struct(*order, shown.alias("shown"))))
+    return (
+        events.orderBy(*order)
+        .limit(size)
+        .agg(in_order.alias("first"))
+        .selectExpr("posexplode(first.shown) AS (index, event)")
+        .selectExpr("index + 1 AS position", "event.*")
+    )
 
 
 def rendered_messages(events: DataFrame, template: str = DEFAULT_TEMPLATE) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
-from crewtally.operators.notifications import event_preview, notification_events
+from crewtally.operators.notifications import DEFAULT_CHANNEL, event_preview, notification_events
 from crewtally.operators.penalties import Basis, penalty_summary
 from crewtally.periods import choose_report_date
 from crewtally.plans.daily_report import DailyReport
 from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.plans.delivery import Delivery, Gateway, delivery_summary
+from crewtally.plans.outbox import Outbox
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.sources.inputs import Sources
 from crewtally.sources.scratch import materialize
@@ -28,6 +29,7 @@ def run_day(
     lag_days: int = 2,
     date_override: str | None = None,
     preview: int = 3,
+    write_outbox: bool = False,
     send: bool = False,
     gateway: Gateway | None = None,
     concurrency: int = 5,
@@ -65,6 +67,9 @@ def run_day(
     events = materialize(notification_events(statement, penalty_summary(ledger)))
     for event in event_preview(events, preview).collect():
         logger.info("Preview: %s", event.asDict())
+    if write_outbox:
+        channel = gateway.channel if gateway else DEFAULT_CHANNEL
+        Outbox(sources.spark, warehouse, report_date, channel).write(events, now)
     if not send:
         return run_summary(report_date, statement, ledger, events, results=nothing)
 

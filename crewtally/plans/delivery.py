@@ -26,6 +26,9 @@ logger = logging.getLogger(__name__)
 
 cloudpickle.register_pickle_by_value(transport)
 
+# Each part of a split reads the whole, so a long backlog is split in several steps.
+_MAX_SPLIT = 16
+
 _RESULT = pa.schema(
     {
         "event_key": pa.string(),
@@ -138,13 +141,15 @@ def _waves(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     """Cut events into equal ranges of their key's hash, so that copies travel together."""
     placed = materialize(pending.withColumn("place", F.xxhash64("event_key")))
     count, low, high = placed.selectExpr("count(*)", "min(place)", "max(place)").first()
-    if count <= size:
+    if count <= size or low == high:
         yield placed
         return
-    waves, span = math.ceil(count / size), high - low + 1
-    for wave in range(waves):
-        first, after = low + span * wave // waves, low + span * (wave + 1) // waves
-        yield placed.where(F.col("place").between(first, after - 1))
+    needed, span = math.ceil(count / size), high - low + 1
+    parts = min(needed, _MAX_SPLIT)
+    for index in range(parts):
+        first, after = low + span * index // parts, low + span * (index + 1) // parts
+        part = placed.where(F.col("place").between(first, after - 1))
+        yield from [part] if parts == needed else _waves(part, size)
 
 
 def _send(messages: DataFrame, gateway: Gateway) -> DataFrame:

@@ -1,5 +1,6 @@
 """The rules of the bonus scheme that management may change."""
 
+import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,6 +45,18 @@ class Policy:
     link_base: str = "https://example.com/"
     time_zone: str = "America/Sao_Paulo"
 
+    @classmethod
+    def from_json(cls, text: str) -> "Policy":
+        """The default rules with those changed that a JSON object names. An unknown name raises.
+
+        Tiers are pairs of bound and multiplier, as in ``{"swap_tiers": [[0.2, 2]]}``.
+        """
+        changes = json.loads(text)
+        if "swap_tiers" in changes:
+            changes["swap_tiers"] = [SwapTier(*tier) for tier in changes["swap_tiers"]]
+        lists = {name: tuple(value) for name, value in changes.items() if isinstance(value, list)}
+        return cls(**{**changes, **lists})
+
 
 @dataclass(frozen=True)
 class CollectiveGoals:

@@ -1,7 +1,9 @@
 import pytest
 
 from crewtally.cli import QUERIES, main
-from tests.samples import employee, shift, ticket, write_tables
+from crewtally.plans.ticket_feed import TicketStore
+from tests.comparison import tuples
+from tests.samples import at, employee, shift, ticket, write_tables
 
 
 @pytest.fixture
@@ -22,14 +24,15 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_from_rebuild_to_settlement(inputs, warehouse, capsys):
+def test_from_rebuild_to_settlement(spark, inputs, warehouse, capsys):
     def output_of(*arguments):
         main([*arguments, "--data", inputs, "--warehouse", warehouse])
         return capsys.readouterr().out.replace(" ", "")
 
     output_of("rebuild")
     assert "|2025-08-20|Diurno|MOTO|1|North|" in output_of("show", "2025-08-20")
-    assert "|2025-08-20|1|0|1|0|" in output_of("daily-run", "--date", "2025-08-20")
+    assert "|2025-08-20|1|0|1|0|" in output_of("daily-run", "--date", "2025-08-20", "--outbox")
+    assert spark.read.json(f"{warehouse}/outbox").first().userIds == ["E1"]
     goals = ["--min-sla-share", "0.9", "--min-recovery-rate", "0"]
     assert "|2025-08-Q2|55.00|55.00|" in output_of("settle", "--fortnight", "2025-08-Q2", *goals)
 
@@ -39,3 +42,27 @@ def test_a_stream_catches_up_and_a_query_writes_its_rows(spark, inputs, warehous
     assert spark.read.parquet(f"{warehouse}/live_attendance/current/data").count() == 4
     main(["query", "clock_flags", "--data", inputs, "--output", f"{warehouse}/flags"])
     assert spark.read.parquet(f"{warehouse}/flags").count() == 4
+
+
+def test_a_policy_file_changes_the_rules_and_a_misspelt_rule_is_refused(
+    spark, inputs, tmp_path, warehouse, capsys
+):
+    policy = tmp_path / "policy.json"
+    rebuild = ["rebuild", "--data", inputs, "--warehouse", warehouse, "--policy", str(policy)]
+    policy.write_text('{"moto_target": 4, "likely_swap_types": [], "swap_tiers": [[0.2, 2]]}')
+    main(rebuild)
+    assert spark.read.parquet(f"{warehouse}/daily_bonus/data").first().gross_bonus == 70
+
+    policy.write_text('{"motto_target": 4}')
+    with pytest.raises(SystemExit):
+        main(rebuild)
+    assert "motto_target" in capsys.readouterr().err
+
+
+def test_the_feed_is_merged_into_the_stored_tickets(spark, inputs, tmp_path, warehouse):
+    change = {"feed_seq": 1, "service_id": 2, "changed_at": at(21, "09:00")}
+    change["payload"] = '{"opened_at": "2025-08-19"}'
+    write_tables(tmp_path / "in", ticket_feed=[change])
+    main(["feed", "--data", inputs, "--warehouse", warehouse])
+    versions = dict(tuples(TicketStore(spark, warehouse).read(), "service_id", "feed_seq"))
+    assert versions == {**dict.fromkeys(range(6)), 2: 1}

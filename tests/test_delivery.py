@@ -90,6 +90,16 @@ def test_a_restart_sends_only_what_has_no_result(spark, events, inbox, warehouse
     assert inbox.recipients() == {"E0": 3, **{f"E{n}": 1 for n in range(1, 12)}}
 
 
+def test_a_backlog_that_is_split_in_steps_loses_and_repeats_nothing(
+    spark, events, inbox, warehouse, monkeypatch
+):
+    monkeypatch.setattr("crewtally.plans.delivery._MAX_SPLIT", 2)
+    many_copies = events.where("worker_id = 1").selectExpr("*", "explode(sequence(1, 9))")
+    backlog = events.unionByName(many_copies.drop("col"))
+    Delivery(spark, warehouse, aug(20)).run(backlog, inbox.gateway, NOW, send=True, wave_size=4)
+    assert inbox.recipients() == {"E0": 3, "E1": 10, **{f"E{n}": 1 for n in range(2, 12)}}
+
+
 def test_a_resumed_rehearsal_ends_like_an_uninterrupted_one(spark, rough_dir):
     results = messages.delivery_resume(spark, rough_dir).collect()
     with duckdb_over(rough_dir) as connection:
