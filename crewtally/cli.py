@@ -94,11 +94,12 @@ def _daily_run(options: argparse.Namespace) -> None:
 
 def _settle(options: argparse.Namespace) -> None:
     """Close fortnights from the stored daily table: write their penalty ledger and payouts."""
-    sources, warehouse = _sources(options), options.warehouse
-    daily = DailyBonusTable(sources, warehouse).read()
+    sources, warehouse, fortnights = _sources(options), options.warehouse, options.fortnight
+    dates = (min(fortnights).first, max(fortnights).last) if fortnights else ()
+    daily = DailyBonusTable(sources, warehouse).read(*dates)
     goals = CollectiveGoals(options.min_sla_share, options.min_recovery_rate)
-    store_penalty_ledger(daily, sources, warehouse, options.fortnight, options.policy)
-    payouts = store_payouts(daily, sources, warehouse, goals, options.fortnight, options.policy)
+    store_penalty_ledger(daily, sources, warehouse, fortnights, options.policy)
+    payouts = store_payouts(daily, sources, warehouse, goals, fortnights, options.policy)
     payouts.read().groupBy("fortnight").sum("gross", "payout").orderBy("fortnight").show()
 
 

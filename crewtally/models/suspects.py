@@ -63,7 +63,8 @@ def bonus_gaming_suspects(
             **{f"{name}_rate": f"{name}.rate" for name in signals},
         ),
     )
-    return running_sum(scored, [], [F.desc("score"), "worker_id"], rank=F.lit(1))
+    ranked = running_sum(scored, [], [F.desc("score"), "worker_id"], rank=F.lit(1))
+    return ranked.select("rank", *scored.columns).orderBy("rank")
 
 
 def _ticket_signals() -> dict[str, Column]:

@@ -75,7 +75,8 @@ def run_day(
 
     delivery = Delivery(sources.spark, warehouse, report_date)
     delivery.run(events, gateway, now, send=True, concurrency=concurrency)
-    return run_summary(report_date, statement, ledger, events, delivery.results())
+    results = delivery.results_of(events, gateway.channel)
+    return run_summary(report_date, statement, ledger, events, results)
 
 
 def run_summary(

@@ -11,7 +11,7 @@ from crewtally.operators.daily import affected_dates, daily_bonus
 from crewtally.periods import days_between
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.sources.inputs import Sources
-from crewtally.sources.table import Table
+from crewtally.sources.table import MissingTableError, Table
 
 DESCRIPTION = (
     "Gross daily bonus of field workers, before speeding, attendance and branch deductions. "
@@ -23,7 +23,9 @@ LABELS = {"area": "field_services", "grain": "worker_shift_day", "refresh": "dai
 class DailyBonusTable:
     """``<warehouse>/daily_bonus``, partitioned by business date.
 
-    Its ``loaded_up_to`` property is the load time before which every ticket is included.
+    Its properties say how far it can be trusted. ``loaded_up_to`` is the load time before which
+    every ticket is included, ``rules`` is the policy of the last full build, and ``only_dates``
+    lists what has been computed in a table that was never built in full.
     """
 
     def __init__(
@@ -44,21 +46,30 @@ class DailyBonusTable:
         services = self.sources.services
         if loaded_before:
             services = services.where(F.col("loaded_at") < wall_clock(loaded_before))
-        progress = loaded_before.isoformat() if loaded_before else _latest_load(services)
-        self.table.replace(self._build(services), loaded_up_to=progress, **self._about)
+        self.table.replace(
+            self._build(services),
+            loaded_up_to=loaded_before.isoformat() if loaded_before else _latest_load(services),
+            rules=repr(self.policy),
+            only_dates=None,
+            **self._about,
+        )
 
     def refresh(self, days: Collection[date]) -> None:
         """Recompute the given business dates, for example after late trips or roster changes."""
-        self.table.replace(self._build(self.sources.services, days), days, **self._about)
+        built = self.table.properties().get("only_dates", [])
+        only_dates = None if built is None else sorted({*built, *map(str, days)})
+        rows = self._build(self.sources.services, days)
+        self.table.replace(rows, days, only_dates=only_dates, **self._about)
 
     def catch_up(self) -> None:
         """Recompute only the dates that tickets loaded since the last build can affect.
 
         The latest load of the previous build is looked at again, in case it was still arriving.
-        A table that was never built in full is rebuilt.
+        A table that was never built in full, or was built under other rules, is rebuilt.
         """
-        progress = self.table.properties().get("loaded_up_to")
-        if progress is None:
+        properties = self.table.properties()
+        progress = properties.get("loaded_up_to")
+        if progress is None or properties["rules"] != repr(self.policy):
             self.rebuild()
             return
         services = self.sources.services
@@ -69,8 +80,15 @@ class DailyBonusTable:
             self.table.replace(rows, days, loaded_up_to=_latest_load(arrived))
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """The stored rows: all of them, those of the date ``first``, or those through ``last``."""
-        return self.table.read(None if first is None else days_between(first, last or first))
+        """The stored rows: all of them, those of the date ``first``, or those through ``last``.
+
+        Asking for dates that were never computed raises, as they would pass for days without work.
+        """
+        days = None if first is None else days_between(first, last or first)
+        built = self.table.properties().get("only_dates")
+        if built is not None and (days is None or not set(map(str, days)) <= set(built)):
+            raise MissingTableError(f"the daily bonus table holds only {', '.join(built)}")
+        return self.table.read(days)
 
     def _build(self, services: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         sources = self.sources

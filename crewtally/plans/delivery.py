@@ -110,6 +110,11 @@ class Delivery:
         """The stored results, one per event sent. Reading them sends nothing."""
         return self.table.read([self.report_date])
 
+    def results_of(self, events: DataFrame, channel: Channel = DEFAULT_CHANNEL) -> DataFrame:
+        """The stored results without those of earlier messages whose content has since changed."""
+        keys = events.select(event_key(channel).alias("event_key"))
+        return self.results().join(keys, "event_key", "semi")
+
     def _pending(self, events: DataFrame, gateway: Gateway, event_time: datetime) -> DataFrame:
         channel = gateway.channel
         pending = events.select(

@@ -84,12 +84,9 @@ def http_transport(url: str, token: Callable[[], str], timeout_s: float = 30) ->
             credential = token()
         except Exception as error:
             raise PermissionError("no token for the gateway") from error
-        headers = {
-            "Authorization": f"Bearer {credential}",
-            "Content-Type": "application/json",
-            "Idempotency-Key": message.key,
-        }
+        headers = {"Content-Type": "application/json", "Idempotency-Key": message.key}
         request = urllib.request.Request(url, message.body.encode(), headers, method="POST")
+        request.add_unredirected_header("Authorization", f"Bearer {credential}")
         try:
             response = urllib.request.urlopen(request, timeout=timeout_s)
         except urllib.error.HTTPError as refusal:

@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of each expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One daily run or streaming batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

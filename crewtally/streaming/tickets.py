@@ -15,6 +15,7 @@ from crewtally.operators.feed import (
 )
 from crewtally.sources.schemas import TICKET
 from crewtally.sources.scratch import materialize
+from crewtally.sources.table import Table
 from crewtally.streaming.job import StreamJob
 
 _TRACKED = ("worker_id", "status", "completed_at")
@@ -39,22 +40,23 @@ class TicketDedupStream(StreamJob):
 
 
 class TicketStateStream(StreamJob):
-    """Every ticket's newest change and its number of changes, from the raw feed.
-
-    Rejected messages go to the table ``quarantine`` beside the result.
-    """
+    """Every ticket's newest change and its number of changes, from the raw feed."""
 
     name = "live_ticket_state"
     partition_by = "first_change_date"
     columns = ("service_id", "feed_seq", "changed_at", *_TRACKED, "first_changed_at", "changes")
 
+    @property
+    def quarantine(self) -> Table:
+        """The rejected messages, each with its payload and the reason."""
+        return self.table("quarantine", "reject_reason")
+
     def arrivals(self) -> DataFrame:
         return parse_messages(self.stream("ticket_feed"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(batch)
-        quarantine = self.table("quarantine", "reject_reason")
-        quarantine.append_unseen(rejected_messages(parsed), ["feed_seq"])
+        self.quarantine.append_unseen(rejected_messages(parsed), ["feed_seq"])
 
         known_changes = self.table("known_changes", "change_date")
         key = ["service_id", "changed_at"]

@@ -23,13 +23,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
-            # Tiny inputs run faster with small memory pages and cheaply compiled, cached code.
+            # Tiny inputs run faster with small memory pages and cheaply compiled code.
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
             ),
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     yield session

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from crewtally import Sources
+from crewtally import Policy, Sources
 from crewtally.operators.daily import newest_first
 from crewtally.plans.daily_report import DailyReport
 from crewtally.plans.daily_table import DailyBonusTable
@@ -22,16 +22,20 @@ def test_some_dates_alone_come_out_as_in_a_full_build(spark, rough_dir, warehous
     daily.refresh(days)
     listed = ", ".join(f"DATE '{day}'" for day in days)
     expected = f"{sql.statement('daily_bonus')} WHERE business_date IN ({listed})"
-    assert_matches_sql(money_as_double(daily.read()), expected, rough_dir)
+    assert_matches_sql(money_as_double(daily.table.read()), expected, rough_dir)
 
-    shown = [row.business_date for row in newest_first(daily.read(aug(4), aug(20))).collect()]
+    shown = [row.business_date for row in newest_first(daily.read(aug(3), aug(4))).collect()]
     assert shown == sorted(shown, reverse=True)
-    assert set(shown) == {aug(4), aug(17)}
+    assert set(shown) == {aug(3), aug(4)}
+    for never_computed in ((), (aug(4), aug(5))):
+        with pytest.raises(MissingTableError):
+            daily.read(*never_computed)
 
 
 def test_catching_up_rewrites_only_affected_dates_and_survives_a_stop(spark, tmp_path, warehouse):
-    def daily():
-        return DailyBonusTable(Sources.in_folder(spark, tmp_path / "in"), warehouse)
+    def daily(**rules):
+        sources = Sources.in_folder(spark, tmp_path / "in")
+        return DailyBonusTable(sources, warehouse, Policy(**rules))
 
     def files_of(day):
         return set(Path(daily().table.data_path, f"business_date={aug(day)}").glob("*.parquet"))
@@ -64,6 +68,9 @@ def test_catching_up_rewrites_only_affected_dates_and_survives_a_stop(spark, tmp
     assert files_of(1) == untouched
     assert daily().table.properties()["loaded_up_to"] == str(loaded)
 
+    daily(moto_target=1).catch_up()
+    assert tuples(daily().read(aug(1), aug(6)), "gross_bonus") == [(40,), (40,)]
+
 
 def test_a_report_without_a_stored_table_fails_rather_than_being_empty(spark, tmp_path, warehouse):
     sources = Sources.in_folder(spark, write_tables(tmp_path / "in"))

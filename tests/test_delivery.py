@@ -90,6 +90,16 @@ def test_a_restart_sends_only_what_has_no_result(spark, events, inbox, warehouse
     assert inbox.recipients() == {"E0": 3, **{f"E{n}": 1 for n in range(1, 12)}}
 
 
+def test_a_message_whose_content_changed_is_a_new_event(spark, events, inbox, warehouse):
+    delivery = Delivery(spark, warehouse, aug(20))
+    original = events.where("worker_id = 1")
+    corrected = original.fillna({"bonus_text": "55.00"})
+    for version in (original, corrected):
+        delivery.run(version, inbox.gateway, NOW, send=True, concurrency=1)
+    assert inbox.recipients() == {"E1": 2}
+    assert delivery.results_of(corrected).count() == 1
+
+
 def test_a_backlog_that_is_split_in_steps_loses_and_repeats_nothing(
     spark, events, inbox, warehouse, monkeypatch
 ):

@@ -188,7 +188,7 @@ def test_a_worker_who_pads_days_with_quick_cancellations_ranks_first(table):
     services = table("services", *tickets)
     bonus = worker_day_bonus(services, table("shifts", *shifts), table("excluded_workers"))
     ranking = suspects.bonus_gaming_suspects(bonus, services, table("telemetry"))
-    first, second, *others = ranking.orderBy("rank").collect()
+    first, second, *others = ranking.collect()
     assert (first.worker_id, first.quick_cancel_rate, first.padded_target_rate) == (17, 0.2, 1.0)
     assert first.score > 3 * second.score
     assert [row["rank"] for row in others] == list(range(3, 31))

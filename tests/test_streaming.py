@@ -83,3 +83,13 @@ def test_a_late_car_ticket_reprices_the_day(spark, tmp_path, warehouse):
     query.stop()
     assert max(progress.batchId for progress in query.recentProgress) >= 1
     assert tuples(job.result(), "vehicle", "points", "gross_bonus") == [("CARRO", 5, 0)]
+
+
+def test_a_rejected_message_is_quarantined_once_despite_a_replay(spark, tmp_path, warehouse):
+    cut_off = {"feed_seq": 1, "service_id": 1, "changed_at": at(1, "09:00"), "payload": "{"}
+    folder = write_tables(tmp_path / "in", ticket_feed=[cut_off])
+    job = TicketStateStream(Sources.in_folder(spark, folder), warehouse)
+    with stop_at(TicketStateStream, "apply", after=True), pytest.raises(StreamingQueryException):
+        job.catch_up()
+    assert job.catch_up().isEmpty()
+    assert tuples(job.quarantine.read(), "reject_reason", "payload") == [("bad_json", "{")]

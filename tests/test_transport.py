@@ -47,7 +47,7 @@ def test_http_requests_carry_the_token_and_key_and_return_refusals(monkeypatch):
     seen = []
 
     def refuse(request, timeout):
-        seen.append((request.method, request.data, request.headers, timeout))
+        seen.append((request.method, request.data, dict(request.header_items()), timeout))
         raise urllib.error.HTTPError(request.full_url, 429, "", {}, io.BytesIO(b"slow down"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
