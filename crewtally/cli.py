@@ -1,15 +1,12 @@
 """Run the bonus scheme's jobs and reports on Spark."""
 
 import argparse
-import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
 from crewtally.operators.daily import newest_first
 from crewtally.periods import Fortnight
 from crewtally.plans.daily_run import run_day
@@ -19,32 +16,14 @@ from crewtally.plans.fortnight_close import store_payouts, store_penalty_ledger
 from crewtally.plans.ticket_feed import FeedArchive, TicketStore, feed_batches
 from crewtally.plans.transport import http_transport
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
-from crewtally.queries import (
-    audits,
-    bonus,
-    costs,
-    deductions,
-    messages,
-    modelling,
-    operations,
-    streams,
-    upkeep,
-)
+from crewtally.queries.index import QUERIES
 from crewtally.session import build_session
 from crewtally.sources.catalog import register
 from crewtally.sources.inputs import Sources
-from crewtally.streaming.job import StreamJob
+from crewtally.streaming.index import STREAMS
 
 TOKEN_VARIABLE = "CREWTALLY_GATEWAY_TOKEN"
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for area in (bonus, deductions, messages, upkeep, audits, costs, operations, streams, modelling)
-    for name, query in inspect.getmembers(area, inspect.isfunction)
-    if query.__module__ == area.__name__ and not name.startswith("_")
-}
-STREAMS = {job.name: job for job in StreamJob.__subclasses__()}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -132,7 +111,7 @@ def _query(options: argparse.Namespace) -> None:
 def _list(options: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
-        print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:28} {query.__doc__.splitlines()[0]}")
 
 
 def _sources(options: argparse.Namespace) -> Sources:

@@ -40,6 +40,7 @@ def eligible_bonus(
 
 def rank_bonuses(eligible: DataFrame) -> DataFrame:
     """Add ``bonus_rank``: the order in which late days take a worker's rows of a fortnight."""
+    # A worker has a row per date and roster entry here, however many tickets or copies there were.
     best_first = Window.partitionBy(*WORKER_FORTNIGHT).orderBy(
         F.desc("net_bonus"), "business_date", "shift_kind", "branch", F.desc("gross_bonus")
     )

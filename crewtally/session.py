@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 RUNTIME_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Tallies shuffle as a few bytes a row, so the default megabyte leaves cores idle on one day.
+    # Spark broadcasts by file size, but rosters and staff tables are far larger once decoded.
+    "spark.sql.sources.fileCompressionFactor": "5",
+    # Tallies shuffle as a few bytes a row, so the default megabyte idles cores in small jobs.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Loading the ICU case tables takes seconds in every JVM, and Latin text does not need them.
     "spark.sql.icu.caseMappings.enabled": "false",

@@ -45,6 +45,7 @@ def _running(
     )
     piece = [*by, _SLICE]
     carries = {f"_carry_{name}": value for name, value in values.items()}
+    # This window sees one row per slice of a group, and the next one a single slice.
     earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*piece)

@@ -1,7 +1,8 @@
 import pytest
 
-from crewtally.cli import QUERIES, main
+from crewtally.cli import main
 from crewtally.plans.ticket_feed import TicketStore
+from crewtally.queries.index import QUERIES
 from tests.comparison import tuples
 from tests.samples import at, employee, shift, ticket, write_tables
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from crewtally.cli import QUERIES
+from crewtally.queries.index import QUERIES
 from tests.samples import write_tables
 
 EXPECTED_ROWS = {

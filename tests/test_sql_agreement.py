@@ -6,9 +6,9 @@ from importlib.resources import files
 
 import pytest
 
-from crewtally.cli import QUERIES
 from crewtally.queries import sql
 from crewtally.queries.defaults import REPORT_DATE
+from crewtally.queries.index import QUERIES
 from tests.comparison import assert_matches_sql
 
 # Queries that reach a result by another route than the SQL is named for.
