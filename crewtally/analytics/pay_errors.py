@@ -9,9 +9,10 @@ from crewtally.functions.dates import at_time, day_of
 from crewtally.functions.tickets import is_countable, ticket_points
 from crewtally.operators.attendance import dated_shifts
 from crewtally.operators.statements import has_field_role, worker_key
-from crewtally.operators.tickets import ROSTER_DAY, exclude_workers
+from crewtally.operators.tickets import ROSTER_DAY, exclude_workers, roster_entry
 from crewtally.operators.worker_days import (
     WORKER_DAY,
+    collapse_roster,
     place_on_roster,
     price_worker_days,
     ticket_tallies,
@@ -84,21 +85,34 @@ def duplicate_overpayment(
     excluded_workers: DataFrame,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Worker-days whose bonus would differ if copied ticket and roster rows counted once."""
-    tickets, roster = services.selectExpr(*TICKET).distinct(), shifts.distinct()
-    paid = _day_sums("paid", worker_day_bonus(services, shifts, excluded_workers, policy))
-    clean = _day_sums("clean", worker_day_bonus(tickets, roster, excluded_workers, policy))
+    """Worker-days whose bonus would differ if copied ticket and roster rows counted once.
+
+    Copies only change how often points are added, so both versions share one set of tallies.
+    """
+    tickets = exclude_workers(services, excluded_workers)
+    distinct_tickets = tickets.groupBy(*TICKET).agg(*named(loads="count(*)"))
+    roster = (
+        shifts.groupBy(*shifts.columns)
+        .agg(*named(repeats="count(*)"))
+        .groupBy(*roster_entry())
+        .agg(*named(all_rows="sum(repeats)", distinct_rows="count(*)"))
+    )
+    placed = place_on_roster(ticket_tallies(distinct_tickets, policy, ["loads"]), roster, ["loads"])
+    versions = "stack(2, 'paid', loads * all_rows, 'clean', distinct_rows) AS (version, copies)"
+    totals = total_worker_days(placed.selectExpr("*", versions), ["version"])
     return (
-        paid.join(clean, WORKER_DAY)
-        .where("paid_bonus <> clean_bonus")
-        .selectExpr(
-            *WORKER_DAY,
-            "paid_points",
-            "clean_points",
-            "paid_bonus",
-            "clean_bonus",
-            "paid_bonus - clean_bonus AS overpaid",
+        price_worker_days(totals, policy)
+        .groupBy(*WORKER_DAY)
+        .agg(
+            *named(
+                paid_points="sum(if(version = 'paid', points, 0))",
+                clean_points="sum(if(version = 'clean', points, 0))",
+                paid_bonus="sum(if(version = 'paid', gross_bonus, 0))",
+                clean_bonus="sum(if(version = 'clean', gross_bonus, 0))",
+            )
         )
+        .where("paid_bonus <> clean_bonus")
+        .selectExpr("*", "paid_bonus - clean_bonus AS overpaid")
     )
 
 
@@ -139,7 +153,8 @@ def bonus_restatements(
     tickets = exclude_workers(services, excluded_workers).withColumn(
         "load_date", day_of("loaded_at")
     )
-    placed = place_on_roster(ticket_tallies(tickets, policy, ["load_date"]), shifts, ["load_date"])
+    tallies = ticket_tallies(tickets, policy, ["load_date"])
+    placed = place_on_roster(tallies, collapse_roster(shifts), ["load_date"])
     in_time = F.col("load_date") < F.date_add("business_date", lag_days)
     versions = F.when(in_time, F.lit(["final", "told"])).otherwise(F.lit(["final"]))
     totals = total_worker_days(placed.withColumn("version", F.explode(versions)), ["version"])
@@ -192,8 +207,9 @@ def unnotified_earners(
 
 
 def _with_roster_cover(services: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Countable tickets, with whether their opening date is ``rostered`` and whether they are
-    ``spillover``: opened before the end of the previous date's night shift.
+    """Countable tickets, with whether their opening date is ``rostered``.
+
+    ``spillover`` marks those opened before the end of the previous date's night shift.
     """
     # A roster row speaks for its own date and, if it is a night shift, for the next morning.
     days_later = F.explode(F.sequence(F.lit(0), is_night_shift().cast("int")))

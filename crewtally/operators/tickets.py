@@ -1,6 +1,6 @@
 """Tickets one by one: which count, and what each earns on which business date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
@@ -34,9 +34,9 @@ def roster_of(shifts: DataFrame, tickets: DataFrame) -> DataFrame:
     return shifts.join(F.broadcast(tickets.select("shift_date").distinct()), "shift_date", "semi")
 
 
-def roster_entries(shifts: DataFrame) -> DataFrame:
-    """What a roster row tells a ticket: the shift's kind, the branch and the worker's name."""
-    return shifts.select(*ROSTER_DAY, shift_kind().alias("shift_kind"), "branch", "worker_name")
+def roster_entry() -> list[Column | str]:
+    """A roster row's key and what it tells a ticket: the shift's kind, the branch and the name."""
+    return [*ROSTER_DAY, shift_kind().alias("shift_kind"), "branch", "worker_name"]
 
 
 def scored_tickets(
@@ -53,7 +53,7 @@ def scored_tickets(
         "vehicle",
         *named(**ticket_dates(policy), **ticket_scores(policy)),
     )
-    return tickets.join(roster_entries(shifts), ROSTER_DAY).select(
+    return tickets.join(shifts.select(*roster_entry()), ROSTER_DAY).select(
         "service_id",
         business_date().alias("business_date"),
         "shift_kind",

@@ -23,7 +23,7 @@ from crewtally.functions.tickets import (
     ticket_dates,
     ticket_scores,
 )
-from crewtally.operators.tickets import ROSTER_DAY, exclude_workers, roster_entries
+from crewtally.operators.tickets import ROSTER_DAY, exclude_workers, roster_entry
 from crewtally.policy import DEFAULT_POLICY, Policy
 
 WORKER_DAY = ["worker_id", "business_date"]
@@ -68,8 +68,13 @@ def merge_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tallies.groupBy("service_id", *_SLOT, *by).agg(*summed(*_additive(tallies)), *marks)
 
 
-def place_on_roster(tallies: DataFrame, shifts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give tallies their roster entry and business date; ``copies`` counts equal roster rows."""
+def collapse_roster(shifts: DataFrame) -> DataFrame:
+    """One row per roster entry; ``copies`` counts its rows, each of which earns the points."""
+    return shifts.groupBy(*roster_entry()).agg(*named(copies="count(*)"))
+
+
+def place_on_roster(tallies: DataFrame, roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Join tallies to a roster that has one row per entry, and give them their business date."""
     # An id that lies in one slot can be counted now. The rare id that was loaded again with other
     # dates might reach one bonus row twice, so it stays apart until the business date is known.
     open_id = F.expr(
@@ -80,8 +85,6 @@ def place_on_roster(tallies: DataFrame, shifts: DataFrame, by: Sequence[str] = (
         .groupBy("service_id", *_SLOT, *by)
         .agg(*summed(*_additive(tallies), *COUNTERS))
     )
-    entries = roster_entries(shifts)
-    roster = entries.groupBy(*entries.columns).agg(*named(copies="count(*)"))
     placed = slots.join(roster, ROSTER_DAY).withColumn("business_date", business_date())
     # Every later grouping, window and per-worker join of the daily table reuses this shuffle.
     return placed.repartition(*WORKER_DAY)
@@ -113,7 +116,8 @@ def worker_days(
     services: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY, timed: bool = False
 ) -> DataFrame:
     """The totals of :func:`total_worker_days`, straight from tickets and roster."""
-    return total_worker_days(place_on_roster(ticket_tallies(services, policy, timed=timed), shifts))
+    tallies = ticket_tallies(services, policy, timed=timed)
+    return total_worker_days(place_on_roster(tallies, collapse_roster(shifts)))
 
 
 def worker_day_durations(

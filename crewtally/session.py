@@ -1,4 +1,4 @@
-"""Spark settings that suit these jobs. No result depends on them, nor on the session's zone."""
+"""Spark settings that make these jobs faster. The jobs also run correctly without them."""
 
 from collections.abc import Mapping
 

@@ -13,6 +13,7 @@ from crewtally.operators.tickets import exclude_workers, roster_of
 from crewtally.operators.worker_days import (
     BONUS_COLUMNS,
     WORKER_DAY,
+    collapse_roster,
     merge_tallies,
     place_on_roster,
     price_worker_days,
@@ -64,7 +65,7 @@ class WorkerBonusStream(StreamJob):
 
     def _price(self, tallies: DataFrame) -> DataFrame:
         shifts = roster_of(self.sources.read_latest("shifts"), tallies)
-        totals = total_worker_days(place_on_roster(tallies, shifts))
+        totals = total_worker_days(place_on_roster(tallies, collapse_roster(shifts)))
         return price_worker_days(totals, self.policy).selectExpr(*self.columns)
 
 

@@ -15,7 +15,7 @@ from crewtally.operators.feed import accepted_changes, latest_changes, parse_mes
 from crewtally.operators.notifications import notification_events
 from crewtally.operators.penalties import eligible_bonus, penalty_ledger, penalty_summary
 from crewtally.operators.statements import daily_statement
-from crewtally.operators.worker_days import place_on_roster, ticket_tallies
+from crewtally.operators.worker_days import collapse_roster, place_on_roster, ticket_tallies
 from crewtally.queries.common import bonus_rows
 from tests.samples import aug, shift, ticket
 
@@ -61,7 +61,7 @@ def test_a_busy_login_is_summed_before_it_meets_its_many_roster_rows(spark, tabl
     one = table("services", ticket(0, swap_done=1))
     services = one.withColumn("service_id", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
     shifts = table("shifts", *[shift(worker_name=f"contractor {n}") for n in range(200)] * 5)
-    placed = place_on_roster(ticket_tallies(services), shifts).collect()
+    placed = place_on_roster(ticket_tallies(services), collapse_roster(shifts)).collect()
     assert [(row.swaps, row.copies) for row in placed] == [(50_000, 5)] * 200
 
 
