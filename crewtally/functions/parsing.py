@@ -10,26 +10,31 @@ _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?(-03:00)?)?\
 _DIGITS = r"\A\d+\z"
 _NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def json_object(text: ColumnOrName, fields: str) -> Column:
     """A top-level column: a struct of ``fields`` if the text is exactly one JSON object, or null.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore read as the
-    first element of an array, and accepted only if the next element is an end mark derived from
-    the text itself.
+    ``from_json`` reads on past some errors and ignores whatever follows the first value. The text
+    is therefore read as the first item of an array, and accepted only if no damage is reported and
+    the next item is an end mark derived from the text itself.
     """
-    mark = F.xxhash64(text)
-    marked = F.concat(F.lit("["), text, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]"))
-    values = F.from_json(marked, f"array<struct<{fields}, _end: bigint>>", _STANDARD_JSON)
+    mark = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), mark, F.lit("}]}"))
+    schema = f"items array<struct<{fields}, _end: string>>, damage string"
 
-    def only_value(parsed: Column) -> Column:
-        complete = (F.size(parsed) == 2) & (F.get(parsed, 1)["_end"] == mark)
-        return F.when(complete, F.get(parsed, 0))
+    def only_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        complete = (F.size(items) == 2) & (F.get(items, 1)["_end"] == mark)
+        return F.when(parsed["damage"].isNull() & complete, F.get(items, 0))
 
     # Behind a generator, the parse is not repeated by every filter and column that uses it.
-    return F.explode(F.transform(F.array(values), only_value))
+    return F.explode(F.transform(F.array(F.from_json(marked, schema, _STRICT_JSON)), only_item))
 
 
 def whole_number(text: Column, document: ColumnOrName, field: str, data_type: str) -> Column:

@@ -1,6 +1,7 @@
 """Parsing and merging the change feed. The broken payloads are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
@@ -37,13 +38,36 @@ def parse(table):
 
 def test_only_one_complete_json_object_is_accepted(parse):
     broken = [None, "", "no data", "null", "7", f"[{VALID}]", VALID[:-1], VALID.replace('"', "'")]
-    broken += [VALID + tail for tail in (" x", VALID, f",{VALID}", "]", ',{"_end":0}]')]
+    broken += [VALID + tail for tail in (" x", VALID, f",{VALID}", "]}", ',{"_end":0}]}')]
     broken += [with_fields(status=float("nan"))]
     assert parse("reject_reason", broken) == ["bad_json"] * len(broken)
     fine = [f" {VALID}\n", with_fields(note={"nested": ["]", "x" * 50_000]})]
     assert parse("reject_reason", [*fine, "{}"]) == [None, None, "bad_date"]
 
 
+def test_damaged_payloads_get_the_verdict_of_a_strict_json_parser(parse):
+    chance = random.Random(6)
+    intact = with_fields(status=-3, swap_done=1.5, branch='é"\\', note=[{"a": None}, True])
+    noise = [*'{}[]",:\\ \t\n\x00\ufeff0-.e/', "", "", "null", '"_end":"x",']
+
+    def damaged() -> str:
+        text = intact
+        for _ in range(chance.randint(1, 2)):
+            spot = chance.choice([0, 1, len(text), chance.randrange(len(text))])
+            text = text[:spot] + chance.choice(noise) + text[spot + chance.randrange(2) :]
+        return text
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    payloads = [damaged() for _ in range(5000)]
+    verdicts = zip(payloads, parse("reject_reason", payloads), strict=True)
+    assert [text for text, reason in verdicts if (reason != "bad_json") != is_object(text)] == []
+
+
 @pytest.mark.parametrize(
     ("field", "cases"),
     [

@@ -85,5 +85,5 @@ def test_a_hot_key_is_split_when_tickets_look_up_an_aggregate(sources, configure
 def test_leaders_and_latest_changes_are_picked_before_the_shuffle(sources):
     latest = plan_of(latest_changes(accepted_changes(parse_messages(sources.ticket_feed))))
     assert re.search("WindowGroupLimit.*Partial", latest)
-    assert latest.count("from_json(ArrayType") == 1
+    assert latest.count("from_json(StructField(items") == 1
     assert re.search("WindowGroupLimit.*Partial", plan_of(branch_leaderboard(bonus_rows(sources))))
