@@ -5,7 +5,7 @@ would: a daylight-saving change on the cluster must not stretch a ticket.
 """
 
 from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,15 +61,21 @@ def cell_date(cell: ColumnOrName, minutes: int) -> Column:
     return day_of(at_time(wall_clock(date.min), column(cell) * (minutes * 60)))
 
 
+def is_one_of(day: ColumnOrName, days: Collection[date]) -> Column:
+    """Whether a date is among ``days``. SQL literals avoid the older calendar of Java's dates."""
+    return column(day).isin([F.expr(f"DATE '{listed}'") for listed in sorted(days)])
+
+
 def falls_on(moment: ColumnOrName, days: Collection[date]) -> Column:
     """Whether a time lies on one of ``days``, stated with a range that lets a scan skip data."""
     if not days:
         return F.lit(False)
-    start, end = min(days), max(days) + timedelta(days=1)
-    in_range = (column(moment) >= wall_clock(start)) & (column(moment) < wall_clock(end))
-    if len(set(days)) == (end - start).days:
+    first, last = min(days), max(days)
+    end = datetime.combine(last, time.max)
+    in_range = column(moment).between(wall_clock(first), wall_clock(end))
+    if len(set(days)) == (last - first).days + 1:
         return in_range
-    return in_range & day_of(moment).isin(*days)
+    return in_range & is_one_of(day_of(moment), days)
 
 
 def fortnight_id(day: ColumnOrName) -> Column:

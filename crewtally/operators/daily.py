@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewtally.functions.dates import day_of, falls_on
+from crewtally.functions.dates import day_of, falls_on, is_one_of
 from crewtally.functions.pay import is_car
 from crewtally.functions.text import deeplink, title_case
 from crewtally.functions.tickets import is_countable, ticket_dates
@@ -84,7 +84,7 @@ def daily_bonus(
     else:
         bonus = _bonus_on(days, services, shifts, excluded_workers, policy)
         services = services.where(falls_on("completed_at", days))
-        shifts = shifts.where(F.col("shift_date").isin(*days))
+        shifts = shifts.where(is_one_of("shift_date", days))
         telemetry = telemetry.where(falls_on("started_at", days))
 
     bonus = with_speed_flags(bonus, telemetry, policy)
@@ -123,11 +123,11 @@ def _bonus_on(
     policy: Policy,
 ) -> DataFrame:
     """Bonus rows of the given dates, from only the tickets and roster rows that can reach them."""
-    finish_days = {*days, *(day + timedelta(days=1) for day in days)}
+    finish_days = {*days, *(day + timedelta(days=1) for day in days if day < date.max)}
     tickets = services.where(
         falls_on("completed_at", finish_days)
         | (F.col("completed_at").isNull() & falls_on("opened_at", finish_days))
     )
     roster = roster_of(shifts, tickets.withColumn("shift_date", day_of("opened_at")))
     bonus = worker_day_bonus(tickets, roster, excluded_workers, policy, timed=True)
-    return bonus.where(F.col("business_date").isin(*days))
+    return bonus.where(is_one_of("business_date", days))

@@ -74,7 +74,7 @@ class DailyBonusTable:
             return
         services = self.sources.services
         arrived = services.where(F.col("loaded_at") >= wall_clock(datetime.fromisoformat(progress)))
-        days = self.table.partitions_of(affected_dates(arrived, self.policy))
+        days = {row.business_date for row in affected_dates(arrived, self.policy).collect()}
         if days:
             rows = self._build(services, days)
             self.table.replace(rows, days, loaded_up_to=_latest_load(arrived))

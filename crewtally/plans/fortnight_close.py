@@ -7,8 +7,8 @@ leaves the others alone.
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from crewtally.functions.dates import is_one_of
 from crewtally.operators.attendance import attendance_incidents
 from crewtally.operators.penalties import eligible_bonus, penalty_ledger_on_both_bases
 from crewtally.operators.settlement import fortnight_payout
@@ -57,7 +57,7 @@ def _within(rows: DataFrame, day: str, fortnights: Collection[Fortnight] | None)
     if fortnights is None:
         return rows
     days = [date for period in fortnights for date in days_between(period.first, period.last)]
-    return rows.where(F.col(day).isin(days))
+    return rows.where(is_one_of(day, days))
 
 
 def _store(

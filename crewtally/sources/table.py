@@ -64,9 +64,10 @@ class Table:
             rows = rows.unionByName(change.where(name.isin(wanted)))
         return rows.selectExpr(*schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> set:
-        """The partition values that occur in ``rows``: at most one per folder of the table."""
-        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partition values in ``rows``, as text: at most one per folder of the table."""
+        values = rows.select(self.partition_by).distinct()
+        return _folder_names(text for (text,) in values.select(values[0].cast("string")).collect())
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, **record: Any) -> None:
         """Make ``rows`` the content of the given partitions, or of the whole table.
@@ -82,7 +83,7 @@ class Table:
         replaced = self._stored_partitions() if partitions is None else _folder_names(partitions)
         with self._folder.work_folder("staged") as folder:
             rows.write.parquet(f"{self._folder.path}/{folder}", mode="append")
-            written = _folder_names(self.partitions_of(self._staged_rows(folder, rows.schema)))
+            written = self.partitions_of(self._staged_rows(folder, rows.schema))
             if partitions is not None and not written <= replaced:
                 raise ValueError(f"rows lie outside the given partitions: {written - replaced}")
             change = {

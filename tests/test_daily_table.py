@@ -1,5 +1,6 @@
 """Keeping the stored daily bonus table."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from crewtally import Policy, Sources
 from crewtally.operators.daily import newest_first
 from crewtally.plans.daily_report import DailyReport
 from crewtally.plans.daily_table import DailyBonusTable
-from crewtally.queries import sql
+from crewtally.queries import bonus, sql
 from crewtally.queries.common import money_as_double
 from crewtally.sources.table import MissingTableError, Table
 from tests.comparison import assert_matches_sql, tuples
@@ -72,6 +73,13 @@ def test_catching_up_rewrites_only_affected_dates_and_survives_a_stop(spark, tmp
     assert tuples(daily().read(aug(1), aug(6)), "gross_bonus") == [(40,), (40,)]
 
 
+def test_a_late_ticket_that_claims_to_end_in_the_year_9999_is_taken_in(spark, tmp_path, warehouse):
+    never_ending = ticket(2, completed_at=datetime(9999, 12, 31), loaded_at=at(25, "00:00"))
+    folder = write_tables(tmp_path / "in", services=[ticket(1), never_ending], shifts=[shift()])
+    merged = bonus.daily_bonus_late_merge(spark, folder, warehouse=warehouse)
+    assert tuples(merged, "business_date") == [(aug(20),), (date.max,)]
+
+
 def test_a_report_without_a_stored_table_fails_rather_than_being_empty(spark, tmp_path, warehouse):
     sources = Sources.in_folder(spark, write_tables(tmp_path / "in"))
     report = DailyReport(DailyBonusTable(sources, warehouse), aug(20))
