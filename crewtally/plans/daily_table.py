@@ -6,10 +6,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewtally.functions.dates import wall_clock
+from crewtally.functions.dates import day_of, falls_on, wall_clock
 from crewtally.operators.daily import affected_dates, daily_bonus
 from crewtally.periods import days_between
 from crewtally.policy import DEFAULT_POLICY, Policy
+from crewtally.sources.digests import Digests, changed_dates, daily_digests
 from crewtally.sources.inputs import Sources
 from crewtally.sources.table import MissingTableError, Table
 
@@ -19,13 +20,16 @@ DESCRIPTION = (
 )
 LABELS = {"area": "field_services", "grain": "worker_shift_day", "refresh": "daily"}
 
+# The part of the roster that the table depends on. A corrected clock record changes none of it.
+_ROSTER_COLUMNS = ("worker_id", "shift_date", "branch", "worker_name", "start_s", "end_s")
+
 
 class DailyBonusTable:
     """``<warehouse>/daily_bonus``, partitioned by business date.
 
-    Its properties say how far it can be trusted. ``loaded_up_to`` is the load time before which
-    every ticket is included, ``rules`` is the policy of the last full build, and ``only_dates``
-    lists what has been computed in a table that was never built in full.
+    Its properties say what it was built from. A full build or catch-up records the policy as
+    ``rules``, the load time before which every ticket is included as ``loaded_up_to``, and the
+    other inputs as ``digests``. ``refreshed`` lists the dates computed on their own since then.
     """
 
     def __init__(
@@ -50,34 +54,50 @@ class DailyBonusTable:
             self._build(services),
             loaded_up_to=loaded_before.isoformat() if loaded_before else _latest_load(services),
             rules=repr(self.policy),
-            only_dates=None,
+            digests=self._digests(),
+            refreshed=[],
             **self._about,
         )
 
     def refresh(self, days: Collection[date]) -> None:
-        """Recompute the given business dates, for example after late trips or roster changes."""
-        built = self.table.properties().get("only_dates", [])
-        only_dates = None if built is None else sorted({*built, *map(str, days)})
+        """Recompute just the given business dates, whether or not any others are stored."""
+        refreshed = sorted({*self.table.properties().get("refreshed", ()), *map(str, days)})
         rows = self._build(self.sources.services, days)
-        self.table.replace(rows, days, only_dates=only_dates, **self._about)
+        self.table.replace(rows, days, refreshed=refreshed, **self._about)
 
     def catch_up(self) -> None:
-        """Recompute only the dates that tickets loaded since the last build can affect.
+        """Reach the result of a rebuild by recomputing only the dates that can have changed.
 
-        The latest load of the previous build is looked at again, in case it was still arriving.
-        A table that was never built in full, or was built under other rules, is rebuilt.
+        New tickets are found by their load time; the latest load of the previous build is looked
+        at again, in case it was still arriving. Late, corrected and withdrawn trips and roster
+        rows are found by their dates' digests. Other rules or another deny-list can change any
+        date, so they lead to a rebuild, as does a table that was never built in full.
         """
-        properties = self.table.properties()
-        progress = properties.get("loaded_up_to")
-        if progress is None or properties["rules"] != repr(self.policy):
+        built = self.table.properties()
+        if built.get("loaded_up_to") is None or built["rules"] != repr(self.policy):
+            self.rebuild()
+            return
+        before, after = built.get("digests", {}), self._digests()
+        if before.get("excluded_workers") != after["excluded_workers"]:
             self.rebuild()
             return
+        roster_days = changed_dates(before["shifts"], after["shifts"])
+        trip_days = changed_dates(before["telemetry"], after["telemetry"])
+
         services = self.sources.services
-        arrived = services.where(F.col("loaded_at") >= wall_clock(datetime.fromisoformat(progress)))
-        days = {row.business_date for row in affected_dates(arrived, self.policy).collect()}
-        if days:
-            rows = self._build(services, days)
-            self.table.replace(rows, days, loaded_up_to=_latest_load(arrived))
+        is_new = F.col("loaded_at") >= wall_clock(datetime.fromisoformat(built["loaded_up_to"]))
+        # A roster row also decides the pay of tickets that opened on its date and finished later.
+        touched = services.where(is_new | falls_on("opened_at", roster_days))
+        ticket_days = {day for (day,) in affected_dates(touched, self.policy).collect()}
+        refreshed = set(map(date.fromisoformat, built["refreshed"]))
+        if days := ticket_days | roster_days | trip_days | refreshed:
+            self.table.replace(
+                self._build(services, days),
+                days,
+                loaded_up_to=_latest_load(services.where(is_new)) or built["loaded_up_to"],
+                digests=after,
+                refreshed=[],
+            )
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The stored rows: all of them, those of the date ``first``, or those through ``last``.
@@ -85,11 +105,22 @@ class DailyBonusTable:
         Asking for dates that were never computed raises, as they would pass for days without work.
         """
         days = None if first is None else days_between(first, last or first)
-        built = self.table.properties().get("only_dates")
-        if built is not None and (days is None or not set(map(str, days)) <= set(built)):
-            raise MissingTableError(f"the daily bonus table holds only {', '.join(built)}")
+        built = self.table.properties()
+        if built and "rules" not in built:
+            stored = built["refreshed"]
+            if days is None or not set(map(str, days)) <= set(stored):
+                raise MissingTableError(f"the daily bonus table holds only {', '.join(stored)}")
         return self.table.read(days)
 
+    def _digests(self) -> dict[str, Digests]:
+        sources = self.sources
+        return daily_digests(
+            shifts=(sources.shifts.select(*_ROSTER_COLUMNS), F.col("shift_date")),
+            telemetry=(sources.telemetry, day_of("started_at")),
+            # The deny-list holds for all time.
+            excluded_workers=(sources.excluded_workers, day_of(wall_clock(date.min))),
+        )
+
     def _build(self, services: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         sources = self.sources
         return daily_bonus(

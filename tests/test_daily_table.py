@@ -14,7 +14,7 @@ from crewtally.queries.common import money_as_double
 from crewtally.sources.table import MissingTableError, Table
 from tests.comparison import assert_matches_sql, tuples
 from tests.faults import Stop, stop_at
-from tests.samples import at, aug, night_shift, shift, ticket, write_tables
+from tests.samples import at, aug, night_shift, shift, ticket, trip, write_tables
 
 
 def test_some_dates_alone_come_out_as_in_a_full_build(spark, rough_dir, warehouse):
@@ -73,6 +73,46 @@ def test_catching_up_rewrites_only_affected_dates_and_survives_a_stop(spark, tmp
     assert tuples(daily().read(aug(1), aug(6)), "gross_bonus") == [(40,), (40,)]
 
 
+@pytest.fixture
+def caught_up(spark, tmp_path_factory, warehouse):
+    """The stored table after catching up with inputs that are now exactly the given rows."""
+
+    def catch_up(**tables):
+        folder = write_tables(tmp_path_factory.mktemp("in"), **tables)
+        daily = DailyBonusTable(Sources.in_folder(spark, folder), warehouse)
+        daily.catch_up()
+        return daily
+
+    return catch_up
+
+
+def test_catching_up_finds_late_trips_and_changed_roster_rows(caught_up):
+    slow = ticket(7, day=7, completed_at=at(9, "12:00"))
+    services = [slow, *(ticket(day, day) for day in (1, 2, 3, 4, 12))]
+    daily = caught_up(services=services, shifts=[shift(day) for day in (1, 2, 3, 4, 12)])
+    first_date = Path(daily.table.data_path, f"business_date={aug(1)}")
+    untouched = set(first_date.iterdir())
+
+    shifts = [shift(1, login_s=0), shift(2), shift(3, branch="South"), shift(7), shift(12)]
+    daily = caught_up(services=services, shifts=shifts, telemetry=[trip(at(2, "11:20"), 130.0)])
+    assert set(tuples(daily.read(), "business_date", "branch", "severe_speeding")) == {
+        (aug(1), "North", None),
+        (aug(2), "North", 1),
+        (aug(3), "South", None),
+        (aug(9), "North", None),
+        (aug(12), "North", None),
+    }
+    assert set(first_date.iterdir()) == untouched
+
+
+def test_catching_up_undoes_a_trial_of_other_rules_and_follows_the_deny_list(caught_up, warehouse):
+    tables = {"services": [ticket(1, day=1), ticket(2)], "shifts": [shift(1), shift()]}
+    sources = caught_up(**tables).sources
+    DailyBonusTable(sources, warehouse, Policy(moto_target=1)).refresh([aug(1)])
+    assert tuples(caught_up(**tables).read(), "gross_bonus") == [(0,), (0,)]
+    assert caught_up(**tables, excluded_workers=[{"worker_id": 1}]).read().isEmpty()
+
+
 def test_a_late_ticket_that_claims_to_end_in_the_year_9999_is_taken_in(spark, tmp_path, warehouse):
     never_ending = ticket(2, completed_at=datetime(9999, 12, 31), loaded_at=at(25, "00:00"))
     folder = write_tables(tmp_path / "in", services=[ticket(1), never_ending], shifts=[shift()])

@@ -2,11 +2,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from crewtally import Sources
+from crewtally.sources.digests import changed_dates, daily_digests
 from crewtally.sources.schemas import SCHEMAS, SchemaError
 from crewtally.sources.scratch import scratch_folder, shared_folder
-from tests.samples import at, trip
+from tests.samples import at, aug, shift, trip
 
 
 @pytest.fixture
@@ -41,6 +43,23 @@ def test_tables_can_come_from_a_catalog(spark, telemetry):
     assert sources.stream("telemetry").isStreaming
 
 
+def test_digests_notice_every_kind_of_change_but_not_the_order_of_rows(table):
+    def digests(*rows):
+        return daily_digests(shifts=(table("shifts", *rows), F.col("shift_date")))["shifts"]
+
+    same = [shift(1), shift(1, worker_id=None)]
+    before = digests(*same, shift(2), shift(3), shift(3), shift(4, start_s=None, end_s=0), shift(5))
+    after = digests(
+        *reversed(same),
+        *[shift(2)] * 3,
+        *[shift(3, branch="South")] * 2,
+        shift(4, start_s=0, end_s=None),
+        shift(6),
+        shift(shift_date=None),
+    )
+    assert changed_dates(before, after) == {aug(day) for day in range(2, 7)}
+
+
 def test_scratch_folders_are_distinct_and_shared(spark):
     one, other = scratch_folder(spark), scratch_folder(spark)
     assert one != other
