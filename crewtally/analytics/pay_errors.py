@@ -1,12 +1,12 @@
 """Where flaws in the source data change what workers are paid or told."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import holds, named
-from crewtally.functions.conduct import is_night_shift
-from crewtally.functions.dates import at_time, day_of
-from crewtally.functions.tickets import is_countable, ticket_points
+from crewtally.functions.conduct import is_night_shift, shift_kind
+from crewtally.functions.dates import at_time, day_of, fortnight_id
+from crewtally.functions.tickets import business_date, is_countable, ticket_dates, ticket_points
 from crewtally.operators.attendance import dated_shifts
 from crewtally.operators.statements import has_field_role, worker_key
 from crewtally.operators.tickets import ROSTER_DAY, exclude_workers, roster_entry
@@ -172,6 +172,36 @@ def bonus_restatements(
     )
 
 
+def reporting_lag_coverage(
+    services: DataFrame,
+    shifts: DataFrame,
+    excluded_workers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """How long messages would have to wait for all of a worker-day's tickets to be loaded.
+
+    Per fortnight, ``worker_days`` counts those that needed exactly ``lag_days``, and
+    ``complete_share`` is the share that a message with that lag would have seen whole.
+    """
+    last_load = named(loaded_at="max(loaded_at)")
+    kinds = shifts.select(*ROSTER_DAY, shift_kind().alias("shift_kind")).distinct()
+    lag = F.datediff(day_of("loaded_at"), "business_date") + 1
+    lags = (
+        exclude_workers(services.where(is_countable()), excluded_workers)
+        .groupBy("worker_id", *named(**ticket_dates(policy)))
+        .agg(*last_load)
+        .join(kinds, ROSTER_DAY)
+        .groupBy("worker_id", business_date().alias("business_date"))
+        .agg(*last_load)
+        .groupBy(*named(fortnight=fortnight_id("business_date"), lag_days=lag))
+        .agg(*named(worker_days="count(*)"))
+    )
+    # The windows see one row per length of lag.
+    fortnight, days = Window.partitionBy("fortnight"), F.sum("worker_days")
+    share = days.over(fortnight.orderBy("lag_days")) / days.over(fortnight)
+    return lags.withColumn("complete_share", share)
+
+
 def unnotified_earners(
     bonus: DataFrame, employees: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -3,12 +3,12 @@
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named, summed
 from crewtally.functions.dates import fortnight_id
-from crewtally.functions.pay import gross_bonus
+from crewtally.functions.pay import gross_bonus, gross_bonus_under
 from crewtally.policy import DEFAULT_POLICY, Policy, SwapTier
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.scratch import materialize
@@ -16,29 +16,29 @@ from crewtally.sources.scratch import materialize
 
 def swap_tier_comparison(bonus: DataFrame, policies: Mapping[str, Iterable[SwapTier]]) -> DataFrame:
     """Per named list of tiers and fortnight: the cost, and how it differs from what was paid."""
-    prices = F.array(
-        *(
-            F.struct(*named(policy=F.lit(name), repriced=gross_bonus(tiers)))
-            for name, tiers in policies.items()
-        )
-    )
-    per_worker = (
-        bonus.select("*", F.inline(prices))
-        .groupBy("policy", fortnight_id("business_date").alias("fortnight"), "worker_id")
-        .agg(
-            *named(
-                cost="sum(repriced)",
-                cost_change="sum(repriced - gross_bonus)",
-                changed_rows="count_if(repriced <> gross_bonus)",
-            )
-        )
-    )
-    return per_worker.groupBy("policy", "fortnight").agg(
+    workers = _repriced(bonus, {name: gross_bonus(tiers) for name, tiers in policies.items()})
+    return workers.groupBy("policy", "fortnight").agg(
         *summed("cost", "cost_change", "changed_rows"),
         *named(changed_workers="count_if(changed_rows > 0)"),
     )
 
 
+def target_comparison(bonus: DataFrame, policies: Mapping[str, Policy]) -> DataFrame:
+    """Per named policy and fortnight: the cost, and how many workers would earn, gain and lose.
+
+    Only a policy's targets, rates and tiers apply. The work done, and its points, stay the same.
+    """
+    workers = _repriced(bonus, {name: gross_bonus_under(rules) for name, rules in policies.items()})
+    return workers.groupBy("policy", "fortnight").agg(
+        *summed("cost", "cost_change"),
+        *named(
+            earners="count_if(cost > 0)",
+            better_off="count_if(cost_change > 0)",
+            worse_off="count_if(cost_change < 0)",
+        ),
+    )
+
+
 def collective_goal_sweep(
     bonus: DataFrame,
     metrics: DataFrame,
@@ -136,3 +136,19 @@ def budget_bonus_cap(bonus: DataFrame, budget_percent: int = 90) -> DataFrame:
             )
         )
     )
+
+
+def _repriced(bonus: DataFrame, prices: Mapping[str, Column]) -> DataFrame:
+    """Each worker's fortnight under each named price: its cost, and the change from the actual."""
+    versions = [F.struct(*named(policy=F.lit(name), repriced=pay)) for name, pay in prices.items()]
+    return (
+        bonus.select("*", F.inline(F.array(*versions)))
+        .groupBy("policy", fortnight_id("business_date").alias("fortnight"), "worker_id")
+        .agg(
+            *named(
+                cost="sum(repriced)",
+                cost_change="sum(repriced - gross_bonus)",
+                changed_rows="count_if(repriced <> gross_bonus)",
+            )
+        )
+    )

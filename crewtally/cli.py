@@ -12,7 +12,7 @@ from crewtally.periods import Fortnight
 from crewtally.plans.daily_run import run_day
 from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.plans.delivery import Gateway
-from crewtally.plans.fortnight_close import store_payouts, store_penalty_ledger
+from crewtally.plans.fortnight_close import review_payouts, store_payouts, store_penalty_ledger
 from crewtally.plans.ticket_feed import FeedArchive, TicketStore, feed_batches
 from crewtally.plans.transport import http_transport
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
@@ -77,6 +77,10 @@ def _settle(options: argparse.Namespace) -> None:
     dates = (min(fortnights).first, max(fortnights).last) if fortnights else ()
     daily = DailyBonusTable(sources, warehouse).read(*dates)
     goals = CollectiveGoals(options.min_sla_share, options.min_recovery_rate)
+    if options.review:
+        corrections = review_payouts(daily, sources, warehouse, goals, fortnights, options.policy)
+        corrections.write.parquet(options.review)
+        return
     store_penalty_ledger(daily, sources, warehouse, fortnights, options.policy)
     payouts = store_payouts(daily, sources, warehouse, goals, fortnights, options.policy)
     payouts.read().groupBy("fortnight").sum("gross", "payout").orderBy("fortnight").show()
@@ -147,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         return added.add_argument
 
     option = command("rebuild", _rebuild, tables)
-    option("--incremental", action="store_true", help="only the dates that new tickets affect")
+    option("--incremental", action="store_true", help="only the dates whose inputs changed")
     option("--register-as", metavar="TABLE", help="also declare the table in the catalog")
 
     option = command("show", _show, tables)
@@ -169,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--fortnight", type=Fortnight.parse, action="append", help="as 2025-08-Q1; default all")
     option("--min-sla-share", type=float, required=True)
     option("--min-recovery-rate", type=float, required=True)
+    option("--review", metavar="FOLDER", help="only write what would change, to this new folder")
 
     option = command("feed", _feed, tables)
     option("--batches", type=int, default=1, help="how many merges to spread the feed over")

@@ -41,12 +41,20 @@ def shown_swap_ratio() -> Column:
 
 
 def gross_bonus(tiers: Iterable[SwapTier]) -> Column:
-    """``target_bonus`` plus ``extra_bonus``, multiplied for cars that swap few vehicles.
+    """``target_bonus`` plus ``extra_bonus``, multiplied for cars that swap few vehicles."""
+    return _multiplied(F.col("target_bonus") + F.col("extra_bonus"), tiers)
 
-    The lowest tier that the unrounded ratio is below applies. Without a ratio there is no tier.
-    """
+
+def gross_bonus_under(policy: Policy) -> Column:
+    """What the row's ``effective_points`` would earn under a policy's targets, rates and tiers."""
+    margin = target_margin(policy)
+    base = target_bonus(margin, policy) + extra_bonus(margin, policy)
+    return _multiplied(base, policy.swap_tiers)
+
+
+def _multiplied(base: Column, tiers: Iterable[SwapTier]) -> Column:
+    """The lowest tier that the unrounded ratio is below applies; without a ratio, none does."""
     ratio = F.when(is_car(), F.try_divide(*_swap_terms()))
-    base = F.col("target_bonus") + F.col("extra_bonus")
     gross = money(base)
     for below, multiplier in sorted(tiers, reverse=True):
         gross = F.when(ratio < below, money(base * exact(multiplier))).otherwise(gross)

@@ -7,7 +7,7 @@ daily bonus that is still left. Only workers who earned something are penalised.
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally import codes
@@ -18,6 +18,7 @@ from crewtally.operators.branches import eligible_branches
 from crewtally.periods import LONGEST_FORTNIGHT_DAYS
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.skewsafe.joins import lookup
+from crewtally.skewsafe.running import running_sum
 
 Basis = Literal["net", "gross"]
 
@@ -40,11 +41,18 @@ def eligible_bonus(
 
 def rank_bonuses(eligible: DataFrame) -> DataFrame:
     """Add ``bonus_rank``: the order in which late days take a worker's rows of a fortnight."""
-    # A worker has a row per date and roster entry here, however many tickets or copies there were.
-    best_first = Window.partitionBy(*WORKER_FORTNIGHT).orderBy(
-        F.desc("net_bonus"), "business_date", "shift_kind", "branch", F.desc("gross_bonus")
-    )
-    return eligible.withColumn("bonus_rank", F.row_number().over(best_first))
+    ranked = running_sum(eligible, WORKER_FORTNIGHT, _best_first(), bonus_rank=F.lit(1))
+    return ranked.withColumn("bonus_rank", F.col("bonus_rank").cast("int"))
+
+
+def best_bonuses(eligible: DataFrame) -> DataFrame:
+    """The rows of :func:`rank_bonuses` that late days can reach: one per date of a fortnight.
+
+    Each task drops all but its own best rows before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*WORKER_FORTNIGHT).orderBy(*_best_first()))
+    ranked = eligible.withColumn("bonus_rank", place)
+    return ranked.where(F.col("bonus_rank") <= LONGEST_FORTNIGHT_DAYS)
 
 
 def penalty_ledger(eligible: DataFrame, incidents: DataFrame, basis: Basis = "net") -> DataFrame:
@@ -84,9 +92,10 @@ def penalty_history(eligible: DataFrame, incidents: DataFrame) -> DataFrame:
     report_dates = F.sequence(
         F.greatest("business_date", first_offence), fortnight_end("business_date")
     )
-    # A row is repeated for the rest of its fortnight only after the one shuffle that it needs.
+    # A row is repeated for the rest of its fortnight only after the last shuffle that it needs.
     replayed = (
-        eligible.repartition(*WORKER_FORTNIGHT)
+        _daily_amounts(eligible)
+        .repartition(*WORKER_FORTNIGHT)
         .join(offences, WORKER_FORTNIGHT)
         .withColumn("report_date", F.explode(report_dates))
     )
@@ -98,8 +107,12 @@ def penalty_history(eligible: DataFrame, incidents: DataFrame) -> DataFrame:
     return penalty_summary(_forfeits(cases.withColumns(known_by_then), period, amounts), period)
 
 
+def _best_first() -> list[Column | str]:
+    return [F.desc("net_bonus"), "business_date", "shift_kind", "branch", F.desc("gross_bonus")]
+
+
 def _ledger(eligible: DataFrame, incidents: DataFrame, amounts: Mapping[str, str]) -> DataFrame:
-    stakes = _at_stake(eligible, WORKER_FORTNIGHT, amounts)
+    stakes = _at_stake(_daily_amounts(eligible), WORKER_FORTNIGHT, amounts)
     cases = stakes.join(_incident_dates(incidents), WORKER_FORTNIGHT)
     return _forfeits(cases, WORKER_FORTNIGHT, amounts)
 
@@ -114,17 +127,28 @@ def _incident_dates(incidents: DataFrame) -> DataFrame:
     )
 
 
-def _at_stake(eligible: DataFrame, period: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+def _daily_amounts(eligible: DataFrame) -> DataFrame:
+    """Each worker's distinct amounts per date, with the number of ``bonus_rows`` that pay them.
+
+    A shared login is paid for the same tickets under every name on its roster, so however many
+    rows it has, they come to a few amounts.
+    """
+    alike = [*WORKER_FORTNIGHT, "business_date", "gross_bonus", "net_bonus"]
+    return eligible.groupBy(*alike).agg(*named(bonus_rows="count(*)"))
+
+
+def _at_stake(paid: DataFrame, period: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
     """What each earner can lose in a period: per amount, its total and its largest values."""
     rows = Window.partitionBy(*period)
     places, stakes = {}, {}
     for loss, bonus in amounts.items():
         places[f"{loss}_place"] = F.row_number().over(rows.orderBy(F.desc(bonus)))
-        reachable = f"if({loss}_place <= {LONGEST_FORTNIGHT_DAYS}, {bonus}, NULL)"
-        stakes[f"{loss}_total"] = f"sum({bonus})"
-        stakes[f"{loss}_best"] = f"sort_array(collect_list({reachable}), false)"
+        repeats = f"array_repeat({bonus}, int(least(bonus_rows, {LONGEST_FORTNIGHT_DAYS})))"
+        reachable = f"if({loss}_place <= {LONGEST_FORTNIGHT_DAYS}, {repeats}, NULL)"
+        stakes[f"{loss}_total"] = f"sum({bonus} * bonus_rows)"
+        stakes[f"{loss}_best"] = f"sort_array(flatten(collect_list({reachable})), false)"
     return (
-        eligible.withColumns(places)
+        paid.withColumns(places)
         .groupBy(*period)
         .agg(*named(**stakes, earner="bool_or(gross_bonus > 0)"))
         .where("earner")

@@ -1,13 +1,15 @@
 """The deductions that stand between a fortnight's gross bonus and its payout."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import money, named
 from crewtally.functions.dates import fortnight_id
-from crewtally.operators.attendance import WORKER_FORTNIGHT, attendance_standing
-from crewtally.operators.penalties import rank_bonuses
+from crewtally.operators.attendance import WORKER_FORTNIGHT, attendance_incidents
+from crewtally.operators.penalties import best_bonuses, rank_bonuses
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
+from crewtally.skewsafe.joins import lookup
+from crewtally.sources.scratch import materialize
 
 PAYOUT_AMOUNTS = [
     "gross",
@@ -19,6 +21,8 @@ PAYOUT_AMOUNTS = [
     "payout",
 ]
 
+_BONUS_ROW = ["business_date", "shift_kind", "branch", "gross_bonus", "net_bonus"]
+
 
 def collective_gate(
     daily: DataFrame, goals: CollectiveGoals, policy: Policy = DEFAULT_POLICY
@@ -82,27 +86,92 @@ def fortnight_payout(
     that claims it, so nothing is lost twice. Lost tools come out of what is left, and a cost
     beyond that is not carried over.
     """
-    severe = F.max("severe_speeding").over(Window.partitionBy(*WORKER_FORTNIGHT)) == 1
-    goes_to = (
-        F.when(F.expr("absent_days > 0 OR late_days >= bonus_rank"), "attendance_loss")
-        .when(~F.col("released"), "gate_loss")
-        .when(severe, "severe_loss")
-        .otherwise("balance")
+    rows = _gated_rows(eligible, goals, policy)
+    totals = rows.groupBy(*WORKER_FORTNIGHT).agg(
+        *named(
+            gross="sum(gross_bonus)",
+            net="sum(net_bonus)",
+            withheld="sum(if(released, 0, net_bonus))",
+            severe="bool_or(severe_speeding = 1)",
+        )
+    )
+    accounts = named(
+        speeding_loss="gross - net",
+        attendance_loss="if(absent, net, coalesce(late_net, 0))",
+        gate_loss="if(absent, 0, withheld - coalesce(late_withheld, 0))",
+        severe_loss="if(severe, net - attendance_loss - gate_loss, 0)",
+        balance="net - attendance_loss - gate_loss - severe_loss",
+        tool_deduction="least(greatest(tool_cost, 0), balance)",
+        payout="balance - tool_deduction",
     )
-    shares = {
-        account: f"sum(if(goes_to = '{account}', net_bonus, 0))"
-        for account in ("attendance_loss", "gate_loss", "severe_loss", "balance")
-    }
     return (
-        rank_bonuses(collective_gate(eligible, goals, policy))
-        .join(attendance_standing(shifts), WORKER_FORTNIGHT, "left")
-        .withColumn("goes_to", goes_to)
-        .groupBy(*WORKER_FORTNIGHT)
-        .agg(
-            *named(gross="sum(gross_bonus)", speeding_loss="sum(gross_bonus - net_bonus)", **shares)
-        )
+        totals.join(_attendance_claims(rows, shifts), WORKER_FORTNIGHT, "left")
         .join(tool_costs(tool_losses), WORKER_FORTNIGHT, "left")
-        .withColumn("tool_deduction", F.expr("least(greatest(tool_cost, 0), balance)"))
-        .withColumn("payout", F.expr("balance - tool_deduction"))
+        .select("*", *accounts)
         .select(*WORKER_FORTNIGHT, *(money(F.col(name)).alias(name) for name in PAYOUT_AMOUNTS))
     )
+
+
+def payout_lines(
+    eligible: DataFrame, shifts: DataFrame, goals: CollectiveGoals, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The payslip behind :func:`fortnight_payout`: each bonus row and what became of it.
+
+    ``lost_to`` is the first rule that claims the row, or null if it is paid. A worker's ``kept``
+    amounts add up to the payout before lost tools.
+    """
+    rows = _gated_rows(eligible, goals, policy)
+    conduct = (
+        rows.groupBy(*WORKER_FORTNIGHT)
+        .agg(*named(severe="bool_or(severe_speeding = 1)"))
+        .join(_offenders(shifts), WORKER_FORTNIGHT, "left")
+    )
+    lost_to = (
+        F.when(F.expr("net_bonus < gross_bonus"), "speeding")
+        .when(F.expr("absent_days > 0"), "absence")
+        .when(F.expr("late_days >= bonus_rank"), "lateness")
+        .when(~F.col("released"), "collective_gate")
+        .when(F.col("severe"), "severe_speeding")
+    )
+    fate = named(lost_to=lost_to, kept="if(lost_to IS NULL, net_bonus, 0)")
+    lines = lookup(rank_bonuses(rows), conduct, WORKER_FORTNIGHT)
+    return lines.select(*WORKER_FORTNIGHT, "bonus_rank", *_BONUS_ROW, *fate)
+
+
+def payout_corrections(paid: DataFrame, due: DataFrame) -> DataFrame:
+    """The workers whose payout differs between two settlements of the same fortnights.
+
+    A positive ``correction`` is owed to the worker, and a negative one was overpaid.
+    """
+    before = paid.selectExpr(*WORKER_FORTNIGHT, "payout AS paid")
+    after = due.selectExpr(*WORKER_FORTNIGHT, "payout AS due")
+    return (
+        before.join(after, WORKER_FORTNIGHT, "full")
+        .fillna(0, ["paid", "due"])
+        .where("paid <> due")
+        .withColumn("correction", money(F.expr("due - paid")))
+    )
+
+
+def _gated_rows(eligible: DataFrame, goals: CollectiveGoals, policy: Policy) -> DataFrame:
+    """What settling needs of each bonus row, computed once as it is both summed and ranked."""
+    gated = collective_gate(eligible, goals, policy)
+    return materialize(gated.select(*WORKER_FORTNIGHT, *_BONUS_ROW, "released", "severe_speeding"))
+
+
+def _offenders(shifts: DataFrame) -> DataFrame:
+    """The ``absent_days`` and ``late_days`` of each worker and fortnight that has any."""
+    counts = named(absent_days="count_if(absent)", late_days="count_if(late)")
+    return attendance_incidents(shifts).groupBy(*WORKER_FORTNIGHT).agg(*counts)
+
+
+def _attendance_claims(rows: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Per offender: whether ``absent``, what late days take, and the gate's part of that."""
+    taken = "bonus_rank <= late_days"
+    claims = named(
+        absent="bool_or(absent_days > 0)",
+        late_net=f"sum(net_bonus) FILTER (WHERE {taken})",
+        late_withheld=f"sum(net_bonus) FILTER (WHERE {taken} AND NOT released)",
+    )
+    reachable = best_bonuses(rows).join(_offenders(shifts), WORKER_FORTNIGHT)
+    return reachable.groupBy(*WORKER_FORTNIGHT).agg(*claims)

@@ -8,7 +8,7 @@ gathered in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally import codes
@@ -36,8 +36,9 @@ DURATIONS = [f"{stage}_min" for stage in STAGES]
 PRICES = ["effective_points", "target_bonus", "extra_bonus", "swap_ratio", "gross_bonus"]
 BONUS_COLUMNS = [*BONUS_KEY, "vehicle", "points", *PRICES]
 
+_DATES = ["shift_date", "finish_date", "before_cutoff"]
 # Tickets that agree in these columns reach the same bonus rows, whatever the roster says.
-_SLOT = ["worker_id", "vehicle", "shift_date", "finish_date", "before_cutoff"]
+_SLOT = ["worker_id", "vehicle", *_DATES]
 
 
 def ticket_tallies(
@@ -75,14 +76,9 @@ def collapse_roster(shifts: DataFrame) -> DataFrame:
 
 def place_on_roster(tallies: DataFrame, roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join tallies to a roster that has one row per entry, and give them their business date."""
-    # An id that lies in one slot can be counted now. The rare id that was loaded again with other
-    # dates might reach one bonus row twice, so it stays apart until the business date is known.
-    open_id = F.expr(
-        "if(count(*) OVER (PARTITION BY service_id, worker_id, vehicle) > 1, service_id, NULL)"
-    )
     slots = (
-        tallies.withColumn("service_id", open_id)
-        .groupBy("service_id", *_SLOT, *by)
+        tallies.withColumn("spread", _spread(by))
+        .groupBy("spread", *_SLOT, *by)
         .agg(*summed(*_additive(tallies), *COUNTERS))
     )
     placed = slots.join(roster, ROSTER_DAY).withColumn("business_date", business_date())
@@ -98,9 +94,9 @@ def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     the worker's rows on that date car rows.
     """
     key, additive = [*BONUS_KEY, *by], _additive(placed)
-    parts = placed.groupBy(*key, "vehicle", "service_id").agg(
+    parts = placed.groupBy(*key, "vehicle", "spread").agg(
         *named(**{name: f"sum({name} * copies)" for name in additive}),
-        *named(**{name: f"if(service_id IS NULL, sum({name}), max({name}))" for name in COUNTERS}),
+        *named(**{name: f"if(spread IS NULL, sum({name}), max({name}))" for name in COUNTERS}),
     )
     totals = [*summed(*POINTS, *COUNTERS), F.bool_or(pay.is_car()).alias("by_car")]
     if "tickets" in additive:
@@ -157,6 +153,21 @@ def worker_day_bonus(
     return price_worker_days(worker_days(tickets, shifts, policy, timed), policy)
 
 
+def _spread(by: Sequence[str]) -> Column:
+    """Text that says how a tally's id is spread over several slots; null if it lies in one.
+
+    An id in one slot can be counted at once. One that was loaded again with other dates might
+    reach a bonus row twice, so it stays apart until the business date is known. Ids that lie in
+    the same two slots with the same marks share that fate and get the same text, which lets them
+    be summed as well. Only an id in three or more slots keeps rows of its own.
+    """
+    ticket = Window.partitionBy("service_id", "worker_id", "vehicle")
+    slot = F.when(F.col("service_id").isNotNull(), F.struct(*_DATES, *by, *COUNTERS))
+    slots = F.count("service_id").over(ticket)
+    pair = F.array(F.min(slot).over(ticket), F.max(slot).over(ticket))
+    return F.when(slots == 2, F.to_json(pair)).when(slots > 2, F.col("service_id").cast("string"))
+
+
 def _additive(tallies: DataFrame) -> list[str]:
     """The measures of these tallies to which every ticket row adds."""
     return [*POINTS, *DURATIONS, "tickets"] if "tickets" in tallies.columns else POINTS

@@ -6,12 +6,12 @@ leaves the others alone.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crewtally.functions.dates import is_one_of
 from crewtally.operators.attendance import attendance_incidents
 from crewtally.operators.penalties import eligible_bonus, penalty_ledger_on_both_bases
-from crewtally.operators.settlement import fortnight_payout
+from crewtally.operators.settlement import fortnight_payout, payout_corrections
 from crewtally.periods import Fortnight, days_between
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
 from crewtally.sources.inputs import Sources
@@ -42,15 +42,43 @@ def store_payouts(
     policy: Policy = DEFAULT_POLICY,
 ) -> Table:
     """Write the payouts of the given fortnights, or of all, as exact decimal amounts."""
-    bonuses = _within(daily, "business_date", fortnights)
-    payouts = fortnight_payout(
-        eligible_bonus(bonuses, sources.branch_plan, policy),
+    payouts = _settle(daily, sources, goals, fortnights, policy)
+    return _store(payouts, warehouse, "payouts", fortnights)
+
+
+def review_payouts(
+    daily: DataFrame,
+    sources: Sources,
+    warehouse: str,
+    goals: CollectiveGoals,
+    fortnights: Collection[Fortnight] | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """What settling again would change in the stored payouts, which are left as they are.
+
+    It covers the given fortnights, or else all that have a stored payout.
+    """
+    stored = _table(sources.spark, warehouse, "payouts")
+    if fortnights is None:
+        fortnights = [Fortnight.parse(name) for name in stored.partitions_of(stored.read())]
+    paid = stored.read([period.id for period in fortnights])
+    return payout_corrections(paid, _settle(daily, sources, goals, fortnights, policy))
+
+
+def _settle(
+    daily: DataFrame,
+    sources: Sources,
+    goals: CollectiveGoals,
+    fortnights: Collection[Fortnight] | None,
+    policy: Policy,
+) -> DataFrame:
+    return fortnight_payout(
+        eligible_bonus(_within(daily, "business_date", fortnights), sources.branch_plan, policy),
         _within(sources.shifts, "shift_date", fortnights),
         _within(sources.tool_losses, "loss_date", fortnights),
         goals,
         policy,
     )
-    return _store(payouts, warehouse, "payouts", fortnights)
 
 
 def _within(rows: DataFrame, day: str, fortnights: Collection[Fortnight] | None) -> DataFrame:
@@ -63,6 +91,10 @@ def _within(rows: DataFrame, day: str, fortnights: Collection[Fortnight] | None)
 def _store(
     rows: DataFrame, warehouse: str, name: str, fortnights: Collection[Fortnight] | None
 ) -> Table:
-    table = Table(rows.sparkSession, warehouse, name, "fortnight")
+    table = _table(rows.sparkSession, warehouse, name)
     table.replace(rows, None if fortnights is None else [period.id for period in fortnights])
     return table
+
+
+def _table(spark: SparkSession, warehouse: str, name: str) -> Table:
+    return Table(spark, warehouse, name, "fortnight")

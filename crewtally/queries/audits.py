@@ -40,6 +40,13 @@ def bonus_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reporting_lag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of worker-days whose tickets are all loaded after each length of reporting lag."""
+    sources = open_sources(spark, data_dir)
+    tables = (sources.services, sources.shifts, sources.excluded_workers)
+    return pay_errors.reporting_lag_coverage(*tables)
+
+
 def unnotified_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workers who earn a bonus but never get a message, and why."""
     sources = open_sources(spark, data_dir)

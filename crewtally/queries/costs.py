@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewtally.analytics import driving, earnings, what_if
 from crewtally.operators.branches import branch_day_metrics
-from crewtally.policy import SwapTier
+from crewtally.policy import Policy, SwapTier
 from crewtally.queries.common import bonus_rows, money_as_double, open_sources
-from crewtally.queries.defaults import RECOVERY_GOAL_PERCENTS, SLA_GOAL_PERCENTS, TIER_POLICIES
+from crewtally.queries.defaults import (
+    RECOVERY_GOAL_PERCENTS,
+    SLA_GOAL_PERCENTS,
+    TARGET_POLICIES,
+    TIER_POLICIES,
+)
 
 
 def bonus_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +48,14 @@ def swap_tier_comparison(
     return money_as_double(what_if.swap_tier_comparison(bonus, policies))
 
 
+def target_comparison(
+    spark: SparkSession, data_dir: str, *, policies: Mapping[str, Policy] = TARGET_POLICIES
+) -> DataFrame:
+    """All past bonuses repriced under other targets and rates, with who would gain and lose."""
+    bonus = bonus_rows(open_sources(spark, data_dir))
+    return money_as_double(what_if.target_comparison(bonus, policies))
+
+
 def collective_goal_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crewtally.functions.dates import wall_clock
 from crewtally.operators import attendance, penalties, settlement
-from crewtally.operators.daily import with_branch_metrics
-from crewtally.operators.worker_days import BONUS_KEY
+from crewtally.operators.daily import with_branch_metrics, with_speed_flags
+from crewtally.operators.worker_days import BONUS_KEY, worker_day_bonus
+from crewtally.periods import Fortnight
 from crewtally.plans.fortnight_close import store_payouts, store_penalty_ledger
 from crewtally.policy import CollectiveGoals
 from crewtally.queries.common import (
@@ -18,7 +21,8 @@ from crewtally.queries.common import (
     output_folder,
     refreshed_report,
 )
-from crewtally.queries.defaults import GOALS, REPORT_DATE
+from crewtally.queries.defaults import GOALS, REPORT_DATE, SETTLEMENT_DATE
+from crewtally.sources.inputs import Sources
 
 
 def attendance_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,20 +32,10 @@ def attendance_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bonuses of branches in the scheme, net of speeding and ranked within the fortnight."""
-    ranked = penalties.rank_bonuses(eligible_bonus_rows(open_sources(spark, data_dir)))
-    return money_as_double(
-        ranked.select(
-            "worker_id",
-            "fortnight",
-            "bonus_rank",
-            "business_date",
-            "shift_kind",
-            "branch",
-            "gross_bonus",
-            "net_bonus",
-            "severe_speeding",
-        )
-    )
+    shown = ["business_date", "shift_kind", "branch", "gross_bonus", "net_bonus", "severe_speeding"]
+    eligible = eligible_bonus_rows(open_sources(spark, data_dir))
+    ranked = penalties.rank_bonuses(eligible.select(*attendance.WORKER_FORTNIGHT, *shown))
+    return money_as_double(ranked.select(*attendance.WORKER_FORTNIGHT, "bonus_rank", *shown))
 
 
 def penalty_ledger(
@@ -114,6 +108,42 @@ def fortnight_payout(
 ) -> DataFrame:
     """Settle and store every worker's fortnights: the gross bonus less all deductions."""
     sources = open_sources(spark, data_dir)
-    bonuses = with_branch_metrics(flagged_bonus_rows(sources), sources.services, sources.shifts)
+    bonuses = _rows_to_settle(sources, sources.services)
     payouts = store_payouts(bonuses, sources, output_folder(spark, warehouse), goals)
     return money_as_double(payouts.read())
+
+
+def payout_lines(
+    spark: SparkSession, data_dir: str, *, goals: CollectiveGoals = GOALS
+) -> DataFrame:
+    """Every worker's payslip: each bonus row, and the rule that took it if it was not paid."""
+    sources = open_sources(spark, data_dir)
+    bonuses = _rows_to_settle(sources, sources.services)
+    eligible = penalties.eligible_bonus(bonuses, sources.branch_plan)
+    return money_as_double(settlement.payout_lines(eligible, sources.shifts, goals))
+
+
+def payout_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settled_on: date = SETTLEMENT_DATE,
+    goals: CollectiveGoals = GOALS,
+) -> DataFrame:
+    """Pay that is owed, or was overpaid, because tickets loaded after a fortnight was settled."""
+    sources = open_sources(spark, data_dir)
+
+    def payouts_from(tickets: DataFrame) -> DataFrame:
+        closed = F.col("business_date") < Fortnight.of(settled_on).first
+        bonuses = _rows_to_settle(sources, tickets).where(closed)
+        eligible = penalties.eligible_bonus(bonuses, sources.branch_plan)
+        return settlement.fortnight_payout(eligible, sources.shifts, sources.tool_losses, goals)
+
+    paid = payouts_from(sources.services.where(F.col("loaded_at") < wall_clock(settled_on)))
+    return money_as_double(settlement.payout_corrections(paid, payouts_from(sources.services)))
+
+
+def _rows_to_settle(sources: Sources, tickets: DataFrame) -> DataFrame:
+    """The bonus rows of these tickets, with the speed flags and branch metrics that judge them."""
+    bonus = worker_day_bonus(tickets, sources.shifts, sources.excluded_workers)
+    return with_branch_metrics(with_speed_flags(bonus, sources.telemetry), tickets, sources.shifts)

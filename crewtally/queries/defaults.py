@@ -2,13 +2,14 @@
 
 from datetime import UTC, date, datetime
 
-from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, SwapTier
+from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy, SwapTier
 
 REPORT_DATE = date(2025, 8, 20)
 EVENT_TIME = datetime(2025, 8, 22, 12, tzinfo=UTC)
 RUN_START = datetime(2025, 8, 23, 1, 30, tzinfo=UTC)
 FIRST_LOAD_END = datetime(2025, 8, 22)
 
+SETTLEMENT_DATE = date(2025, 8, 17)
 TRAINING_CUTOFF = date(2025, 8, 16)
 FORECAST_START = date(2025, 8, 25)
 
@@ -22,3 +23,12 @@ TIER_POLICIES = {
     "four_tiers": (SwapTier(0.15, 2.5), SwapTier(0.20, 2), SwapTier(0.30, 2), SwapTier(0.40, 1.5)),
     "flat": (),
 }
+
+# Targets a point lower, a point higher and alike for both vehicles; and a smaller step at the
+# target with more for each point beyond it.
+TARGET_POLICIES = {
+    "easier": Policy(car_target=5, moto_target=4),
+    "harder": Policy(car_target=7, moto_target=6),
+    "one_target": Policy(moto_target=6),
+    "smoother": Policy(target_bonus=20, extra_point_bonus=20),
+}

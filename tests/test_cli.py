@@ -1,10 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 from crewtally.cli import main
 from crewtally.plans.ticket_feed import TicketStore
 from crewtally.queries.index import QUERIES
 from tests.comparison import tuples
-from tests.samples import at, employee, shift, ticket, write_tables
+from tests.samples import at, employee, shift, ticket, trip, write_tables
 
 
 @pytest.fixture
@@ -37,6 +39,11 @@ def test_from_rebuild_to_settlement(spark, inputs, warehouse, capsys):
     goals = ["--min-sla-share", "0.9", "--min-recovery-rate", "0"]
     assert "|2025-08-Q2|55.00|55.00|" in output_of("settle", "--fortnight", "2025-08-Q2", *goals)
 
+    write_tables(Path(inputs), telemetry=[trip(at(20, "11:20"), 130.0)])
+    output_of("rebuild", "--incremental")
+    output_of("settle", "--review", f"{warehouse}/review", *goals)
+    assert tuples(spark.read.parquet(f"{warehouse}/review")) == [(1, "2025-08-Q2", 55, 0, -55)]
+
 
 def test_a_stream_catches_up_and_a_query_writes_its_rows(spark, inputs, warehouse):
     main(["stream", "live_attendance", "--data", inputs, "--warehouse", warehouse])

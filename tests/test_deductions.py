@@ -6,11 +6,12 @@ Every worker has gross bonuses of 100, 55, 40 and 118.75 on 16 to 19 August, and
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewtally import CollectiveGoals, Fortnight, Sources
 from crewtally.operators import penalties, settlement
 from crewtally.operators.attendance import attendance_incidents
-from crewtally.plans.fortnight_close import store_payouts, store_penalty_ledger
+from crewtally.plans.fortnight_close import review_payouts, store_payouts, store_penalty_ledger
 from tests.comparison import tuples
 from tests.samples import aug, shift, write_tables
 
@@ -80,6 +81,18 @@ def eligible(daily, table):
             [("Atraso", None, "2025-08-16", 40, 40), ("Atraso", None, "2025-08-17", 0, 0)],
             id="lateness stops when the bonus rows run out",
         ),
+        pytest.param(
+            [*[bonus(16, 55)] * 2, *[bonus(16, 40)] * 300],
+            [late(day) for day in range(16, 32)],
+            [("Atraso", None, f"2025-08-{n}", *[55 if n < 18 else 40] * 2) for n in range(16, 32)],
+            id="equal rows of a shared login are taken one by one",
+        ),
+        pytest.param(
+            [bonus(16, 40)] * 300,
+            [absent(20)],
+            [("Falta", "2025-08-20", None, 12_000, 12_000)],
+            id="an absence takes all rows of a shared login",
+        ),
         pytest.param(
             [bonus(16, 0), *usual_bonuses(branch="Unplanned"), bonus(15, 40)],
             [absent(20)],
@@ -154,6 +167,61 @@ def test_payout_loses_nothing_twice(eligible, table):
     ]
 
 
+def test_a_shared_logins_rows_are_ranked_across_tasks(eligible, many_partitions):
+    rows = [bonus(16 + number % 16, number // 3) for number in range(600)] * 2
+    ranked = penalties.rank_bonuses(eligible(rows)).withColumn("task", F.spark_partition_id())
+    found = sorted(ranked.collect(), key=lambda row: row.bonus_rank)
+    assert [row.bonus_rank for row in found] == list(range(1, 1201))
+    assert found == sorted(found, key=lambda row: (-row.net_bonus, row.business_date))
+    assert len({row.task for row in found}) > 1
+
+
+def test_payslip_lines_name_the_first_claim_and_add_up_to_the_payout(eligible, table):
+    bonuses = eligible(
+        [
+            *usual_bonuses(),
+            bonus(20, 70, sla_share=0.5),
+            bonus(21, 200, sla_share=0.5),
+            bonus(16, 40, worker_id=2, severe_speeding=1),
+            bonus(16, 40, worker_id=3, severe_speeding=1, sla_share=0.5),
+        ]
+    )
+    shifts = table("shifts", late(22), late(23), absent(22, worker_id=3))
+    lines = settlement.payout_lines(bonuses, shifts, GOALS)
+    assert tuples(lines, "worker_id", "business_date", "lost_to", "kept") == [
+        (1, aug(16), "lateness", 0),
+        (1, aug(17), None, 55),
+        (1, aug(18), None, 40),
+        (1, aug(19), "speeding", 0),
+        (1, aug(20), "collective_gate", 0),
+        (1, aug(21), "lateness", 0),
+        (2, aug(16), "severe_speeding", 0),
+        (3, aug(16), "absence", 0),
+    ]
+    payouts = settlement.fortnight_payout(bonuses, shifts, table("tool_losses"), GOALS)
+    assert tuples(payouts, "worker_id", "attendance_loss", "gate_loss", "payout") == [
+        (1, 300, 70, 95),
+        (2, 0, 0, 0),
+        (3, 40, 0, 0),
+    ]
+
+
+def test_a_review_lists_corrections_to_settled_fortnights_and_changes_nothing(
+    spark, daily, tmp_path, warehouse
+):
+    sources = Sources.in_folder(spark, write_tables(tmp_path / "in", branch_plan=[PLAN]))
+    settled = [bonus(1, 40, worker_id=worker) for worker in (1, 2, 3)]
+    payouts = store_payouts(daily(settled), sources, warehouse, GOALS)
+    now = [settled[0], bonus(1, 55, worker_id=2), bonus(2, 70, worker_id=4), bonus(16, 40)]
+    corrections = review_payouts(daily(now), sources, warehouse, GOALS)
+    assert tuples(corrections, "worker_id", "paid", "due", "correction") == [
+        (2, 40, 55, 15),
+        (3, 40, 0, -40),
+        (4, 0, 70, 70),
+    ]
+    assert tuples(payouts.read(), "payout") == [(40,)] * 3
+
+
 def test_closing_a_fortnight_again_replaces_only_its_rows(spark, daily, tmp_path, warehouse):
     folder = write_tables(tmp_path / "in", branch_plan=[PLAN], shifts=[absent(2), absent(20)])
     sources = Sources.in_folder(spark, folder)

@@ -14,10 +14,18 @@ from crewtally.operators.daily import daily_bonus
 from crewtally.operators.feed import accepted_changes, latest_changes, parse_messages
 from crewtally.operators.notifications import notification_events
 from crewtally.operators.penalties import eligible_bonus, penalty_ledger, penalty_summary
+from crewtally.operators.settlement import fortnight_payout
 from crewtally.operators.statements import daily_statement
-from crewtally.operators.worker_days import collapse_roster, place_on_roster, ticket_tallies
+from crewtally.operators.worker_days import (
+    collapse_roster,
+    place_on_roster,
+    ticket_tallies,
+    total_worker_days,
+)
 from crewtally.queries.common import bonus_rows
-from tests.samples import aug, shift, ticket
+from crewtally.queries.defaults import GOALS
+from tests.comparison import tuples
+from tests.samples import at, aug, shift, ticket
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -65,6 +73,22 @@ def test_a_busy_login_is_summed_before_it_meets_its_many_roster_rows(spark, tabl
     assert [(row.swaps, row.copies) for row in placed] == [(50_000, 5)] * 200
 
 
+def test_ids_loaded_again_with_another_finish_are_summed_too_and_still_count_once(table):
+    loads = [ticket(0, swap_done=1, completed_at=at(20, time)) for time in ("09:00", "12:00")]
+    ids = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
+    services = table("services", *loads).withColumn("service_id", ids)
+    shifts = table("shifts", *[shift(worker_name=f"contractor {n}") for n in range(50)])
+    placed = place_on_roster(ticket_tallies(services), collapse_roster(shifts))
+    assert placed.count() == 2 * 50
+    assert tuples(total_worker_days(placed), "points", "swaps") == [(40_000, 20_000)] * 50
+
+
+def test_settling_picks_each_workers_best_rows_before_the_shuffle(sources):
+    eligible = eligible_bonus(daily_rows(sources, [aug(20)]), sources.branch_plan)
+    plan = plan_of(fortnight_payout(eligible, sources.shifts, sources.tool_losses, GOALS))
+    assert len(re.findall("WindowGroupLimit.*Partial", plan)) == plan.count("Window [") == 1
+
+
 def test_a_hot_key_is_split_when_tickets_look_up_an_aggregate(sources, configure):
     configure(
         {
