@@ -56,11 +56,6 @@ def time_cell(moment: ColumnOrName, minutes: int) -> Column:
     return F.floor(minutes_between(wall_clock(date.min), moment) / minutes)
 
 
-def cell_date(cell: ColumnOrName, minutes: int) -> Column:
-    """The date on which a cell of :func:`time_cell` begins."""
-    return day_of(at_time(wall_clock(date.min), column(cell) * (minutes * 60)))
-
-
 def is_one_of(day: ColumnOrName, days: Collection[date]) -> Column:
     """Whether a date is among ``days``. SQL literals avoid the older calendar of Java's dates."""
     return column(day).isin([F.expr(f"DATE '{listed}'") for listed in sorted(days)])

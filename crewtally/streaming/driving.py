@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from crewtally.functions.columns import flag, named
 from crewtally.functions.conduct import trip_speed
-from crewtally.functions.dates import cell_date, day_of, plus_minutes, time_cell
+from crewtally.functions.dates import day_of, plus_minutes, time_cell
 from crewtally.operators.speeding import TRIP_DAY, dated_trips, speeding_levels
 from crewtally.sources.scratch import materialize
+from crewtally.sources.table import Table
 from crewtally.streaming.job import StreamJob
 
 
@@ -112,53 +113,68 @@ class SpeedingAlertStream(StreamJob):
     """Alerts for speeding on the way to a ticket, whichever of trip and ticket arrives first.
 
     A ticket's *leg* runs from its dispatch to its arrival, for ``max_leg_minutes`` at most.
-    Speeding trips and legs are filed under cells of ``cell_minutes`` and meet only within a cell,
-    so a busy login's trips are never compared with all of its tickets.
+    Speeding trips and legs are stored once each, by the date on which they begin. They meet only
+    within cells of ``cell_minutes``, so a busy login's trips are never compared with all of its
+    tickets.
     """
 
     name = "live_speeding_alerts"
-    partition_by = "cell_date"
+    partition_by = "trip_date"
     columns = ("worker_id", "service_id", "started_at", "max_speed_kmh", "severe")
     max_leg_minutes = 120
     cell_minutes = 30
 
     def arrivals(self) -> DataFrame:
+        """Trips and legs as spans of time. A trip is an instant and has no ``service_id``."""
         trips = (
             dated_trips(self.stream("telemetry"))
             .where(trip_speed() >= self.policy.speeding_kmh)
-            .withColumn("cell", time_cell("started_at", self.cell_minutes))
-            .drop("trip_date")
+            .select("worker_id", "max_speed_kmh", *named(begins="started_at", ends="started_at"))
         )
         leg_end = F.least("arrived_at", plus_minutes("dispatched_at", self.max_leg_minutes))
-        first_cell = time_cell("dispatched_at", self.cell_minutes)
-        last_cell = time_cell("leg_end", self.cell_minutes)
         legs = (
             self.stream("services")
             .where("worker_id IS NOT NULL AND service_id IS NOT NULL")
             .where("dispatched_at < arrived_at")
-            .select("worker_id", "service_id", "dispatched_at", leg_end.alias("leg_end"))
-            .withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
-        )
-        return trips.unionByName(legs, allowMissingColumns=True).withColumn(
-            "cell_date", cell_date("cell", self.cell_minutes)
+            .select("worker_id", "service_id", *named(begins="dispatched_at", ends=leg_end))
         )
+        spans = trips.unionByName(legs, allowMissingColumns=True)
+        return spans.withColumn("begin_date", day_of("begins"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        evidence = self.table("evidence", "cell_date")
+        evidence = self.table("evidence", "begin_date")
         new = materialize(evidence.unseen(batch.distinct(), batch.columns))
-        earlier = evidence.read(evidence.partitions_of(new)) if evidence.exists() else new.limit(0)
-        alerts = self._match(new, earlier.unionByName(new)).unionByName(self._match(earlier, new))
+        alerts = self._match(new, new)
+        if evidence.exists():
+            earlier = self._within_reach(evidence, new)
+            alerts = self._match(new, earlier.unionByName(new)).union(self._match(earlier, new))
         # The evidence is stored last, so a replay finds the same alerts and skips those stored.
         self.current.append_unseen(alerts.distinct(), self.columns)
         evidence.append(new)
 
+    def _within_reach(self, evidence: Table, new: DataFrame) -> DataFrame:
+        """The stored spans of the dates on which a partner of a new span can have begun."""
+        earliest = day_of(plus_minutes("begins", -self.max_leg_minutes))
+        dates = new.select(F.explode(F.sequence(earliest, day_of("ends"))).alias("begin_date"))
+        return evidence.read(evidence.partitions_of(dates))
+
     def _match(self, with_trips: DataFrame, with_legs: DataFrame) -> DataFrame:
-        place = ["worker_id", "cell"]
-        trips = with_trips.select(*place, "started_at", "max_speed_kmh", "cell_date")
-        legs = with_legs.select(*place, "service_id", "dispatched_at", "leg_end")
+        first_cell, last_cell = (time_cell(end, self.cell_minutes) for end in ("begins", "ends"))
+        trips = with_trips.where("service_id IS NULL").select(
+            "worker_id",
+            "max_speed_kmh",
+            *named(started_at="begins", trip_date="begin_date", cell=first_cell),
+        )
+        legs = with_legs.where("service_id IS NOT NULL").select(
+            "worker_id",
+            "service_id",
+            "begins",
+            "ends",
+            F.explode(F.sequence(first_cell, last_cell)).alias("cell"),
+        )
         return (
-            trips.join(legs, place)
-            .where("started_at >= dispatched_at AND started_at < leg_end")
+            trips.join(legs, ["worker_id", "cell"])
+            .where("started_at >= begins AND started_at < ends")
             .withColumn("severe", F.col("max_speed_kmh") >= self.policy.severe_speeding_kmh)
-            .select(*self.columns, "cell_date")
+            .select(*self.columns, "trip_date")
         )

@@ -53,9 +53,10 @@ def test_falls_on_handles_ranges_gaps_and_no_days(evaluate):
     assert evaluate(dates.falls_on(moment, days) for days in choices) == [True, False, True, False]
 
 
-def test_a_cell_knows_its_date(evaluate):
-    cells = [dates.time_cell(wall_clock(at(5, time)), 30) for time in ("00:00", "23:59:59")]
-    assert evaluate(dates.cell_date(cell, 30) for cell in cells) == [aug(5), aug(5)]
+def test_cells_cut_time_evenly_from_midnight(evaluate):
+    moments = [at(5, "00:00"), at(5, "00:29:59"), at(5, "00:30"), at(5, "23:59:59"), at(6, "00:00")]
+    cells = evaluate(dates.time_cell(wall_clock(moment), 30) for moment in moments)
+    assert [cell - cells[0] for cell in cells] == [0, 0, 1, 47, 48]
 
 
 def test_ratios_go_half_away_from_zero(evaluate):

@@ -74,6 +74,18 @@ def test_a_late_trip_joins_sessions_across_midnight(spark, tmp_path, warehouse):
     ]
 
 
+def test_trips_and_legs_meet_across_midnight_whichever_comes_first(spark, tmp_path, warehouse):
+    def alerts_after(leg_day, trip_day):
+        leg = {"dispatched_at": at(leg_day, "23:00"), "arrived_at": at(leg_day + 1, "02:00")}
+        trips = [trip(at(trip_day, time), 100.0) for time in ("00:59:59", "01:00")]
+        folder = write_tables(tmp_path / "in", services=[ticket(leg_day, **leg)], telemetry=trips)
+        alerts = SpeedingAlertStream(Sources.in_folder(spark, folder), warehouse).catch_up()
+        return tuples(alerts, "service_id", "started_at")
+
+    assert alerts_after(leg_day=1, trip_day=8) == []
+    assert alerts_after(leg_day=7, trip_day=2) == [(1, at(2, "00:59:59")), (7, at(8, "00:59:59"))]
+
+
 def test_a_late_car_ticket_reprices_the_day(spark, tmp_path, warehouse):
     write_tables(tmp_path / "in", services=[ticket(n) for n in range(5)], shifts=[shift()])
     folder = write_tables(tmp_path / "in", services=[ticket(5, vehicle="CARRO", service_group=3)])
