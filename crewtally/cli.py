@@ -16,7 +16,7 @@ from crewtally.plans.fortnight_close import review_payouts, store_payouts, store
 from crewtally.plans.ticket_feed import FeedArchive, TicketStore, feed_batches
 from crewtally.plans.transport import http_transport
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
-from crewtally.queries.index import QUERIES
+from crewtally.queries.index import QUERIES, parse_parameters
 from crewtally.session import build_session
 from crewtally.sources.catalog import register
 from crewtally.sources.inputs import Sources
@@ -64,6 +64,7 @@ def _daily_run(options: argparse.Namespace) -> None:
         send=gateway is not None,
         gateway=gateway,
         concurrency=options.concurrency,
+        retry_failed=options.retry_failed,
         full_rebuild=not options.fortnight_only,
         basis=options.basis,
         write_outbox=options.outbox,
@@ -105,7 +106,11 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write them all to a new folder."""
-    rows = QUERIES[options.name](build_session(), options.data)
+    try:
+        parameters = parse_parameters(options.name, options.set)
+    except ValueError as error:
+        raise SystemExit(f"crewtally query: {error}") from error
+    rows = QUERIES[options.name](build_session(), options.data, **parameters)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -168,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--outbox", action="store_true", help="also write the messages as JSON documents")
     option("--send-to", metavar="URL", help=f"the gateway; executors need ${TOKEN_VARIABLE}")
     option("--concurrency", type=int, default=5, help="how many messages to send at a time")
+    option("--retry-failed", action="store_true", help="also send what failed in earlier runs")
 
     option = command("settle", _settle, tables)
     option("--fortnight", type=Fortnight.parse, action="append", help="as 2025-08-Q1; default all")
@@ -185,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("query", _query)
     option("name", choices=sorted(QUERIES), metavar="NAME", help="see the list command")
     option("--data", required=True, help="folder of the input tables, as <name>.parquet")
+    option("--set", action="append", default=[], metavar="NAME=VALUE", help="a query's parameter")
     option("--output", help="a folder that does not exist yet")
 
     command("list", _list)

@@ -33,6 +33,7 @@ def run_day(
     send: bool = False,
     gateway: Gateway | None = None,
     concurrency: int = 5,
+    retry_failed: bool = False,
     full_rebuild: bool = True,
     basis: Basis = "net",
     policy: Policy = DEFAULT_POLICY,
@@ -42,6 +43,7 @@ def run_day(
     The report date is ``date_override`` if that is valid, or else the local date at ``now`` minus
     ``lag_days``. Without ``full_rebuild``, only the dates that the messages depend on are
     recomputed. An error in any stage fails the run, and running it again sends only what is left.
+    With ``retry_failed``, as after a gateway outage, that includes the messages that had failed.
 
     Returns one row of counts. They are all 0 if the statement is empty, which ends the run.
     """
@@ -74,6 +76,8 @@ def run_day(
         return run_summary(report_date, statement, ledger, events, results=nothing)
 
     delivery = Delivery(sources.spark, warehouse, report_date)
+    if retry_failed:
+        delivery.reopen_failures()
     delivery.run(events, gateway, now, send=True, concurrency=concurrency)
     results = delivery.results_of(events, gateway.channel)
     return run_summary(report_date, statement, ledger, events, results)

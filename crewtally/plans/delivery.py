@@ -106,6 +106,14 @@ class Delivery:
             self.table.append(results.withColumn("report_date", F.lit(self.report_date)))
             logger.info("Stored the results of wave %d for %s", number, self.report_date)
 
+    def reopen_failures(self) -> None:
+        """Drop the results of events that never got through, so that the next run sends them."""
+        if self.table.exists():
+            results = self.results()
+            delivered = results.where("ok").select("event_key").distinct()
+            kept = lookup(results, delivered, ["event_key"], "semi")
+            self.table.replace(kept, [self.report_date])
+
     def results(self) -> DataFrame:
         """The stored results, one per event sent. Reading them sends nothing."""
         return self.table.read([self.report_date])

@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple, get_args, get_type_hints
 
 
 class SwapTier(NamedTuple):
@@ -47,15 +47,16 @@ class Policy:
 
     @classmethod
     def from_json(cls, text: str) -> "Policy":
-        """The default rules with those changed that a JSON object names. An unknown name raises.
+        """The default rules with those changed that a JSON object names.
 
-        Tiers are pairs of bound and multiplier, as in ``{"swap_tiers": [[0.2, 2]]}``.
+        Tiers are pairs of bound and multiplier, as in ``{"swap_tiers": [[0.2, 2]]}``. An unknown
+        name or a value of the wrong kind raises, since either would quietly set the wrong pay.
         """
-        changes = json.loads(text)
-        if "swap_tiers" in changes:
-            changes["swap_tiers"] = [SwapTier(*tier) for tier in changes["swap_tiers"]]
-        lists = {name: tuple(value) for name, value in changes.items() if isinstance(value, list)}
-        return cls(**{**changes, **lists})
+        kinds = get_type_hints(cls)
+        changes = dict(json.loads(text))
+        if unknown := changes.keys() - kinds.keys():
+            raise ValueError(f"unknown rules: {', '.join(sorted(unknown))}")
+        return cls(**{name: _as_kind(kinds[name], value, name) for name, value in changes.items()})
 
 
 @dataclass(frozen=True)
@@ -71,3 +72,14 @@ class CollectiveGoals:
 
 
 DEFAULT_POLICY = Policy()
+
+
+def _as_kind(kind: Any, value: Any, rule: str) -> Any:
+    """A JSON value as the type that a rule is declared with."""
+    if type(value) is kind or (kind is float and type(value) is int):
+        return value
+    if isinstance(value, list) and kind is SwapTier and len(value) == 2:
+        return SwapTier(*(_as_kind(float, part, rule) for part in value))
+    if isinstance(value, list) and get_args(kind):
+        return tuple(_as_kind(get_args(kind)[0], item, rule) for item in value)
+    raise ValueError(f"{json.dumps(value)} is not a valid value in {rule}")

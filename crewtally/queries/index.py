@@ -1,10 +1,13 @@
 """The ready-made queries by name: every public function of the modules beside this one."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewtally.operators.penalties import Basis
 from crewtally.queries import (
     audits,
     bonus,
@@ -23,3 +26,31 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, query in inspect.getmembers(area, inspect.isfunction)
     if query.__module__ == area.__name__ and not name.startswith("_")
 }
+
+# How a parameter of each declared type is read from text.
+_READERS = {
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    int: int,
+    str: str,
+    str | None: str,
+    Basis: str,
+}
+
+
+def parse_parameters(query: str, settings: Iterable[str]) -> dict[str, Any]:
+    """A query's keyword arguments from texts such as ``report_date=2025-08-21``."""
+    readers = {
+        name: _READERS[parameter.annotation]
+        for name, parameter in inspect.signature(QUERIES[query]).parameters.items()
+        if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _READERS
+    }
+    parameters = {}
+    for setting in settings:
+        name, equals, text = setting.partition("=")
+        if name not in readers or not equals:
+            known = ", ".join(f"{name}=..." for name in readers) or "no parameters as text"
+            raise ValueError(f"cannot set {setting!r}: {query} takes {known}")
+        parameters[name] = readers[name](text)
+    return parameters

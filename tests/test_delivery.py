@@ -90,6 +90,19 @@ def test_a_restart_sends_only_what_has_no_result(spark, events, inbox, warehouse
     assert inbox.recipients() == {"E0": 3, **{f"E{n}": 1 for n in range(1, 12)}}
 
 
+def test_after_an_outage_only_the_failed_events_are_sent_again(spark, events, inbox, warehouse):
+    def half_down(message):
+        return Reply(200 if json.loads(message.body)["userIds"][0] < "E5" else 503)
+
+    delivery = Delivery(spark, warehouse, aug(20))
+    delivery.reopen_failures()
+    delivery.run(events, Gateway(half_down, pause=None), NOW, send=True)
+    delivery.reopen_failures()
+    delivery.run(events, inbox.gateway, NOW, send=True)
+    assert inbox.recipients() == {f"E{n}": 1 for n in range(5, 10)}
+    assert tuples(delivery_summary(delivery.results())) == [(12, 12, 0, 100.0)]
+
+
 def test_a_message_whose_content_changed_is_a_new_event(spark, events, inbox, warehouse):
     delivery = Delivery(spark, warehouse, aug(20))
     original = events.where("worker_id = 1")
