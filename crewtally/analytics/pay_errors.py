@@ -8,6 +8,7 @@ from crewtally.functions.conduct import is_night_shift, shift_kind
 from crewtally.functions.dates import at_time, day_of, fortnight_id
 from crewtally.functions.tickets import business_date, is_countable, ticket_dates, ticket_points
 from crewtally.operators.attendance import dated_shifts
+from crewtally.operators.feed import accepted_changes, latest_changes, parse_messages
 from crewtally.operators.statements import has_field_role, worker_key
 from crewtally.operators.tickets import ROSTER_DAY, exclude_workers, roster_entry
 from crewtally.operators.worker_days import (
@@ -67,16 +68,13 @@ def night_spillover_backpay(
     rostered_days = shifts.select(*ROSTER_DAY).distinct()
     extended = shifts.unionByName(lookup(mornings, rostered_days, ROSTER_DAY, "anti"))
     tickets = lookup(services, nights.select("worker_id").distinct(), ["worker_id"], "semi")
-    covered = materialize(_with_roster_cover(tickets, shifts).where("rostered OR spillover"))
-
-    paid = _day_sums("paid", worker_day_bonus(covered, shifts, excluded_workers, policy))
-    due = _day_sums("due", worker_day_bonus(covered, extended, excluded_workers, policy))
-    return (
-        paid.join(due, WORKER_DAY, "right")
-        .fillna(0)
-        .where("paid_bonus <> due_bonus")
-        .selectExpr("*", "due_bonus - paid_bonus AS owed")
-    )
+    tickets = exclude_workers(tickets, excluded_workers)
+    covered = _with_roster_cover(tickets, shifts).where("rostered OR spillover")
+    placed = _placed(covered, collapse_roster(extended), "rostered", policy)
+    versions = "explode(if(rostered, array('paid', 'due'), array('due'))) AS version"
+    changed = _differing_days(placed.selectExpr("*", versions), "paid", "due", policy)
+    shown = ["paid_points", "paid_bonus", "due_points", "due_bonus"]
+    return changed.selectExpr(*WORKER_DAY, *shown, "due_bonus - paid_bonus AS owed")
 
 
 def duplicate_overpayment(
@@ -97,23 +95,33 @@ def duplicate_overpayment(
         .groupBy(*roster_entry())
         .agg(*named(all_rows="sum(repeats)", distinct_rows="count(*)"))
     )
-    placed = place_on_roster(ticket_tallies(distinct_tickets, policy, ["loads"]), roster, ["loads"])
+    placed = _placed(distinct_tickets, roster, "loads", policy)
     versions = "stack(2, 'paid', loads * all_rows, 'clean', distinct_rows) AS (version, copies)"
-    totals = total_worker_days(placed.selectExpr("*", versions), ["version"])
-    return (
-        price_worker_days(totals, policy)
-        .groupBy(*WORKER_DAY)
-        .agg(
-            *named(
-                paid_points="sum(if(version = 'paid', points, 0))",
-                clean_points="sum(if(version = 'clean', points, 0))",
-                paid_bonus="sum(if(version = 'paid', gross_bonus, 0))",
-                clean_bonus="sum(if(version = 'clean', gross_bonus, 0))",
-            )
-        )
-        .where("paid_bonus <> clean_bonus")
-        .selectExpr("*", "paid_bonus - clean_bonus AS overpaid")
+    changed = _differing_days(placed.selectExpr("*", versions), "paid", "clean", policy)
+    return changed.selectExpr("*", "paid_bonus - clean_bonus AS overpaid")
+
+
+def feed_bonus_changes(
+    services: DataFrame,
+    ticket_feed: DataFrame,
+    shifts: DataFrame,
+    excluded_workers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Worker-days whose bonus would differ with the feed's corrections and new tickets applied.
+
+    A correction can move a ticket to another worker or date, which changes both days.
+    """
+    changes = materialize(latest_changes(accepted_changes(parse_messages(ticket_feed))))
+    replaced = changes.selectExpr("service_id", "'loaded' AS only_in")
+    tickets = lookup(services.select(*TICKET), replaced, ["service_id"]).unionByName(
+        changes.selectExpr(*TICKET, "'corrected' AS only_in")
     )
+    tickets = exclude_workers(tickets, excluded_workers)
+    placed = _placed(tickets, collapse_roster(shifts), "only_in", policy)
+    versions = "explode(nvl2(only_in, array(only_in), array('loaded', 'corrected'))) AS version"
+    changed = _differing_days(placed.selectExpr("*", versions), "loaded", "corrected", policy)
+    return changed.selectExpr("*", "corrected_bonus - loaded_bonus AS difference")
 
 
 def double_paid_shifts(bonus: DataFrame) -> DataFrame:
@@ -153,22 +161,12 @@ def bonus_restatements(
     tickets = exclude_workers(services, excluded_workers).withColumn(
         "load_date", day_of("loaded_at")
     )
-    tallies = ticket_tallies(tickets, policy, ["load_date"])
-    placed = place_on_roster(tallies, collapse_roster(shifts), ["load_date"])
+    placed = _placed(tickets, collapse_roster(shifts), "load_date", policy)
     in_time = F.col("load_date") < F.date_add("business_date", lag_days)
-    versions = F.when(in_time, F.lit(["final", "told"])).otherwise(F.lit(["final"]))
-    totals = total_worker_days(placed.withColumn("version", F.explode(versions)), ["version"])
-    return (
-        price_worker_days(totals, policy)
-        .groupBy(*WORKER_DAY)
-        .agg(
-            *named(
-                told_bonus="sum(if(version = 'told', gross_bonus, 0))",
-                final_bonus="sum(if(version = 'final', gross_bonus, 0))",
-            )
-        )
-        .where("told_bonus <> final_bonus")
-        .selectExpr("*", "final_bonus - told_bonus AS difference")
+    versions = F.explode(F.when(in_time, F.lit(["final", "told"])).otherwise(F.lit(["final"])))
+    changed = _differing_days(placed.withColumn("version", versions), "told", "final", policy)
+    return changed.selectExpr(
+        *WORKER_DAY, "told_bonus", "final_bonus", "final_bonus - told_bonus AS difference"
     )
 
 
@@ -259,6 +257,20 @@ def _with_roster_cover(services: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
-def _day_sums(prefix: str, bonus: DataFrame) -> DataFrame:
-    sums = {f"{prefix}_points": "sum(points)", f"{prefix}_bonus": "sum(gross_bonus)"}
-    return bonus.groupBy(*WORKER_DAY).agg(*named(**sums))
+def _placed(tickets: DataFrame, roster: DataFrame, tag: str, policy: Policy) -> DataFrame:
+    """Tallies on the roster, kept apart by the column that decides which versions count them."""
+    return place_on_roster(ticket_tallies(tickets, policy, [tag]), roster, [tag])
+
+
+def _differing_days(placed: DataFrame, first: str, second: str, policy: Policy) -> DataFrame:
+    """Price two values of ``version`` in one pass, and keep the worker-days whose bonus differs.
+
+    Each version gives the columns ``<version>_points`` and ``<version>_bonus``.
+    """
+    sums = {
+        f"{version}_{name}": f"sum(if(version = '{version}', {measure}, 0))"
+        for name, measure in (("points", "points"), ("bonus", "gross_bonus"))
+        for version in (first, second)
+    }
+    priced = price_worker_days(total_worker_days(placed, ["version"]), policy)
+    return priced.groupBy(*WORKER_DAY).agg(*named(**sums)).where(f"{first}_bonus <> {second}_bonus")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from crewtally import codes
 from crewtally.functions.columns import holds
 
+MAX_PLAUSIBLE_KMH = 250
+
 
 def is_night_shift() -> Column:
     """A shift that is planned to end on the day after it starts."""
@@ -40,3 +42,8 @@ def was_unpunctual() -> Column:
 def trip_speed() -> Column:
     """A trip's top speed, with NaN as null: Spark would rank NaN above every limit."""
     return F.expr("nanvl(max_speed_kmh, NULL)")
+
+
+def has_plausible_speed() -> Column:
+    """Whether a trip has a reading that a working tracker could have given."""
+    return holds(trip_speed().between(0, MAX_PLAUSIBLE_KMH))

@@ -6,14 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewtally.functions.columns import holds, named
-from crewtally.functions.conduct import trip_speed
+from crewtally.functions.columns import named
+from crewtally.functions.conduct import has_plausible_speed
 from crewtally.functions.tickets import is_countable
-from crewtally.skewsafe.joins import lookup
 from crewtally.sources.schemas import TICKET_TIMES
 
-MAX_PLAUSIBLE_KMH = 250
-
 
 def source_quality_report(
     services: DataFrame,
@@ -22,13 +19,12 @@ def source_quality_report(
     employees: DataFrame,
     branch_plan: DataFrame,
 ) -> DataFrame:
-    """One row per source and check, with the failing and total rows. Each source is read once."""
+    """One row per source and check, with the failing and total rows."""
     time_order = F.expr(
         "dispatched_at < opened_at"
         " OR arrived_at < greatest(opened_at, dispatched_at)"
         " OR completed_at < greatest(opened_at, dispatched_at, arrived_at)"
     )
-    planned = branch_plan.selectExpr("branch", "true AS planned").distinct()
     reports = [
         _check(
             "services",
@@ -37,15 +33,9 @@ def source_quality_report(
             missing_time=is_countable() & _any_null(TICKET_TIMES),
             time_order=time_order,
         ),
-        _check(
-            "shifts",
-            lookup(shifts, planned, ["branch"]),
-            ["worker_id", "shift_date"],
-            unplanned_branch=F.expr("branch IS NOT NULL AND planned IS NULL"),
-        ),
-        _check(
-            "telemetry", telemetry, [], bad_speed=~holds(trip_speed().between(0, MAX_PLAUSIBLE_KMH))
-        ),
+        _check("shifts", shifts, ["worker_id", "shift_date"]),
+        _check_planned(shifts, branch_plan),
+        _check("telemetry", telemetry, [], bad_speed=~has_plausible_speed()),
         _check("employees", employees, ["worker_key"]),
         _check("branch_plan", branch_plan, ["branch"]),
     ]
@@ -69,5 +59,19 @@ def _check(source: str, rows: DataFrame, key: Sequence[str], **failures: Column)
     )
 
 
+def _check_planned(shifts: DataFrame, branch_plan: DataFrame) -> DataFrame:
+    """Count roster rows at branches that the plan lacks. Only each branch's count is joined."""
+    planned = branch_plan.selectExpr("branch", "true AS planned").distinct()
+    branches = shifts.groupBy("branch").agg(*named(size="count(*)")).join(planned, "branch", "left")
+    return branches.select(
+        *named(
+            source="'shifts'",
+            check_name="'unplanned_branch'",
+            bad_rows="coalesce(sum(size) FILTER (WHERE branch IS NOT NULL AND planned IS NULL), 0)",
+            total_rows="coalesce(sum(size), 0)",
+        )
+    )
+
+
 def _any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))

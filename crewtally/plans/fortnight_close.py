@@ -33,6 +33,23 @@ def store_penalty_ledger(
     return _store(ledger, warehouse, "penalty_ledger", fortnights)
 
 
+def settle(
+    daily: DataFrame,
+    sources: Sources,
+    goals: CollectiveGoals,
+    fortnights: Collection[Fortnight] | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The payouts that the daily rows give for some fortnights, or for all."""
+    return fortnight_payout(
+        eligible_bonus(_within(daily, "business_date", fortnights), sources.branch_plan, policy),
+        _within(sources.shifts, "shift_date", fortnights),
+        _within(sources.tool_losses, "loss_date", fortnights),
+        goals,
+        policy,
+    )
+
+
 def store_payouts(
     daily: DataFrame,
     sources: Sources,
@@ -42,7 +59,7 @@ def store_payouts(
     policy: Policy = DEFAULT_POLICY,
 ) -> Table:
     """Write the payouts of the given fortnights, or of all, as exact decimal amounts."""
-    payouts = _settle(daily, sources, goals, fortnights, policy)
+    payouts = settle(daily, sources, goals, fortnights, policy)
     return _store(payouts, warehouse, "payouts", fortnights)
 
 
@@ -62,23 +79,7 @@ def review_payouts(
     if fortnights is None:
         fortnights = [Fortnight.parse(name) for name in stored.partitions_of(stored.read())]
     paid = stored.read([period.id for period in fortnights])
-    return payout_corrections(paid, _settle(daily, sources, goals, fortnights, policy))
-
-
-def _settle(
-    daily: DataFrame,
-    sources: Sources,
-    goals: CollectiveGoals,
-    fortnights: Collection[Fortnight] | None,
-    policy: Policy,
-) -> DataFrame:
-    return fortnight_payout(
-        eligible_bonus(_within(daily, "business_date", fortnights), sources.branch_plan, policy),
-        _within(sources.shifts, "shift_date", fortnights),
-        _within(sources.tool_losses, "loss_date", fortnights),
-        goals,
-        policy,
-    )
+    return payout_corrections(paid, settle(daily, sources, goals, fortnights, policy))
 
 
 def _within(rows: DataFrame, day: str, fortnights: Collection[Fortnight] | None) -> DataFrame:

@@ -27,6 +27,13 @@ def night_spillover_backpay(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(pay_errors.night_spillover_backpay(*tables))
 
 
+def feed_bonus_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bonuses that the change feed's corrections and new tickets would raise or lower."""
+    sources = open_sources(spark, data_dir)
+    tables = (sources.services, sources.ticket_feed, sources.shifts, sources.excluded_workers)
+    return money_as_double(pay_errors.feed_bonus_changes(*tables))
+
+
 def double_paid_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts paid more than once because the roster gives them several branches or spellings."""
     return money_as_double(pay_errors.double_paid_shifts(bonus_rows(open_sources(spark, data_dir))))

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewtally.functions.conduct import has_plausible_speed
 from crewtally.functions.dates import wall_clock
 from crewtally.operators import attendance, penalties, settlement
 from crewtally.operators.daily import with_branch_metrics, with_speed_flags
 from crewtally.operators.worker_days import BONUS_KEY, worker_day_bonus
 from crewtally.periods import Fortnight
-from crewtally.plans.fortnight_close import store_payouts, store_penalty_ledger
+from crewtally.plans.fortnight_close import settle, store_payouts, store_penalty_ledger
 from crewtally.policy import CollectiveGoals
 from crewtally.queries.common import (
     bonus_rows,
@@ -23,6 +24,7 @@ from crewtally.queries.common import (
 )
 from crewtally.queries.defaults import GOALS, REPORT_DATE, SETTLEMENT_DATE
 from crewtally.sources.inputs import Sources
+from crewtally.sources.scratch import materialize
 
 
 def attendance_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,15 +134,26 @@ def payout_corrections(
 ) -> DataFrame:
     """Pay that is owed, or was overpaid, because tickets loaded after a fortnight was settled."""
     sources = open_sources(spark, data_dir)
+    in_time = sources.services.where(F.col("loaded_at") < wall_clock(settled_on))
+    closed = F.col("business_date") < Fortnight.of(settled_on).first
+    paid, due = (
+        settle(_rows_to_settle(sources, tickets).where(closed), sources, goals)
+        for tickets in (in_time, sources.services)
+    )
+    return money_as_double(settlement.payout_corrections(paid, due))
 
-    def payouts_from(tickets: DataFrame) -> DataFrame:
-        closed = F.col("business_date") < Fortnight.of(settled_on).first
-        bonuses = _rows_to_settle(sources, tickets).where(closed)
-        eligible = penalties.eligible_bonus(bonuses, sources.branch_plan)
-        return settlement.fortnight_payout(eligible, sources.shifts, sources.tool_losses, goals)
 
-    paid = payouts_from(sources.services.where(F.col("loaded_at") < wall_clock(settled_on)))
-    return money_as_double(settlement.payout_corrections(paid, payouts_from(sources.services)))
+def faulty_speed_backpay(
+    spark: SparkSession, data_dir: str, *, goals: CollectiveGoals = GOALS
+) -> DataFrame:
+    """Pay that workers forfeit only because of speed readings that no vehicle can reach."""
+    sources = open_sources(spark, data_dir)
+    bonus = materialize(with_branch_metrics(bonus_rows(sources), sources.services, sources.shifts))
+    paid, due = (
+        settle(with_speed_flags(bonus, trips), sources, goals)
+        for trips in (sources.telemetry, sources.telemetry.where(has_plausible_speed()))
+    )
+    return money_as_double(settlement.payout_corrections(paid, due))
 
 
 def _rows_to_settle(sources: Sources, tickets: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from decimal import Decimal
 from pathlib import Path
 
 from crewtally.sources.schemas import TICKET
-from tests.samples import HOUR, aug, write_tables
+from tests import samples
+from tests.samples import HOUR, at, aug, write_tables
 
 WORKERS = [-3, 0, *range(1, 12), 2**62]
 BRANCHES = ["North", "NORTH ", "", 'Sul <&> "é"', "\U0001f697", "Ａ"]
@@ -103,7 +104,7 @@ def write_dense(folder: Path, seed: int = 0) -> str:
         rows = [make() for _ in range(count)]
         return rows + chance.choices(rows, k=count // 5)
 
-    return write_tables(
+    write_tables(
         folder,
         services=with_copies(ticket, 2500),
         shifts=with_copies(shift, 400),
@@ -142,3 +143,24 @@ def write_dense(folder: Path, seed: int = 0) -> str:
             for attempt in chance.sample(range(5), 4)
         ],
     )
+    return write_tables(folder, **_orderly_branch())
+
+
+def _orderly_branch() -> dict[str, list[dict]]:
+    """A day on which a branch meets its goals, so that some bonus survives every deduction.
+
+    One worker's last ticket is loaded late, and another's tracker reports an impossible speed.
+    """
+    crew = [{"worker_id": worker, "branch": "Orderly"} for worker in range(100, 104)]
+    services = [
+        samples.ticket(member["worker_id"] * 10 + n, 15, service_group=1 + n % 2, **member)
+        for member in crew
+        for n in range(6)
+    ]
+    services[-1]["loaded_at"] = at(17, "00:00")
+    return {
+        "services": services,
+        "shifts": [samples.shift(15, **member) for member in crew],
+        "telemetry": [samples.trip(at(15, "11:20"), 250.0 + n, 100 + n) for n in range(2)],
+        "branch_plan": [{"branch": "Orderly", "planned_staff": 4}],
+    }

@@ -140,4 +140,5 @@ def write_roughened(source: Path, target: Path) -> None:
         for row in some(name, 0.15):
             row[chance.choice([column for column in row if column != "loaded_at"])] = None
         chance.shuffle(tables[name])
+    tables["telemetry"] += [{**row, "max_speed_kmh": 999.0} for row in some("telemetry", 0.003)]
     write_tables(target, **tables)
