@@ -18,7 +18,6 @@ from crewtally.operators.worker_days import (
     price_worker_days,
     ticket_tallies,
     total_worker_days,
-    worker_day_bonus,
 )
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.skewsafe.joins import lookup

@@ -14,7 +14,7 @@ from crewtally.queries.common import money_as_double
 from crewtally.sources.table import MissingTableError, Table
 from tests.comparison import assert_matches_sql, tuples
 from tests.faults import Stop, stop_at
-from tests.samples import at, aug, night_shift, shift, ticket, trip, write_tables
+from tests.samples import at, aug, night_shift, read_rows, shift, ticket, trip, write_tables
 
 
 def test_some_dates_alone_come_out_as_in_a_full_build(spark, rough_dir, warehouse):
@@ -105,6 +105,19 @@ def test_catching_up_finds_late_trips_and_changed_roster_rows(caught_up):
     assert set(first_date.iterdir()) == untouched
 
 
+def test_catching_up_on_rough_data_gives_the_rows_of_a_full_build(caught_up, rough_dir):
+    names = ("services", "shifts", "telemetry", "excluded_workers")
+    tables = {name: read_rows(rough_dir, name) for name in names}
+    early = {
+        "services": [row for row in tables["services"] if row["loaded_at"] < at(29, "00:00")],
+        "shifts": [row for row in tables["shifts"] if row["shift_date"] not in (aug(1), aug(6))],
+        "telemetry": [row for row in tables["telemetry"] if "-07-2" not in str(row["started_at"])],
+    }
+    caught_up(**{**tables, **early})
+    rows = money_as_double(caught_up(**tables).read())
+    assert_matches_sql(rows, sql.statement("daily_bonus"), rough_dir)
+
+
 def test_catching_up_undoes_a_trial_of_other_rules_and_follows_the_deny_list(caught_up, warehouse):
     tables = {"services": [ticket(1, day=1), ticket(2)], "shifts": [shift(1), shift()]}
     sources = caught_up(**tables).sources

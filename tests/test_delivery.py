@@ -200,6 +200,15 @@ def test_a_daily_run_hands_the_gateway_the_wire_format(one_worker, inbox, wareho
     }
 
 
+def test_a_daily_run_can_retry_the_messages_that_failed(one_worker, inbox, warehouse):
+    def successes(gateway, **options):
+        counts = run_day(one_worker, warehouse, NOW, send=True, gateway=gateway, **options)
+        return tuples(counts, "successes", "failures")
+
+    assert successes(Gateway(lambda message: Reply(503), pause=None)) == [(0, 1)]
+    assert successes(inbox.gateway, retry_failed=True) == [(1, 0)]
+
+
 def test_a_daily_run_is_dry_by_default(one_worker, inbox, warehouse):
     counts = run_day(one_worker, warehouse, NOW, gateway=inbox.gateway, full_rebuild=False)
     assert tuples(counts) == [(aug(20), 1, 1, 1, 0, 0, 0, None)]
