@@ -24,9 +24,18 @@ def linked_groups(memberships: DataFrame, node: str, link: str, group: str) -> D
     # A star around one member connects the same nodes as all pairs would.
     hub = F.min(_ranked("node", seed=0))["node"]
     hubs = members.groupBy("link").agg(*named(other=hub, size="count(*)")).where("size > 1")
-    labels = materialize_as_table(_component_labels(lookup(members, hubs, ["link"], "inner")))
-    smallest = labels.groupBy("label").agg(F.min("node").alias(group))
-    return lookup(labels, smallest, ["label"]).selectExpr(f"node AS {node}", group)
+    components = connected_components(lookup(members, hubs, ["link"], "inner"))
+    return components.selectExpr(f"node AS {node}", f"component AS {group}")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a graph of (``node``, ``other``), with the smallest node that it reaches.
+
+    That node is its ``component``. Nodes that are connected to no other are left out.
+    """
+    labels = materialize_as_table(_component_labels(edges))
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return lookup(labels, smallest, ["label"]).select("node", "component")
 
 
 def _component_labels(edges: DataFrame) -> DataFrame:
