@@ -20,8 +20,9 @@ class Term(NamedTuple):
 
     @property
     def max_edits(self) -> int:
-        """Short terms are too close to ordinary words to allow any."""
-        return 0 if len(self.text) < 4 else 1 if len(self.text) < 8 else 2
+        """Short terms, and stems all the more, are too close to ordinary words to allow any."""
+        letters = len(self.text) - self.is_stem
+        return 0 if letters < 5 else 1 if letters < 9 else 2
 
 
 class Match(NamedTuple):

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewtally.functions.columns import named
+from crewtally.functions.columns import named, summed
 from crewtally.llm.abuse_evidence import EVIDENCE, Entry, EvidenceFinder, spoken_words
 from crewtally.llm.fuzzy_lexicon import FuzzyLexicon, Term
 from crewtally.llm.support.batches import batch_udf, document_text
@@ -34,11 +34,14 @@ MAX_HARMLESS = 200_000
 _PIECE_SIZE = 4 << 20
 # A word stands for itself and for each of its stems of 4 to 10 letters.
 _FORMS = """inline(transform(
-    filter(sequence(3, 10), n -> n = 3 OR n <= length(word)),
+    filter(sequence(3, 10), n -> n = 3 OR n < length(word)),
     n -> struct(if(n = 3, word, left(word, n)) AS text, n > 3 AS is_stem)
 ))"""
-_MIN_PRECISION = 0.75
+# A use in a clean text cancels this many in toxic ones. A candidate must have some left after that.
+_CLEAN_USE_COST, _MIN_STRENGTH = 3, 3
+# The share of one toxic example that a term must explain, added up over all of them.
 _MIN_CREDIT = 0.75
+# The most that a misspelt hit counts, against an exact one.
 _MISSPELT = 0.9
 
 _FEATURES = ("evidence", "strongest", "n_words")
@@ -136,11 +139,14 @@ def _learned_terms(uses: DataFrame, counts: DataFrame) -> dict[Term, tuple[int,
     that always stands beside a far stronger one collects too little.
     """
     forms = counts.selectExpr("abusive", "clean", _FORMS).groupBy("text", "is_stem")
-    candidates = forms.agg(*named(abusive="sum(abusive)", clean="sum(clean)"))
-    candidates = candidates.where(f"abusive >= {_MIN_PRECISION} * (abusive + clean + 1)")
+    strength = F.col("abusive") - _CLEAN_USE_COST * F.col("clean")
+    candidates = forms.agg(*summed("abusive", "clean")).withColumn("strength", strength)
+    candidates = candidates.where(F.col("strength") >= _MIN_STRENGTH)
     offered = uses.where("toxic = 1").selectExpr("example", "word", _FORMS)
-    # Of a word's equally strong forms, the one that matches the fewest other words is taken.
-    best_form = "max(struct(abusive - 3 * clean AS strength, NOT is_stem, text, is_stem, abusive, clean))"
+    # A stem must be clearly stronger than the word itself, and of equal stems the longest wins.
+    best_form = """max(struct(
+        strength * if(is_stem, 0.8D, 1D) AS strength, text, is_stem, abusive, clean
+    ))"""
     chosen = (
         lookup(offered, candidates, ["text", "is_stem"], "inner")
         .groupBy("example", "word")
@@ -158,16 +164,20 @@ def _learned_terms(uses: DataFrame, counts: DataFrame) -> dict[Term, tuple[int,
 def _weighed(
     attested: dict[Term, tuple[int, int]], counts: DataFrame
 ) -> tuple[tuple[Entry, ...], frozenset[str]]:
-    """The lexicon with its weights, and the harmless words that are close to its terms.
+    """The lexicon with its weights, and the harmless words that its terms would also match.
 
     Where a term has many such neighbours, the corpus will hold more that the examples lack, so
     its misspellings count for less.
     """
-    automaton = FuzzyLexicon(list(attested))
+    terms = list(attested)
+    automaton = FuzzyLexicon(terms)
+
+    def resembled_term(word: str) -> int | None:
+        match = automaton.match(word)
+        return match.term if match and terms[match.term] != Term(word) else None
 
     def resembled(words: pa.Array) -> pa.Array:
-        matches = map(automaton.match, words.to_pylist())
-        return pa.array([m.term if m and m.edits else None for m in matches], pa.int32())
+        return pa.array(map(resembled_term, words.to_pylist()), pa.int32())
 
     clean = counts.where("clean > abusive").withColumn("term", batch_udf(resembled, "int")("word"))
     near = clean.where("term IS NOT NULL").orderBy(F.desc("clean"), "word").limit(MAX_HARMLESS)
@@ -175,7 +185,7 @@ def _weighed(
     neighbours = np.bincount(harmless["term"].to_numpy(), minlength=len(attested)).tolist()
     lexicon = []
     for (term, (abusive, clean_uses)), others in zip(attested.items(), neighbours, strict=True):
-        weight = abusive / (abusive + 3 * clean_uses + 1)
+        weight = abusive / (abusive + _CLEAN_USE_COST * clean_uses + 1)
         lexicon.append(Entry(term, weight, weight * _MISSPELT / (1 + (others / 3) ** 2)))
     return tuple(lexicon), frozenset(harmless["word"].to_pylist())
 
