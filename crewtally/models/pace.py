@@ -5,10 +5,6 @@ fitted by ridge regression. Given the type effects, every worker's effect has a
 only a system with one unknown per service type has to be solved.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +14,11 @@ from crewtally.functions.tickets import is_done
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.scratch import materialize, materialize_as_table
 
-# Up to this many service types, the system's matrix (8 MB) is summed in one pass and solved
-# directly. Beyond it, the system is solved by iteration without ever being formed.
-MAX_DIRECT_TYPES = 1024
-_TOLERANCE = 1e-10
-_MAX_ITERATIONS = 500
+# The solver stops when the residual has shrunk to this share of what it was at first.
+_TOLERANCE = 1e-11
 
 
-def worker_adjusted_pace(
-    services: DataFrame, penalty: float = 10, max_direct_types: int = MAX_DIRECT_TYPES
-) -> DataFrame:
+def worker_adjusted_pace(services: DataFrame, penalty: float = 10) -> DataFrame:
     """Each worker's time on site as a factor of the usual time; above 1 is slower.
 
     ``raw_factor`` compares with all visits, and ``pace_factor`` with visits of the same types.
@@ -43,14 +34,11 @@ def worker_adjusted_pace(
             )
         )
     )
-    mean, type_count = cells.selectExpr(
-        "coalesce(sum(log_sum) / sum(visits), 0)", "count(DISTINCT service_type)"
-    ).first()
+    mean = cells.selectExpr("coalesce(sum(log_sum) / sum(visits), 0)").first()[0]
     cells = cells.withColumn("excess", F.col("log_sum") - F.col("visits") * mean)
-    solve = _solve_directly if type_count <= max_direct_types else _solve_by_iteration
     worker_effect = F.expr("sum(excess - visits * effect)") / (F.sum("visits") + penalty)
     return (
-        lookup(cells, solve(cells, penalty), ["service_type"])
+        lookup(cells, _type_effects(cells, penalty), ["service_type"])
         .groupBy("worker_id")
         .agg(
             *named(
@@ -62,40 +50,7 @@ def worker_adjusted_pace(
     )
 
 
-def _solve_directly(cells: DataFrame, penalty: float) -> DataFrame:
-    """Type effects from the normal equations, to which each task adds its own workers' share."""
-    types = np.sort([row[0] for row in cells.select("service_type").distinct().collect()])
-    size = len(types)
-
-    def equations_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, size + 1))
-        for batch in batches:
-            entries = batch["cells"].flatten()
-            at = (batch["cells"].value_parent_indices(), types.searchsorted(entries.field(0)))
-            visits, excess = np.zeros((2, batch.num_rows, size))
-            visits[at], excess[at] = entries.field("visits"), entries.field("excess")
-            absorbed = (visits / (visits.sum(axis=1, keepdims=True) + penalty)).T
-            system[:, :size] += np.diag(visits.sum(axis=0)) - absorbed @ visits
-            system[:, size] += excess.sum(axis=0) - absorbed @ excess.sum(axis=1)
-        filled = np.flatnonzero(system)
-        yield pa.record_batch({"position": filled, "value": system.flat[filled]})
-
-    sums = (
-        cells.groupBy("worker_id")
-        .agg(*named(cells="collect_list(struct(service_type, visits, excess))"))
-        .mapInArrow(equations_of, "position bigint, value double")
-        .groupBy("position")
-        .agg(*named(value="sum(value)"))
-        .toArrow()
-    )
-    system = np.zeros((size, size + 1))
-    system.put(sums["position"].to_numpy(), sums["value"].to_numpy())
-    effects = np.linalg.solve(system[:, :size] + penalty * np.eye(size), system[:, size])
-    table = pa.table({"service_type": pa.array(types.tolist(), pa.int32()), "effect": effects})
-    return F.broadcast(cells.sparkSession.createDataFrame(table))
-
-
-def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
+def _type_effects(cells: DataFrame, penalty: float) -> DataFrame:
     """Type effects by preconditioned conjugate gradients, with every vector kept as a DataFrame."""
 
     def left_to_types(values: DataFrame, name: str) -> DataFrame:
@@ -115,9 +70,8 @@ def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
         .selectExpr("*", "0D AS effect", "residual / scale AS direction")
     )
     error = total(state, "residual * residual / scale")
-    for _ in range(_MAX_ITERATIONS):
-        if error <= _TOLERANCE**2:
-            return state.select("service_type", "effect")
+    small_enough = error * _TOLERANCE**2
+    while error > small_enough:
         moved = lookup(cells, state, ["service_type"])
         moved = moved.selectExpr("*", "visits * direction AS value")
         state = materialize_as_table(
@@ -135,4 +89,4 @@ def _solve_by_iteration(cells: DataFrame, penalty: float) -> DataFrame:
         previous, error = error, total(state, "residual * residual / scale")
         direction = F.expr("residual / scale") + error / previous * F.col("direction")
         state = state.withColumn("direction", direction)
-    raise RuntimeError(f"the pace model did not converge in {_MAX_ITERATIONS} iterations")
+    return state.select("service_type", "effect")

@@ -123,11 +123,11 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(table):
     )
 
 
-@pytest.mark.parametrize("max_direct_types", [1024, 0], ids=["direct", "iterative"])
-def test_pace_equals_a_dense_ridge_regression(table, many_partitions, max_direct_types):
+@pytest.mark.parametrize("type_count", [4, 1_100])
+def test_pace_equals_a_dense_ridge_regression(table, many_partitions, type_count):
     chance = random.Random(2)
     visits = [(w, (w + chance.randrange(2)) % 4, chance.randrange(90)) for w in range(6)] * 9
-    visits += [(chance.randrange(6), chance.randrange(4), chance.randrange(30)) for _ in range(60)]
+    visits += [(chance.randrange(6), n % type_count, chance.randrange(30)) for n in range(1_500)]
     settled = at(20, "11:30:30")
     services = table(
         "services",
@@ -139,14 +139,14 @@ def test_pace_equals_a_dense_ridge_regression(table, many_partitions, max_direct
         ticket(3, completed_at=at(20, "11:00")),
     )
     workers, types, minutes = np.array(visits).T
-    design = np.hstack([np.eye(6)[workers], np.eye(4)[types]])
+    design = np.hstack([np.eye(6)[workers], np.eye(type_count)[types]])
     excess = np.log1p(minutes) - np.log1p(minutes).mean()
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(10), design.T @ excess)
+    effects = np.linalg.solve(design.T @ design + 10 * np.eye(6 + type_count), design.T @ excess)
     expected = [
         (w, int((workers == w).sum()), np.exp(excess[workers == w].mean()), np.exp(effects[w]))
         for w in range(6)
     ]
-    found = pace.worker_adjusted_pace(services, max_direct_types=max_direct_types)
+    found = pace.worker_adjusted_pace(services)
     assert_same_rows(found.collect(), expected)
 
 
