@@ -48,6 +48,11 @@ class Folder:
         """The names of the entries of a subfolder, which must exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._child(name))]
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry of this folder a name that is not in use."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
     @contextmanager
     def work_folder(self, prefix: str) -> Iterator[str]:
         """Make a new subfolder and give its name. It is removed again unless the work fails."""

@@ -3,6 +3,7 @@
 import json
 import secrets
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,9 @@ class Table:
 
     Spark does not overwrite several partitions atomically. A change to stored partitions is
     therefore written whole to a staging folder and noted in the properties before it is copied
-    into place. A job that stops at any point has either changed nothing, or is completed by the
-    next write. A table takes one writer at a time.
+    into place; a ``successor`` to the whole table is moved there instead. A job that stops at any
+    point has either changed nothing, or is completed by the next write. A table takes one writer
+    at a time.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, name: str, partition_by: str):
@@ -53,17 +55,22 @@ class Table:
         if not properties:
             raise MissingTableError(f"no table has been written at {self._folder.path}")
         schema = StructType.fromJson(properties["schema"])
-        stored = self._stored_partitions()
         staged = set(properties.get("change", {}).get("partitions", ()))
-        wanted = stored | staged if partitions is None else _folder_names(partitions)
-        paths = [self._partition_path(name) for name in sorted((wanted & stored) - staged)]
-        rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths)
+        wanted = self.partitions() if partitions is None else _folder_names(partitions)
+        parts = (self._read_folder(f, wanted - staged, schema) for f in _data_folders(properties))
+        rows = reduce(DataFrame.unionByName, parts)
         if wanted & staged:
             name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
             change = self._staged_rows(properties["change"]["folder"], schema)
             rows = rows.unionByName(change.where(name.isin(wanted)))
         return rows.selectExpr(*schema.names)
 
+    def partitions(self) -> set[str]:
+        """The values, as text, of all partitions that may hold rows."""
+        properties = self.properties()
+        staged = set(properties.get("change", {}).get("partitions", ()))
+        return staged.union(*map(self._stored_partitions, _data_folders(properties)))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partition values in ``rows``, as text: at most one per folder of the table."""
         values = rows.select(self.partition_by).distinct()
@@ -80,15 +87,18 @@ class Table:
         if not before:
             self._create(rows, properties)
             return
-        replaced = self._stored_partitions() if partitions is None else _folder_names(partitions)
+        if partitions is None:
+            self._replace_all(rows, properties)
+            return
+        replaced = _folder_names(partitions)
         with self._folder.work_folder("staged") as folder:
             rows.write.parquet(f"{self._folder.path}/{folder}", mode="append")
             written = self.partitions_of(self._staged_rows(folder, rows.schema))
-            if partitions is not None and not written <= replaced:
+            if not written <= replaced:
                 raise ValueError(f"rows lie outside the given partitions: {written - replaced}")
             change = {
                 "folder": folder,
-                "partitions": sorted(written | replaced),
+                "partitions": sorted(replaced),
                 "emptied": sorted((replaced - written) & self._stored_partitions()),
             }
             self._record({**properties, "change": change})
@@ -160,9 +170,24 @@ class Table:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._record(properties)
 
+    def _replace_all(self, rows: DataFrame, properties: dict[str, Any]) -> None:
+        with self._folder.work_folder("staged") as folder:
+            self._write(rows, "append", folder)
+            self._record({**properties, "successor": [folder]})
+            self._finish_change()
+
     def _finish_change(self) -> dict[str, Any]:
-        """Copy a staged change into place, if one is noted, and return the properties."""
+        """Put a staged change into place, if one is noted, and return the properties."""
         properties = self.properties()
+        # These are the folders that hold the successor: its own and, once cleared, the table's.
+        if successor := properties.pop("successor", None):
+            if _DATA not in successor:
+                self._write(self.read([]), "overwrite", partitionOverwriteMode="static")
+                self._record({**properties, "successor": [*successor, _DATA]})
+            for name in self._stored_partitions(successor[0]):
+                entry = f"{self.partition_by}={name}"
+                self._folder.move(f"{successor[0]}/{entry}", f"{_DATA}/{entry}")
+            self._record(properties)
         if change := properties.pop("change", None):
             rows = self._staged_rows(change["folder"], StructType.fromJson(properties["schema"]))
             self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
@@ -173,27 +198,36 @@ class Table:
             self._record(properties)
         return properties
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, folder: str = _DATA, **options: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.partition_by).write.options(**options)
         # Under the default attempt id, the commit would also publish what a dead job left behind.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.data_path, mode=mode, partitionBy=self.partition_by)
+        writer.parquet(f"{self._folder.path}/{folder}", mode=mode, partitionBy=self.partition_by)
+
+    def _read_folder(self, folder: str, partitions: set[str], schema: StructType) -> DataFrame:
+        names = sorted(partitions & self._stored_partitions(folder))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self._folder.path}/{folder}")
+        return reader.parquet(*(self._partition_path(name, folder) for name in names))
 
     def _staged_rows(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{folder}")
 
-    def _stored_partitions(self) -> set[str]:
+    def _stored_partitions(self, folder: str = _DATA) -> set[str]:
         prefix = f"{self.partition_by}="
-        names = self._folder.names_in(_DATA)
+        names = self._folder.names_in(folder)
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def _partition_path(self, name: str) -> str:
-        return f"{self.data_path}/{self.partition_by}={name}"
+    def _partition_path(self, name: str, folder: str = _DATA) -> str:
+        return f"{self._folder.path}/{folder}/{self.partition_by}={name}"
 
     def _record(self, properties: dict[str, Any]) -> None:
         self._folder.write_text(_PROPERTIES, json.dumps(properties, ensure_ascii=False, indent=1))
 
 
+def _data_folders(properties: dict[str, Any]) -> list[str]:
+    return properties.get("successor", [_DATA]) if properties else []
+
+
 def _folder_names(partitions: Iterable) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in partitions}

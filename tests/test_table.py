@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from crewtally.sources.catalog import register
+from crewtally.sources.files import Folder
 from crewtally.sources.table import MissingTableError, Table
 from tests.comparison import tuples
 from tests.faults import Stop, stop_at
@@ -107,3 +108,18 @@ def test_files_of_an_append_that_died_before_its_commit_never_appear(stored, row
     rows("('a', 2, 1)").write.partitionBy("part").parquet(orphan)
     stored.append_unseen(rows("('a', 2, 1)"), ["id"])
     assert tuples(stored.read(), "id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("owner", "method", "call"), [(Table, "_write", 2), (Table, "_record", 2), (Folder, "move", 2)]
+)
+def test_a_replacement_of_everything_that_stops_is_seen_whole_and_then_finished(
+    spark, stored, rows, owner, method, call
+):
+    stored.replace(rows("('a', 1, 1), ('b', 2, 1)"))
+    with stop_at(owner, method, call), pytest.raises(Stop):
+        stored.replace(rows("('a', 1, 2), ('c', 3, 2), (NULL, 4, 2)"))
+    expected = [("a", 1, 2), ("c", 3, 2), (None, 4, 2)]
+    assert tuples(stored.read()) == expected
+    stored.append_unseen(rows("('a', 1, 9)"), ["id"])
+    assert tuples(spark.read.parquet(stored.data_path), "part", "id", "score") == expected
