@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from crewtally import codes
 from crewtally.functions.columns import holds, named
-from crewtally.functions.conduct import is_night_shift, trip_speed
-from crewtally.functions.dates import at_time, day_of, fortnight_id, minutes_between
+from crewtally.functions.conduct import duty_period, trip_speed
+from crewtally.functions.dates import day_of, fortnight_id, minutes_between
 from crewtally.functions.pay import is_car
 from crewtally.operators.attendance import workday_shifts
 from crewtally.operators.speeding import TRIP_DAY, dated_trips, top_speeds
@@ -40,11 +40,10 @@ def off_shift_trips(
 
 def _duty_periods(shifts: DataFrame) -> DataFrame:
     """Per worker and calendar date, the planned periods that touch it: one per starting time."""
-    last_date = F.date_add("shift_date", is_night_shift().cast("int"))
-    period = named(start=at_time("shift_date", "start_s"), end=at_time(last_date, "end_s"))
+    start, end = duty_period()
     return (
         workday_shifts(shifts)
-        .select("worker_id", *period)
+        .select("worker_id", *named(start=start, end=end))
         .where("start < end")
         .withColumn("trip_date", F.explode(F.sequence(day_of("start"), day_of("end"))))
         .groupBy(*TRIP_DAY, "start")

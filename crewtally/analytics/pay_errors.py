@@ -1,14 +1,19 @@
 """Where flaws in the source data change what workers are paid or told."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import holds, named
 from crewtally.functions.conduct import is_night_shift, shift_kind
-from crewtally.functions.dates import at_time, day_of, fortnight_id
+from crewtally.functions.dates import at_time, day_of, fortnight_end, fortnight_id
 from crewtally.functions.tickets import business_date, is_countable, ticket_dates, ticket_points
 from crewtally.operators.attendance import dated_shifts
+from crewtally.operators.branches import branch_metrics_of
+from crewtally.operators.daily import with_branch_metrics, with_speed_flags
 from crewtally.operators.feed import accepted_changes, latest_changes, parse_messages
+from crewtally.operators.penalties import eligible_bonus
+from crewtally.operators.presence import merge_presence, presence
+from crewtally.operators.settlement import corrections_between, fortnight_payout
 from crewtally.operators.statements import has_field_role, worker_key
 from crewtally.operators.tickets import ROSTER_DAY, exclude_workers, roster_entry
 from crewtally.operators.worker_days import (
@@ -19,8 +24,9 @@ from crewtally.operators.worker_days import (
     ticket_tallies,
     total_worker_days,
 )
-from crewtally.policy import DEFAULT_POLICY, Policy
+from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
 from crewtally.skewsafe.joins import lookup
+from crewtally.sources.inputs import Sources
 from crewtally.sources.schemas import TICKET
 from crewtally.sources.scratch import materialize
 
@@ -60,10 +66,18 @@ def night_spillover_backpay(
 ) -> DataFrame:
     """Worker-days whose bonus would differ if night-spillover tickets counted for their shift.
 
-    ``owed`` can be negative, as when a recovered swap lowers a car's multiplier.
+    A recovered ticket counts once, under the previous date's night row that ends last; of several,
+    under the first by branch and name. ``owed`` can be negative, as when a recovered swap lowers a
+    car's multiplier.
     """
     nights = dated_shifts(shifts).where(is_night_shift())
-    mornings = nights.withColumn("shift_date", F.date_add("shift_date", 1))
+    order = [F.desc("end_s"), F.asc_nulls_last("branch"), F.asc_nulls_last("worker_name")]
+    mornings = (
+        nights.withColumn("nth", F.row_number().over(Window.partitionBy(*ROSTER_DAY).orderBy(order)))
+        .where("nth = 1")
+        .drop("nth")
+        .withColumn("shift_date", F.date_add("shift_date", 1))
+    )
     rostered_days = shifts.select(*ROSTER_DAY).distinct()
     extended = shifts.unionByName(lookup(mornings, rostered_days, ROSTER_DAY, "anti"))
     tickets = lookup(services, nights.select("worker_id").distinct(), ["worker_id"], "semi")
@@ -123,28 +137,71 @@ def feed_bonus_changes(
     return changed.selectExpr("*", "corrected_bonus - loaded_bonus AS difference")
 
 
-def double_paid_shifts(bonus: DataFrame) -> DataFrame:
-    """Shifts paid more than once because the roster gives them several branches or spellings.
+def double_paid_shifts(
+    services: DataFrame,
+    shifts: DataFrame,
+    excluded_workers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Shifts that are paid wrongly, as several rows, because of their roster's branches or names.
 
-    Such roster rows are not copies, so removing duplicates does not catch them. ``excess`` is what
-    was paid beyond the shift's best row.
+    Such roster rows are not copies, so removing duplicates does not catch them. ``due_bonus``
+    prices the shift as one row, with each ticket row counted once. ``excess`` is what was paid
+    beyond that, and is negative where the rows split the tickets between them.
     """
-    one_branch = "count(branch) IN (0, count(*)) AND min(branch) <=> max(branch)"
+    as_listed = collapse_roster(shifts).withColumn("version", F.lit("paid"))
+    as_one = shifts.select(*ROSTER_DAY, shift_kind().alias("shift_kind")).distinct()
+    as_one = as_one.selectExpr("*", "1L AS copies", "'due' AS version")
+    roster = as_listed.unionByName(as_one, allowMissingColumns=True)
+    tallies = ticket_tallies(exclude_workers(services, excluded_workers), policy)
+    totals = total_worker_days(place_on_roster(tallies, roster), ["version"])
+
+    paid = "FILTER (WHERE version = 'paid')"
+    one_branch = f"min(struct(branch)) {paid} = max(struct(branch)) {paid}"
     return (
-        bonus.where("gross_bonus > 0")
+        price_worker_days(totals, policy)
         .groupBy(*WORKER_DAY, "shift_kind")
         .agg(
             *named(
-                paid_rows="count(*)",
+                bonus_rows=f"count(*) {paid}",
                 cause=f"if({one_branch}, 'name', 'branch')",
-                paid_bonus="sum(gross_bonus)",
-                excess="sum(gross_bonus) - max(gross_bonus)",
+                paid_bonus=f"sum(gross_bonus) {paid}",
+                due_bonus="sum(gross_bonus) FILTER (WHERE version = 'due')",
             )
         )
-        .where("paid_rows > 1")
+        .withColumn("excess", F.expr("paid_bonus - due_bonus"))
+        .where("bonus_rows > 1 AND excess <> 0")
     )
 
 
+def late_ticket_corrections(
+    sources: Sources, goals: CollectiveGoals, lag_days: int = 2, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Payouts that differ from what is due, because tickets loaded after the fortnight was settled.
+
+    Each fortnight is settled at 00:00, ``lag_days`` after its own last day. A positive
+    ``correction`` is owed to the worker and a negative one was overpaid; nothing is carried over.
+    Both versions of all fortnights are priced and settled in one pass.
+    """
+
+    def versions(day: str) -> Column:
+        is_late = F.col("load_date") >= F.date_add(fortnight_end(day), lag_days)
+        return F.explode(F.when(is_late, F.lit(["due"])).otherwise(F.lit(["due", "paid"])))
+
+    services, shifts = sources.services.withColumn("load_date", day_of("loaded_at")), sources.shifts
+    tickets = exclude_workers(services, sources.excluded_workers)
+    placed = _placed(tickets, collapse_roster(shifts), "load_date", policy)
+    totals = total_worker_days(placed.withColumn("version", versions("business_date")), ["version"])
+    bonus = with_speed_flags(price_worker_days(totals, policy), sources.telemetry, policy)
+    present = presence(services, shifts, policy).withColumn("version", versions("day"))
+    metrics = branch_metrics_of(merge_presence(present, "version"), "version")
+    daily = with_branch_metrics(bonus, metrics, "version")
+
+    eligible = eligible_bonus(daily, sources.branch_plan, policy)
+    payouts = fortnight_payout(eligible, shifts, sources.tool_losses, goals, policy, ["version"])
+    return corrections_between(payouts)
+
+
 def bonus_restatements(
     services: DataFrame,
     shifts: DataFrame,

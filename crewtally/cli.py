@@ -6,14 +6,21 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from typing import get_args
 
 from crewtally.operators.daily import newest_first
 from crewtally.periods import Fortnight
-from crewtally.plans.daily_run import run_day
+from crewtally.plans.daily_run import TableUpdate, run_day
 from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.plans.delivery import Gateway
-from crewtally.plans.fortnight_close import review_payouts, store_payouts, store_penalty_ledger
-from crewtally.plans.ticket_feed import FeedArchive, TicketStore, feed_batches
+from crewtally.plans.fortnight_close import (
+    payouts_table,
+    review_payouts,
+    store_payouts,
+    store_penalty_ledger,
+)
+from crewtally.plans.payroll import Payroll
+from crewtally.plans.ticket_feed import follow_feed
 from crewtally.plans.transport import http_transport
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
 from crewtally.queries.index import QUERIES, parse_parameters
@@ -65,7 +72,7 @@ def _daily_run(options: argparse.Namespace) -> None:
         gateway=gateway,
         concurrency=options.concurrency,
         retry_failed=options.retry_failed,
-        full_rebuild=not options.fortnight_only,
+        daily_table=options.daily_table,
         basis=options.basis,
         write_outbox=options.outbox,
         policy=options.policy,
@@ -87,15 +94,18 @@ def _settle(options: argparse.Namespace) -> None:
     payouts.read().groupBy("fortnight").sum("gross", "payout").orderBy("fortnight").show()
 
 
-def _feed(options: argparse.Namespace) -> None:
-    """Archive the change feed, and merge it into the stored tickets (loaded on the first run)."""
+def _payroll(options: argparse.Namespace) -> None:
+    """Close months from the stored payouts: write the payroll export and the pay held back."""
     sources = _sources(options)
-    FeedArchive(sources.spark, options.warehouse).ingest(sources.ticket_feed)
-    store = TicketStore(sources.spark, options.warehouse)
-    if not store.table.exists():
-        store.load(sources.services)
-    for batch in feed_batches(sources.ticket_feed, options.batches):
-        store.apply(batch)
+    payroll = Payroll(sources.spark, options.warehouse)
+    payouts = payouts_table(sources.spark, options.warehouse).read()
+    payroll.close(payouts, sources.employees, options.month, options.policy)
+    payroll.read().groupBy("month", "status").sum("amount").orderBy("month", "status").show()
+
+
+def _feed(options: argparse.Namespace) -> None:
+    """Archive the feed's new messages, and merge them into the stored tickets."""
+    follow_feed(_sources(options), options.warehouse, options.batches)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -169,7 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--lag-days", type=int, default=2)
     option("--preview", type=int, default=3, help="how many messages to log")
     option("--basis", choices=("net", "gross"), default="net", help="what penalties take")
-    option("--fortnight-only", action="store_true", help="recompute only the fortnight to date")
+    option(
+        "--daily-table",
+        choices=get_args(TableUpdate),
+        default="rebuild",
+        help="rebuild it, refresh only the fortnight to date, or use the stored one as it stands",
+    )
     option("--outbox", action="store_true", help="also write the messages as JSON documents")
     option("--send-to", metavar="URL", help=f"the gateway; executors need ${TOKEN_VARIABLE}")
     option("--concurrency", type=int, default=5, help="how many messages to send at a time")
@@ -181,6 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--min-recovery-rate", type=float, required=True)
     option("--review", metavar="FOLDER", help="only write what would change, to this new folder")
 
+    option = command("payroll", _payroll, tables)
+    option("--month", action="append", help="as 2025-08; default all")
+
     option = command("feed", _feed, tables)
     option("--batches", type=int, default=1, help="how many merges to spread the feed over")
 

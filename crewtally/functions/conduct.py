@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crewtally import codes
 from crewtally.functions.columns import holds
+from crewtally.functions.dates import at_time
 
 MAX_PLAUSIBLE_KMH = 250
 
@@ -18,6 +19,12 @@ def shift_kind() -> Column:
     return F.when(is_night_shift(), codes.NIGHT_SHIFT).otherwise(codes.DAY_SHIFT)
 
 
+def duty_period() -> tuple[Column, Column]:
+    """When a shift is planned to start and to end, as wall-clock times."""
+    last_date = F.date_add("shift_date", is_night_shift().cast("int"))
+    return at_time("shift_date", "start_s"), at_time(last_date, "end_s")
+
+
 def is_workday() -> Column:
     return F.col("day_type") == codes.WORKDAY
 

@@ -12,7 +12,8 @@ from crewtally import codes
 from crewtally.functions.columns import flag, named
 from crewtally.functions.conduct import is_workday, was_absent, was_unpunctual
 from crewtally.functions.dates import at_time, fortnight_id
-from crewtally.operators.tickets import ROSTER_DAY, completed_tickets
+from crewtally.operators.presence import presence
+from crewtally.operators.tickets import ROSTER_DAY
 from crewtally.policy import DEFAULT_POLICY, Policy
 
 WORKER_FORTNIGHT = ["worker_id", "fortnight"]
@@ -43,17 +44,20 @@ def clock_flags(shifts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 
 def activity_flags(services: DataFrame, shifts: DataFrame) -> DataFrame:
     """Per roster day with completed tickets, whether they began after or ended before the shift."""
-    worked = (
-        completed_tickets(services)
-        .groupBy("worker_id", F.col("service_date").alias("shift_date"))
-        .agg(*named(first_opened="min(opened_at)", last_completed="max(completed_at)"))
-    )
-    planned = shifts.groupBy(*ROSTER_DAY).agg(*named(start_s="min(start_s)", end_s="max(end_s)"))
+    return activity_flags_of(presence(services, shifts))
+
+
+def activity_flags_of(present: DataFrame) -> DataFrame:
+    """:func:`activity_flags` from rows of ``presence``, merged or not."""
     flags = named(
-        activity_late=flag(F.col("first_opened") > at_time("shift_date", "start_s")),
-        activity_early=flag(F.col("last_completed") < at_time("shift_date", "end_s")),
+        activity_late=flag(F.min("first_opened") > at_time("day", F.min("start_s"))),
+        activity_early=flag(F.max("last_completed") < at_time("day", F.max("end_s"))),
+        worked_as_rostered="bool_or(rostered) AND sum(tickets) > 0",
+    )
+    days = present.where("worker_id IS NOT NULL").groupBy("worker_id", "day").agg(*flags)
+    return days.where("worked_as_rostered").selectExpr(
+        "worker_id", "day AS shift_date", "activity_late", "activity_early"
     )
-    return worked.join(planned, ROSTER_DAY).select(*ROSTER_DAY, *flags)
 
 
 def attendance_incidents(shifts: DataFrame) -> DataFrame:

@@ -10,13 +10,15 @@ from crewtally.functions.dates import day_of, falls_on, is_one_of
 from crewtally.functions.pay import is_car
 from crewtally.functions.text import deeplink, title_case
 from crewtally.functions.tickets import is_countable, ticket_dates
-from crewtally.operators.attendance import activity_flags
-from crewtally.operators.branches import COLLECTIVE_METRICS, branch_day_metrics
+from crewtally.operators.attendance import activity_flags_of
+from crewtally.operators.branches import COLLECTIVE_METRICS, branch_metrics_of
+from crewtally.operators.presence import merge_presence, presence
 from crewtally.operators.speeding import speed_flags
 from crewtally.operators.tickets import roster_of
 from crewtally.operators.worker_days import DURATIONS, WORKER_DAY, worker_day_bonus
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.skewsafe.joins import lookup
+from crewtally.sources.scratch import materialize
 
 DAILY_COLUMNS = [
     "business_date",
@@ -54,20 +56,15 @@ def with_speed_flags(
     return bonus.join(flags, WORKER_DAY, "left").withColumn("speeding", speeding)
 
 
-def with_activity_flags(bonus: DataFrame, services: DataFrame, shifts: DataFrame) -> DataFrame:
+def with_activity_flags(bonus: DataFrame, flags: DataFrame) -> DataFrame:
     """Add the day's activity flags, null if the worker completed nothing on a rostered date."""
-    flags = activity_flags(services, shifts).withColumnRenamed("shift_date", "business_date")
-    return bonus.join(flags, WORKER_DAY, "left")
+    return bonus.join(flags.withColumnRenamed("shift_date", "business_date"), WORKER_DAY, "left")
 
 
-def with_branch_metrics(
-    bonus: DataFrame, services: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
+def with_branch_metrics(bonus: DataFrame, metrics: DataFrame, *by: str) -> DataFrame:
     """Add the collective metrics of the roster's branch, null if it completed nothing that day."""
-    metrics = branch_day_metrics(services, shifts, policy).selectExpr(
-        "branch", "service_date AS business_date", *COLLECTIVE_METRICS
-    )
-    return lookup(bonus, metrics, ["branch", "business_date"])
+    shown = metrics.selectExpr("branch", "service_date AS business_date", *by, *COLLECTIVE_METRICS)
+    return lookup(bonus, shown, ["branch", "business_date", *by])
 
 
 def daily_bonus(
@@ -87,9 +84,10 @@ def daily_bonus(
         shifts = shifts.where(is_one_of("shift_date", days))
         telemetry = telemetry.where(falls_on("started_at", days))
 
+    present = materialize(merge_presence(presence(services, shifts, policy)))
     bonus = with_speed_flags(bonus, telemetry, policy)
-    bonus = with_activity_flags(bonus, services, shifts)
-    bonus = with_branch_metrics(bonus, services, shifts, policy)
+    bonus = with_activity_flags(bonus, activity_flags_of(present))
+    bonus = with_branch_metrics(bonus, branch_metrics_of(present))
     display = {
         "worker_name": title_case("worker_name"),
         "deeplink": deeplink(policy.link_base, "vehicle", "business_date", "worker_id"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
-from crewtally.functions.dates import or_midnight
+from crewtally.functions.dates import day_of, or_midnight
 from crewtally.functions.parsing import json_object, lenient_flag, local_time, whole_number
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.schemas import TICKET
@@ -65,9 +65,10 @@ def accepted_changes(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:
-    """The unusable messages as they came, with the reason."""
+    """The unusable messages as they came, with the reason and their ``change_date``."""
     rejected = parsed.where("reject_reason IS NOT NULL")
-    return rejected.select(*VERSION, "service_id", "reject_reason", "payload")
+    change_date = day_of("changed_at").alias("change_date")
+    return rejected.select(*VERSION, "service_id", "reject_reason", "payload", change_date)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -86,6 +86,14 @@ def event_json(event_time: datetime, channel: Channel = DEFAULT_CHANNEL) -> Colu
     return F.to_json(F.struct(*envelope), {"ignoreNullFields": "false"})
 
 
+def event_fields(body: str, channel: Channel = DEFAULT_CHANNEL) -> list[Column]:
+    """The payload's event columns, read back from a column of :func:`event_json` documents."""
+    kinds = {"whole_points": "int", "lost_fortnight": "boolean"}
+    schema = ", ".join(f"{wire} {kinds.get(name, 'string')}" for wire, name in WIRE_FIELDS.items())
+    text = F.get_json_object(body, f"$.eventData['{channel.event_name}'].custom")
+    return [F.from_json(text, schema)[wire].alias(name) for wire, name in WIRE_FIELDS.items()]
+
+
 def event_key(channel: Channel = DEFAULT_CHANNEL) -> Column:
     """A digest of an event's content. It leaves out the event time, so every run finds the same."""
     content = F.expr(f"to_json(struct({', '.join(EVENT_COLUMNS)}))")

@@ -45,12 +45,12 @@ def rank_bonuses(eligible: DataFrame) -> DataFrame:
     return ranked.withColumn("bonus_rank", F.col("bonus_rank").cast("int"))
 
 
-def best_bonuses(eligible: DataFrame) -> DataFrame:
+def best_bonuses(eligible: DataFrame, period: Sequence[str] = WORKER_FORTNIGHT) -> DataFrame:
     """The rows of :func:`rank_bonuses` that late days can reach: one per date of a fortnight.
 
     Each task drops all but its own best rows before the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy(*WORKER_FORTNIGHT).orderBy(*_best_first()))
+    place = F.row_number().over(Window.partitionBy(*period).orderBy(*_best_first()))
     ranked = eligible.withColumn("bonus_rank", place)
     return ranked.where(F.col("bonus_rank") <= LONGEST_FORTNIGHT_DAYS)
 

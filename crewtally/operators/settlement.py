@@ -1,5 +1,7 @@
 """The deductions that stand between a fortnight's gross bonus and its payout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,15 +81,17 @@ def fortnight_payout(
     tool_losses: DataFrame,
     goals: CollectiveGoals,
     policy: Policy = DEFAULT_POLICY,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Settle each worker's fortnight to the cent; the payout and deductions add up to ``gross``.
 
     Each row's net bonus goes to the first of attendance, the collective gate and severe speeding
     that claims it, so nothing is lost twice. Lost tools come out of what is left, and a cost
-    beyond that is not carried over.
+    beyond that is not carried over. Versions of the rows that differ in ``by`` are settled apart.
     """
-    rows = _gated_rows(eligible, goals, policy)
-    totals = rows.groupBy(*WORKER_FORTNIGHT).agg(
+    account = [*WORKER_FORTNIGHT, *by]
+    rows = _gated_rows(eligible, goals, policy, account)
+    totals = rows.groupBy(*account).agg(
         *named(
             gross="sum(gross_bonus)",
             net="sum(net_bonus)",
@@ -105,10 +109,10 @@ def fortnight_payout(
         payout="balance - tool_deduction",
     )
     return (
-        totals.join(_attendance_claims(rows, shifts), WORKER_FORTNIGHT, "left")
+        totals.join(_attendance_claims(rows, shifts, account), account, "left")
         .join(tool_costs(tool_losses), WORKER_FORTNIGHT, "left")
         .select("*", *accounts)
-        .select(*WORKER_FORTNIGHT, *(money(F.col(name)).alias(name) for name in PAYOUT_AMOUNTS))
+        .select(*account, *(money(F.col(name)).alias(name) for name in PAYOUT_AMOUNTS))
     )
 
 
@@ -120,7 +124,7 @@ def payout_lines(
     ``lost_to`` is the first rule that claims the row, or null if it is paid. A worker's ``kept``
     amounts add up to the payout before lost tools.
     """
-    rows = _gated_rows(eligible, goals, policy)
+    rows = _gated_rows(eligible, goals, policy, WORKER_FORTNIGHT)
     conduct = (
         rows.groupBy(*WORKER_FORTNIGHT)
         .agg(*named(severe="bool_or(severe_speeding = 1)"))
@@ -143,20 +147,23 @@ def payout_corrections(paid: DataFrame, due: DataFrame) -> DataFrame:
 
     A positive ``correction`` is owed to the worker, and a negative one was overpaid.
     """
-    before = paid.selectExpr(*WORKER_FORTNIGHT, "payout AS paid")
-    after = due.selectExpr(*WORKER_FORTNIGHT, "payout AS due")
-    return (
-        before.join(after, WORKER_FORTNIGHT, "full")
-        .fillna(0, ["paid", "due"])
-        .where("paid <> due")
-        .withColumn("correction", money(F.expr("due - paid")))
-    )
+    tagged = paid.withColumn("version", F.lit("paid")), due.withColumn("version", F.lit("due"))
+    return corrections_between(DataFrame.unionByName(*tagged))
 
 
-def _gated_rows(eligible: DataFrame, goals: CollectiveGoals, policy: Policy) -> DataFrame:
+def corrections_between(payouts: DataFrame) -> DataFrame:
+    """:func:`payout_corrections` for payouts whose ``version`` is ``paid`` or ``due``."""
+    sums = {v: money(F.expr(f"sum(if(version = '{v}', payout, 0))")) for v in ("paid", "due")}
+    both = payouts.groupBy(*WORKER_FORTNIGHT).agg(*named(**sums))
+    return both.where("paid <> due").withColumn("correction", money(F.expr("due - paid")))
+
+
+def _gated_rows(
+    eligible: DataFrame, goals: CollectiveGoals, policy: Policy, account: Sequence[str]
+) -> DataFrame:
     """What settling needs of each bonus row, computed once as it is both summed and ranked."""
     gated = collective_gate(eligible, goals, policy)
-    return materialize(gated.select(*WORKER_FORTNIGHT, *_BONUS_ROW, "released", "severe_speeding"))
+    return materialize(gated.select(*account, *_BONUS_ROW, "released", "severe_speeding"))
 
 
 def _offenders(shifts: DataFrame) -> DataFrame:
@@ -165,7 +172,7 @@ def _offenders(shifts: DataFrame) -> DataFrame:
     return attendance_incidents(shifts).groupBy(*WORKER_FORTNIGHT).agg(*counts)
 
 
-def _attendance_claims(rows: DataFrame, shifts: DataFrame) -> DataFrame:
+def _attendance_claims(rows: DataFrame, shifts: DataFrame, account: Sequence[str]) -> DataFrame:
     """Per offender: whether ``absent``, what late days take, and the gate's part of that."""
     taken = "bonus_rank <= late_days"
     claims = named(
@@ -173,5 +180,5 @@ def _attendance_claims(rows: DataFrame, shifts: DataFrame) -> DataFrame:
         late_net=f"sum(net_bonus) FILTER (WHERE {taken})",
         late_withheld=f"sum(net_bonus) FILTER (WHERE {taken} AND NOT released)",
     )
-    reachable = best_bonuses(rows).join(_offenders(shifts), WORKER_FORTNIGHT)
-    return reachable.groupBy(*WORKER_FORTNIGHT).agg(*claims)
+    reachable = best_bonuses(rows, account).join(_offenders(shifts), WORKER_FORTNIGHT)
+    return reachable.groupBy(*account).agg(*claims)

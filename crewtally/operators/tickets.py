@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
 from crewtally.functions.conduct import shift_kind
-from crewtally.functions.dates import day_of
+from crewtally.functions.dates import day_of, is_one_of
 from crewtally.functions.tickets import business_date, is_countable, ticket_dates, ticket_scores
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.skewsafe.joins import lookup
@@ -30,8 +30,9 @@ def roster_of(shifts: DataFrame, tickets: DataFrame) -> DataFrame:
 
     A ticket can be opened any time before it finishes, so no fixed range of dates would do.
     """
-    # The broadcast holds one row per calendar date at most.
-    return shifts.join(F.broadcast(tickets.select("shift_date").distinct()), "shift_date", "semi")
+    # The calendar bounds this list, and as a filter it reaches the scan.
+    days = [day for (day,) in tickets.select("shift_date").dropna().distinct().collect()]
+    return shifts.where(is_one_of("shift_date", days))
 
 
 def roster_entry() -> list[Column | str]:

@@ -1,14 +1,14 @@
 """From tickets to each worker's totals and bonus for a business day.
 
 The result equals grouping :func:`~crewtally.operators.tickets.scored_tickets`, but tickets are
-reduced to a few *tallies* per worker and day before they meet the roster. A shared login with a
-third of all tickets, or a heap of copied rows, is therefore never multiplied by a join or
-gathered in one task.
+summed into a few *slots* per worker and day before they meet the roster, and ticket ids pass through
+one shuffle only. What the roster then multiplies is spread by bonus key, so that a shared login
+with many names is totalled in many tasks. Only finished bonus rows meet by worker and date.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally import codes
@@ -47,10 +47,10 @@ def ticket_tallies(
     by: Sequence[str] = (),
     timed: bool = False,
 ) -> DataFrame:
-    """Sum the countable tickets per worker, vehicle and dates, and per any columns in ``by``.
+    """One *tally* per countable ticket: its slot, any columns in ``by``, and what it adds there.
 
     Points, and the minutes of ``timed`` tallies, count every row, but the counters count distinct
-    ids. A ticket that some counter wants therefore keeps its ``service_id`` and a tally of its own.
+    ids. Only a ticket that some counter wants therefore keeps its ``service_id``.
     """
     has_id = F.col("service_id").isNotNull()
     marks = {name: flag(has_id & wanted) for name, wanted in counter_conditions(policy).items()}
@@ -59,14 +59,14 @@ def ticket_tallies(
     tickets = services.where(payable).withColumns(
         {**ticket_dates(policy), **ticket_scores(policy), **minutes, **marks}
     )
-    counted_id = F.expr(f"if({' + '.join(COUNTERS)} > 0, service_id, NULL)")
-    return merge_tallies(tickets.withColumn("service_id", counted_id), by)
+    counted_id = f"if({' + '.join(COUNTERS)} > 0, service_id, NULL) AS service_id"
+    return tickets.selectExpr(counted_id, *_SLOT, *by, *_additive(tickets), *COUNTERS)
 
 
-def merge_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Combine the tallies of several sets of tickets into the tallies of them all."""
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """The fewest tallies that give the same totals, for storing."""
     marks = named(**{counter: f"max({counter})" for counter in COUNTERS})
-    return tallies.groupBy("service_id", *_SLOT, *by).agg(*summed(*_additive(tallies)), *marks)
+    return tallies.groupBy("service_id", *_SLOT).agg(*summed(*_additive(tallies)), *marks)
 
 
 def collapse_roster(shifts: DataFrame) -> DataFrame:
@@ -76,14 +76,7 @@ def collapse_roster(shifts: DataFrame) -> DataFrame:
 
 def place_on_roster(tallies: DataFrame, roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join tallies to a roster that has one row per entry, and give them their business date."""
-    slots = (
-        tallies.withColumn("spread", _spread(by))
-        .groupBy("spread", *_SLOT, *by)
-        .agg(*summed(*_additive(tallies), *COUNTERS))
-    )
-    placed = slots.join(roster, ROSTER_DAY).withColumn("business_date", business_date())
-    # Every later grouping, window and per-worker join of the daily table reuses this shuffle.
-    return placed.repartition(*WORKER_DAY)
+    return _place(_without_ids(tallies, by), roster, by)
 
 
 def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -94,6 +87,8 @@ def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     the worker's rows on that date car rows.
     """
     key, additive = [*BONUS_KEY, *by], _additive(placed)
+    # All three groupings share this shuffle.
+    placed = placed.repartition(*BONUS_KEY)
     parts = placed.groupBy(*key, "vehicle", "spread").agg(
         *named(**{name: f"sum({name} * copies)" for name in additive}),
         *named(**{name: f"if(spread IS NULL, sum({name}), max({name}))" for name in COUNTERS}),
@@ -121,8 +116,10 @@ def worker_day_durations(
 ) -> DataFrame:
     """Only the mean minutes per stage of each bonus key."""
     # Ids matter to the counters alone. Without them, all tickets are summed before any shuffle.
-    anonymous = services.withColumn("service_id", F.lit(None).cast("bigint"))
-    return worker_days(anonymous, shifts, policy, timed=True).select(*BONUS_KEY, *DURATIONS)
+    tallies = ticket_tallies(services, policy, timed=True)
+    anonymous = tallies.withColumns({"spread": F.lit(None).cast("int"), "nth": F.lit(0)})
+    totals = total_worker_days(_place(anonymous, collapse_roster(shifts)))
+    return totals.select(*BONUS_KEY, *DURATIONS)
 
 
 def price_worker_days(totals: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -153,19 +150,32 @@ def worker_day_bonus(
     return price_worker_days(worker_days(tickets, shifts, policy, timed), policy)
 
 
-def _spread(by: Sequence[str]) -> Column:
-    """Text that says how a tally's id is spread over several slots; null if it lies in one.
+def _without_ids(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Tallies that may be summed: each id gives its marks once for every slot that it lies in.
 
-    An id in one slot can be counted at once. One that was loaded again with other dates might
-    reach a bonus row twice, so it stays apart until the business date is known. Ids that lie in
-    the same two slots with the same marks share that fate and get the same text, which lets them
-    be summed as well. Only an id in three or more slots keeps rows of its own.
+    An id that was loaded again with other dates might reach one bonus row twice, which shows only
+    once the roster is known. Its rows carry the list of its slots as ``spread``, and their place in
+    it as ``nth``. Ids with the same list share their fate, so they can be summed as well.
     """
-    ticket = Window.partitionBy("service_id", "worker_id", "vehicle")
-    slot = F.when(F.col("service_id").isNotNull(), F.struct(*_DATES, *by, *COUNTERS))
-    slots = F.count("service_id").over(ticket)
-    pair = F.array(F.min(slot).over(ticket), F.max(slot).over(ticket))
-    return F.when(slots == 2, F.to_json(pair)).when(slots > 2, F.col("service_id").cast("string"))
+    # A tally's points go to its slot. Its id, if it has one, goes apart in a second row.
+    both = "explode(slice(array(NULL, service_id), 1, nvl2(service_id, 2, 1))) AS id"
+    place = ", ".join([*_DATES, *by])
+    marked = f"struct({place}, {', '.join(COUNTERS)})"
+    unmarked = f"struct({place}, {', '.join(f'0 AS {counter}' for counter in COUNTERS)})"
+    sums = {name: f"sum(if(id IS NULL, {name}, 0))" for name in _additive(tallies)}
+    return (
+        tallies.selectExpr("*", both)
+        .groupBy("id", "worker_id", "vehicle", *named(own=f"if(id IS NULL, {unmarked}, NULL)"))
+        .agg(*named(**sums, slots=f"sort_array(collect_set(if(id IS NULL, NULL, {marked})))"))
+        .selectExpr("*", "posexplode(if(id IS NULL, array(own), slots)) AS (nth, slot)")
+        .selectExpr("*", "slot.*", "if(size(slots) > 1, slots, NULL) AS spread")
+    )
+
+
+def _place(tallies: DataFrame, roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    measures = summed(*_additive(tallies), *COUNTERS)
+    slots = tallies.groupBy("spread", "nth", *_SLOT, *by).agg(*measures)
+    return slots.join(roster, ROSTER_DAY).withColumn("business_date", business_date())
 
 
 def _additive(tallies: DataFrame) -> list[str]:

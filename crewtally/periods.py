@@ -47,6 +47,11 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def fortnight_to_date(day: date) -> list[date]:
+    """Every date from the first of the fortnight through ``day``."""
+    return days_between(Fortnight.of(day).first, day)
+
+
 def choose_report_date(
     now: datetime, lag_days: int, time_zone: str, override: str | None = None
 ) -> date:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crewtally.functions.columns import flag, named
 from crewtally.operators.attendance import dated_shifts
+from crewtally.sources.scratch import materialize
 from crewtally.sources.table import Table
 
 SPELL_COLUMNS = ["worker_id", "valid_from", "valid_to", "branch", "roster_days"]
@@ -14,39 +15,61 @@ class BranchHistory:
     """``<warehouse>/branch_history``: one row per unbroken spell of a worker at a branch.
 
     A spell keeps its dates, so a late roster row can split it without the roster being read
-    again. Workers are spread over ``shards`` partitions, a number that the first write fixes.
+    again. Closed spells are stored by the month in which they ended, and open ones by the month
+    of their latest date and one of ``shards`` groups of workers. A batch thus rewrites only the
+    open spells near its own workers, and the months that its dates reach back to.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, shards: int = 8):
-        self.table = Table(spark, warehouse, "branch_history", "shard")
-        self.shards = self.table.properties().get("shards", shards)
+        self.table = Table(spark, warehouse, "branch_history", "part")
+        self.shards = shards
 
     def merge(self, shifts: DataFrame) -> None:
         """Take in roster rows. Their order does not matter, nor does seeing one again."""
         days = _branch_per_day(dated_shifts(shifts).where("branch IS NOT NULL"))
-        shard = F.pmod(F.xxhash64("worker_id"), F.lit(self.shards))
-        one_day_spells = days.select(
-            "worker_id", "branch", *named(dates="array(shift_date)", shard=shard)
-        )
-        self.table.merge(
-            one_day_spells,
-            lambda stored, new: _join_spells(stored, new).withColumn("shard", shard),
-            shards=self.shards,
-        )
+        new = days.selectExpr("worker_id", "branch", "array(shift_date) AS dates")
+        if not self.table.exists():
+            self.table.replace(self._stored_form(new))
+            return
+        new = materialize(new)
+        # A date can change the spell that it falls in, the one that ends just before, and later ones.
+        reach = new.groupBy("worker_id").agg(*named(since="date_sub(min(dates[0]), 1)"))
+        month = reach.selectExpr("date_format(min(since), 'yyyy-MM')").first()[0]
+        if month is None:
+            return
+
+        def stored(parts: set[str]) -> DataFrame:
+            rows = self.table.read(parts).join(reach, "worker_id", "left")
+            return rows.withColumn("reopened", F.expr("(coalesce(valid_to, since) >= since) IS TRUE"))
+
+        # The names of open parts sort after those of all closed ones.
+        recent = {part for part in self.table.partitions() if part >= f"closed-{month}"}
+        reopened = materialize(stored(recent).where("reopened"))
+        spells = materialize(self._stored_form(reopened.select(*new.columns).union(new)))
+        touched = self.table.partitions_of(reopened.select("part").union(spells.select("part")))
+        others = stored(touched).where("NOT reopened").select(*spells.columns)
+        self.table.replace(others.union(spells), touched)
 
     def read(self) -> DataFrame:
         """The spells. ``valid_to`` is the day before the next one begins, or null for the last."""
         return self.table.read().select(*SPELL_COLUMNS)
 
+    def _stored_form(self, pieces: DataFrame) -> DataFrame:
+        """Pieces of spells joined into whole ones, each with its ``part``."""
+        month = "date_format(coalesce(valid_to, array_max(dates)), 'yyyy-MM')"
+        shard = f"pmod(xxhash64(worker_id), {self.shards:d})"
+        part = f"if(valid_to IS NULL, concat('open-', {month}, '-', {shard}), 'closed-' || {month})"
+        return _join_spells(pieces).withColumn("part", F.expr(part))
+
 
 def _branch_per_day(days: DataFrame) -> DataFrame:
     """A worker who is listed at several branches on a date counts at the first by name."""
     return days.groupBy("worker_id", "shift_date").agg(*named(branch="min(branch)"))
 
 
-def _join_spells(stored: DataFrame, new: DataFrame) -> DataFrame:
-    # Each side has one entry per worker and date at most, so the calendar bounds every worker.
-    spells = stored.select(*new.columns).unionByName(new).repartition("worker_id")
+def _join_spells(pieces: DataFrame) -> DataFrame:
+    # A worker has a stored and a new entry per date at most, so the calendar bounds every worker.
+    spells = pieces.repartition("worker_id")
     days = _branch_per_day(spells.withColumn("shift_date", F.explode("dates")))
     in_order = Window.partitionBy("worker_id").orderBy("shift_date")
     next_start = F.lead("valid_from").over(Window.partitionBy("worker_id").orderBy("valid_from"))

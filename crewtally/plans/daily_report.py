@@ -9,7 +9,7 @@ from crewtally.operators.attendance import attendance_incidents
 from crewtally.operators.notifications import notification_events
 from crewtally.operators.penalties import Basis, eligible_bonus, penalty_ledger, penalty_summary
 from crewtally.operators.statements import daily_statement
-from crewtally.periods import Fortnight, days_between
+from crewtally.periods import fortnight_to_date
 from crewtally.plans.daily_table import DailyBonusTable
 
 
@@ -24,7 +24,7 @@ class DailyReport:
         self.daily = daily
         self.report_date = report_date
         self.basis = basis
-        self.fortnight_to_date = days_between(Fortnight.of(report_date).first, report_date)
+        self.fortnight_to_date = fortnight_to_date(report_date)
 
     def statement(self) -> DataFrame:
         day, daily = self.report_date, self.daily

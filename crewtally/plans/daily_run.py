@@ -2,17 +2,23 @@
 
 import logging
 from datetime import date, datetime
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
-from crewtally.operators.notifications import DEFAULT_CHANNEL, event_preview, notification_events
+from crewtally.operators.notifications import (
+    DEFAULT_CHANNEL,
+    EVENT_COLUMNS,
+    event_preview,
+    notification_events,
+)
 from crewtally.operators.penalties import Basis, penalty_summary
 from crewtally.periods import choose_report_date
 from crewtally.plans.daily_report import DailyReport
 from crewtally.plans.daily_table import DailyBonusTable
-from crewtally.plans.delivery import Delivery, Gateway, delivery_summary
+from crewtally.plans.delivery import WAVE_SIZE, Delivery, Gateway, delivery_summary
 from crewtally.plans.outbox import Outbox
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.sources.inputs import Sources
@@ -20,6 +26,8 @@ from crewtally.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+TableUpdate = Literal["rebuild", "refresh", "stored"]
+
 
 def run_day(
     sources: Sources,
@@ -34,59 +42,72 @@ def run_day(
     gateway: Gateway | None = None,
     concurrency: int = 5,
     retry_failed: bool = False,
-    full_rebuild: bool = True,
+    merge_copies: bool = False,
+    wave_size: int = WAVE_SIZE,
+    max_waves: int | None = None,
+    daily_table: TableUpdate = "rebuild",
     basis: Basis = "net",
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Update the daily table, build one date's messages, log a preview, and send them if asked.
 
     The report date is ``date_override`` if that is valid, or else the local date at ``now`` minus
-    ``lag_days``. Without ``full_rebuild``, only the dates that the messages depend on are
-    recomputed. An error in any stage fails the run, and running it again sends only what is left.
-    With ``retry_failed``, as after a gateway outage, that includes the messages that had failed.
+    ``lag_days``. ``daily_table`` says whether to ``rebuild`` the table first, to ``refresh`` only
+    the dates that the messages depend on, or to take the ``stored`` one as it stands.
+
+    An error in any stage fails the run, and ``max_waves`` ends it early. Running it again sends
+    only what is left; resume from the ``stored`` table, or late tickets will cause corrected
+    messages. With ``retry_failed``, as after a gateway outage, the failed ones are sent again too.
+    With ``merge_copies``, events that are equal in every column are sent once.
 
     Returns one row of counts. They are all 0 if the statement is empty, which ends the run.
     """
     if send and gateway is None:
         raise ValueError("sending needs a gateway")
+    if daily_table not in get_args(TableUpdate):
+        raise ValueError(f"daily_table must be one of {get_args(TableUpdate)}")
     report_date = choose_report_date(now, lag_days, policy.time_zone, date_override)
     logger.info("Reporting on %s", report_date)
 
     daily = DailyBonusTable(sources, warehouse, policy)
     report = DailyReport(daily, report_date, basis)
-    if full_rebuild:
+    if daily_table == "rebuild":
         daily.rebuild()
-    else:
+    elif daily_table == "refresh":
         daily.refresh(report.fortnight_to_date)
 
     nothing = sources.spark.range(0).selectExpr("id AS worker_id", "false AS ok")
     statement = materialize(report.statement())
     if statement.isEmpty():
         logger.warning("Nobody has a bonus row to be told about for %s", report_date)
-        return run_summary(report_date, statement, ledger=nothing, events=nothing, results=nothing)
+        return run_summary(report_date, statement, losses=nothing, events=nothing, results=nothing)
 
-    ledger = materialize(report.ledger())
-    events = materialize(notification_events(statement, penalty_summary(ledger)))
+    losses = materialize(penalty_summary(report.ledger()))
+    events = notification_events(statement, losses)
+    if merge_copies:
+        events = events.groupBy(*EVENT_COLUMNS).agg(*named(full_name="min(full_name)"))
+    events = materialize(events)
     for event in event_preview(events, preview).collect():
         logger.info("Preview: %s", event.asDict())
     if write_outbox:
         channel = gateway.channel if gateway else DEFAULT_CHANNEL
         Outbox(sources.spark, warehouse, report_date, channel).write(events, now)
     if not send:
-        return run_summary(report_date, statement, ledger, events, results=nothing)
+        return run_summary(report_date, statement, losses, events, results=nothing)
 
     delivery = Delivery(sources.spark, warehouse, report_date)
     if retry_failed:
         delivery.reopen_failures()
-    delivery.run(events, gateway, now, send=True, concurrency=concurrency)
+    pace = {"concurrency": concurrency, "wave_size": wave_size, "max_waves": max_waves}
+    delivery.run(events, gateway, now, send=True, **pace)
     results = delivery.results_of(events, gateway.channel)
-    return run_summary(report_date, statement, ledger, events, results)
+    return run_summary(report_date, statement, losses, events, results)
 
 
 def run_summary(
     report_date: date,
     statement: DataFrame,
-    ledger: DataFrame,
+    losses: DataFrame,
     events: DataFrame,
     results: DataFrame,
 ) -> DataFrame:
@@ -94,7 +115,7 @@ def run_summary(
     counts = named(
         report_date=F.lit(report_date),
         statement_rows=statement.selectExpr("count(*)").scalar(),
-        penalised_workers=ledger.selectExpr("count(DISTINCT worker_id)").scalar(),
+        penalised_workers=losses.selectExpr("count(DISTINCT worker_id)").scalar(),
         events_built=events.selectExpr("count(*)").scalar(),
     )
     return delivery_summary(results).select(*counts, "*")

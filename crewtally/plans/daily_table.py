@@ -27,9 +27,10 @@ _ROSTER_COLUMNS = ("worker_id", "shift_date", "branch", "worker_name", "start_s"
 class DailyBonusTable:
     """``<warehouse>/daily_bonus``, partitioned by business date.
 
-    Its properties say what it was built from. A full build or catch-up records the policy as
-    ``rules``, the load time before which every ticket is included as ``loaded_up_to``, and the
-    other inputs as ``digests``. ``refreshed`` lists the dates computed on their own since then.
+    Its properties say what it was built from. Every write records the policy as ``rules``. A table
+    that is kept incrementally also records the load time before which every ticket is included as
+    ``loaded_up_to``, and the other inputs as ``digests``; after a plain rebuild both are null.
+    ``refreshed`` lists the dates computed on their own since the last full build or catch-up.
     """
 
     def __init__(
@@ -43,27 +44,31 @@ class DailyBonusTable:
         self.sources = sources
         self.policy = policy
         self.table = Table(sources.spark, warehouse, "daily_bonus", "business_date")
-        self._about = {"description": description, "labels": dict(labels)}
+        self._about = {"description": description, "labels": dict(labels), "rules": repr(policy)}
 
-    def rebuild(self, loaded_before: datetime | None = None) -> None:
-        """Replace the whole table, from all tickets or from those loaded before a given time."""
-        services = self.sources.services
-        if loaded_before:
-            services = services.where(F.col("loaded_at") < wall_clock(loaded_before))
+    def rebuild(self, incremental: bool = False) -> None:
+        """Replace the whole table.
+
+        With ``incremental``, one more scan of the inputs records what :meth:`catch_up` needs.
+        """
         self.table.replace(
-            self._build(services),
-            loaded_up_to=loaded_before.isoformat() if loaded_before else _latest_load(services),
-            rules=repr(self.policy),
-            digests=self._digests(),
+            self._build(),
+            loaded_up_to=_latest_load(self.sources.services) if incremental else None,
+            digests=self._digests() if incremental else None,
             refreshed=[],
             **self._about,
         )
 
     def refresh(self, days: Collection[date]) -> None:
-        """Recompute just the given business dates, whether or not any others are stored."""
-        refreshed = sorted({*self.table.properties().get("refreshed", ()), *map(str, days)})
-        rows = self._build(self.sources.services, days)
-        self.table.replace(rows, days, refreshed=refreshed, **self._about)
+        """Recompute just the given business dates, whether or not any others are stored.
+
+        Raises ``ValueError`` if the table was built under other rules, as pay would be mixed.
+        """
+        built = self.table.properties()
+        if built.get("rules", repr(self.policy)) != repr(self.policy):
+            raise ValueError(f"only a rebuild can change the table's rules: {built['rules']}")
+        refreshed = sorted({*built.get("refreshed", ()), *map(str, days)})
+        self.table.replace(self._build(days), days, refreshed=refreshed, **self._about)
 
     def catch_up(self) -> None:
         """Reach the result of a rebuild by recomputing only the dates that can have changed.
@@ -71,15 +76,15 @@ class DailyBonusTable:
         New tickets are found by their load time; the latest load of the previous build is looked
         at again, in case it was still arriving. Late, corrected and withdrawn trips and roster
         rows are found by their dates' digests. Other rules or another deny-list can change any
-        date, so they lead to a rebuild, as does a table that was never built in full.
+        date, so they lead to a rebuild, as does a table that is not yet kept incrementally.
         """
         built = self.table.properties()
         if built.get("loaded_up_to") is None or built["rules"] != repr(self.policy):
-            self.rebuild()
+            self.rebuild(incremental=True)
             return
         before, after = built.get("digests", {}), self._digests()
         if before.get("excluded_workers") != after["excluded_workers"]:
-            self.rebuild()
+            self.rebuild(incremental=True)
             return
         roster_days = changed_dates(before["shifts"], after["shifts"])
         trip_days = changed_dates(before["telemetry"], after["telemetry"])
@@ -92,7 +97,7 @@ class DailyBonusTable:
         refreshed = set(map(date.fromisoformat, built["refreshed"]))
         if days := ticket_days | roster_days | trip_days | refreshed:
             self.table.replace(
-                self._build(services, days),
+                self._build(days),
                 days,
                 loaded_up_to=_latest_load(services.where(is_new)) or built["loaded_up_to"],
                 digests=after,
@@ -106,7 +111,7 @@ class DailyBonusTable:
         """
         days = None if first is None else days_between(first, last or first)
         built = self.table.properties()
-        if built and "rules" not in built:
+        if built and "loaded_up_to" not in built:
             stored = built["refreshed"]
             if days is None or not set(map(str, days)) <= set(stored):
                 raise MissingTableError(f"the daily bonus table holds only {', '.join(stored)}")
@@ -121,11 +126,10 @@ class DailyBonusTable:
             excluded_workers=(sources.excluded_workers, day_of(wall_clock(date.min))),
         )
 
-    def _build(self, services: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    def _build(self, days: Collection[date] | None = None) -> DataFrame:
         sources = self.sources
-        return daily_bonus(
-            services, sources.shifts, sources.telemetry, sources.excluded_workers, self.policy, days
-        )
+        tables = (sources.services, sources.shifts, sources.telemetry, sources.excluded_workers)
+        return daily_bonus(*tables, self.policy, days)
 
 
 def _latest_load(services: DataFrame) -> str | None:

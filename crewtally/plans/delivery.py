@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewtally.functions.columns import named, rounded_ratio
-from crewtally.operators.notifications import DEFAULT_CHANNEL, Channel, event_json, event_key
+from crewtally.operators.notifications import (
+    DEFAULT_CHANNEL,
+    Channel,
+    event_fields,
+    event_json,
+    event_key,
+)
 from crewtally.plans import transport
 from crewtally.plans.transport import Message, Transport, scripted_transport, send_with_retries
 from crewtally.skewsafe.joins import lookup
@@ -26,6 +32,7 @@ logger = logging.getLogger(__name__)
 
 cloudpickle.register_pickle_by_value(transport)
 
+WAVE_SIZE = 20_000
 # Each part of a split reads the whole, so a long backlog is split in several steps.
 _MAX_SPLIT = 16
 
@@ -39,6 +46,7 @@ _RESULT = pa.schema(
         "last_status": pa.int32(),
         "last_error": pa.string(),
         "wait_s": pa.int32(),
+        "body": pa.string(),
     }
 )
 
@@ -88,7 +96,7 @@ class Delivery:
         *,
         send: bool = False,
         concurrency: int = 5,
-        wave_size: int = 20_000,
+        wave_size: int = WAVE_SIZE,
         max_waves: int | None = None,
     ) -> None:
         """Send the events that have no result yet, at most ``concurrency`` at a time.
@@ -118,6 +126,12 @@ class Delivery:
         """The stored results, one per event sent. Reading them sends nothing."""
         return self.table.read([self.report_date])
 
+    def as_sent(self, channel: Channel = DEFAULT_CHANNEL) -> DataFrame:
+        """The stored results with what each message said; no rows if nothing was ever sent."""
+        none = self.table.spark.createDataFrame(_RESULT.empty_table())
+        results = self.results().drop("report_date") if self.table.exists() else none
+        return results.select("*", *event_fields("body", channel))
+
     def results_of(self, events: DataFrame, channel: Channel = DEFAULT_CHANNEL) -> DataFrame:
         """The stored results without those of earlier messages whose content has since changed."""
         keys = events.select(event_key(channel).alias("event_key"))

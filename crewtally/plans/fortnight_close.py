@@ -75,13 +75,17 @@ def review_payouts(
 
     It covers the given fortnights, or else all that have a stored payout.
     """
-    stored = _table(sources.spark, warehouse, "payouts")
+    stored = payouts_table(sources.spark, warehouse)
     if fortnights is None:
         fortnights = [Fortnight.parse(name) for name in stored.partitions_of(stored.read())]
     paid = stored.read([period.id for period in fortnights])
     return payout_corrections(paid, settle(daily, sources, goals, fortnights, policy))
 
 
+def payouts_table(spark: SparkSession, warehouse: str) -> Table:
+    return _table(spark, warehouse, "payouts")
+
+
 def _within(rows: DataFrame, day: str, fortnights: Collection[Fortnight] | None) -> DataFrame:
     if fortnights is None:
         return rows

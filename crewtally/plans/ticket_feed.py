@@ -14,6 +14,7 @@ from crewtally.operators.feed import (
     rejected_messages,
     tickets_changed_by,
 )
+from crewtally.sources.inputs import Sources
 from crewtally.sources.schemas import TICKET
 from crewtally.sources.scratch import materialize
 from crewtally.sources.table import Table
@@ -24,11 +25,14 @@ class FeedArchive:
 
     def __init__(self, spark: SparkSession, warehouse: str):
         self.changes = Table(spark, warehouse, "ticket_changes", "change_date")
-        self.quarantine = Table(spark, warehouse, "feed_quarantine", "reject_reason")
+        self.quarantine = Table(spark, warehouse, "feed_quarantine", "change_date")
 
     def ingest(self, feed: DataFrame) -> None:
         """Store the messages that are not stored yet. No message can fail the job."""
-        parsed = materialize(parse_messages(feed))
+        self.ingest_parsed(materialize(parse_messages(feed)))
+
+    def ingest_parsed(self, parsed: DataFrame) -> None:
+        """Like :meth:`ingest`. Only stored messages of the same change dates are looked at."""
         changes = accepted_changes(parsed).withColumn("change_date", day_of("changed_at"))
         self.changes.append_unseen(changes, ["feed_seq"])
         self.quarantine.append_unseen(rejected_messages(parsed), ["feed_seq"])
@@ -56,7 +60,10 @@ class TicketStore:
 
     def apply(self, feed: DataFrame) -> None:
         """Merge a batch of raw messages. Rejected ones change nothing."""
-        changes = _by_opening(latest_changes(accepted_changes(parse_messages(feed))))
+        self.apply_parsed(parse_messages(feed))
+
+    def apply_parsed(self, parsed: DataFrame) -> None:
+        changes = _by_opening(latest_changes(accepted_changes(parsed)))
         self.table.merge(changes, apply_changes, touches=tickets_changed_by)
 
     def read(self) -> DataFrame:
@@ -64,6 +71,27 @@ class TicketStore:
         return self.table.read().selectExpr(*TICKET, "feed_seq")
 
 
+def follow_feed(sources: Sources, warehouse: str, merges: int = 1) -> None:
+    """Archive the feed's new files and apply them to the tickets, which the first run loads.
+
+    ``<warehouse>/feed_progress`` records the files that are done, so each message is parsed once.
+    Message numbers could not serve for that, as they rise only within one ticket.
+    """
+    archive, store = FeedArchive(sources.spark, warehouse), TicketStore(sources.spark, warehouse)
+    if not store.table.exists():
+        store.load(sources.services)
+
+    def take_in(messages: DataFrame, _batch_id: int) -> None:
+        parsed = materialize(parse_messages(messages))
+        archive.ingest_parsed(parsed)
+        for part in feed_batches(parsed, merges):
+            store.apply_parsed(part)
+
+    writer = sources.stream("ticket_feed").writeStream.foreachBatch(take_in)
+    writer.option("checkpointLocation", f"{warehouse}/feed_progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def feed_batches(feed: DataFrame, count: int) -> Iterator[DataFrame]:
     """The whole feed in arrival order, as ``count`` equal ranges of message numbers."""
     low, high = feed.selectExpr("min(feed_seq)", "max(feed_seq)").first()

@@ -35,8 +35,10 @@ def feed_bonus_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_paid_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shifts paid more than once because the roster gives them several branches or spellings."""
-    return money_as_double(pay_errors.double_paid_shifts(bonus_rows(open_sources(spark, data_dir))))
+    """Shifts paid too much or too little because their roster has several branches or spellings."""
+    sources = open_sources(spark, data_dir)
+    tables = (sources.services, sources.shifts, sources.excluded_workers)
+    return money_as_double(pay_errors.double_paid_shifts(*tables))
 
 
 def bonus_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

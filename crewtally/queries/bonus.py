@@ -9,7 +9,13 @@ from crewtally.operators.daily import newest_first
 from crewtally.periods import Fortnight, days_between
 from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.policy import DEFAULT_POLICY, Policy
-from crewtally.queries.common import bonus_rows, money_as_double, open_sources, output_folder
+from crewtally.queries.common import (
+    bonus_rows,
+    money_as_double,
+    open_sources,
+    output_folder,
+    stored_daily,
+)
 from crewtally.queries.defaults import FIRST_LOAD_END, REPORT_DATE
 
 
@@ -80,8 +86,9 @@ def daily_bonus_late_merge(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Store the daily table as of an earlier load, then catch up with the tickets loaded since."""
-    daily = DailyBonusTable(open_sources(spark, data_dir), output_folder(spark, warehouse))
-    daily.rebuild(loaded_before=first_load_end)
+    sources, warehouse = open_sources(spark, data_dir), output_folder(spark, warehouse)
+    DailyBonusTable(sources.before_load(first_load_end), warehouse).rebuild(incremental=True)
+    daily = DailyBonusTable(sources, warehouse)
     daily.catch_up()
     return money_as_double(daily.read())
 
@@ -94,10 +101,9 @@ def daily_bonus_range(
     last: date = REPORT_DATE,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Refresh and show stored daily rows, newest first: by default, the fortnight to date."""
+    """Show stored daily rows, newest first: by default, the fortnight to date."""
     first = first or Fortnight.of(last).first
-    daily = DailyBonusTable(open_sources(spark, data_dir), output_folder(spark, warehouse))
-    daily.refresh(days_between(first, last))
+    daily = stored_daily(open_sources(spark, data_dir), warehouse, days_between(first, last))
     return newest_first(money_as_double(daily.read(first, last)))
 
 
@@ -109,6 +115,5 @@ def branch_snapshot(
     warehouse: str | None = None,
 ) -> DataFrame:
     """One day's collective metrics for the branches with enough rostered workers."""
-    daily = DailyBonusTable(open_sources(spark, data_dir), output_folder(spark, warehouse))
-    daily.refresh([report_date])
+    daily = stored_daily(open_sources(spark, data_dir), warehouse, [report_date])
     return branches.branch_snapshot(daily.read(report_date))

@@ -1,5 +1,6 @@
 """Steps that many ready-made queries share."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +9,16 @@ from pyspark.sql import functions as F
 from crewtally.operators.daily import with_speed_flags
 from crewtally.operators.penalties import Basis, eligible_bonus
 from crewtally.operators.worker_days import worker_day_bonus
+from crewtally.periods import fortnight_to_date
 from crewtally.plans.daily_report import DailyReport
 from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.policy import DEFAULT_POLICY, Policy
-from crewtally.session import tune
 from crewtally.sources.inputs import Sources
 from crewtally.sources.scratch import scratch_folder
 
 
 def open_sources(spark: SparkSession, data_dir: str) -> Sources:
-    return Sources.in_folder(tune(spark), data_dir)
+    return Sources.in_folder(spark, data_dir)
 
 
 def output_folder(spark: SparkSession, warehouse: str | None) -> str:
@@ -36,14 +37,27 @@ def eligible_bonus_rows(sources: Sources) -> DataFrame:
     return eligible_bonus(flagged_bonus_rows(sources), sources.branch_plan)
 
 
-def refreshed_report(
-    sources: Sources, report_date: date, warehouse: str | None, basis: Basis = "net"
+def stored_daily(
+    sources: Sources, warehouse: str | None, days: Collection[date]
+) -> DailyBonusTable:
+    """The daily bonus table to report from.
+
+    That of a named ``warehouse`` is only ever read. Without one, the given dates are built in a
+    fresh scratch folder.
+    """
+    if warehouse is not None:
+        return DailyBonusTable(sources, warehouse)
+    daily = DailyBonusTable(sources, scratch_folder(sources.spark))
+    daily.refresh(days)
+    return daily
+
+
+def stored_report(
+    sources: Sources, report_date: date, warehouse: str | None, basis: Basis
 ) -> DailyReport:
-    """A date's report, after storing the daily rows of its fortnight to date afresh."""
-    daily = DailyBonusTable(sources, output_folder(sources.spark, warehouse))
-    report = DailyReport(daily, report_date, basis)
-    daily.refresh(report.fortnight_to_date)
-    return report
+    """A date's report, from the table of :func:`stored_daily`."""
+    daily = stored_daily(sources, warehouse, fortnight_to_date(report_date))
+    return DailyReport(daily, report_date, basis)
 
 
 def money_as_double(rows: DataFrame) -> DataFrame:

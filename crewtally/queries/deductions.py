@@ -3,15 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from crewtally.analytics.pay_errors import late_ticket_corrections
 from crewtally.functions.conduct import has_plausible_speed
-from crewtally.functions.dates import wall_clock
 from crewtally.operators import attendance, penalties, settlement
+from crewtally.operators.branches import branch_day_metrics
 from crewtally.operators.daily import with_branch_metrics, with_speed_flags
-from crewtally.operators.worker_days import BONUS_KEY, worker_day_bonus
-from crewtally.periods import Fortnight
+from crewtally.operators.worker_days import BONUS_KEY
 from crewtally.plans.fortnight_close import settle, store_payouts, store_penalty_ledger
+from crewtally.plans.payroll import Payroll
 from crewtally.policy import CollectiveGoals
 from crewtally.queries.common import (
     bonus_rows,
@@ -20,9 +20,9 @@ from crewtally.queries.common import (
     money_as_double,
     open_sources,
     output_folder,
-    refreshed_report,
+    stored_report,
 )
-from crewtally.queries.defaults import GOALS, REPORT_DATE, SETTLEMENT_DATE
+from crewtally.queries.defaults import GOALS, REPORT_DATE
 from crewtally.sources.inputs import Sources
 from crewtally.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def penalty_ledger(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Each forfeit for absence or lateness in the fortnight up to the report date."""
-    report = refreshed_report(open_sources(spark, data_dir), report_date, warehouse, basis)
+    report = stored_report(open_sources(spark, data_dir), report_date, warehouse, basis)
     return money_as_double(report.ledger())
 
 
@@ -58,10 +58,11 @@ def penalty_summary(
     data_dir: str,
     *,
     report_date: date = REPORT_DATE,
+    basis: penalties.Basis = "net",
     warehouse: str | None = None,
 ) -> DataFrame:
     """Each penalised worker's fortnight-to-date losses by kind."""
-    report = refreshed_report(open_sources(spark, data_dir), report_date, warehouse)
+    report = stored_report(open_sources(spark, data_dir), report_date, warehouse, basis)
     return money_as_double(penalties.penalty_summary(report.ledger()))
 
 
@@ -88,7 +89,7 @@ def collective_gate(
 ) -> DataFrame:
     """Whether each bonus is released by its branch's headcount and collective goals."""
     sources = open_sources(spark, data_dir)
-    bonuses = with_branch_metrics(bonus_rows(sources), sources.services, sources.shifts)
+    bonuses = _with_metrics(bonus_rows(sources), sources)
     gated = settlement.collective_gate(bonuses, goals)
     return money_as_double(
         gated.select(*BONUS_KEY, "gross_bonus", "released", "blocked_by", "released_bonus")
@@ -110,7 +111,7 @@ def fortnight_payout(
 ) -> DataFrame:
     """Settle and store every worker's fortnights: the gross bonus less all deductions."""
     sources = open_sources(spark, data_dir)
-    bonuses = _rows_to_settle(sources, sources.services)
+    bonuses = _with_metrics(flagged_bonus_rows(sources), sources)
     payouts = store_payouts(bonuses, sources, output_folder(spark, warehouse), goals)
     return money_as_double(payouts.read())
 
@@ -120,27 +121,31 @@ def payout_lines(
 ) -> DataFrame:
     """Every worker's payslip: each bonus row, and the rule that took it if it was not paid."""
     sources = open_sources(spark, data_dir)
-    bonuses = _rows_to_settle(sources, sources.services)
+    bonuses = _with_metrics(flagged_bonus_rows(sources), sources)
     eligible = penalties.eligible_bonus(bonuses, sources.branch_plan)
     return money_as_double(settlement.payout_lines(eligible, sources.shifts, goals))
 
 
-def payout_corrections(
+def monthly_payroll(
     spark: SparkSession,
     data_dir: str,
     *,
-    settled_on: date = SETTLEMENT_DATE,
     goals: CollectiveGoals = GOALS,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Pay that is owed, or was overpaid, because tickets loaded after a fortnight was settled."""
+    """Close each month for payroll, and hold back the pay that has no single payee."""
     sources = open_sources(spark, data_dir)
-    in_time = sources.services.where(F.col("loaded_at") < wall_clock(settled_on))
-    closed = F.col("business_date") < Fortnight.of(settled_on).first
-    paid, due = (
-        settle(_rows_to_settle(sources, tickets).where(closed), sources, goals)
-        for tickets in (in_time, sources.services)
-    )
-    return money_as_double(settlement.payout_corrections(paid, due))
+    payouts = settle(_with_metrics(flagged_bonus_rows(sources), sources), sources, goals)
+    payroll = Payroll(spark, output_folder(spark, warehouse))
+    payroll.close(payouts, sources.employees)
+    return money_as_double(payroll.read())
+
+
+def payout_corrections(
+    spark: SparkSession, data_dir: str, *, lag_days: int = 2, goals: CollectiveGoals = GOALS
+) -> DataFrame:
+    """Pay that is owed, or was overpaid, because tickets loaded after a fortnight was settled."""
+    return money_as_double(late_ticket_corrections(open_sources(spark, data_dir), goals, lag_days))
 
 
 def faulty_speed_backpay(
@@ -148,7 +153,7 @@ def faulty_speed_backpay(
 ) -> DataFrame:
     """Pay that workers forfeit only because of speed readings that no vehicle can reach."""
     sources = open_sources(spark, data_dir)
-    bonus = materialize(with_branch_metrics(bonus_rows(sources), sources.services, sources.shifts))
+    bonus = materialize(_with_metrics(bonus_rows(sources), sources))
     paid, due = (
         settle(with_speed_flags(bonus, trips), sources, goals)
         for trips in (sources.telemetry, sources.telemetry.where(has_plausible_speed()))
@@ -156,7 +161,5 @@ def faulty_speed_backpay(
     return money_as_double(settlement.payout_corrections(paid, due))
 
 
-def _rows_to_settle(sources: Sources, tickets: DataFrame) -> DataFrame:
-    """The bonus rows of these tickets, with the speed flags and branch metrics that judge them."""
-    bonus = worker_day_bonus(tickets, sources.shifts, sources.excluded_workers)
-    return with_branch_metrics(with_speed_flags(bonus, sources.telemetry), tickets, sources.shifts)
+def _with_metrics(bonus: DataFrame, sources: Sources) -> DataFrame:
+    return with_branch_metrics(bonus, branch_day_metrics(sources.services, sources.shifts))

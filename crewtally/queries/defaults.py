@@ -9,7 +9,6 @@ EVENT_TIME = datetime(2025, 8, 22, 12, tzinfo=UTC)
 RUN_START = datetime(2025, 8, 23, 1, 30, tzinfo=UTC)
 FIRST_LOAD_END = datetime(2025, 8, 22)
 
-SETTLEMENT_DATE = date(2025, 8, 17)
 TRAINING_CUTOFF = date(2025, 8, 16)
 FORECAST_START = date(2025, 8, 25)
 

@@ -1,5 +1,6 @@
 """The daily statement, the messages built from it and their delivery.
 
+The daily bonus table of a named ``warehouse`` is read as it stands, and never rebuilt.
 A rehearsal always gets a fresh folder: its results would make a real run skip those messages.
 """
 
@@ -9,13 +10,27 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crewtally.operators import notifications, statements
+from crewtally.operators.penalties import Basis
 from crewtally.plans.daily_report import DailyReport
 from crewtally.plans.daily_run import run_day
 from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.plans.delivery import Delivery, Gateway
 from crewtally.plans.outbox import Outbox
-from crewtally.queries.common import money_as_double, open_sources, output_folder, refreshed_report
-from crewtally.queries.defaults import EVENT_TIME, REPORT_DATE, RUN_START
+from crewtally.policy import Policy
+from crewtally.queries.common import (
+    money_as_double,
+    open_sources,
+    output_folder,
+    stored_daily,
+    stored_report,
+)
+from crewtally.queries.defaults import (
+    EVENT_TIME,
+    FIRST_LOAD_END,
+    REPORT_DATE,
+    RUN_START,
+    TARGET_POLICIES,
+)
 from crewtally.sources.scratch import materialize, scratch_folder
 
 _RUN_COUNTS = ["report_date", "statement_rows", "penalised_workers", "events_built"]
@@ -34,8 +49,7 @@ def daily_statement(
     warehouse: str | None = None,
 ) -> DataFrame:
     """One day's bonus rows for active field staff, with clock flags, contacts and display text."""
-    daily = DailyBonusTable(open_sources(spark, data_dir), output_folder(spark, warehouse))
-    daily.refresh([report_date])
+    daily = stored_daily(open_sources(spark, data_dir), warehouse, [report_date])
     statement = DailyReport(daily, report_date).statement()
     return statements.in_statement_order(money_as_double(statement))
 
@@ -45,10 +59,11 @@ def notification_events(
     data_dir: str,
     *,
     report_date: date = REPORT_DATE,
+    basis: Basis = "net",
     warehouse: str | None = None,
 ) -> DataFrame:
     """The content of each worker's daily message."""
-    report = refreshed_report(open_sources(spark, data_dir), report_date, warehouse)
+    report = stored_report(open_sources(spark, data_dir), report_date, warehouse, basis)
     return report.events().selectExpr(*notifications.EVENT_COLUMNS)
 
 
@@ -58,10 +73,11 @@ def event_preview(
     *,
     report_date: date = REPORT_DATE,
     size: int = 3,
+    basis: Basis = "net",
     warehouse: str | None = None,
 ) -> DataFrame:
     """The first few messages as a flat table, for a check before sending."""
-    report = refreshed_report(open_sources(spark, data_dir), report_date, warehouse)
+    report = stored_report(open_sources(spark, data_dir), report_date, warehouse, basis)
     return notifications.event_preview(report.events(), size)
 
 
@@ -71,10 +87,11 @@ def rendered_messages(
     *,
     report_date: date = REPORT_DATE,
     template: str = notifications.DEFAULT_TEMPLATE,
+    basis: Basis = "net",
     warehouse: str | None = None,
 ) -> DataFrame:
     """Each message merged into the e-mail template, with its values made safe for HTML."""
-    report = refreshed_report(open_sources(spark, data_dir), report_date, warehouse)
+    report = stored_report(open_sources(spark, data_dir), report_date, warehouse, basis)
     return notifications.rendered_messages(report.events(), template)
 
 
@@ -85,38 +102,48 @@ def notification_outbox(
     report_date: date = REPORT_DATE,
     event_time: datetime = EVENT_TIME,
     channel: notifications.Channel = notifications.DEFAULT_CHANNEL,
+    basis: Basis = "net",
     warehouse: str | None = None,
 ) -> DataFrame:
     """Write the day's messages to the outbox in the gateway's format, and read them back."""
-    warehouse = output_folder(spark, warehouse)
-    report = refreshed_report(open_sources(spark, data_dir), report_date, warehouse)
-    outbox = Outbox(spark, warehouse, report_date, channel)
+    report = stored_report(open_sources(spark, data_dir), report_date, warehouse, basis)
+    outbox = Outbox(spark, output_folder(spark, warehouse), report_date, channel)
     outbox.write(report.events(), event_time)
     return outbox.read()
 
 
 def notification_delivery(
-    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = REPORT_DATE,
+    basis: Basis = "net",
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Rehearse the day's delivery against the table of gateway replies, with retries."""
-    sources, warehouse = open_sources(spark, data_dir), scratch_folder(spark)
-    events = refreshed_report(sources, report_date, warehouse).events()
-    delivery = Delivery(spark, warehouse, report_date)
+    sources, results_folder = open_sources(spark, data_dir), scratch_folder(spark)
+    events = stored_report(sources, report_date, warehouse, basis).events()
+    delivery = Delivery(spark, results_folder, report_date)
     delivery.run(events, Gateway.rehearsal(sources.gateway_replies), EVENT_TIME, send=True)
-    return delivery.results().drop("event_key", "report_date")
+    return delivery.results().drop("event_key", "body", "report_date")
 
 
 def delivery_resume(
-    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = REPORT_DATE,
+    basis: Basis = "net",
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Rehearse a restart: deliver half of the distinct events, finish, and then run once more."""
-    sources, warehouse = open_sources(spark, data_dir), scratch_folder(spark)
-    events = refreshed_report(sources, report_date, warehouse).events()
+    sources, results_folder = open_sources(spark, data_dir), scratch_folder(spark)
+    events = stored_report(sources, report_date, warehouse, basis).events()
     events = materialize(events.selectExpr(*notifications.EVENT_COLUMNS).distinct())
     gateway = Gateway.rehearsal(sources.gateway_replies)
     half = max(math.ceil(events.count() / 2), 1)
     for limits in ({"wave_size": half, "max_waves": 1}, {}, {}):
-        delivery = Delivery(spark, warehouse, report_date)
+        delivery = Delivery(spark, results_folder, report_date)
         delivery.run(events, gateway, EVENT_TIME, send=True, **limits)
     return delivery.results().select("event_key", "employee_id", "worker_id", "ok", "attempts")
 
@@ -149,3 +176,41 @@ def daily_run_send(
         sources, scratch_folder(spark), now, date_override=date_override, send=True, gateway=gateway
     )
     return counts.select(*_RUN_COUNTS, "successes", "failures", "success_pct")
+
+
+def daily_run_stored(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = REPORT_DATE,
+    basis: Basis = "gross",
+    table_policy: Policy = TARGET_POLICIES["harder"],
+    first_load_end: datetime = FIRST_LOAD_END,
+    stop_after: int = 5,
+) -> DataFrame:
+    """Rehearse a day that is sent from a stored table, stopped, and resumed after late tickets.
+
+    One job builds the table under ``table_policy``. The runs know nothing of those rules, and
+    the first of them stops after about ``stop_after`` messages.
+    """
+    latest, warehouse = open_sources(spark, data_dir), scratch_folder(spark)
+    earlier = latest.before_load(first_load_end)
+    DailyBonusTable(earlier, warehouse, table_policy).rebuild()
+
+    gateway = Gateway.rehearsal(latest.gateway_replies)
+    for sources, limits in ((earlier, {"wave_size": stop_after, "max_waves": 1}), (latest, {})):
+        run_day(
+            sources,
+            warehouse,
+            EVENT_TIME,
+            date_override=report_date.isoformat(),
+            daily_table="stored",
+            basis=basis,
+            merge_copies=True,
+            send=True,
+            gateway=gateway,
+            **limits,
+        )
+    losses = ["lost_fortnight", "absence_loss_text", "lateness_loss_text"]
+    told = ["employee_id", "worker_id", "whole_points", "bonus_text", *losses]
+    return Delivery(spark, warehouse, report_date).as_sent().select(*told, "ok", "attempts")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewtally.analytics import demand, service_levels, workforce
+from crewtally.analytics import demand, service_levels, utilisation, workforce
 from crewtally.queries.common import eligible_bonus_rows, open_sources, output_folder
 from crewtally.sources.table import Table
 
@@ -52,6 +52,12 @@ def staffing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.staffing_gaps(sources.shifts, sources.branch_plan)
 
 
+def shift_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each planned workday was spent on tickets, and its longest idle stretch."""
+    sources = open_sources(spark, data_dir)
+    return utilisation.shift_utilisation(sources.services, sources.shifts)
+
+
 def attendance_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the three definitions of coming late and leaving early agree."""
     sources = open_sources(spark, data_dir)

@@ -4,6 +4,9 @@ WITH mornings AS (
     WHERE start_s > end_s AND NOT EXISTS (
         FROM shifts n WHERE n.worker_id = r.worker_id AND n.shift_date = r.shift_date + 1
     )
+    QUALIFY row_number() OVER (
+        PARTITION BY worker_id, r.shift_date ORDER BY end_s DESC, branch, worker_name
+    ) = 1
 ), extended_shifts AS (
     FROM shifts UNION ALL FROM mornings
 ), covered_services AS (

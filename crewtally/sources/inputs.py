@@ -1,9 +1,12 @@
 """Schema-checked access to the input tables, in a folder or in a catalog."""
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crewtally.functions.dates import wall_clock
 from crewtally.sources.schemas import SCHEMAS, check_schema, ddl
 
 
@@ -44,6 +47,10 @@ class Sources(ABC):
         """Tables registered as ``<database>.<name>``."""
         return _CatalogSources(spark, database)
 
+    def before_load(self, moment: datetime) -> "Sources":
+        """These tables as an earlier run saw them: without the tickets loaded from ``moment`` on."""
+        return _EarlierSources(self, moment)
+
     def read(self, name: str) -> DataFrame:
         """A table's declared columns. Raises ``SchemaError`` if one is missing or mistyped."""
         if name not in self._opened:
@@ -82,3 +89,19 @@ class _CatalogSources(Sources):
         rows = self.spark.readStream.options(**options).table(f"{self.location}.{name}")
         check_schema(name, rows)
         return rows.select(*SCHEMAS[name])
+
+
+class _EarlierSources(Sources):
+    def __init__(self, latest: Sources, moment: datetime):
+        super().__init__(latest.spark, latest.location)
+        self._latest, self._moment = latest, moment
+
+    def read_latest(self, name: str) -> DataFrame:
+        return self._loaded(name, self._latest.read(name))
+
+    def stream(self, name: str, **options: str | int) -> DataFrame:
+        return self._loaded(name, self._latest.stream(name, **options))
+
+    def _loaded(self, name: str, rows: DataFrame) -> DataFrame:
+        in_time = F.col("loaded_at") < wall_clock(self._moment)
+        return rows.where(in_time) if name == "services" else rows

@@ -1,6 +1,7 @@
 """Live views of pay: the day's bonus so far, and the attendance standing that can cost it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
 from crewtally.operators.attendance import (
@@ -43,7 +44,7 @@ class WorkerBonusStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tallies = self.table("tallies", "finish_date")
         tickets = exclude_workers(batch, self.sources.read_latest("excluded_workers"))
-        new = materialize(ticket_tallies(tickets, self.policy))
+        new = materialize(merge_tallies(ticket_tallies(tickets, self.policy)))
         is_all_there_is = not tallies.exists()
         if not tallies.has_batch(batch_id):
             tallies.merge(
@@ -70,17 +71,26 @@ class WorkerBonusStream(StreamJob):
 
 
 class AttendanceStream(StreamJob):
-    """Each worker's workdays, absences and late days per fortnight, as clock records arrive."""
+    """Each worker's workdays, absences and late days per fortnight, as clock records arrive.
+
+    A fortnight's workers are stored in ``shards`` parts, a number that the first write fixes, so a
+    few late records rewrite only their own.
+    """
 
     name = "live_attendance"
-    partition_by = "fortnight"
+    partition_by = "part"
     columns = (*WORKER_FORTNIGHT, *DAY_SETS, "standing")
+    shards = 32
 
     def arrivals(self) -> DataFrame:
         return self.stream("shifts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        shards = self.current.properties().get("shards", self.shards)
+        part = F.expr(f"concat(fortnight, '-', pmod(xxhash64(worker_id), {shards:d}))")
         # Standings hold sets of dates, which do not change when a batch is seen twice.
         self.current.merge(
-            attendance_standing(batch), lambda stored, new: merge_standings(stored.unionByName(new))
+            attendance_standing(batch).withColumn("part", part),
+            lambda stored, new: merge_standings(stored.unionByName(new)).withColumn("part", part),
+            shards=shards,
         )

@@ -49,7 +49,7 @@ class TicketStateStream(StreamJob):
     @property
     def quarantine(self) -> Table:
         """The rejected messages, each with its payload and the reason."""
-        return self.table("quarantine", "reject_reason")
+        return self.table("quarantine", "change_date")
 
     def arrivals(self) -> DataFrame:
         return parse_messages(self.stream("ticket_feed"))

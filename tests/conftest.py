@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from crewtally import build_session
+from crewtally.queries.index import QUERIES
 from crewtally.sources.schemas import ddl
 from tests import samples
+from tests.comparison import assert_same_rows
 from tests.dense import write_dense
 
 
@@ -87,3 +89,14 @@ def dense_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def expect(spark, tmp_path) -> Callable[..., None]:
+    """Check that a ready-made query gives exactly the expected rows over the given tables."""
+
+    def check(query: str, expected: list[tuple], **tables: list[dict]) -> None:
+        folder = samples.write_tables(tmp_path / query, **tables)
+        assert_same_rows(QUERIES[query](spark, folder).collect(), expected)
+
+    return check

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from crewtally.sources.schemas import SCHEMAS, TICKET_TIMES
 
 HOUR = 3600
+PLAN = [{"branch": "North", "planned_staff": 4}]
 
 # Tables whose keys are unique and never null, and so are not roughened.
 _KEYED_TABLES = ("excluded_workers", "ticket_feed", "gateway_replies")
@@ -58,6 +59,11 @@ def ticket(service_id: int | None, day: int = 20, **changes) -> dict:
     }
 
 
+def tickets(count: int, day: int = 20, first_id: int = 0, **changes) -> list[dict]:
+    """That many different tickets of one day. By moto, five earn 40 and each further one 15."""
+    return [ticket(100 * day + first_id + number, day, **changes) for number in range(count)]
+
+
 def shift(day: int = 20, **changes) -> dict:
     """A punctual day shift of worker 1."""
     return {

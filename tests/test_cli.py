@@ -38,6 +38,9 @@ def test_from_rebuild_to_settlement(spark, inputs, warehouse, capsys):
     assert spark.read.json(f"{warehouse}/outbox").first().userIds == ["E1"]
     goals = ["--min-sla-share", "0.9", "--min-recovery-rate", "0"]
     assert "|2025-08-Q2|55.00|55.00|" in output_of("settle", "--fortnight", "2025-08-Q2", *goals)
+    assert "|2025-08|payable|55.00|" in output_of("payroll", "--month", "2025-08")
+    from_stored = output_of("daily-run", "--date", "2025-08-20", "--daily-table", "stored")
+    assert "|2025-08-20|1|0|1|0|" in from_stored
 
     write_tables(Path(inputs), telemetry=[trip(at(20, "11:20"), 130.0)])
     output_of("rebuild", "--incremental")

@@ -118,10 +118,11 @@ def test_catching_up_on_rough_data_gives_the_rows_of_a_full_build(caught_up, rou
     assert_matches_sql(rows, sql.statement("daily_bonus"), rough_dir)
 
 
-def test_catching_up_undoes_a_trial_of_other_rules_and_follows_the_deny_list(caught_up, warehouse):
+def test_other_rules_cannot_be_mixed_in_and_the_deny_list_is_followed(caught_up, warehouse):
     tables = {"services": [ticket(1, day=1), ticket(2)], "shifts": [shift(1), shift()]}
     sources = caught_up(**tables).sources
-    DailyBonusTable(sources, warehouse, Policy(moto_target=1)).refresh([aug(1)])
+    with pytest.raises(ValueError, match="only a rebuild"):
+        DailyBonusTable(sources, warehouse, Policy(moto_target=1)).refresh([aug(1)])
     assert tuples(caught_up(**tables).read(), "gross_bonus") == [(0,), (0,)]
     assert caught_up(**tables, excluded_workers=[{"worker_id": 1}]).read().isEmpty()
 

@@ -210,7 +210,7 @@ def test_a_daily_run_can_retry_the_messages_that_failed(one_worker, inbox, wareh
 
 
 def test_a_daily_run_is_dry_by_default(one_worker, inbox, warehouse):
-    counts = run_day(one_worker, warehouse, NOW, gateway=inbox.gateway, full_rebuild=False)
+    counts = run_day(one_worker, warehouse, NOW, gateway=inbox.gateway, daily_table="refresh")
     assert tuples(counts) == [(aug(20), 1, 1, 1, 0, 0, 0, None)]
     assert inbox.calls() == []
 

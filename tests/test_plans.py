@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from crewtally import Sources
 from crewtally.analytics.earnings import branch_leaderboard
 from crewtally.analytics.pay_errors import unrostered_tickets
+from crewtally.operators import daily as daily_module
 from crewtally.operators.attendance import attendance_incidents
 from crewtally.operators.daily import daily_bonus
 from crewtally.operators.feed import accepted_changes, latest_changes, parse_messages
@@ -21,6 +23,7 @@ from crewtally.operators.worker_days import (
     place_on_roster,
     ticket_tallies,
     total_worker_days,
+    worker_day_durations,
 )
 from crewtally.queries.common import bonus_rows
 from crewtally.queries.defaults import GOALS
@@ -41,13 +44,19 @@ def sources(spark, data_dir, configure):
     return Sources.in_folder(spark, data_dir / "sf0.01")
 
 
+@pytest.fixture
+def whole_plan(monkeypatch):
+    """Leave the daily build's stored step in its plan, so that every scan can be seen."""
+    monkeypatch.setattr(daily_module, "materialize", lambda rows: rows)
+
+
 def daily_rows(sources, days=None):
     return daily_bonus(
         sources.services, sources.shifts, sources.telemetry, sources.excluded_workers, days=days
     )
 
 
-def test_from_tickets_to_events_nothing_is_broadcast_gathered_or_run_in_python(sources):
+def test_from_tickets_to_events_nothing_is_broadcast_gathered_or_run_in_python(sources, whole_plan):
     daily = daily_rows(sources)
     ledger = penalty_ledger(
         eligible_bonus(daily, sources.branch_plan), attendance_incidents(sources.shifts)
@@ -58,11 +67,44 @@ def test_from_tickets_to_events_nothing_is_broadcast_gathered_or_run_in_python(s
     assert not re.search(r"hashpartitioning\(worker_id#\d+L, \d+\)", plan)
 
 
-def test_building_one_date_pushes_its_range_into_every_scan_of_tickets_and_trips(sources):
+def test_building_one_date_pushes_dates_into_every_scan(sources, whole_plan):
     plan = plan_of(daily_rows(sources, [aug(20)]))
     scans = re.findall(r"(services|telemetry)\.parquet.*PushedFilters: (.*)", plan)
     assert {name for name, _ in scans} == {"services", "telemetry"}
     assert all(re.search(r"GreaterThanOrEqual\(\w+_at,2025-08-20", pushed) for _, pushed in scans)
+    rosters = re.findall(r"shifts\.parquet.*PushedFilters: (.*)", plan)
+    assert rosters
+    assert all(re.search(r"(In|EqualTo)\(shift_date", pushed) for pushed in rosters)
+
+
+def test_a_full_build_scans_tickets_and_roster_twice(sources, monkeypatch):
+    plans, materialize = [], daily_module.materialize
+    monkeypatch.setattr(
+        daily_module, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
+    plans.append(plan_of(daily_rows(sources)))
+    scans = Counter(re.findall(r"FileScan.*/(\w+)\.parquet", "\n".join(plans)))
+    assert scans == {"services": 2, "shifts": 2, "telemetry": 1, "excluded_workers": 1}
+
+
+def test_ticket_ids_pass_through_one_shuffle_and_durations_need_none(sources):
+    shuffles = re.findall(r"hashpartitioning\((.*)", plan_of(bonus_rows(sources)))
+    assert sum(bool(re.search(r"\b(service_)?id#", keys)) for keys in shuffles) == 1
+    assert "service_id" not in plan_of(worker_day_durations(sources.services, sources.shifts))
+
+
+def test_only_finished_rows_of_a_login_with_many_names_meet_by_worker_and_date(table):
+    kinds = [(day, vehicle) for day in range(1, 21) for vehicle in ("MOTO", "CARRO", None)]
+    late = [ticket(day, day, vehicle=v, completed_at=at(20, "12:00")) for day, v in kinds]
+    roster = [shift(day, worker_name=f"contractor {n}") for day in range(1, 21) for n in range(100)]
+    tallies, shifts = ticket_tallies(table("services", *late)), table("shifts", *roster)
+    totals = total_worker_days(place_on_roster(tallies, collapse_roster(shifts)))
+    assert [(row.points, row.vehicle) for row in totals.collect()] == [(60, "CARRO")] * 100
+
+    by_worker_day = r"Exchange hashpartitioning\(worker_id#\d+L, business_date#\d+, \d+\).*\n(.*)"
+    inputs = re.findall(by_worker_day, plan_of(totals))
+    assert inputs
+    assert all(re.search(r"HashAggregate\(keys=\[business_date.*worker_id#\d+L\]", i) for i in inputs)
 
 
 def test_a_busy_login_is_summed_before_it_meets_its_many_roster_rows(spark, table):
@@ -79,7 +121,8 @@ def test_ids_loaded_again_with_another_finish_are_summed_too_and_still_count_onc
     services = table("services", *loads).withColumn("service_id", ids)
     shifts = table("shifts", *[shift(worker_name=f"contractor {n}") for n in range(50)])
     placed = place_on_roster(ticket_tallies(services), collapse_roster(shifts))
-    assert placed.count() == 2 * 50
+    # Each of the two slots has one row for its points and one for the marks of all its ids.
+    assert placed.count() == 2 * 2 * 50
     assert tuples(total_worker_days(placed), "points", "swaps") == [(40_000, 20_000)] * 50
 
 
