@@ -72,12 +72,9 @@ def night_spillover_backpay(
     """
     nights = dated_shifts(shifts).where(is_night_shift())
     order = [F.desc("end_s"), F.asc_nulls_last("branch"), F.asc_nulls_last("worker_name")]
-    mornings = (
-        nights.withColumn("nth", F.row_number().over(Window.partitionBy(*ROSTER_DAY).orderBy(order)))
-        .where("nth = 1")
-        .drop("nth")
-        .withColumn("shift_date", F.date_add("shift_date", 1))
-    )
+    nth = F.row_number().over(Window.partitionBy(*ROSTER_DAY).orderBy(order))
+    longest = nights.withColumn("nth", nth).where("nth = 1").drop("nth")
+    mornings = longest.withColumn("shift_date", F.date_add("shift_date", 1))
     rostered_days = shifts.select(*ROSTER_DAY).distinct()
     extended = shifts.unionByName(lookup(mornings, rostered_days, ROSTER_DAY, "anti"))
     tickets = lookup(services, nights.select("worker_id").distinct(), ["worker_id"], "semi")

@@ -62,7 +62,7 @@ def _duties(shifts: DataFrame) -> DataFrame:
 
 
 def _moments(services: DataFrame, duties: DataFrame) -> DataFrame:
-    """Each second ``at`` which a ticket or a duty's end falls, and how long earlier tickets last."""
+    """Each second ``at`` which a ticket starts or a duty ends, and when earlier tickets end."""
     times = named(at=_second(F.col("dispatched_at")), until=_second(F.col("completed_at")))
     tickets = services.select("worker_id", *times).where("worker_id IS NOT NULL AND at < until")
     moments = (

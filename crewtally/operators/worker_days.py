@@ -1,9 +1,9 @@
 """From tickets to each worker's totals and bonus for a business day.
 
 The result equals grouping :func:`~crewtally.operators.tickets.scored_tickets`, but tickets are
-summed into a few *slots* per worker and day before they meet the roster, and ticket ids pass through
-one shuffle only. What the roster then multiplies is spread by bonus key, so that a shared login
-with many names is totalled in many tasks. Only finished bonus rows meet by worker and date.
+summed into a few *slots* per worker and day before they meet the roster, and ticket ids pass
+through one shuffle only. What the roster then multiplies is spread by bonus key, so that a shared
+login with many names is totalled in many tasks. Only finished bonus rows meet by worker and date.
 """
 
 from collections.abc import Sequence

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewtally.functions.columns import flag, named
+from crewtally.functions.columns import flag, holds, named
 from crewtally.operators.attendance import dated_shifts
 from crewtally.sources.scratch import materialize
 from crewtally.sources.table import Table
@@ -32,7 +32,7 @@ class BranchHistory:
             self.table.replace(self._stored_form(new))
             return
         new = materialize(new)
-        # A date can change the spell that it falls in, the one that ends just before, and later ones.
+        # A date can change its own spell, the one that ends just before it, and later ones.
         reach = new.groupBy("worker_id").agg(*named(since="date_sub(min(dates[0]), 1)"))
         month = reach.selectExpr("date_format(min(since), 'yyyy-MM')").first()[0]
         if month is None:
@@ -40,7 +40,7 @@ class BranchHistory:
 
         def stored(parts: set[str]) -> DataFrame:
             rows = self.table.read(parts).join(reach, "worker_id", "left")
-            return rows.withColumn("reopened", F.expr("(coalesce(valid_to, since) >= since) IS TRUE"))
+            return rows.withColumn("reopened", holds(F.expr("coalesce(valid_to, since) >= since")))
 
         # The names of open parts sort after those of all closed ones.
         recent = {part for part in self.table.partitions() if part >= f"closed-{month}"}

@@ -48,7 +48,7 @@ class Sources(ABC):
         return _CatalogSources(spark, database)
 
     def before_load(self, moment: datetime) -> "Sources":
-        """These tables as an earlier run saw them: without the tickets loaded from ``moment`` on."""
+        """These tables as an earlier run saw them: without tickets loaded from ``moment`` on."""
         return _EarlierSources(self, moment)
 
     def read(self, name: str) -> DataFrame:

@@ -197,7 +197,7 @@ def test_the_cost_rollup_counts_workers_anew_at_each_level(expect):
 
 
 def test_the_stated_speed_rule_is_stricter_than_the_applied_one(expect):
-    speeds = [(16, 96.0), (16, 96.0), (17, 95.9), (18, 90.0), (19, 130.0), (20, math.nan), (20, None)]
+    speeds = [(16, 96.0), (17, 95.9), (18, 90.0), (19, 130.0), (20, math.nan), (20, None)] * 2
     expect(
         "speed_rule_gap",
         [(Q2, "CARRO", 3, 1, 2, 100.0, 200.0), (Q2, "MOTO", 2, 0, 1, 0.0, 40.0)],

@@ -36,7 +36,8 @@ def test_pay_is_exported_only_with_exactly_one_payee(spark, table, payouts, ware
 def test_closing_a_month_again_after_a_stop_replaces_it_alone(spark, table, payouts, warehouse):
     payroll = Payroll(spark, warehouse)
     payroll.close(payouts((1, "2025-07-Q1", "40"), (1, "2025-08-Q1", "40")), table("employees"))
-    again = payouts((1, "2025-07-Q1", "99"), (1, "2025-08-Q1", "55")), table("employees", employee())
+    staff = table("employees", employee())
+    again = payouts((1, "2025-07-Q1", "99"), (1, "2025-08-Q1", "55")), staff
     with stop_at(Table, "replace", call=2), pytest.raises(Stop):
         payroll.close(*again, ["2025-08"])
     payroll.close(*again, ["2025-08"])
@@ -44,7 +45,7 @@ def test_closing_a_month_again_after_a_stop_replaces_it_alone(spark, table, payo
     assert tuples(payroll.read(), "month", "amount", "status") == expected
 
 
-def test_a_month_that_does_not_add_up_is_not_published(spark, table, payouts, warehouse, monkeypatch):
+def test_an_unbalanced_month_is_not_published(spark, table, payouts, warehouse, monkeypatch):
     monthly_pay = payroll_module.monthly_pay
     monkeypatch.setattr(payroll_module, "monthly_pay", lambda *given: monthly_pay(*given).limit(0))
     payroll = Payroll(spark, warehouse)

@@ -104,7 +104,8 @@ def test_only_finished_rows_of_a_login_with_many_names_meet_by_worker_and_date(t
     by_worker_day = r"Exchange hashpartitioning\(worker_id#\d+L, business_date#\d+, \d+\).*\n(.*)"
     inputs = re.findall(by_worker_day, plan_of(totals))
     assert inputs
-    assert all(re.search(r"HashAggregate\(keys=\[business_date.*worker_id#\d+L\]", i) for i in inputs)
+    by_bonus_key = re.compile(r"HashAggregate\(keys=\[business_date.*worker_id#\d+L\]")
+    assert all(map(by_bonus_key.search, inputs))
 
 
 def test_a_busy_login_is_summed_before_it_meets_its_many_roster_rows(spark, table):

@@ -21,7 +21,11 @@ def test_drivers_without_an_approved_licence(expect):
     noon = at(20, "12:00")
     expect(
         "unapproved_drivers",
-        [("E2", 2, "pending", 1, noon), ("E3", 3, "refused", 1, noon), ("E4", 4, "not_sent", 2, noon)],
+        [
+            ("E2", 2, "pending", 1, noon),
+            ("E3", 3, "refused", 1, noon),
+            ("E4", 4, "not_sent", 2, noon),
+        ],
         employees=[employee(f"E{n}", worker_key=str(n)) for n in range(1, 6)] * 2,
         submissions=[{"employee_id": f"E{n}", "status": s} for n, s in [*statuses, (4, None)]],
         telemetry=[

@@ -11,7 +11,7 @@ from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.queries.index import QUERIES
 from crewtally.sources.table import MissingTableError
 from tests.comparison import tuples
-from tests.samples import PLAN, at, employee, shift, tickets, trip, write_tables
+from tests.samples import PLAN, at, employee, shift, ticket, tickets, trip, write_tables
 from tests.test_delivery import Inbox
 
 NOW = datetime(2025, 8, 22, 12, tzinfo=UTC)
@@ -97,7 +97,7 @@ def test_the_rehearsal_sends_stored_pay_with_gross_losses_once_per_distinct_even
     expect(
         "daily_run_stored",
         [("E1", 1, 8, "137.50", False, "0.00", "137.50", True, 2)],
-        services=[*tickets(8, vehicle="CARRO"), *tickets(2, first_id=50, loaded_at=at(22, "00:00"))],
+        services=[*tickets(8, vehicle="CARRO"), ticket(1, loaded_at=at(22, "00:00"))],
         shifts=[shift(login_status="Atrasado")],
         telemetry=[trip(at(20, "11:20"), 100.0)],
         employees=[employee()] * 2,
