@@ -41,7 +41,7 @@ class Entry(NamedTuple):
 
 
 def spoken_words(texts: pa.Array) -> tuple[Words, list[str], np.ndarray]:
-    """The texts' words, the distinct ones as they would be read out, and each word's place there."""
+    """The texts' words, the distinct ones as they would be read out, and each word's code."""
     words = Words.plain(pc.replace_substring_regex(texts, "[“”„«»]", '"'), keep="*@$")
     distinct, codes = words.distinct()
     spoken = [w if w.isalpha() else w.strip("*").translate(_LOOK_ALIKES) for w in distinct]

@@ -122,7 +122,7 @@ def _compare_neighbours(nodes: DataFrame, search: "_Search") -> DataFrame:
 def _sorted_places(nodes: DataFrame, search: "_Search") -> DataFrame:
     """Each node's ``rank`` and ``block`` in each pass, and its ``piece`` if it is in a crowd."""
     project = batch_udf(search.project, "keys array<long>, fingerprint array<long>")
-    hashed = materialize_as_table(nodes.select("node", *_SPACE, project("embedding").alias("signs")))
+    hashed = materialize_as_table(nodes.select("node", *_SPACE, *named(signs=project("embedding"))))
     keyed = hashed.selectExpr(
         "node", *_SPACE, "signs.fingerprint", "posexplode(signs.keys) AS (pass, key)"
     ).withColumn("prefix", F.shiftright("key", _KEY_BITS - search.prefix_bits))

@@ -97,7 +97,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words, those in 13-word passages of earlier ones, and a digest of the rest."""
+    """Each document's words, those in an earlier one's 13-word passages, and the rest's digest."""
     cut = dedup_substrings(read_table(spark, data_dir, "documents"), window=13)
     kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", _sha256(kept_words, "kept_sha256"))

@@ -72,6 +72,7 @@ def test_odd_rows(documents, benchmark_of):
     docs = [*enumerate(ODD_TEXTS), (None, text), (10, text), (10, text), (10, "clean")]
     items = benchmark_of([(0, text), (0, text), (None, text), (1, None), (2, ""), (3, "one")])
     clean = [(doc_id, False, 0, 0.0) for doc_id in [*range(len(ODD_TEXTS)), None]]
-    assert_same_rows(contamination(documents(docs), items).collect(), clean + [(10, True, 2, 1.0)] * 3)
+    found = contamination(documents(docs), items).collect()
+    assert_same_rows(found, clean + [(10, True, 2, 1.0)] * 3)
     assert contamination(documents([]), items).collect() == []
     assert tuples(contamination(documents([(1, text)]), benchmark_of([]))) == [(1, False, 0, 0.0)]

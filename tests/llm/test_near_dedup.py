@@ -20,8 +20,8 @@ def shingles(text, width):
 
 
 def components(sets, threshold):
-    pairs = combinations([key for key, members in sets.items() if members], 2)
-    links = [p for p in pairs if len(sets[p[0]] & sets[p[1]]) >= threshold * len(sets[p[0]] | sets[p[1]])]
+    pairs = combinations(sets.items(), 2)
+    links = [(m, n) for (m, a), (n, b) in pairs if a and len(a & b) >= threshold * len(a | b)]
     return smallest_reachable(sets, links)
 
 
@@ -87,7 +87,8 @@ def test_estimates_and_band_collisions_follow_the_similarity(length):
         return hyperminhash.sketches(pa.array(texts), 1).field("registers")
 
     left, right = registers(0), registers(length // 10)
-    assert hyperminhash.estimated_similarity(left, right)[0].mean() == pytest.approx(9 / 11, abs=0.02)
+    estimates, _ = hyperminhash.estimated_similarity(left, right)
+    assert estimates.mean() == pytest.approx(9 / 11, abs=0.02)
     assert abs(hyperminhash.estimated_similarity(left, registers(length))[0].mean()) < 0.001
     keys = [hyperminhash.band_keys(side, 4).values.to_numpy() for side in (left, right)]
     assert np.mean(keys[0] == keys[1]) == pytest.approx((9 / 11) ** 4, abs=0.05)

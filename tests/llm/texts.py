@@ -21,8 +21,8 @@ ODD_TEXTS = [
 
 def prose(seed: int, count: int) -> list[str]:
     """Random words that no other seed shares a passage with."""
-    chance = random.Random(seed)
-    return ["".join(chance.choices("abdeghknprsuvwé", k=chance.randint(3, 11))) for _ in range(count)]
+    chance, letters = random.Random(seed), "abdeghknprsuvwé"
+    return ["".join(chance.choices(letters, k=chance.randint(3, 11))) for _ in range(count)]
 
 
 def edited(words: list[str], places: Iterable[int], mark: object) -> str:
