@@ -92,24 +92,25 @@ def _tiles(rows: DataFrame) -> DataFrame:
     weight = F.sum(F.col("size") + _DOCUMENT_WEIGHT).alias("weight")
     side = F.when(F.col("weight") > BLOCK_WEIGHT, F.col("component"))
     components = rows.groupBy("group", "component").agg(weight).withColumn("side", side)
-    parts = F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("parts")
-    sides = lookup(components, components.groupBy("group", "side").agg(parts), ["group", "side"])
-    placed = materialize_as_table(
-        lookup(rows, sides, ["group", "component"], "inner").selectExpr(
-            "group", "component", "shingles", "struct(side, pmod(xxhash64(doc_id), parts)) AS block"
-        )
+    sides = components.groupBy("group", "side").agg(
+        *named(parts=F.ceil(F.sum("weight") / BLOCK_WEIGHT), is_mixed="count(*) > 1")
     )
-
-    blocks = placed.groupBy("group", "block").agg(*named(low="min(component)", top="max(component)"))
-    tiles = (
-        blocks.alias("a")
-        .join(blocks.alias("b"), "group")
-        .where("a.block <= b.block AND least(a.low, b.low) < greatest(a.top, b.top)")
-        .selectExpr("group", "a.block AS left", "b.block AS right")
-        .withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    layout = materialize_as_table(lookup(components, sides, ["group", "side"], "inner"))
+    opposite = layout.selectExpr("group", "side AS other_side", "parts AS other_parts").distinct()
+
+    own = "struct(side, pmod(xxhash64(doc_id), parts) AS part)"
+    other = "struct(other_side AS side, other_part AS part)"
+    tile = named(
+        left=f"least({own}, {other})",
+        right=f"greatest({own}, {other})",
+        is_left=f"{own} <= {other}",
+        is_right=f"{own} >= {other}",
     )
-    return lookup(placed, tiles, ["group", "block"], "inner").withColumns(
-        {"is_left": F.expr("block = left"), "is_right": F.expr("block = right")}
+    return (
+        lookup(lookup(rows, layout, ["group", "component"], "inner"), opposite, ["group"], "inner")
+        .where("is_mixed OR NOT side <=> other_side")
+        .withColumn("other_part", F.expr("explode(sequence(0L, other_parts - 1))"))
+        .select("group", "component", "shingles", *tile)
     )
 
 
@@ -119,15 +120,14 @@ def _compare(tile: pa.Table, threshold: Fraction) -> pa.Table:
     sets = tile["shingles"].to_numpy()
     sizes = np.array(list(map(len, sets)))
     lefts, rights = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    listed = np.concatenate(sets[rights])
+    listed = tile["shingles"].take(rights).combine_chunks().flatten().to_numpy()
     order = np.argsort(listed)
     listed, holders = listed[order], np.repeat(rights, sizes[rights])[order]
 
-    partners = []
+    linked = np.zeros((len(names), len(names)), bool)
     for row in lefts:
         begins, ends = (np.searchsorted(listed, sets[row], side) for side in ("left", "right"))
         common = np.bincount(holders[ranges(begins, ends - begins)], minlength=len(tile))
-        partners.append(components[_is_link(common, sizes[row] + sizes, threshold)])
-    own = np.repeat(components[lefts], list(map(len, partners)))
-    roots = names[smallest_connected(len(names), own, np.concatenate(partners))]
+        linked[components[row], components[_is_link(common, sizes[row] + sizes, threshold)]] = True
+    roots = names[smallest_connected(len(names), *np.nonzero(linked))]
     return pa.table({"node": names[names != roots], "other": roots[names != roots]})
