@@ -6,6 +6,7 @@ without an id are filtered for toxicity and encoded, but compared with nothing;
 and text are one document and stay or go together. An empty table stays empty.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from crewtally.llm.decontamination import without_leaks
 from crewtally.llm.line_dedup import without_repeated_lines
 from crewtally.llm.near_dedup import without_near_duplicates
 from crewtally.llm.queries import read_table, tokenized, toxicity_model
+from crewtally.session import build_session
 from crewtally.sources.scratch import materialize_as_table
 
 
@@ -61,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of documents, labels and benchmark, as <name>.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
