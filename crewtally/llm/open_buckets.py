@@ -10,6 +10,7 @@ What is still apart is compared block against block. Those *tiles* have a bounde
 the cluster, and return only the links that join two components.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -25,6 +26,7 @@ from crewtally.sources.scratch import materialize_as_table
 BLOCK_WEIGHT = 1 << 18
 # A document weighs its shingles and this much more, which bounds the documents of a block too.
 _DOCUMENT_WEIGHT = 256
+_FINER_CUTS = 10
 
 
 def open_groups(members: DataFrame) -> DataFrame:
@@ -92,9 +94,11 @@ def _tiles(rows: DataFrame) -> DataFrame:
     weight = F.sum(F.col("size") + _DOCUMENT_WEIGHT).alias("weight")
     side = F.when(F.col("weight") > BLOCK_WEIGHT, F.col("component"))
     components = rows.groupBy("group", "component").agg(weight).withColumn("side", side)
-    sides = components.groupBy("group", "side").agg(
-        *named(parts=F.ceil(F.sum("weight") / BLOCK_WEIGHT), is_mixed="count(*) > 1")
-    )
+    # A side of a few blocks is cut finer, into up to about one tile per shuffle partition.
+    finest = math.isqrt(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = F.sum("weight") / BLOCK_WEIGHT
+    parts = F.ceil(F.greatest(blocks, F.least(blocks * _FINER_CUTS, F.lit(finest))))
+    sides = components.groupBy("group", "side").agg(*named(parts=parts, is_mixed="count(*) > 1"))
     layout = materialize_as_table(lookup(components, sides, ["group", "side"], "inner"))
     opposite = layout.selectExpr("group", "side AS other_side", "parts AS other_parts").distinct()
 
