@@ -22,7 +22,7 @@ from crewtally.llm.support.arrays import bounds_of, changes, list_array, ranges
 from crewtally.llm.support.batches import document_text
 from crewtally.llm.support.words import Words, window_hashes
 
-# A block's first question also carries its candidates as a bitmap, and the answer brings it back.
+# One of a block's questions also carries its candidates as a bitmap, and the answer brings it back.
 _QUESTIONS = "block long, bucket long, candidates binary, fingerprints binary, first_ids binary"
 _ANSWERS = "block long, bucket long, candidates binary, bits binary"
 _RESULT = """doc_id long, text string, n_words long, n_removed long,
@@ -119,14 +119,15 @@ class _Windows:
         """Early levels only sift, so 32 bits do. The last has 64, besides those of its bucket."""
         level, rows = self._level, len(self._buckets)
         hashes = window_hashes(self._block.hashes, level.length, seed=2)[self._starts[self._firsts]]
-        bitmap = np.packbits(self._candidates).tobytes()
+        number, bitmap = self._block.rows["block"][0], np.packbits(self._candidates).tobytes()
+        carried = [bitmap if row == number.as_py() % rows else None for row in range(rows)]
         first_ids = self._packed(self._id_range()[0]) if level.is_last else [None] * rows
         fingerprints = self._packed(hashes if level.is_last else hashes.astype(np.uint32))
         return pa.table(
             {
-                "block": pa.repeat(self._block.rows["block"][0], rows),
+                "block": pa.repeat(number, rows),
                 "bucket": self._buckets,
-                "candidates": pa.array([bitmap, *[None] * rows][:rows], pa.binary()),
+                "candidates": pa.array(carried, pa.binary()),
                 "fingerprints": pa.array(fingerprints, pa.binary()),
                 "first_ids": pa.array(first_ids, pa.binary()),
             }
