@@ -32,10 +32,13 @@ MAX_HARMLESS = 200_000
 
 # Equal words are looked up once per piece, so larger pieces than usual pay off.
 _PIECE_SIZE = 4 << 20
-# A word stands for itself and for each of its stems of 4 to 10 letters.
-_FORMS = """inline(transform(
-    filter(sequence(3, 10), n -> n = 3 OR n < length(word)),
-    n -> struct(if(n = 3, word, left(word, n)) AS text, n > 3 AS is_stem)
+# A word stands for itself and for each of its stems of 3 to 10 letters.
+_FORMS = """inline(array_append(
+    transform(
+        filter(sequence(3, 10), n -> n < length(word)),
+        n -> struct(left(word, n) AS text, true AS is_stem)
+    ),
+    struct(word AS text, false AS is_stem)
 ))"""
 # A use in a clean text cancels this many in toxic ones. A candidate must have some left after that.
 _CLEAN_USE_COST, _MIN_STRENGTH = 3, 3
@@ -139,14 +142,14 @@ def _learned_terms(uses: DataFrame, counts: DataFrame) -> dict[Term, tuple[int,
     that always stands beside a far stronger one collects too little.
     """
     forms = counts.selectExpr("abusive", "clean", _FORMS).groupBy("text", "is_stem")
-    strength = F.col("abusive") - _CLEAN_USE_COST * F.col("clean")
-    candidates = forms.agg(*summed("abusive", "clean")).withColumn("strength", strength)
+    # A stem must hold up without its commonest word, which is a candidate in its own right.
+    support = F.sum("abusive") - F.when(F.col("is_stem"), F.max("abusive")).otherwise(0)
+    strength = (support - _CLEAN_USE_COST * F.sum("clean")).alias("strength")
+    candidates = forms.agg(*summed("abusive", "clean"), strength)
     candidates = candidates.where(F.col("strength") >= _MIN_STRENGTH)
     offered = uses.where("toxic = 1").selectExpr("example", "word", _FORMS)
-    # A stem must be clearly stronger than the word itself, and of equal stems the longest wins.
-    best_form = """max(struct(
-        strength * if(is_stem, 0.8D, 1D) AS strength, text, is_stem, abusive, clean
-    ))"""
+    # Of a word's equally strong forms, the longest wins.
+    best_form = "max(struct(strength, text, is_stem, abusive, clean))"
     chosen = (
         lookup(offered, candidates, ["text", "is_stem"], "inner")
         .groupBy("example", "word")
