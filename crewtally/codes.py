@@ -40,3 +40,7 @@ PENDING = "pending"
 APPROVED = "approved"
 REJECTED = "rejected"
 REVIEW_STATUSES = (PENDING, APPROVED, REJECTED)
+
+# The findings that decide a spot check for padded tickets.
+CONFIRMED = "confirmed"
+CLEARED = "cleared"

@@ -3,14 +3,14 @@
 A high score is a reason to look at someone's tickets, not a finding against them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally import codes
 from crewtally.functions.columns import named
 from crewtally.functions.dates import minutes_between
 from crewtally.functions.pay import is_car, target_margin
-from crewtally.functions.tickets import is_countable, is_done, is_recovery
+from crewtally.functions.tickets import is_countable, is_done
 from crewtally.operators.daily import with_speed_flags
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.skewsafe.running import running_sum
@@ -25,7 +25,7 @@ _NORMAL_IQR = 1.349
 def bonus_gaming_suspects(
     bonus: DataFrame, services: DataFrame, telemetry: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Rank every worker with bonus rows by how far six rates exceed those of their peers.
+    """Rank every worker with bonus rows by how far seven rates exceed those of their peers.
 
     Peers mostly use the same vehicle. Each rate becomes a number of standard deviations above the
     peers' median, allowing for chance where it rests on few cases. ``score`` is the length of the
@@ -67,15 +67,45 @@ def bonus_gaming_suspects(
     return ranked.select("rank", *scored.columns).orderBy("rank")
 
 
+def suspect_hit_rates(ranking: DataFrame, conduct_reviews: DataFrame, bands: int = 10) -> DataFrame:
+    """How often spot checks confirmed padding in each of ``bands`` equal parts of the ranking.
+
+    A worker is ``decided`` if any check confirmed or cleared them, in any letter case, and one
+    confirmation outweighs any number of clearances. ``lift`` compares a band's ``hit_rate`` with
+    that of all decided workers, and ``found_so_far`` is the share of all confirmed workers that
+    an investigation down to this band would reach.
+    """
+    finding = F.lower("finding")
+    verdicts = (
+        conduct_reviews.where(finding.isin(codes.CONFIRMED, codes.CLEARED))
+        .groupBy("worker_id")
+        .agg(F.bool_or(finding == codes.CONFIRMED).alias("padded"))
+    )
+    band = F.expr(f"int((rank - 1) * {bands:d} DIV {max(ranking.count(), 1)} + 1)")
+    counts = named(workers="count(*)", decided="count(padded)", confirmed="count_if(padded)")
+    # The windows see one row per band.
+    everyone, so_far = Window.partitionBy(), Window.orderBy("band")
+    all_confirmed = F.sum("confirmed").over(everyone)
+    hit_rate = F.try_divide("confirmed", "decided")
+    rates = {
+        "hit_rate": hit_rate,
+        "lift": F.try_divide(hit_rate * F.sum("decided").over(everyone), all_confirmed),
+        "found_so_far": F.try_divide(F.sum("confirmed").over(so_far), all_confirmed),
+    }
+    checked = ranking.join(verdicts, "worker_id", "left")
+    return checked.groupBy(band.alias("band")).agg(*counts).withColumns(rates).orderBy("band")
+
+
 def _ticket_signals() -> dict[str, Column]:
-    cancelled = is_recovery(codes.CANCELLED)
+    cancelled, group = F.col("status") == codes.CANCELLED, F.col("service_group")
     effortless = F.col("arrived_at").isNull() | (
         minutes_between("opened_at", "completed_at") < QUICK_CANCEL_MINUTES
     )
     on_site = minutes_between("arrived_at", "completed_at")
     return {
-        # A cancelled recovery earns a car two points.
-        "cancelled_recovery": _rate(cancelled, among=F.lit(True)),
+        # A cancelled ticket earns its point like any other, and a recovery earns a car two.
+        "cancelled_support": _rate(cancelled, among=group == codes.SUPPORT),
+        "cancelled_recovery": _rate(cancelled, among=group == codes.RECOVERY),
         "quick_cancel": _rate(cancelled & effortless, among=F.lit(True)),
         "short_visit": _rate(on_site < SHORT_VISIT_MINUTES, among=is_done() & (on_site >= 0)),
     }

@@ -82,3 +82,9 @@ def bonus_gaming_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(
         suspects.bonus_gaming_suspects(bonus_rows(sources), sources.services, sources.telemetry)
     )
+
+
+def suspect_hit_rates(spark: SparkSession, data_dir: str, *, bands: int = 10) -> DataFrame:
+    """How often spot checks confirmed padding in each tenth of the ranking of suspects."""
+    reviews = open_sources(spark, data_dir).conduct_reviews
+    return suspects.suspect_hit_rates(bonus_gaming_suspects(spark, data_dir), reviews, bands)

@@ -29,6 +29,7 @@ class Sources(ABC):
     excluded_workers = _input_table("excluded_workers")
     tool_losses = _input_table("tool_losses")
     submissions = _input_table("submissions")
+    conduct_reviews = _input_table("conduct_reviews")
     ticket_feed = _input_table("ticket_feed")
     gateway_replies = _input_table("gateway_replies")
 

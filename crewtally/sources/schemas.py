@@ -59,6 +59,8 @@ SCHEMAS = {
     "tool_losses": {"worker_id": "bigint", "loss_date": "date", "amount": "decimal(18,2)"},
     # Licence documents asked of staff; the status is null until one is sent.
     "submissions": {"employee_id": "string", "branch": "string", "status": "string"},
+    # Spot checks for padded tickets; the finding is null while a check is open.
+    "conduct_reviews": {"review_id": "bigint", "worker_id": "bigint", "finding": "string"},
     # Change messages, each with a whole ticket as JSON. ``feed_seq`` is unique.
     "ticket_feed": {
         "feed_seq": "bigint",

@@ -192,3 +192,22 @@ def test_a_worker_who_pads_days_with_quick_cancellations_ranks_first(table):
     assert (first.worker_id, first.quick_cancel_rate, first.padded_target_rate) == (17, 0.2, 1.0)
     assert first.score > 3 * second.score
     assert [row["rank"] for row in others] == list(range(3, 31))
+
+
+def test_hit_rates_count_each_decided_worker_once(spark, table):
+    findings = [(1, "CONFIRMED"), (1, "confirmed"), (2, "cleared"), (2, "confirmed")]
+    findings += [(3, "cleared"), (4, "confirmed"), (5, "inconclusive"), (6, None), (None, None)]
+    reviews = table("conduct_reviews", *({"worker_id": w, "finding": f} for w, f in findings))
+    ranking = spark.range(1, 7).selectExpr("id AS rank", "id AS worker_id")
+    assert_same_rows(
+        suspects.suspect_hit_rates(ranking, reviews, bands=3).collect(),
+        [
+            (1, 2, 2, 2, 1.0, 4 / 3, 2 / 3),
+            (2, 2, 2, 1, 0.5, 2 / 3, 1.0),
+            (3, 2, 0, 0, None, None, 1.0),
+        ],
+    )
+
+
+def test_spot_checks_confirm_the_top_of_the_ranking_far_more_often(spark, data_dir):
+    assert modelling.suspect_hit_rates(spark, str(data_dir / "sf0.1")).first().lift > 2
