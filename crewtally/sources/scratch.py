@@ -41,6 +41,14 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Let Spark drop the shuffles and broadcasts of a loop's finished passes now.
+
+    It does so only once the JVM has collected their handles, which may otherwise take half an hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def _local_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
