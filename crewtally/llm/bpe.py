@@ -15,13 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from crewtally.llm.support.arrays import bounds_of, changes, list_array
-from crewtally.llm.support.batches import batch_udf, document_text
+from crewtally.llm.support.batches import batch_udf, document_text, flat_map_texts
 from crewtally.llm.support.pretokenizer import Pretokenizer, chunks_of
 from crewtally.llm.support.tokenizer_files import BYTE_CHARACTERS, read_tokenizer, token_bytes
 from crewtally.llm.support.words import text_bytes
 
-# Equal words are encoded once per piece, so larger pieces than usual pay off.
-_PIECE_SIZE = 4 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 _ABSORBED = -1
 
@@ -33,8 +31,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     padding. A null or empty text has none. Rows are encoded one by one, whatever their ids.
     """
     encoder = Encoder(read_tokenizer(tokenizer_file))
-    token_ids = batch_udf(encoder.encode, "array<int>", _PIECE_SIZE)
-    return docs.withColumn("token_ids", token_ids(document_text()))
+    return docs.withColumn("token_ids", batch_udf(encoder.encode, "array<int>")(document_text()))
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -46,6 +43,25 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.withColumn("decoded_text", batch_udf(decoder.decode, "string")("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, to see what a tokenizer keeps of each text.
+
+    Returns per row ``doc_id``, ``token_ids``, the same as little-endian 32-bit ``packed_ids``, as
+    training code maps them into memory, and ``decoded_text``.
+    """
+    spec = read_tokenizer(tokenizer_file)
+    encoder, decoder = Encoder(spec), Decoder(spec)
+
+    def there_and_back(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        tokens = encoder.encode(texts)
+        packed = [row.astype("<u4").tobytes() for row in tokens.to_numpy(zero_copy_only=False)]
+        columns = [ids, tokens, pa.array(packed, pa.binary()), decoder.decode(tokens)]
+        return pa.record_batch(columns, ["doc_id", "token_ids", "packed_ids", "decoded_text"])
+
+    schema = "doc_id long, token_ids array<int>, packed_ids binary, decoded_text string"
+    return flat_map_texts(docs, there_and_back, schema)
+
+
 class Encoder:
     """A vocabulary's merges as arrays."""
 

@@ -4,9 +4,6 @@ Where a result would be as large as the corpus, the query returns a digest per d
 that two runs can be compared cheaply. The operators themselves return the texts, ids and spans.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +15,6 @@ from crewtally.llm.near_dedup import near_duplicate_groups
 from crewtally.llm.secret_scan import BASE_RULES, scan_secrets
 from crewtally.llm.sharding import assign_shards, write_shards
 from crewtally.llm.substring_dedup import dedup_substrings
-from crewtally.llm.support.batches import batch_udf
 from crewtally.llm.support.tokenizer_files import tokenizer_path
 from crewtally.llm.token_counts import count_tokens, read_pieces
 from crewtally.llm.toxicity import ToxicityModel, train_toxicity
@@ -130,21 +126,14 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``token_ids``, their number, and digests of them and of their decoding."""
-    tokenizer = tokenizer_path(BPE_TOKENIZER, tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer).select("doc_id", "token_ids"), tokenizer)
-    return decoded.select(
+    return bpe.round_trip(docs, tokenizer_path(BPE_TOKENIZER, tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        _sha256(F.col("packed_ids"), "ids_sha256"),
         _sha256(F.col("decoded_text"), "decoded_sha256"),
         "token_ids",
     )
 
 
-def _id_digests(token_ids: pa.ListArray) -> pa.Array:
-    lists = token_ids.to_numpy(zero_copy_only=False)
-    return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-
 def _sha256(text: Column, name: str) -> Column:
     return F.sha2(text, 256).alias(name)

@@ -5,13 +5,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from crewtally.llm.support.words import WHITESPACE, is_any_of, text_bytes
 
 # The pattern that a ByteLevel step applies if the file gives none of its own.
-_DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPACE_RULES = r"|\s+(?!\S)|\s+"
+_DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+" + _SPACE_RULES
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -19,14 +20,18 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _VISIBLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
-_VISIBLE_LATIN_1 = re.compile(" ?[!-~\xa1-\xff]+")
+_VISIBLE_LATIN_1 = r"^ ?[!-~\xa1-\xff]+$"
 
 
 def chunks_of(texts: pa.Array) -> pa.ListArray:
-    """Each text, cut wherever white space follows visible ASCII. No word crosses such a place."""
+    """Each text, cut where white space follows a visible character. No word crosses that place."""
     data, text_starts = text_bytes(texts)
+    ends_visible = is_any_of(data, _VISIBLE_ASCII).copy()
+    # No character from U+00C0 to U+07FF, whose first byte is one of these, is white space.
+    first_bytes = np.frombuffer(data, np.uint8)[:-1]
+    ends_visible[1:] |= (first_bytes >= 0xC3) & (first_bytes <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_any_of(data, _VISIBLE_ASCII)[:-1] & is_any_of(data, WHITESPACE)[1:]
+    is_cut[1:-1] = ends_visible[:-1] & is_any_of(data, WHITESPACE)[1:]
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -61,12 +66,26 @@ class Pretokenizer:
         library = Tokenizer.from_str(json.dumps(spec | {"model": bare_model, "added_tokens": []}))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._lowercase = {"type": "Lowercase"} in normalizers
-        self._pattern = regex.compile(patterns[0])
+        self._pattern = patterns[0].removesuffix(_SPACE_RULES)
+        self._dropped = " " if patterns == [_WORD_PATTERN] else ""
+        self._specials = specials
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
 
     def words(self, chunks: pa.Array) -> pa.ListArray:
         """Each chunk's normalised words. A special token is a word, and equals no ordinary one."""
-        return pa.array(list(map(self._words, chunks.to_pylist())), pa.list_(pa.string()))
+        # All versions of Unicode agree on Latin-1. Beyond it, the library's own tables decide.
+        is_plain = pc.match_substring_regex(chunks, _VISIBLE_LATIN_1)
+        for special in self._specials:
+            is_plain = pc.and_not(is_plain, pc.match_substring(chunks, special))
+        others = map(self._words, chunks.filter(pc.invert(is_plain)).to_pylist())
+        both = [pa.array(others, pa.list_(pa.string())), self._plain_words(chunks.filter(is_plain))]
+        return pa.concat_arrays(both).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _plain_words(self, chunks: pa.Array) -> pa.ListArray:
+        chunks = pc.ascii_ltrim(chunks.cast(pa.string()), self._dropped)
+        chunks = pc.utf8_lower(chunks) if self._lowercase else chunks
+        one_per_line = pc.replace_substring_regex(chunks, self._pattern, "\\0\n")
+        return pc.split_pattern(pc.ascii_rtrim(one_per_line, "\n"), "\n")
 
     def _words(self, chunk: str) -> list[str]:
         first, *rest = self._special.split(chunk)
@@ -76,9 +95,6 @@ class Pretokenizer:
         return words
 
     def _ordinary_words(self, text: str) -> list[str]:
-        # All versions of Unicode agree on Latin-1. Beyond it, the library's own tables decide.
-        if _VISIBLE_LATIN_1.fullmatch(text):
-            return self._pattern.findall(text.lower() if self._lowercase else text)
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
         return [text[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(text)]

@@ -41,6 +41,9 @@ def test_odd_and_very_long_rows(vocabulary, documents):
     for row in result:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded_text == library.decode(row.token_ids, skip_special_tokens=False)
+    shown = ["doc_id", "token_ids", "decoded_text"]
+    in_one_pass = bpe.round_trip(documents(rows), path).select(*shown).collect()
+    assert_same_rows(in_one_pass, [[row[name] for name in shown] for row in result])
     assert bpe.decode(bpe.encode(documents([]), path), path).collect() == []
 
 
