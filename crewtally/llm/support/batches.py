@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewtally.llm.support.arrays import changes
@@ -14,6 +14,16 @@ from crewtally.llm.support.arrays import changes
 # Working on a piece takes some tens of times its size in memory.
 PIECE_SIZE = 1 << 20
 _ROW_OVERHEAD = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few pieces at a time, unless the session has a size of its own.
+
+    By default it sends up to 64 MB, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * PIECE_SIZE)
 
 
 def document_text() -> Column:
@@ -21,13 +31,11 @@ def document_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
-def batch_udf(
-    function: Callable[..., pa.Array], returns: str, piece_size: int = PIECE_SIZE
-) -> Callable[..., Column]:
+def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to pieces of its arguments."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        pieces = _pieces(sum(map(_sizes, columns)), piece_size)
+        pieces = _pieces(sum(map(_sizes, columns)))
         return pa.concat_arrays([function(*(column[p] for column in columns)) for p in pieces])
 
     return F.arrow_udf(apply, returns)
@@ -41,7 +49,7 @@ def flat_map_texts(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.columns
-            for piece in _pieces(_sizes(texts), PIECE_SIZE):
+            for piece in _pieces(_sizes(texts)):
                 yield function(ids[piece], texts[piece])
 
     return docs.select(F.col("doc_id").cast("long"), document_text()).mapInArrow(apply, schema)
@@ -54,7 +62,7 @@ def _sizes(column: pa.Array) -> np.ndarray:
     return measure(column).fill_null(0).to_numpy().astype(np.int64)
 
 
-def _pieces(sizes: np.ndarray, piece_size: int) -> list[slice]:
-    """Consecutive rows of about ``piece_size`` in all. No row is ever cut."""
-    starts = np.flatnonzero(changes(np.cumsum(sizes + _ROW_OVERHEAD) // piece_size))
+def _pieces(sizes: np.ndarray) -> list[slice]:
+    """Consecutive rows of about ``PIECE_SIZE`` in all. No row is ever cut."""
+    starts = np.flatnonzero(changes(np.cumsum(sizes + _ROW_OVERHEAD) // PIECE_SIZE))
     return [slice(start, end) for start, end in pairwise([0, *starts[1:], len(sizes)])]

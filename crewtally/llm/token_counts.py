@@ -19,8 +19,6 @@ from crewtally.llm.support.batches import batch_udf, document_text
 from crewtally.llm.support.tokenizer_files import read_tokenizer, token_bytes
 from crewtally.llm.support.words import Words
 
-# Equal words are counted once per piece, so larger pieces than usual pay off.
-_PIECE_SIZE = 4 << 20
 _COUNTS = ["n_words", "n_tokens", "n_unknown"]
 _PUNCTUATION = r"\p{P}!-/:-@\[-`{-~"
 _WORD = regex.compile(rf"[^\s{_PUNCTUATION}]+|[{_PUNCTUATION}]")
@@ -36,7 +34,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
     empty text counts zero. Rows are counted one by one, whatever their ids.
     """
     schema = ", ".join(f"{name} long" for name in _COUNTS)
-    counts = batch_udf(PieceCounter(pieces).count_texts, schema, _PIECE_SIZE)
+    counts = batch_udf(PieceCounter(pieces).count_texts, schema)
     counted = docs.select("doc_id", counts(document_text()).alias("counts"))
     return counted.select("doc_id", "counts.*")
 

@@ -30,8 +30,6 @@ COMMON_INSULTS = tuple(
 MAX_TERMS = 5_000
 MAX_HARMLESS = 200_000
 
-# Equal words are looked up once per piece, so larger pieces than usual pay off.
-_PIECE_SIZE = 4 << 20
 # A word stands for itself and for each of its stems of 3 to 10 letters.
 _FORMS = """inline(array_append(
     transform(
@@ -74,7 +72,7 @@ class ToxicityModel:
 
     def evidence(self) -> Column:
         finder = EvidenceFinder(self.lexicon, self.harmless)
-        return batch_udf(finder.find, EVIDENCE, _PIECE_SIZE)(document_text())
+        return batch_udf(finder.find, EVIDENCE)(document_text())
 
     def _probability(self, found: Column) -> Column:
         intercept, *slopes = self.curve
