@@ -16,12 +16,14 @@ from crewtally.llm.decontamination import without_leaks
 from crewtally.llm.line_dedup import without_repeated_lines
 from crewtally.llm.near_dedup import without_near_duplicates
 from crewtally.llm.queries import read_table, tokenized, toxicity_model
+from crewtally.llm.support.batches import use_small_batches
 from crewtally.session import build_session
 from crewtally.sources.scratch import materialize_as_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labels finds toxic."""
+    use_small_batches(spark)
     return toxicity_model(docs, sf_dir).without_toxic(docs)
 
 
@@ -35,16 +37,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    use_small_batches(spark)
     return without_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
+    use_small_batches(spark)
     return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of the text that they decode to."""
+    use_small_batches(spark)
     return tokenized(docs)
 
 
