@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crewtally.functions.columns import named
 from crewtally.skewsafe.joins import lookup
 from crewtally.skewsafe.running import running_sum
-from crewtally.sources.scratch import materialize_as_table
+from crewtally.sources.scratch import materialize_as_table, release_finished_work
 
 # The longest power of two for which two suffixes agree: that of the last level with equal ranks.
 _AGREEMENT = """
@@ -32,25 +32,25 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
     in_document = Window.partitionBy("doc_id").orderBy("position")
     carried = ["doc_id", "position", "remaining", "length"]
     suffixes = symbols.selectExpr(*carried, "symbol AS rank", "array(symbol) AS ranks")
-    finished, span = [], 1
+    finished, span, longest = [], 1, symbols.agg(F.max("length")).first()[0] or 0
     while True:
         following = F.when(F.col("remaining") > span, F.lead("rank", span).over(in_document))
-        suffixes = materialize_as_table(suffixes.withColumn("following", following))
+        suffixes = _stored_pass(suffixes.withColumn("following", following))
         finished.append(suffixes.where(F.col("length") <= span))
-        suffixes = suffixes.where(F.col("length") > span)
-        if suffixes.isEmpty():
+        if span >= longest:
             break
+        suffixes = suffixes.where(F.col("length") > span)
         pairs = suffixes.select("rank", "following").distinct().orderBy("rank", "following")
-        # Ids that rise along sorted rows are ranks, with gaps. Storing them makes them final.
-        ranked = materialize_as_table(pairs.withColumn("doubled", F.monotonically_increasing_id()))
+        # Ids that rise along sorted, distinct rows are ranks with gaps, and the same on a retry.
+        ranked = pairs.withColumn("doubled", F.monotonically_increasing_id())
         suffixes = lookup(suffixes, ranked, ["rank", "following"], "inner").selectExpr(
             *carried,
             "doubled AS rank",
             "if(following IS NULL, ranks, array_append(ranks, doubled)) AS ranks",
         )
         span *= 2
-    everything = reduce(DataFrame.union, finished)
-    return everything.selectExpr("struct(doc_id, position) AS place", "remaining", "ranks")
+    shown = ("struct(doc_id, position) AS place", "remaining", "ranks")
+    return _stored_pass(reduce(DataFrame.union, finished).selectExpr(*shown))
 
 
 def suffix_array(suffixes: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def common_prefixes(array: DataFrame, suffixes: DataFrame) -> DataFrame:
     may_go_on, settled = F.expr("skip > 1 AND lcp < most"), []
     while True:
         pairs = pairs.withColumn("skip", F.expr(_AGREEMENT)).where("lcp + skip > 0")
-        pairs = materialize_as_table(
+        pairs = _stored_pass(
             pairs.selectExpr("index", "place", "other", "most", "skip", "lcp + skip AS lcp")
         )
         settled.append(pairs.where(~may_go_on))
@@ -105,3 +105,9 @@ def later_copies(prefixes: DataFrame, max_depth: int) -> DataFrame:
         "explode(array(place, other)) AS place", "original", "length"
     )
     return copies.where("place <> original").drop("original")
+
+
+def _stored_pass(rows: DataFrame) -> DataFrame:
+    stored = materialize_as_table(rows)
+    release_finished_work(rows.sparkSession)
+    return stored
