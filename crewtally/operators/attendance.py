@@ -52,9 +52,10 @@ def activity_flags_of(present: DataFrame) -> DataFrame:
     flags = named(
         activity_late=flag(F.min("first_opened") > at_time("day", F.min("start_s"))),
         activity_early=flag(F.max("last_completed") < at_time("day", F.max("end_s"))),
-        worked_as_rostered="bool_or(rostered) AND sum(tickets) > 0",
+        worked_as_rostered="bool_or(rostered) AND sum(completed) > 0",
     )
-    days = present.where("worker_id IS NOT NULL").groupBy("worker_id", "day").agg(*flags)
+    known = present.where("worker_id IS NOT NULL AND day IS NOT NULL")
+    days = known.groupBy("worker_id", "day").agg(*flags)
     return days.where("worked_as_rostered").selectExpr(
         "worker_id", "day AS shift_date", "activity_late", "activity_early"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewtally.functions.columns import holds, named, summed
+from crewtally.functions.columns import holds, named
 from crewtally.functions.tickets import within_sla
 from crewtally.operators.presence import merge_presence, presence
 from crewtally.operators.tickets import completed_tickets
@@ -31,19 +31,23 @@ def branch_day_metrics(
 
     The headcount includes absent and off-duty workers.
     """
-    return branch_metrics_of(merge_presence(presence(services, shifts, policy)))
+    # Who served a ticket does not matter here, so tickets are summed by branch at once.
+    anonymous = services.withColumn("worker_id", F.lit(None).cast("bigint"))
+    return branch_metrics_of(merge_presence(presence(anonymous, shifts, policy)))
 
 
 def branch_metrics_of(merged_presence: DataFrame, *by: str) -> DataFrame:
     """:func:`branch_day_metrics` from the result of ``merge_presence``."""
-    in_branches = merged_presence.where("branch IS NOT NULL")
+    in_branches = merged_presence.where("branch IS NOT NULL AND day IS NOT NULL")
     days = in_branches.groupBy("branch", F.col("day").alias("service_date"), *by)
     metrics = named(
-        sla_share="sum(within_sla) / sum(tickets)",
-        recovery_rate="zeroifnull(sum(recoveries)) / sum(tickets)",
+        tickets="sum(completed)",
+        within_sla="sum(within_sla)",
+        sla_share="sum(within_sla) / sum(completed)",
+        recovery_rate="zeroifnull(sum(recoveries)) / sum(completed)",
         headcount="count(worker_id) FILTER (WHERE rostered)",
     )
-    return days.agg(*summed("tickets", "within_sla"), *metrics).where("tickets > 0")
+    return days.agg(*metrics).where("tickets > 0")
 
 
 def eligible_branches(branch_plan: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -14,8 +14,18 @@ from crewtally.operators.attendance import activity_flags_of
 from crewtally.operators.branches import COLLECTIVE_METRICS, branch_metrics_of
 from crewtally.operators.presence import merge_presence, presence
 from crewtally.operators.speeding import speed_flags
-from crewtally.operators.tickets import roster_of
-from crewtally.operators.worker_days import DURATIONS, WORKER_DAY, worker_day_bonus
+from crewtally.operators.tickets import exclude_workers, roster_of
+from crewtally.operators.worker_days import (
+    DURATIONS,
+    TIMED_SUMS,
+    WORKER_DAY,
+    collapse_roster,
+    place_on_roster,
+    price_worker_days,
+    ticket_tallies,
+    total_worker_days,
+    with_slots,
+)
 from crewtally.policy import DEFAULT_POLICY, Policy
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.scratch import materialize
@@ -76,16 +86,24 @@ def daily_bonus(
     days: Collection[date] | None = None,
 ) -> DataFrame:
     """The daily bonus table, for all of history or for the business dates in ``days``."""
-    if days is None:
-        bonus = worker_day_bonus(services, shifts, excluded_workers, policy, timed=True)
-    else:
-        bonus = _bonus_on(days, services, shifts, excluded_workers, policy)
-        services = services.where(falls_on("completed_at", days))
+    roster = shifts
+    if days is not None:
+        services = _tickets_that_reach(days, services)
+        roster = roster_of(shifts, services.withColumn("shift_date", day_of("opened_at")))
         shifts = shifts.where(is_one_of("shift_date", days))
         telemetry = telemetry.where(falls_on("started_at", days))
 
-    present = materialize(merge_presence(presence(services, shifts, policy)))
-    bonus = with_speed_flags(bonus, telemetry, policy)
+    # One summary serves pay, conduct and the branches. Only the counted ids need the tickets again.
+    present = presence(with_slots(services, policy), shifts, policy)
+    present = materialize(merge_presence(present, "slot", sums=TIMED_SUMS))
+    paid = exclude_workers(present.where("slot IS NOT NULL"), excluded_workers)
+    sums = paid.select("worker_id", "slot.*", *TIMED_SUMS)
+    tallies = ticket_tallies(exclude_workers(services, excluded_workers), policy)
+    totals = total_worker_days(place_on_roster(tallies, collapse_roster(roster), sums=sums))
+    if days is not None:
+        totals = totals.where(is_one_of("business_date", days))
+
+    bonus = with_speed_flags(price_worker_days(totals, policy), telemetry, policy)
     bonus = with_activity_flags(bonus, activity_flags_of(present))
     bonus = with_branch_metrics(bonus, branch_metrics_of(present))
     display = {
@@ -113,19 +131,10 @@ def newest_first(daily: DataFrame) -> DataFrame:
     return daily.orderBy(F.desc("business_date"), "worker_id")
 
 
-def _bonus_on(
-    days: Collection[date],
-    services: DataFrame,
-    shifts: DataFrame,
-    excluded_workers: DataFrame,
-    policy: Policy,
-) -> DataFrame:
-    """Bonus rows of the given dates, from only the tickets and roster rows that can reach them."""
+def _tickets_that_reach(days: Collection[date], services: DataFrame) -> DataFrame:
+    """The tickets that finished on one of the business dates, or in the night after it."""
     finish_days = {*days, *(day + timedelta(days=1) for day in days if day < date.max)}
-    tickets = services.where(
+    return services.where(
         falls_on("completed_at", finish_days)
         | (F.col("completed_at").isNull() & falls_on("opened_at", finish_days))
     )
-    roster = roster_of(shifts, tickets.withColumn("shift_date", day_of("opened_at")))
-    bonus = worker_day_bonus(tickets, roster, excluded_workers, policy, timed=True)
-    return bonus.where(is_one_of("business_date", days))

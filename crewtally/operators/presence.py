@@ -1,25 +1,27 @@
 """Who worked where and when: one summary of tickets and roster for conduct and branch metrics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewtally import codes
-from crewtally.functions.columns import named
+from crewtally.functions.columns import named, summed
+from crewtally.functions.dates import day_of
 from crewtally.functions.tickets import is_recovery, within_sla
-from crewtally.operators.tickets import completed_tickets
 from crewtally.policy import DEFAULT_POLICY, Policy
 
 
 def presence(services: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each completed ticket and each roster row, as the sign of a worker at a branch on a ``day``.
+    """Each ticket and each roster row, as the sign of a worker at a branch on a ``day``.
 
-    A ticket's row has the ticket's measures and a roster row's has the planned times; the others
-    are null. The tables' further columns come along.
+    A ticket counts on the day of its completion, which is null while it has none. Its row has the
+    ticket's measures, and a roster row has the planned times. All further columns come along.
     """
-    served = completed_tickets(services).withColumns(
+    served = services.withColumns(
         {
-            "day": F.col("service_date"),
-            "tickets": F.lit(1),
+            "day": day_of("completed_at"),
+            "completed": F.lit(1),
             "within_sla": within_sla(policy).cast("int"),
             "recoveries": is_recovery(codes.DONE).cast("int"),
             "first_opened": F.col("opened_at"),
@@ -30,13 +32,11 @@ def presence(services: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_PO
     return served.unionByName(rostered, allowMissingColumns=True)
 
 
-def merge_presence(rows: DataFrame, *by: str) -> DataFrame:
-    """Rows of :func:`presence`, reduced to one per worker, branch and day (and ``by``)."""
+def merge_presence(rows: DataFrame, *by: str, sums: Sequence[str] = ()) -> DataFrame:
+    """Rows of :func:`presence`, one per worker, branch, day and ``by``, with any more ``sums``."""
     return rows.groupBy("worker_id", "branch", "day", *by).agg(
+        *summed("completed", "within_sla", "recoveries", *sums),
         *named(
-            tickets="sum(tickets)",
-            within_sla="sum(within_sla)",
-            recoveries="sum(recoveries)",
             first_opened="min(first_opened)",
             last_completed="max(last_completed)",
             rostered="bool_or(rostered)",

@@ -8,7 +8,7 @@ login with many names is totalled in many tasks. Only finished bonus rows meet b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally import codes
@@ -33,6 +33,7 @@ BONUS_KEY = ["business_date", "shift_kind", "branch", "worker_name", "worker_id"
 POINTS = ["points", "recovery_points"]
 COUNTERS = ["swaps", "cancelled_recoveries", "support_pickups", "likely_swaps"]
 DURATIONS = [f"{stage}_min" for stage in STAGES]
+TIMED_SUMS = [*POINTS, *DURATIONS, "tickets"]
 PRICES = ["effective_points", "target_bonus", "extra_bonus", "swap_ratio", "gross_bonus"]
 BONUS_COLUMNS = [*BONUS_KEY, "vehicle", "points", *PRICES]
 
@@ -54,15 +55,18 @@ def ticket_tallies(
     """
     has_id = F.col("service_id").isNotNull()
     marks = {name: flag(has_id & wanted) for name, wanted in counter_conditions(policy).items()}
-    minutes = {**stage_minutes(), "tickets": F.lit(1)} if timed else {}
-    payable = is_countable() & F.expr("worker_id IS NOT NULL AND opened_at IS NOT NULL")
-    tickets = services.where(payable).withColumns(
-        {**ticket_dates(policy), **ticket_scores(policy), **minutes, **marks}
-    )
+    measures = _timed_measures(policy) if timed else ticket_scores(policy)
+    tickets = services.where(_is_payable()).withColumns(ticket_dates(policy) | measures | marks)
     counted_id = f"if({' + '.join(COUNTERS)} > 0, service_id, NULL) AS service_id"
     return tickets.selectExpr(counted_id, *_SLOT, *by, *_additive(tickets), *COUNTERS)
 
 
+def with_slots(services: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """All tickets with the measures in ``TIMED_SUMS`` and their ``slot``, null if none is paid."""
+    slot = F.when(_is_payable(), F.struct("vehicle", *named(**ticket_dates(policy))))
+    return services.withColumns({"slot": slot, **_timed_measures(policy)})
+
+
 def merge_tallies(tallies: DataFrame) -> DataFrame:
     """The fewest tallies that give the same totals, for storing."""
     marks = named(**{counter: f"max({counter})" for counter in COUNTERS})
@@ -74,9 +78,16 @@ def collapse_roster(shifts: DataFrame) -> DataFrame:
     return shifts.groupBy(*roster_entry()).agg(*named(copies="count(*)"))
 
 
-def place_on_roster(tallies: DataFrame, roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Join tallies to a roster that has one row per entry, and give them their business date."""
-    return _place(_without_ids(tallies, by), roster, by)
+def place_on_roster(
+    tallies: DataFrame, roster: DataFrame, by: Sequence[str] = (), sums: DataFrame | None = None
+) -> DataFrame:
+    """Join tallies to a roster that has one row per entry, and give them their business date.
+
+    If the slots' ``sums`` are at hand already, the tallies are read for their ids alone.
+    """
+    sums = tallies.drop("service_id", *COUNTERS) if sums is None else sums
+    both = sums.unionByName(_marks(tallies, by), allowMissingColumns=True)
+    return _place(both.fillna(0, ["nth", *_additive(sums), *COUNTERS]), roster, by)
 
 
 def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -150,26 +161,18 @@ def worker_day_bonus(
     return price_worker_days(worker_days(tickets, shifts, policy, timed), policy)
 
 
-def _without_ids(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Tallies that may be summed: each id gives its marks once for every slot that it lies in.
+def _marks(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The counters' marks in rows that may be summed: one for each id and slot that it lies in.
 
     An id that was loaded again with other dates might reach one bonus row twice, which shows only
     once the roster is known. Its rows carry the list of its slots as ``spread``, and their place in
     it as ``nth``. Ids with the same list share their fate, so they can be summed as well.
     """
-    # A tally's points go to its slot. Its id, if it has one, goes apart in a second row.
-    both = "explode(slice(array(NULL, service_id), 1, nvl2(service_id, 2, 1))) AS id"
-    place = ", ".join([*_DATES, *by])
-    marked = f"struct({place}, {', '.join(COUNTERS)})"
-    unmarked = f"struct({place}, {', '.join(f'0 AS {counter}' for counter in COUNTERS)})"
-    sums = {name: f"sum(if(id IS NULL, {name}, 0))" for name in _additive(tallies)}
-    return (
-        tallies.selectExpr("*", both)
-        .groupBy("id", "worker_id", "vehicle", *named(own=f"if(id IS NULL, {unmarked}, NULL)"))
-        .agg(*named(**sums, slots=f"sort_array(collect_set(if(id IS NULL, NULL, {marked})))"))
-        .selectExpr("*", "posexplode(if(id IS NULL, array(own), slots)) AS (nth, slot)")
-        .selectExpr("*", "slot.*", "if(size(slots) > 1, slots, NULL) AS spread")
-    )
+    slots = F.sort_array(F.collect_set(F.struct(*_DATES, *by, *COUNTERS))).alias("slots")
+    ids = tallies.where("service_id IS NOT NULL").groupBy("service_id", "worker_id", "vehicle")
+    placed = ids.agg(slots).selectExpr("*", "posexplode(slots) AS (nth, slot)")
+    spread = "if(size(slots) > 1, slots, NULL) AS spread"
+    return placed.selectExpr("worker_id", "vehicle", "slot.*", "nth", spread)
 
 
 def _place(tallies: DataFrame, roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -178,6 +181,14 @@ def _place(tallies: DataFrame, roster: DataFrame, by: Sequence[str] = ()) -> Dat
     return slots.join(roster, ROSTER_DAY).withColumn("business_date", business_date())
 
 
+def _is_payable() -> Column:
+    return is_countable() & F.expr("worker_id IS NOT NULL AND opened_at IS NOT NULL")
+
+
+def _timed_measures(policy: Policy) -> dict[str, Column]:
+    return {**ticket_scores(policy), **stage_minutes(), "tickets": F.lit(1)}
+
+
 def _additive(tallies: DataFrame) -> list[str]:
     """The measures of these tallies to which every ticket row adds."""
-    return [*POINTS, *DURATIONS, "tickets"] if "tickets" in tallies.columns else POINTS
+    return TIMED_SUMS if "tickets" in tallies.columns else POINTS

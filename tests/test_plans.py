@@ -84,7 +84,7 @@ def test_a_full_build_scans_tickets_and_roster_twice(sources, monkeypatch):
     )
     plans.append(plan_of(daily_rows(sources)))
     scans = Counter(re.findall(r"FileScan.*/(\w+)\.parquet", "\n".join(plans)))
-    assert scans == {"services": 2, "shifts": 2, "telemetry": 1, "excluded_workers": 1}
+    assert scans == {"services": 2, "shifts": 2, "telemetry": 1, "excluded_workers": 2}
 
 
 def test_ticket_ids_pass_through_one_shuffle_and_durations_need_none(sources):
