@@ -8,7 +8,6 @@ move numbers only. Everything runs in the JVM.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewtally.functions.columns import named
 from crewtally.llm.suffix_array import common_prefixes, later_copies, rank_suffixes, suffix_array
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.scratch import materialize_as_table

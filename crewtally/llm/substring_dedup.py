@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewtally.llm.support.arrays import bounds_of, changes, list_array, ranges
+from crewtally.llm.support.arrays import bounds_of, changes, ranges
 from crewtally.llm.support.batches import document_text
 from crewtally.llm.support.words import Words, window_hashes
 
