@@ -1,7 +1,6 @@
 """Tickets one by one: which count, and what each earns on which business date."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
 from crewtally.functions.conduct import shift_kind

@@ -77,16 +77,15 @@ def run_day(
         daily.refresh(report.fortnight_to_date)
 
     nothing = sources.spark.range(0).selectExpr("id AS worker_id", "false AS ok")
-    statement = materialize(report.statement())
+    losses = materialize(penalty_summary(report.ledger()))
+    # Until copies are merged, there is one event per row of the statement.
+    statement = events = materialize(notification_events(report.statement(), losses))
     if statement.isEmpty():
         logger.warning("Nobody has a bonus row to be told about for %s", report_date)
         return run_summary(report_date, statement, losses=nothing, events=nothing, results=nothing)
 
-    losses = materialize(penalty_summary(report.ledger()))
-    events = notification_events(statement, losses)
     if merge_copies:
-        events = events.groupBy(*EVENT_COLUMNS).agg(*named(full_name="min(full_name)"))
-    events = materialize(events)
+        events = materialize(events.groupBy(*EVENT_COLUMNS).agg(*named(full_name="min(full_name)")))
     for event in event_preview(events, preview).collect():
         logger.info("Preview: %s", event.asDict())
     if write_outbox:

@@ -11,6 +11,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "5",
     # Tallies shuffle as a few bytes a row, so the default megabyte idles cores in small jobs.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Adaptive execution describes the whole plan anew after every stage, by default at length.
+    "spark.sql.ui.explainMode": "simple",
     # Loading the ICU case tables takes seconds in every JVM, and Latin text does not need them.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
