@@ -94,8 +94,8 @@ def _tiles(rows: DataFrame) -> DataFrame:
     weight = F.sum(F.col("size") + _DOCUMENT_WEIGHT).alias("weight")
     side = F.when(F.col("weight") > BLOCK_WEIGHT, F.col("component"))
     components = rows.groupBy("group", "component").agg(weight).withColumn("side", side)
-    # A side of a few blocks is cut finer, into up to about one tile per shuffle partition.
-    finest = math.isqrt(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # A side of a few blocks is cut finer, into up to two tiles per shuffle partition.
+    finest = math.isqrt(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     blocks = F.sum("weight") / BLOCK_WEIGHT
     parts = F.ceil(F.greatest(blocks, F.least(blocks * _FINER_CUTS, F.lit(finest))))
     sides = components.groupBy("group", "side").agg(*named(parts=parts, is_mixed="count(*) > 1"))
