@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewtally import codes
 from crewtally.functions.columns import holds, named
-from crewtally.functions.tickets import within_sla
-from crewtally.operators.presence import merge_presence, presence
+from crewtally.functions.tickets import is_recovery, within_sla
 from crewtally.operators.tickets import completed_tickets
 from crewtally.policy import DEFAULT_POLICY, Policy
 
@@ -29,15 +29,23 @@ def branch_day_metrics(
 ) -> DataFrame:
     """Service level, recovery rate and rostered headcount per branch and completion date.
 
-    The headcount includes absent and off-duty workers.
+    The headcount includes absent and off-duty workers. Both sides are aggregated before they are
+    joined, so the roster never multiplies the tickets.
     """
-    # Who served a ticket does not matter here, so tickets are summed by branch at once.
-    anonymous = services.withColumn("worker_id", F.lit(None).cast("bigint"))
-    return branch_metrics_of(merge_presence(presence(anonymous, shifts, policy)))
+    recovery_rate = F.count_if(is_recovery(codes.DONE)) / F.count("*")
+    served = (
+        branch_tickets(services)
+        .groupBy(*BRANCH_DAY)
+        .agg(*service_level(policy), recovery_rate.alias("recovery_rate"))
+    )
+    rostered = shifts.groupBy("branch", F.col("shift_date").alias("service_date")).agg(
+        *named(headcount="count(DISTINCT worker_id)")
+    )
+    return served.join(rostered, BRANCH_DAY, "left").fillna({"headcount": 0})
 
 
 def branch_metrics_of(merged_presence: DataFrame, *by: str) -> DataFrame:
-    """:func:`branch_day_metrics` from the result of ``merge_presence``."""
+    """:func:`branch_day_metrics` for a job that already has the result of ``merge_presence``."""
     in_branches = merged_presence.where("branch IS NOT NULL AND day IS NOT NULL")
     days = in_branches.groupBy("branch", F.col("day").alias("service_date"), *by)
     metrics = named(
