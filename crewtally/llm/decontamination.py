@@ -2,7 +2,8 @@
 
 The rare n-grams of the items are *seeds*. The passages around their occurrences are joined to the
 items on those seeds, and each such pair is scored by local alignment of its words. The benchmark
-is never broadcast, and of the corpus only those passages are shuffled.
+is never broadcast, copies of an item are aligned once, and of the corpus only those passages are
+shuffled, each about as wide as the items that its seeds belong to.
 
 How rare an n-gram is follows from how often its words occur in the whole corpus, not from how often
 it does itself: an item that has leaked a million times must keep its seeds.
@@ -20,7 +21,7 @@ from crewtally.functions.columns import named
 from crewtally.llm.alignment import MATCH, align
 from crewtally.llm.support.arrays import bounds_of, list_array, ranges
 from crewtally.llm.support.batches import batch_udf, document_text, flat_map_texts
-from crewtally.llm.support.key_filter import bitmap_of, may_contain
+from crewtally.llm.support.key_filter import at_most, bitmap_of, ceilings_of, may_contain
 from crewtally.llm.support.words import Words, window_hashes
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.scratch import materialize_as_table
@@ -61,35 +62,10 @@ def find_leaks(
     than a seed, which includes null ones, match nothing. Rows without a ``doc_id`` take no part,
     and rows that share one count as one document. A null ``item_id`` is an id like any other.
     """
-    docs = docs.where("doc_id IS NOT NULL")
-    items = materialize_as_table(_items(benchmark, rules))
-    seeds = materialize_as_table(_rare_seeds(items, docs, rules))
-    reach = items.agg(F.max("reach")).first()[0] or 0
-    cut = partial(_passages, bitmap_of(seeds, "seed"), rules.seed_words, reach)
-    passages = materialize_as_table(
-        flat_map_texts(docs, cut, _PASSAGES).withColumn("passage", F.monotonically_increasing_id())
-    )
-
-    hits = passages.selectExpr("passage", "inline(arrays_zip(seeds, places)) AS (seed, place)")
-    candidates = hits.join(seeds, "seed").groupBy("passage", "item")
-    candidates = candidates.agg(*named(first="min(place)", last="max(place)"))
-    begin = F.greatest(F.col("first") - F.col("reach"), F.lit(0))
-    stretch = F.slice("words", begin + 1, F.col("last") + F.col("reach") - begin)
-    aligner = batch_udf(_alignments, "score long, start long, end long")
-    aligned = (
-        lookup(candidates, passages.drop("seeds", "places"), ["passage"], "inner")
-        .join(items.selectExpr("item", "item_ids", "words AS wanted", "reach", "needed"), "item")
-        .withColumn("found", aligner("wanted", stretch, "needed"))
-    )
-    leak = F.struct(
-        (F.col("found.score") / (MATCH * F.size("wanted"))).alias("similarity"),
-        (F.col("offset") + begin + F.col("found.start")).alias("start"),
-        (F.col("offset") + begin + F.col("found.end")).alias("end"),
-    )
-    leaked = F.when(F.col("found.score") >= F.col("needed"), F.col("item_ids"))
+    hashed = _hashed(benchmark, rules)
+    names = hashed.select("item", "item_id").distinct()
     return (
-        aligned.withColumn("leak", leak)
-        .select("doc_id", "leak", F.inline(leaked))
+        lookup(_leaks(docs, hashed, rules), names, ["item"], "inner")
         .groupBy("doc_id", "item_id")
         .agg(F.max("leak").alias("leak"))
         .select("doc_id", "item_id", "leak.*")
@@ -102,9 +78,10 @@ def contamination(
     """Per row: ``doc_id``, ``contaminated``, ``n_items`` leaked and their best ``similarity``.
 
     Clean rows, which include those without an id or text, have 0 items and a similarity of 0.
+    Items equal in id and words count once. Copies under other ids are counted, but never listed.
     """
-    leaks = find_leaks(docs, benchmark, rules).groupBy("doc_id")
-    found = leaks.agg(*named(n_items="count(*)", similarity="max(similarity)"))
+    leaks = _leaks(docs, _hashed(benchmark, rules), rules).groupBy("doc_id")
+    found = leaks.agg(*named(n_items="sum(copies)", similarity="max(leak.similarity)"))
     return lookup(docs.select("doc_id"), found, ["doc_id"]).selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
@@ -117,12 +94,45 @@ def without_leaks(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT_RULES
 ) -> DataFrame:
     """The rows, with all their columns, whose id :func:`find_leaks` does not name."""
-    leaks = find_leaks(docs, benchmark, rules).select("doc_id")
+    leaks = _leaks(docs, _hashed(benchmark, rules), rules).select("doc_id")
     return docs.join(leaks, "doc_id", "left_anti")
 
 
-def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The distinct items: their words and n-grams, the score ``needed`` and a leak's ``reach``."""
+def _leaks(docs: DataFrame, hashed: DataFrame, rules: LeakRules) -> DataFrame:
+    """Per ``doc_id`` and distinct ``item`` in it: the best ``leak``, and the item's ``copies``."""
+    docs = docs.where("doc_id IS NOT NULL")
+    items = materialize_as_table(_items(hashed, rules))
+    seeds = materialize_as_table(_rare_seeds(items, docs, rules))
+    reaches = ceilings_of(seeds.join(items, "item"), "seed", "reach")
+    cut = partial(_passages, bitmap_of(seeds, "seed"), reaches, rules.seed_words)
+    passages = materialize_as_table(
+        flat_map_texts(docs, cut, _PASSAGES).withColumn("passage", F.monotonically_increasing_id())
+    )
+
+    hits = passages.selectExpr("passage", "inline(arrays_zip(seeds, places)) AS (seed, place)")
+    candidates = hits.join(seeds, "seed").groupBy("passage", "item")
+    candidates = candidates.agg(*named(first="min(place)", last="max(place)"))
+    begin = F.greatest(F.col("first") - F.col("reach"), F.lit(0))
+    stretch = F.slice("words", begin + 1, F.col("last") + F.col("reach") - begin)
+    aligner = batch_udf(_alignments, "score long, start long, end long")
+    aligned = (
+        lookup(candidates, passages.drop("seeds", "places"), ["passage"], "inner")
+        .join(items.selectExpr("item", "copies", "words AS wanted", "reach", "needed"), "item")
+        .withColumn("found", aligner("wanted", stretch, "needed"))
+    )
+    leak = F.struct(
+        (F.col("found.score") / (MATCH * F.size("wanted"))).alias("similarity"),
+        (F.col("offset") + begin + F.col("found.start")).alias("start"),
+        (F.col("offset") + begin + F.col("found.end")).alias("end"),
+    )
+    # A filter would be pushed below the alignment, which would then run twice.
+    leaked = F.explode(F.when(F.col("found.score") >= F.col("needed"), F.array(leak)))
+    leaks = aligned.select("doc_id", "item", "copies", leaked.alias("leak"))
+    return leaks.groupBy("doc_id", "item", "copies").agg(F.max("leak").alias("leak"))
+
+
+def _hashed(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The rows that can have a seed: ``item_id``, ``words``, their hash ``item`` and ``grams``."""
 
     def hashed(texts: pa.Array) -> pa.StructArray:
         words = Words.plain(texts)
@@ -133,23 +143,27 @@ def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
     hasher = batch_udf(hashed, "words array<long>, grams array<long>")
     size = F.size("hashed.words")
-    share = F.greatest(size * rules.min_share, F.lit(rules.min_words))
     return (
         benchmark.select("item_id", hasher(document_text()).alias("hashed"))
-        .groupBy("hashed")
-        .agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
         .where(size >= rules.seed_words)
         .select(
-            "item_ids",
+            "item_id",
             "hashed.words",
             F.xxhash64("hashed.words").alias("item"),
             F.slice("hashed.grams", 1, size - rules.seed_words + 1).alias("grams"),
-            (MATCH * F.least(size, share, F.lit(rules.enough_words))).alias("needed"),
-            (2 * size).alias("reach"),
         )
     )
 
 
+def _items(hashed: DataFrame, rules: LeakRules) -> DataFrame:
+    """The distinct items, with their ``copies``, the score ``needed`` and a leak's ``reach``."""
+    items = hashed.distinct().groupBy("item", "words", "grams").agg(*named(copies="count(*)"))
+    size = F.size("words")
+    share = F.greatest(size * rules.min_share, F.lit(rules.min_words))
+    needed = MATCH * F.least(size, share, F.lit(rules.enough_words))
+    return items.withColumns({"needed": needed, "reach": 2 * size})
+
+
 def _rare_seeds(items: DataFrame, docs: DataFrame, rules: LeakRules) -> DataFrame:
     """``item`` and ``seed`` for the n-grams that are worth looking for."""
     places = items.selectExpr("item", "posexplode(arrays_zip(words, grams)) AS (place, at)")
@@ -186,16 +200,18 @@ def _word_shares(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
 
 
 def _passages(
-    seeds: np.ndarray, seed_words: int, reach: int, ids: pa.Array, texts: pa.Array
+    seeds: np.ndarray, reaches: np.ndarray, seed_words: int, ids: pa.Array, texts: pa.Array
 ) -> pa.RecordBatch:
-    """The stretches within ``reach`` words of a possible seed, merged where they overlap."""
+    """The stretches within the reach of a possible seed, merged where they overlap."""
     words = Words.plain(texts)
     hashes = words.hashes()
     grams = window_hashes(hashes, seed_words)
     hits = np.flatnonzero(may_contain(seeds, grams) & (words.remaining() >= seed_words))
     rows = np.searchsorted(words.bounds, hits, "right") - 1
-    begins = np.maximum(hits - reach, words.bounds[rows])
-    ends = np.minimum(hits + reach, words.bounds[rows + 1])
+    reach = at_most(reaches, grams[hits])
+    # A seed that reaches far takes in its neighbours on either side.
+    begins = np.minimum.accumulate(np.maximum(hits - reach, words.bounds[rows])[::-1])[::-1]
+    ends = np.maximum.accumulate(np.minimum(hits + reach, words.bounds[rows + 1]))
 
     firsts = np.flatnonzero(begins >= np.append(0, ends)[:-1])
     bounds = np.append(firsts, len(hits))

@@ -5,7 +5,7 @@ are, it has at most ``_WORDS`` rows and so can be broadcast; a full one merely l
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 _WORDS = 1 << 19
@@ -13,10 +13,7 @@ _WORDS = 1 << 19
 
 def bitmap_of(rows: DataFrame, key: str) -> np.ndarray:
     """The bitmap of a column of hashes, for :func:`may_contain`."""
-    words = _words(rows, key).toArrow()
-    bitmap = np.zeros(_WORDS, "<i8")
-    bitmap[words["filter_word"].to_numpy()] = words["filter_bits"].to_numpy()
-    return bitmap
+    return _gathered(_words(rows, key))
 
 
 def may_contain(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -24,6 +21,16 @@ def may_contain(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ((bitmap[(keys >> 6) & (_WORDS - 1)] >> (keys & 63)) & 1).astype(bool)
 
 
+def ceilings_of(rows: DataFrame, key: str, value: str) -> np.ndarray:
+    """A table, of a bitmap's size, of the greatest values under a column of hashes."""
+    return _gathered(_by_word(rows, key).agg(F.max(value)))
+
+
+def at_most(ceilings: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each hash, a number that none of its values in :func:`ceilings_of` exceeds."""
+    return ceilings[(hashes.view(np.int64) >> 6) & (_WORDS - 1)]
+
+
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """A semi join on all columns of ``keys``, for wide ``rows`` of which few have a partner."""
     key = f"xxhash64({', '.join(keys.columns)})"
@@ -33,8 +40,18 @@ def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _words(rows: DataFrame, key: str) -> DataFrame:
-    by_word = rows.groupBy(F.expr(_word(key)).alias("filter_word"))
-    return by_word.agg(F.expr(f"bit_or({_bit(key)}) AS filter_bits"))
+    return _by_word(rows, key).agg(F.expr(f"bit_or({_bit(key)}) AS filter_bits"))
+
+
+def _by_word(rows: DataFrame, key: str) -> GroupedData:
+    return rows.groupBy(F.expr(_word(key)).alias("filter_word"))
+
+
+def _gathered(words: DataFrame) -> np.ndarray:
+    places, values = (column.to_numpy() for column in words.toArrow().columns)
+    table = np.zeros(_WORDS, "<i8")
+    table[places] = values
+    return table
 
 
 def _word(key: str) -> str:

@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from crewtally.llm.alignment import GAP, MATCH, MISMATCH, align
-from crewtally.llm.decontamination import contamination, find_leaks
+from crewtally.llm.decontamination import contamination, find_leaks, without_leaks
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.texts import ODD_TEXTS, edited, prose
 
@@ -67,6 +68,24 @@ def test_an_item_that_is_everywhere_keeps_its_seeds(documents, benchmark_of):
     assert find_leaks(docs, benchmark_of([(0, " ".join(ITEM))])).count() == 300
 
 
+def test_copies_on_both_sides_are_counted_without_pairing_them(spark):
+    text = F.lit(" ".join(OTHER_ITEM)).alias("text")
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), text)
+    items = spark.range(100_000).select(F.col("id").alias("item_id"), text)
+    assert tuples(contamination(docs, items).groupBy("n_items").count()) == [(100_000, 5_000)]
+
+
+def test_long_and_short_items_are_found_side_by_side(documents, benchmark_of):
+    long, short = prose(102, 900), " ".join(OTHER_ITEM)
+    # Only the last words of this copy are left as seeds, so they must reach back to its start.
+    worn = edited(long, range(2, 895, 3), "a")
+    docs = documents([(1, f"{short} {worn} {short}"), (2, inside(2, short)), (3, inside(3, ""))])
+    items = benchmark_of([(0, " ".join(long)), (1, short)])
+    expected = [(1, 0, (2 * 602 - 298) / 1800, 15, 915), (1, 1, 1.0, 0, 15), (2, 1, 1.0, 50, 65)]
+    assert_same_rows(find_leaks(docs, items).collect(), expected)
+    assert tuples(without_leaks(docs, items), "doc_id") == [(3,)]
+
+
 def test_odd_rows(documents, benchmark_of):
     text = " ".join(ITEM)
     docs = [*enumerate(ODD_TEXTS), (None, text), (10, text), (10, text), (10, "clean")]
