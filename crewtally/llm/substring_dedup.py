@@ -11,16 +11,15 @@ with one bit per fingerprint. A passage that is everywhere thus costs one finger
 
 import math
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewtally.llm.support.arrays import bounds_of, changes, ranges
+from crewtally.llm.support.arrays import binary_array, bounds_of, changes, ranges
 from crewtally.llm.support.batches import document_text
-from crewtally.llm.support.words import Words, window_hashes
+from crewtally.llm.support.words import Words, text_bytes, window_hashes
 
 # One of a block's questions also carries its candidates as a bitmap, and the answer brings it back.
 _QUESTIONS = "block long, bucket long, candidates binary, fingerprints binary, first_ids binary"
@@ -36,9 +35,10 @@ def dedup_substrings(
 ) -> DataFrame:
     """Remove each word covered by ``window`` words that a document with a smaller id also has.
 
-    Words are the stretches between ASCII white space, compared exactly. Windows are judged on the
-    input, and repeats within one document stay. ``first_window`` is the length at which doubling
-    starts, and ``block_bytes`` the text that a task holds at a time; neither changes the result.
+    Words are the stretches between ASCII white space, unchanged. Windows are equal if their hash
+    bucket and a separate 64-bit fingerprint are. They are judged on the input, and repeats within
+    one document stay. ``first_window`` is the length at which doubling starts, and ``block_bytes``
+    the text that a task holds at a time; neither changes the result.
 
     Returns per row ``doc_id``, the remaining ``text`` (a removed word takes the white space behind
     it along), ``n_words``, ``n_removed`` and ``removed_spans`` (words from 0, end exclusive). A
@@ -120,25 +120,26 @@ class _Windows:
         level, rows = self._level, len(self._buckets)
         hashes = window_hashes(self._block.hashes, level.length, seed=2)[self._starts[self._firsts]]
         number, bitmap = self._block.rows["block"][0], np.packbits(self._candidates).tobytes()
-        carried = [bitmap if row == number.as_py() % rows else None for row in range(rows)]
-        first_ids = self._packed(self._id_range()[0]) if level.is_last else [None] * rows
-        fingerprints = self._packed(hashes if level.is_last else hashes.astype(np.uint32))
+        is_carrier = np.arange(rows) == number.as_py() % max(rows, 1)
+        if level.is_last:
+            first_ids = binary_array(self._bounds, self._id_range()[0])
+        else:
+            first_ids, hashes = pa.nulls(rows, pa.binary()), hashes.astype(np.uint32)
         return pa.table(
             {
                 "block": pa.repeat(number, rows),
                 "bucket": self._buckets,
-                "candidates": pa.array(carried, pa.binary()),
-                "fingerprints": pa.array(fingerprints, pa.binary()),
-                "first_ids": pa.array(first_ids, pa.binary()),
+                "candidates": pa.array([None, bitmap]).take(is_carrier.view(np.int8)),
+                "fingerprints": binary_array(self._bounds, hashes),
+                "first_ids": first_ids,
             }
         )
 
     def repeated(self, answers: pa.Table) -> np.ndarray:
         """The starts of windows that another document has; at the last level, an earlier one."""
-        sizes = np.diff(self._bounds)
-        packed = np.frombuffer(b"".join(answers.sort_by("bucket")["bits"].to_pylist()), np.uint8)
-        offsets = 8 * bounds_of((sizes + 7) // 8)[:-1]
-        elsewhere = np.unpackbits(packed)[ranges(offsets, sizes)].view(bool)
+        packed, _ = _unpacked(answers.sort_by("bucket")["bits"], np.uint8)
+        _, places = _bit_layout(np.diff(self._bounds))
+        elsewhere = np.unpackbits(packed)[places].view(bool)
         copies = np.diff(self._firsts, append=len(self._starts))
         first_ids, last_ids = self._id_range()
         if self._level.is_last:
@@ -151,9 +152,6 @@ class _Windows:
         ids = self._block.ids[self._starts]
         return np.minimum.reduceat(ids, self._firsts), np.maximum.reduceat(ids, self._firsts)
 
-    def _packed(self, values: np.ndarray) -> list[bytes]:
-        return [values[start:end].tobytes() for start, end in pairwise(self._bounds.tolist())]
-
 
 def _start(level: _Level):
     """The step in which a block asks about all its windows."""
@@ -168,23 +166,36 @@ def _start(level: _Level):
 def _answer(questions: pa.Table) -> pa.Table:
     """Whether another block has each fingerprint; if ids come along, under a smaller id."""
     with_ids = questions["first_ids"].null_count == 0
-    dtype = np.uint64 if with_ids else np.uint32
-    asked = [np.frombuffer(row, dtype) for row in questions["fingerprints"].to_pylist()]
-    fingerprints = np.concatenate(asked)
+    fingerprints, sizes = _unpacked(questions["fingerprints"], np.uint64 if with_ids else np.uint32)
     order = np.argsort(fingerprints)
     firsts = np.flatnonzero(changes(fingerprints[order]))
     copies = np.diff(firsts, append=len(order))
     found = np.empty(len(order), bool)
     if with_ids:
-        ids = np.frombuffer(b"".join(questions["first_ids"].to_pylist()), np.int64)[order]
+        ids = _unpacked(questions["first_ids"], np.int64)[0][order]
         found[order] = ids > np.repeat(np.minimum.reduceat(ids, firsts), copies)
     else:
         found[order] = np.repeat(copies > 1, copies)
-    rows = pairwise(bounds_of([len(row) for row in asked]).tolist())
-    bits = pa.array([np.packbits(found[start:end]).tobytes() for start, end in rows])
+    bounds, places = _bit_layout(sizes)
+    padded = np.zeros(8 * bounds[-1], bool)
+    padded[places] = found
+    bits = binary_array(bounds, np.packbits(padded))
     return questions.select(["block", "bucket", "candidates"]).append_column("bits", bits)
 
 
+def _unpacked(rows: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values in a column of raw bytes, laid end to end, and how many each row has."""
+    data, bounds = text_bytes(rows.combine_chunks())
+    values = np.frombuffer(data, dtype)
+    return values, np.diff(bounds) // values.itemsize
+
+
+def _bit_layout(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of so many bits, each padded to whole bytes: their bounds and each bit's place."""
+    bounds = bounds_of((sizes + 7) // 8)
+    return bounds, ranges(8 * bounds[:-1], sizes)
+
+
 def _survivors(block: _Block, level: _Level, answers: pa.Table) -> np.ndarray:
     """Whether a repeated window starts at each word. A block that asked nothing has none."""
     survivors = np.zeros(len(block.hashes), bool)

@@ -41,6 +41,13 @@ def list_array(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(signed))
 
 
+def binary_array(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Lists of ``values`` as their raw bytes, which Spark moves without handling each value."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the smallest one that the edges (left, right) connect it to."""
     roots = np.arange(size)

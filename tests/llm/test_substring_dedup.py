@@ -34,6 +34,13 @@ def test_removals_equal_those_of_listing_every_window(documents, window, first_w
     assert_same_rows(summary(found), brute_force(rows, window))
 
 
+def test_a_passage_that_is_everywhere_is_found_across_many_tiny_blocks(documents):
+    passage = prose(0, 20)
+    rows = [(n, " ".join([*prose(n, 5), *passage[n % 9 :], f"end{n}"])) for n in range(1, 300)]
+    found = dedup_substrings(documents(rows), block_bytes=50)
+    assert_same_rows(summary(found), brute_force(rows, 13))
+
+
 def test_odd_rows(documents):
     long, passage = " ".join(prose(1, 100_000)), " ".join(prose(2, 13))
     rows = [*enumerate(ODD_TEXTS * 2), (20, long), (21, f"x {long}"), (None, long[:900])]
