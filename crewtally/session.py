@@ -23,6 +23,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One daily run or streaming batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # These jobs add no classes to a session. With a class loader per session, executors would ask
+    # the application over the network about every name that their generated code might mean.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
