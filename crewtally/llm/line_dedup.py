@@ -23,10 +23,11 @@ _KEPT_TEXT = r"""
 def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
     """Delete every line of a long enough run of lines that also starts at an earlier place.
 
-    Lines end at line feeds and are compared exactly. A run is long enough with ``min_lines`` lines
-    and ``min_chars`` characters, counting one for each line's end, so blank lines and closing
-    braces go only together with their surroundings. Earlier means in a document with a smaller id,
-    or higher up in the same one. Runs are judged on the input, not on what is left of it.
+    Lines end at line feeds and are compared unchanged, by a 64-bit hash. A run is long enough with
+    ``min_lines`` lines and ``min_chars`` characters, counting one for each line's end, so blank
+    lines and closing braces go only together with their surroundings. Earlier means in a document
+    with a smaller id, or higher up in the same one. Runs are judged on the input, not on what is
+    left of it.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and
     ``removed_lines`` (numbered from 0). A null text stays null and, like an empty one, has no
@@ -80,7 +81,7 @@ def _removed_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     so_far = Window.partitionBy("doc_id").orderBy("position")
     line = F.pmod("position", F.lit(1 << _LINE_BITS))
     return (
-        stretches.join(repeats, ["doc_id", "position"], "left")
+        stretches.join(repeats.hint("merge"), ["doc_id", "position"], "left")
         .withColumn("covered", F.max(run_end).over(so_far) > F.col("position"))
         .where("covered")
         .groupBy("doc_id", (F.col("position") - line).alias("origin"))
@@ -104,7 +105,7 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
             "length(line) + 1 AS chars",
         )
     )
-    frequent = lines.groupBy("symbol").count().where("count > 1").drop("count")
+    frequent = lines.groupBy("symbol").count().where("count > 1").drop("count").hint("merge")
     repeated = lookup(lines, frequent, ["symbol"], "left_semi").repartition("doc_id").distinct()
 
     # Within a stretch of consecutive lines, position and row number rise together.

@@ -4,6 +4,9 @@ The input has one row per symbol: ``doc_id``, ``position``, ``symbol`` (a long),
 symbols from this one to the end of its sequence) and ``length`` (of that sequence). A document may
 hold several sequences, each at consecutive positions. A suffix's *place* is its (doc_id, position),
 and places are ordered in that way.
+
+Every table here grows with the input, and is many times larger in memory than the Parquet files by
+which Spark would choose to broadcast it. All joins therefore ask for a sort-merge.
 """
 
 from functools import reduce
@@ -42,7 +45,7 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
         suffixes = suffixes.where(F.col("length") > span)
         pairs = suffixes.select("rank", "following").distinct().orderBy("rank", "following")
         # Ids that rise along sorted, distinct rows are ranks with gaps, and the same on a retry.
-        ranked = pairs.withColumn("doubled", F.monotonically_increasing_id())
+        ranked = pairs.withColumn("doubled", F.monotonically_increasing_id()).hint("merge")
         suffixes = lookup(suffixes, ranked, ["rank", "following"], "inner").selectExpr(
             *carried,
             "doubled AS rank",
@@ -68,7 +71,7 @@ def common_prefixes(array: DataFrame, suffixes: DataFrame) -> DataFrame:
     before = array.selectExpr(
         "index + 1 AS index", "place AS other", "ranks AS other_ranks", "remaining AS other_left"
     )
-    pairs = array.join(before, "index").withColumns(
+    pairs = array.join(before.hint("merge"), "index").withColumns(
         {"most": F.least("remaining", "other_left"), "lcp": F.lit(0)}
     )
     may_go_on, settled = F.expr("skip > 1 AND lcp < most"), []
@@ -84,7 +87,7 @@ def common_prefixes(array: DataFrame, suffixes: DataFrame) -> DataFrame:
         for side, ranks in (("place", "ranks"), ("other", "other_ranks")):
             onward = F.expr(f"struct({side}.doc_id AS doc_id, {side}.position + lcp AS position)")
             found = suffixes.selectExpr("place AS onward", f"ranks AS {ranks}")
-            pairs = pairs.withColumn("onward", onward).join(found, "onward")
+            pairs = pairs.withColumn("onward", onward).join(found.hint("merge"), "onward")
 
 
 def later_copies(prefixes: DataFrame, max_depth: int) -> DataFrame:
@@ -101,7 +104,7 @@ def later_copies(prefixes: DataFrame, max_depth: int) -> DataFrame:
     intervals = members.groupBy("depth", "stretch").agg(
         *named(original="min(least(place, other))", length="min(lcp)")
     )
-    copies = lookup(members, intervals, ["depth", "stretch"], "inner").selectExpr(
+    copies = lookup(members, intervals.hint("merge"), ["depth", "stretch"], "inner").selectExpr(
         "explode(array(place, other)) AS place", "original", "length"
     )
     return copies.where("place <> original").drop("original")
