@@ -6,7 +6,8 @@ is never broadcast, copies of an item are aligned once, and of the corpus only t
 shuffled, each about as wide as the items that its seeds belong to.
 
 How rare an n-gram is follows from how often its words occur in the whole corpus, not from how often
-it does itself: an item that has leaked a million times must keep its seeds.
+it does itself: an item that has leaked a million times must keep its seeds. Nor does it matter how
+many items hold it: a passage that they share leaks them all.
 """
 
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ from crewtally.sources.scratch import materialize_as_table
 
 _PASSAGES = "doc_id long, offset long, words array<long>, seeds array<long>, places array<long>"
 _ALIGNMENT = pa.struct({"score": pa.int64(), "start": pa.int64(), "end": pa.int64()})
+_ITEMS_PER_SALT = 32
 
 
 @dataclass(frozen=True)
@@ -35,10 +37,8 @@ class LeakRules:
     """What counts as a seed and as a leak."""
 
     seed_words: int = 3
-    #: A seed turns up by chance at most this often per word of the corpus,
+    #: A seed turns up by chance at most this often per word of the corpus.
     max_seed_chance: float = 1e-7
-    #: and in at most this many different items, which rules out their common wording.
-    max_seed_items: int = 8
     #: An item's rarest n-grams, up to this number, are seeds in any case.
     min_seeds: int = 4
     #: An alignment is a leak if it scores as much as this share of the item's words would,
@@ -110,7 +110,7 @@ def _leaks(docs: DataFrame, hashed: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
     hits = passages.selectExpr("passage", "inline(arrays_zip(seeds, places)) AS (seed, place)")
-    candidates = hits.join(seeds, "seed").groupBy("passage", "item")
+    candidates = _with_items(hits, seeds).groupBy("passage", "item")
     candidates = candidates.agg(*named(first="min(place)", last="max(place)"))
     begin = F.greatest(F.col("first") - F.col("reach"), F.lit(0))
     stretch = F.slice("words", begin + 1, F.col("last") + F.col("reach") - begin)
@@ -131,6 +131,19 @@ def _leaks(docs: DataFrame, hashed: DataFrame, rules: LeakRules) -> DataFrame:
     return leaks.groupBy("doc_id", "item", "copies").agg(F.max("leak").alias("leak"))
 
 
+def _with_items(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each hit with every ``item`` that has its ``seed``.
+
+    Spark splits a join by the size of its input, not of its result. So the items of a seed are
+    dealt into small groups, and a hit is repeated for each group.
+    """
+    sizes = seeds.groupBy("seed").agg(F.ceil(F.count("*") / _ITEMS_PER_SALT).alias("salts"))
+    dealt = lookup(seeds, sizes, ["seed"], "inner")
+    dealt = materialize_as_table(dealt.selectExpr("seed", "pmod(item, salts) AS salt", "item"))
+    salted = lookup(hits, dealt.select("seed", "salt").distinct(), ["seed"], "inner")
+    return salted.join(dealt.hint("merge"), ["seed", "salt"])
+
+
 def _hashed(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The rows that can have a seed: ``item_id``, ``words``, their hash ``item`` and ``grams``."""
 
@@ -176,11 +189,9 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, rules: LeakRules) -> DataFram
         .where("seed IS NOT NULL AND chance > 0")
         .distinct()
     )
-    sharing = grams.groupBy("seed").agg(F.count("*").alias("n_items"))
-    crowding = F.greatest("n_items", F.lit(rules.max_seed_items))
-    nth = F.row_number().over(Window.partitionBy("item").orderBy(crowding, "chance", "seed"))
-    is_rare = (crowding == rules.max_seed_items) & (F.col("chance") <= rules.max_seed_chance)
-    chosen = lookup(grams, sharing, ["seed"]).withColumn("use", is_rare | (nth <= rules.min_seeds))
+    nth = F.row_number().over(Window.partitionBy("item").orderBy("chance", "seed"))
+    is_rare = F.col("chance") <= rules.max_seed_chance
+    chosen = grams.withColumn("use", is_rare | (nth <= rules.min_seeds))
     return chosen.where("use").select("item", "seed")
 
 

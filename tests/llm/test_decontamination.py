@@ -68,6 +68,26 @@ def test_an_item_that_is_everywhere_keeps_its_seeds(documents, benchmark_of):
     assert find_leaks(docs, benchmark_of([(0, " ".join(ITEM))])).count() == 300
 
 
+@pytest.mark.parametrize("count", [9, 200])
+def test_a_passage_that_many_items_share_leaks_them_all(documents, benchmark_of, count):
+    context, questions = " ".join(ITEM), [prose(200 + n, 10) for n in range(count)]
+    items = [(n, " ".join([context, *question])) for n, question in enumerate(questions)]
+    # The corpus has the words of every question, though not in their order.
+    scattered = " ".join(sorted(word for question in questions for word in question))
+    docs = [
+        (1, inside(1, context)),
+        (2, inside(2, items[0][1])),
+        (3, inside(3, " ".join(ITEM[:12]))),
+        (4, inside(4, scattered, before=5_000)),
+    ]
+    expected = [(1, n, 0.8) for n in range(count)]
+    expected += [(2, 0, 1.0), *((2, n, 0.8) for n in range(1, count))]
+    found = find_leaks(documents(docs), benchmark_of(items))
+    assert_same_rows(tuples(found, "doc_id", "item_id", "similarity"), expected)
+    kept = without_leaks(documents(docs), benchmark_of(items))
+    assert_same_rows(tuples(kept, "doc_id"), [(3,), (4,)])
+
+
 def test_copies_on_both_sides_are_counted_without_pairing_them(spark):
     text = F.lit(" ".join(OTHER_ITEM)).alias("text")
     docs = spark.range(5_000).select(F.col("id").alias("doc_id"), text)
