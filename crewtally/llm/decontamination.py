@@ -7,7 +7,8 @@ shuffled, each about as wide as the items that its seeds belong to.
 
 How rare an n-gram is follows from how often its words occur in the whole corpus, not from how often
 it does itself: an item that has leaked a million times must keep its seeds. Nor does it matter how
-many items hold it: a passage that they share leaks them all.
+many items hold it: a passage that they share leaks them all. Every stretch of an item that is long
+enough to be a leak has its rarest n-gram as a seed too, so no verbatim leak is missed.
 """
 
 from dataclasses import dataclass
@@ -179,20 +180,41 @@ def _items(hashed: DataFrame, rules: LeakRules) -> DataFrame:
 
 def _rare_seeds(items: DataFrame, docs: DataFrame, rules: LeakRules) -> DataFrame:
     """``item`` and ``seed`` for the n-grams that are worth looking for."""
-    places = items.selectExpr("item", "posexplode(arrays_zip(words, grams)) AS (place, at)")
-    places = places.selectExpr("item", "place", "at.words AS word", "at.grams AS seed")
+    grams = materialize_as_table(_gram_chances(items, docs, rules))
+    # An n-gram with a word that the corpus lacks could find nothing.
+    possible = grams.where("chance > 0").select("item", "seed", "chance").distinct()
+    nth = F.row_number().over(Window.partitionBy("item").orderBy("chance", "seed"))
+    is_rare = F.col("chance") <= rules.max_seed_chance
+    chosen = possible.withColumn("use", is_rare | (nth <= rules.min_seeds))
+    return chosen.where("use").select("item", "seed").union(_winnowed(grams, rules)).distinct()
+
+
+def _winnowed(grams: DataFrame, rules: LeakRules) -> DataFrame:
+    """``item`` and ``seed`` for the rarest n-gram of each stretch just long enough to be a leak."""
+    span = F.greatest(F.ceil(F.col("needed") / MATCH) - rules.seed_words + 1, F.lit(1)).cast("int")
+    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, rules.enough_words)
+    stretch = F.slice(F.collect_list(F.struct("chance", "seed")).over(ahead), 1, span)
+    return (
+        grams.withColumn("stretch", stretch)
+        .where(F.size("stretch") == span)
+        .select("item", F.array_min("stretch").alias("rarest"))
+        # No document can copy a stretch with a word that the corpus lacks.
+        .where("rarest.chance > 0")
+        .select("item", "rarest.seed")
+    )
+
+
+def _gram_chances(items: DataFrame, docs: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each n-gram as a ``seed``, with its ``chance``, ``place``, ``item`` and score ``needed``."""
+    places = items.selectExpr("*", "posexplode(arrays_zip(words, grams)) AS (place, at)")
+    places = places.selectExpr("item", "needed", "place", "at.words AS word", "at.grams AS seed")
     gram = Window.partitionBy("item").orderBy("place").rowsBetween(0, rules.seed_words - 1)
-    grams = (
+    return (
         lookup(places, _word_shares(docs, bitmap_of(places, "word")), ["word"])
-        .select("item", "seed", F.product(F.zeroifnull("share")).over(gram).alias("chance"))
-        # An n-gram with a word that the corpus lacks could find nothing.
-        .where("seed IS NOT NULL AND chance > 0")
-        .distinct()
+        .withColumn("chance", F.product(F.zeroifnull("share")).over(gram))
+        .where("seed IS NOT NULL")
+        .drop("word", "share")
     )
-    nth = F.row_number().over(Window.partitionBy("item").orderBy("chance", "seed"))
-    is_rare = F.col("chance") <= rules.max_seed_chance
-    chosen = grams.withColumn("use", is_rare | (nth <= rules.min_seeds))
-    return chosen.where("use").select("item", "seed")
 
 
 def _word_shares(docs: DataFrame, wanted: np.ndarray) -> DataFrame:

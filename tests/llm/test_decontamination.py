@@ -88,6 +88,22 @@ def test_a_passage_that_many_items_share_leaks_them_all(documents, benchmark_of,
     assert_same_rows(tuples(kept, "doc_id"), [(3,), (4,)])
 
 
+def test_every_verbatim_leak_is_found_however_common_its_words(documents, benchmark_of):
+    items, docs, expected = [], [], []
+    for item_id, (size, enough) in enumerate([(40, 13), (19, 10), (15, 8)]):
+        words = prose(500 + item_id, size)
+        items.append((item_id, " ".join(words)))
+        # All words but the first are common, so the rarest n-grams lie at the start.
+        common = [word for place, word in enumerate(words) for _ in range(300 + place) if place]
+        docs.append((len(docs), " ".join(common)))
+        for start in range(size - enough + 1):
+            expected.append((len(docs), item_id, enough / size))
+            docs.append((len(docs), " ".join(words[start : start + enough])))
+            docs.append((len(docs), " ".join(words[start : start + enough - 1])))
+    found = find_leaks(documents(docs), benchmark_of(items))
+    assert_same_rows(tuples(found, "doc_id", "item_id", "similarity"), expected)
+
+
 def test_copies_on_both_sides_are_counted_without_pairing_them(spark):
     text = F.lit(" ".join(OTHER_ITEM)).alias("text")
     docs = spark.range(5_000).select(F.col("id").alias("doc_id"), text)
