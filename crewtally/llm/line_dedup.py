@@ -15,6 +15,8 @@ from crewtally.sources.scratch import materialize_as_table
 # A line's position is its number, above which a hash keeps apart different texts under one id.
 _LINE_BITS = 32
 
+_HAS_CONTENT = r"line RLIKE '[\\p{L}\\p{N}]'"
+
 _KEPT_TEXT = r"""
     array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')
 """
@@ -24,10 +26,10 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> Dat
     """Delete every line of a long enough run of lines that also starts at an earlier place.
 
     Lines end at line feeds and are compared unchanged, by a 64-bit hash. A run is long enough with
-    ``min_lines`` lines and ``min_chars`` characters, counting one for each line's end, so blank
-    lines and closing braces go only together with their surroundings. Earlier means in a document
-    with a smaller id, or higher up in the same one. Runs are judged on the input, not on what is
-    left of it.
+    ``min_lines`` lines. If it has no letter or digit it also needs ``min_chars`` characters,
+    counting one for each line's end, so blank lines and closing braces go only together with their
+    surroundings. Earlier means in a document with a smaller id, or higher up in the same one. Runs
+    are judged on the input, not on what is left of it.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and
     ``removed_lines`` (numbered from 0). A null text stays null and, like an empty one, has no
@@ -102,7 +104,8 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
             "doc_id",
             "origin + number AS position",
             "xxhash64(line) AS symbol",
-            "length(line) + 1 AS chars",
+            # A line with a letter or digit counts as all the characters that a run needs.
+            f"if({_HAS_CONTENT}, {min_chars}, length(line) + 1) AS chars",
         )
     )
     frequent = lines.groupBy("symbol").count().where("count > 1").drop("count").hint("merge")
