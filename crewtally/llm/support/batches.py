@@ -13,6 +13,8 @@ from crewtally.llm.support.arrays import changes
 
 # Working on a piece takes some tens of times its size in memory.
 PIECE_SIZE = 1 << 20
+#: The most tasks that an operator asks for. Beyond it, a task takes more pieces of work in turn.
+MAX_TASKS = 1 << 16
 _ROW_OVERHEAD = 256
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
