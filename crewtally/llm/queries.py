@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crewtally.llm import bpe
 from crewtally.llm.decontamination import contamination
 from crewtally.llm.embedding_dedup import near_duplicate_vectors
+from crewtally.llm.importance import importance_sample
 from crewtally.llm.line_dedup import dedup_lines
 from crewtally.llm.near_dedup import near_duplicate_groups
 from crewtally.llm.secret_scan import BASE_RULES, scan_secrets
@@ -17,6 +18,7 @@ from crewtally.llm.sharding import assign_shards, write_shards
 from crewtally.llm.substring_dedup import dedup_substrings
 from crewtally.llm.support.tokenizer_files import tokenizer_path
 from crewtally.llm.token_counts import count_tokens, read_pieces
+from crewtally.llm.top_k import quantised, top_k
 from crewtally.llm.toxicity import ToxicityModel, train_toxicity
 from crewtally.sources.scratch import scratch_folder
 
@@ -118,6 +120,18 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five other vectors of highest quantised inner product."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in a quarter drawn by that."""
+    docs = read_table(spark, data_dir, "documents")
+    return importance_sample(docs, read_table(spark, data_dir, "benchmark"), percent=25)
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model trained on those of the folder's labels that are not held out."""
     labels = read_table(docs.sparkSession, data_dir, "labels")

@@ -65,3 +65,20 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM words LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
+
+NEAREST_EMBEDDINGS = """
+WITH
+usable AS MATERIALIZED (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.v, c.v)]), 0)::BIGINT AS score
+    FROM usable q JOIN usable c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
