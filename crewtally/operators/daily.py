@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewtally.functions.columns import named, summed
 from crewtally.functions.dates import day_of, falls_on, is_one_of
 from crewtally.functions.pay import is_car
 from crewtally.functions.text import deeplink, title_case
@@ -88,7 +89,7 @@ def daily_bonus(
     """The daily bonus table, for all of history or for the business dates in ``days``."""
     roster = shifts
     if days is not None:
-        services = _tickets_that_reach(days, services)
+        services = tickets_that_reach(days, services)
         roster = roster_of(shifts, services.withColumn("shift_date", day_of("opened_at")))
         shifts = shifts.where(is_one_of("shift_date", days))
         telemetry = telemetry.where(falls_on("started_at", days))
@@ -131,7 +132,13 @@ def newest_first(daily: DataFrame) -> DataFrame:
     return daily.orderBy(F.desc("business_date"), "worker_id")
 
 
-def _tickets_that_reach(days: Collection[date], services: DataFrame) -> DataFrame:
+def daily_totals(daily: DataFrame) -> DataFrame:
+    """Control totals per business date, by which two versions of the table can be told apart."""
+    counts = named(bonus_rows="count(*)", workers="count(DISTINCT worker_id)")
+    return daily.groupBy("business_date").agg(*counts, *summed("points", "gross_bonus"))
+
+
+def tickets_that_reach(days: Collection[date], services: DataFrame) -> DataFrame:
     """The tickets that finished on one of the business dates, or in the night after it."""
     finish_days = {*days, *(day + timedelta(days=1) for day in days if day < date.max)}
     return services.where(

@@ -1,17 +1,21 @@
-"""Closing fortnights: the stored penalty ledger and the stored payouts.
+"""Closing fortnights: the stored penalty ledger, the payouts and the branches' charges for them.
 
-Both tables are partitioned by fortnight. Closing some fortnights again replaces their rows and
+All three tables are partitioned by fortnight. Closing some fortnights again replaces their rows and
 leaves the others alone.
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewtally.functions.dates import is_one_of
+from crewtally.functions.dates import day_of, is_one_of
 from crewtally.operators.attendance import attendance_incidents
+from crewtally.operators.charges import payout_charges, served_points
+from crewtally.operators.daily import tickets_that_reach
 from crewtally.operators.penalties import eligible_bonus, penalty_ledger_on_both_bases
 from crewtally.operators.settlement import fortnight_payout, payout_corrections
+from crewtally.operators.tickets import exclude_workers, roster_of
 from crewtally.periods import Fortnight, days_between
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
 from crewtally.sources.inputs import Sources
@@ -63,6 +67,23 @@ def store_payouts(
     return _store(payouts, warehouse, "payouts", fortnights)
 
 
+def store_charges(
+    payouts: DataFrame,
+    sources: Sources,
+    warehouse: str,
+    fortnights: Collection[Fortnight] | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> Table:
+    """Book the payouts of the given fortnights, or of all, to the branches that were served."""
+    services, shifts = exclude_workers(sources.services, sources.excluded_workers), sources.shifts
+    if fortnights is not None:
+        payouts = payouts.where(payouts["fortnight"].isin([period.id for period in fortnights]))
+        services = tickets_that_reach(_days_of(fortnights), services)
+        shifts = roster_of(shifts, services.withColumn("shift_date", day_of("opened_at")))
+    served = served_points(services, shifts, sources.branch_plan, policy)
+    return _store(payout_charges(payouts, served), warehouse, "branch_charges", fortnights)
+
+
 def review_payouts(
     daily: DataFrame,
     sources: Sources,
@@ -87,10 +108,11 @@ def payouts_table(spark: SparkSession, warehouse: str) -> Table:
 
 
 def _within(rows: DataFrame, day: str, fortnights: Collection[Fortnight] | None) -> DataFrame:
-    if fortnights is None:
-        return rows
-    days = [date for period in fortnights for date in days_between(period.first, period.last)]
-    return rows.where(is_one_of(day, days))
+    return rows if fortnights is None else rows.where(is_one_of(day, _days_of(fortnights)))
+
+
+def _days_of(fortnights: Collection[Fortnight]) -> list[date]:
+    return [day for period in fortnights for day in days_between(period.first, period.last)]
 
 
 def _store(

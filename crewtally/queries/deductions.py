@@ -10,7 +10,12 @@ from crewtally.operators import attendance, penalties, settlement
 from crewtally.operators.branches import branch_day_metrics
 from crewtally.operators.daily import with_branch_metrics, with_speed_flags
 from crewtally.operators.worker_days import BONUS_KEY
-from crewtally.plans.fortnight_close import settle, store_payouts, store_penalty_ledger
+from crewtally.plans.fortnight_close import (
+    settle,
+    store_charges,
+    store_payouts,
+    store_penalty_ledger,
+)
 from crewtally.plans.payroll import Payroll
 from crewtally.policy import CollectiveGoals
 from crewtally.queries.common import (
@@ -141,6 +146,19 @@ def monthly_payroll(
     return money_as_double(payroll.read())
 
 
+def branch_payout_charges(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    goals: CollectiveGoals = GOALS,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Book each payout to the branches whose tickets the worker served, exact to the cent."""
+    sources = open_sources(spark, data_dir)
+    payouts = settle(_with_metrics(flagged_bonus_rows(sources), sources), sources, goals)
+    return money_as_double(store_charges(payouts, sources, output_folder(spark, warehouse)).read())
+
+
 def payout_corrections(
     spark: SparkSession, data_dir: str, *, lag_days: int = 2, goals: CollectiveGoals = GOALS
 ) -> DataFrame:

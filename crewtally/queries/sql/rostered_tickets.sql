@@ -1,6 +1,6 @@
 -- Each countable ticket with each roster row of its opening date.
 WITH pairs AS (
-    SELECT t.* EXCLUDE (branch), r.branch, r.worker_name,
+    SELECT t.* RENAME (branch AS served_branch), r.branch, r.worker_name,
            if(r.start_s > r.end_s, 'Noturno', 'Diurno') AS shift_kind,
            r.shift_date::TIMESTAMP AS midnight,
            coalesce(t.completed_at, midnight) AS finish,

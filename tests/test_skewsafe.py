@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from crewtally.skewsafe.components import linked_groups
 from crewtally.skewsafe.joins import lookup
 from crewtally.skewsafe.running import running_max, running_sum
+from crewtally.skewsafe.shares import apportion
 from tests.comparison import assert_same_rows, tuples
 
 
@@ -57,3 +58,19 @@ def test_linked_groups_on_a_long_chain_a_hub_and_scattered_links(spark):
 
     frame = spark.createDataFrame(memberships, "id long, shares string")
     assert_same_rows(linked_groups(frame, "id", "shares", "smallest").collect(), expected)
+
+
+def test_apportioned_shares_equal_those_of_the_largest_remainder_method(spark, many_partitions):
+    chance, rows, expected = random.Random(0), [], []
+    for group, size in enumerate([2_000, *range(1, 9), *range(1, 9)]):
+        amount = chance.choice([0, 7, 1_234, 10**18 + 1]) if group else 10**18 + 1
+        weights = [chance.choice([0, 1, 2, 10**12]) * (group < 12) for _ in range(size)]
+        counted = weights if any(weights) else [1] * size
+        quotas = [divmod(amount * weight, sum(counted)) for weight in counted]
+        spare = amount - sum(whole for whole, _ in quotas)
+        raised = set(sorted(range(size), key=lambda n: (-quotas[n][1], n))[:spare])
+        rows += [(group, n, amount, weight) for n, weight in enumerate(weights)]
+        expected += [(group, n, quotas[n][0] + (n in raised)) for n in range(size)]
+    table = spark.createDataFrame(rows, "key long, n long, amount long, weight long")
+    shares = apportion(table, ["key"], "amount", "weight", ties=["n"])
+    assert_same_rows(tuples(shares, "key", "n", "share"), expected)
