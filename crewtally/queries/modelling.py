@@ -4,9 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewtally.models import forecast, pace, predictions, segments, suspects
+from crewtally.models import accrual, forecast, pace, predictions, segments, suspects
+from crewtally.operators.attendance import WORKER_FORTNIGHT
+from crewtally.operators.daily import daily_bonus
+from crewtally.periods import Fortnight, days_between
+from crewtally.plans.fortnight_close import settle
+from crewtally.policy import CollectiveGoals
 from crewtally.queries.common import bonus_rows, money_as_double, open_sources, output_folder
-from crewtally.queries.defaults import FORECAST_START, TRAINING_CUTOFF
+from crewtally.queries.defaults import FORECAST_START, GOALS, REPORT_DATE, TRAINING_CUTOFF
 
 
 def sla_breach_model(
@@ -64,6 +69,23 @@ def branch_demand_forecast(
     return forecast.branch_demand_forecast(open_sources(spark, data_dir).services, start)
 
 
+def payout_accrual_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = REPORT_DATE,
+    goals: CollectiveGoals = GOALS,
+) -> DataFrame:
+    """Each earner's final payout as forecast partway through a fortnight, beside the actual one."""
+    sources, period = open_sources(spark, data_dir), Fortnight.of(report_date)
+    tables = (sources.services, sources.shifts, sources.telemetry, sources.excluded_workers)
+    daily = daily_bonus(*tables, days=days_between(period.first, period.last))
+    actual = settle(daily, sources, goals, [period])
+    both = accrual.payout_forecast(sources, report_date, goals).join(actual, WORKER_FORTNIGHT)
+    shown = ("payout_so_far", "payout AS actual_payout", "forecast_payout")
+    return money_as_double(both.selectExpr(*WORKER_FORTNIGHT, *shown))
+
+
 def worker_adjusted_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's time on site, separated from the mix of service types they were given."""
     return pace.worker_adjusted_pace(open_sources(spark, data_dir).services)

@@ -1,7 +1,7 @@
 """Schema-checked access to the input tables, in a folder or in a catalog."""
 
 from abc import ABC, abstractmethod
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +50,12 @@ class Sources(ABC):
 
     def before_load(self, moment: datetime) -> "Sources":
         """These tables as an earlier run saw them: without tickets loaded from ``moment`` on."""
-        return _EarlierSources(self, moment)
+        return _EarlierSources(self, moment, services="loaded_at")
+
+    def known_by(self, day: date) -> "Sources":
+        """These tables without the tickets, shifts, trips and tool losses that came after a day."""
+        times = {"shifts": "shift_date", "telemetry": "started_at", "tool_losses": "loss_date"}
+        return _EarlierSources(self, day + timedelta(days=1), services="loaded_at", **times)
 
     def read(self, name: str) -> DataFrame:
         """A table's declared columns. Raises ``SchemaError`` if one is missing or mistyped."""
@@ -93,9 +98,9 @@ class _CatalogSources(Sources):
 
 
 class _EarlierSources(Sources):
-    def __init__(self, latest: Sources, moment: datetime):
+    def __init__(self, latest: Sources, moment: date | datetime, **times: str):
         super().__init__(latest.spark, latest.location)
-        self._latest, self._moment = latest, moment
+        self._latest, self._moment, self._times = latest, moment, times
 
     def read_latest(self, name: str) -> DataFrame:
         return self._loaded(name, self._latest.read(name))
@@ -104,5 +109,6 @@ class _EarlierSources(Sources):
         return self._loaded(name, self._latest.stream(name, **options))
 
     def _loaded(self, name: str, rows: DataFrame) -> DataFrame:
-        in_time = F.col("loaded_at") < wall_clock(self._moment)
-        return rows.where(in_time) if name == "services" else rows
+        if name not in self._times:
+            return rows
+        return rows.where(F.col(self._times[name]) < wall_clock(self._moment))
