@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import get_args
 
+from crewtally.models.accrual import payout_forecast
 from crewtally.operators.daily import newest_first
 from crewtally.periods import Fortnight
 from crewtally.plans.daily_run import TableUpdate, run_day
@@ -16,6 +17,7 @@ from crewtally.plans.delivery import Gateway
 from crewtally.plans.fortnight_close import (
     payouts_table,
     review_payouts,
+    store_charges,
     store_payouts,
     store_penalty_ledger,
 )
@@ -25,8 +27,8 @@ from crewtally.plans.transport import http_transport
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
 from crewtally.queries.index import QUERIES, parse_parameters
 from crewtally.session import build_session
-from crewtally.sources.catalog import register
 from crewtally.sources.inputs import Sources
+from crewtally.sources.table import superseded_paths
 from crewtally.streaming.index import STREAMS
 
 TOKEN_VARIABLE = "CREWTALLY_GATEWAY_TOKEN"
@@ -41,13 +43,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _rebuild(options: argparse.Namespace) -> None:
     """Rebuild the stored daily bonus table."""
-    daily = DailyBonusTable(_sources(options), options.warehouse, options.policy)
+    sources, name = _sources(options), options.register_as
+    daily = DailyBonusTable(sources, options.warehouse, options.policy, catalog_name=name)
     if options.incremental:
         daily.catch_up()
     else:
         daily.rebuild()
-    if options.register_as:
-        register(daily.table, options.register_as)
 
 
 def _show(options: argparse.Namespace) -> None:
@@ -103,6 +104,27 @@ def _payroll(options: argparse.Namespace) -> None:
     payroll.read().groupBy("month", "status").sum("amount").orderBy("month", "status").show()
 
 
+def _charge(options: argparse.Namespace) -> None:
+    """Book the stored payouts to the branches whose tickets earned them."""
+    sources, warehouse = _sources(options), options.warehouse
+    payouts = payouts_table(sources.spark, warehouse).read()
+    charges = store_charges(payouts, sources, warehouse, options.fortnight, options.policy)
+    charges.read().groupBy("fortnight").sum("charge").orderBy("fortnight").show()
+
+
+def _accrue(options: argparse.Namespace) -> None:
+    """Forecast, from what was known on a date, what its fortnight will finally cost."""
+    goals = CollectiveGoals(options.min_sla_share, options.min_recovery_rate)
+    forecast = payout_forecast(_sources(options), options.date, goals, options.policy)
+    forecast.groupBy("fortnight").sum("payout_so_far", "forecast_payout").show()
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    """List the files and folders that a stored table no longer needs. Nothing is removed."""
+    for path in superseded_paths(build_session(), options.table):
+        print(path)
+
+
 def _feed(options: argparse.Namespace) -> None:
     """Archive the feed's new messages, and merge them into the stored tickets."""
     follow_feed(_sources(options), options.warehouse, options.batches)
@@ -159,6 +181,10 @@ def _parser() -> argparse.ArgumentParser:
         "--policy", type=_policy_file, default=DEFAULT_POLICY, help="JSON file of changed rules"
     )
 
+    goals = argparse.ArgumentParser(add_help=False)
+    goals.add_argument("--min-sla-share", type=float, required=True)
+    goals.add_argument("--min-recovery-rate", type=float, required=True)
+
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
         purpose = run.__doc__
         added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
@@ -167,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("rebuild", _rebuild, tables)
     option("--incremental", action="store_true", help="only the dates whose inputs changed")
-    option("--register-as", metavar="TABLE", help="also declare the table in the catalog")
+    option("--register-as", metavar="TABLE", help="a catalog name to keep it readable under")
 
     option = command("show", _show, tables)
     option("first", type=date.fromisoformat, help="the first business date, or the only one")
@@ -190,15 +216,22 @@ def _parser() -> argparse.ArgumentParser:
     option("--concurrency", type=int, default=5, help="how many messages to send at a time")
     option("--retry-failed", action="store_true", help="also send what failed in earlier runs")
 
-    option = command("settle", _settle, tables)
+    option = command("settle", _settle, tables, goals)
     option("--fortnight", type=Fortnight.parse, action="append", help="as 2025-08-Q1; default all")
-    option("--min-sla-share", type=float, required=True)
-    option("--min-recovery-rate", type=float, required=True)
     option("--review", metavar="FOLDER", help="only write what would change, to this new folder")
 
     option = command("payroll", _payroll, tables)
     option("--month", action="append", help="as 2025-08; default all")
 
+    option = command("charge", _charge, tables)
+    option("--fortnight", type=Fortnight.parse, action="append", help="as 2025-08-Q1; default all")
+
+    option = command("accrue", _accrue, tables, goals)
+    option("date", type=date.fromisoformat, help="the last date whose rows count as known")
+
+    option = command("superseded", _superseded)
+    option("table", metavar="FOLDER", help="such as <warehouse>/daily_bonus")
+
     option = command("feed", _feed, tables)
     option("--batches", type=int, default=1, help="how many merges to spread the feed over")
 

@@ -10,9 +10,10 @@ from crewtally.functions.dates import day_of, falls_on, wall_clock
 from crewtally.operators.daily import affected_dates, daily_bonus
 from crewtally.periods import days_between
 from crewtally.policy import DEFAULT_POLICY, Policy
+from crewtally.sources.catalog import checked_name
 from crewtally.sources.digests import Digests, changed_dates, daily_digests
 from crewtally.sources.inputs import Sources
-from crewtally.sources.table import MissingTableError, Table
+from crewtally.sources.table import Draft, MissingTableError, Table
 
 DESCRIPTION = (
     "Gross daily bonus of field workers, before speeding, attendance and branch deductions. "
@@ -31,6 +32,9 @@ class DailyBonusTable:
     that is kept incrementally also records the load time before which every ticket is included as
     ``loaded_up_to``, and the other inputs as ``digests``; after a plain rebuild both are null.
     ``refreshed`` lists the dates computed on their own since the last full build or catch-up.
+
+    Once it has been written with a ``catalog_name``, other jobs can query it by that name, and
+    every later write keeps the name current. They see one complete version at every moment.
     """
 
     def __init__(
@@ -40,18 +44,25 @@ class DailyBonusTable:
         policy: Policy = DEFAULT_POLICY,
         description: str = DESCRIPTION,
         labels: Mapping[str, str] = LABELS,
+        catalog_name: str | None = None,
     ):
         self.sources = sources
         self.policy = policy
         self.table = Table(sources.spark, warehouse, "daily_bonus", "business_date")
         self._about = {"description": description, "labels": dict(labels), "rules": repr(policy)}
+        if catalog_name is not None:
+            self._about["catalog_name"] = checked_name(catalog_name)
 
     def rebuild(self, incremental: bool = False) -> None:
         """Replace the whole table.
 
         With ``incremental``, one more scan of the inputs records what :meth:`catch_up` needs.
         """
-        self.table.replace(
+        self.table.publish(self.prepare_rebuild(incremental))
+
+    def prepare_rebuild(self, incremental: bool = False) -> Draft:
+        """Write what :meth:`rebuild` would, leaving the table as it is until that is published."""
+        return self.table.prepare(
             self._build(),
             loaded_up_to=_latest_load(self.sources.services) if incremental else None,
             digests=self._digests() if incremental else None,
@@ -102,6 +113,7 @@ class DailyBonusTable:
                 loaded_up_to=_latest_load(services.where(is_new)) or built["loaded_up_to"],
                 digests=after,
                 refreshed=[],
+                **self._about,
             )
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:

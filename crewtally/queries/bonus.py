@@ -3,9 +3,10 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewtally.operators import attendance, branches, speeding, tickets, worker_days
-from crewtally.operators.daily import newest_first
+from crewtally.operators.daily import daily_totals, newest_first
 from crewtally.periods import Fortnight, days_between
 from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.policy import DEFAULT_POLICY, Policy
@@ -17,6 +18,7 @@ from crewtally.queries.common import (
     stored_daily,
 )
 from crewtally.queries.defaults import FIRST_LOAD_END, REPORT_DATE
+from crewtally.sources.scratch import materialize
 
 
 def scored_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,31 @@ def daily_bonus_late_merge(
     return money_as_double(daily.read())
 
 
+def daily_bonus_live_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_load_end: datetime = FIRST_LOAD_END,
+    catalog_name: str = "daily_bonus_rehearsal",
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Rehearse a refresh that stops and restarts, and show what a reader by name sees meanwhile."""
+    sources, warehouse = open_sources(spark, data_dir), output_folder(spark, warehouse)
+
+    def read_by_name(stage: str) -> DataFrame:
+        totals = daily_totals(spark.table(catalog_name))
+        return materialize(totals.select(F.lit(stage).alias("stage"), "*"))
+
+    earlier = sources.before_load(first_load_end)
+    DailyBonusTable(earlier, warehouse, catalog_name=catalog_name).rebuild()
+    before = read_by_name("before")
+    # This refresh writes its files and goes no further.
+    DailyBonusTable(sources, warehouse).prepare_rebuild()
+    stopped = read_by_name("stopped")
+    DailyBonusTable(sources, warehouse).rebuild()
+    return money_as_double(before.union(stopped).union(read_by_name("after")))
+
+
 def daily_bonus_range(
     spark: SparkSession,
     data_dir: str,

@@ -1,23 +1,76 @@
-"""Making stored tables known to Spark's catalog, so that analysts can query them by name."""
+"""Giving a stored table a name in Spark's catalog, so that other jobs can query it at any moment.
 
-from crewtally.sources.table import Table
+The name is a view. Each version of the table is declared as an external table of its own, and once
+that is complete, one change of the view's definition switches all readers to it.
+"""
 
+import re
+from collections.abc import Mapping
+from typing import Any
 
-def register(table: Table, name: str) -> None:
-    """Declare ``table`` as the external table ``name``, with its description and labels.
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-    Call it again after a write: the catalog then learns of the new partitions.
-    """
-    spark, about = table.spark, table.properties()
+#: The folder level above a table's partitions, and the folder of the partition null.
+WRITE, NULL_PARTITION = "write_id", "__HIVE_DEFAULT_PARTITION__"
+
+
+def point(spark: SparkSession, version: Mapping[str, Any], path: str, partition_by: str) -> None:
+    """Make a version's ``catalog_name`` show its rows, description and labels."""
+    name, schema = version["catalog_name"], StructType.fromJson(version["schema"]).toNullable()
+    table, before = f"{name}_{version['write']}", _definition(spark, name)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.read().schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({table.partition_by}) LOCATION {_quoted(table.data_path)}"
+        f"CREATE TABLE {table} ({schema.toDDL()}, {WRITE} string) USING parquet "
+        f"PARTITIONED BY ({WRITE}, {partition_by}) LOCATION {_quoted(path)}"
     )
-    notes = {**about.get("labels", {}), "comment": about.get("description", "")}
+    partitions = [
+        f"PARTITION ({WRITE} = {_quoted(write)}, {partition_by} = {_quoted(value)})"
+        for write, value in version["pieces"]
+    ]
+    if partitions:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+
+    notes = {**version.get("labels", {}), "comment": version.get("description", "")}
     pairs = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in notes.items())
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
-    spark.catalog.recoverPartitions(name)
+    query = f"SELECT {', '.join(schema.names)} FROM {table}"
+    if before:
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({pairs})")
+        # Unlike CREATE OR REPLACE, this leaves no moment without the view.
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        comment = _quoted(notes["comment"])
+        spark.sql(f"CREATE VIEW {name} COMMENT {comment} TBLPROPERTIES ({pairs}) AS {query}")
+    _forget_versions(spark, name, still_read=f"{before} {query}")
+
+
+def shows(spark: SparkSession, version: Mapping[str, Any]) -> bool:
+    """Whether a version's ``catalog_name`` has been switched to it."""
+    return version["write"] in _definition(spark, version["catalog_name"])
+
+
+def checked_name(name: str) -> str:
+    if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a plain table name such as bonus.daily")
+    return name
+
+
+def _definition(spark: SparkSession, name: str) -> str:
+    if not spark.catalog.tableExists(name):
+        return ""
+    return spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+
+
+def _forget_versions(spark: SparkSession, name: str, still_read: str) -> None:
+    """Drop the declarations of older and of unfinished versions. Their files stay."""
+    database, _, view = name.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    for row in spark.sql(f"SHOW TABLES IN {database} LIKE '{view}_v*'").collect():
+        own = re.fullmatch(rf"{view.lower()}_(v\d+_[0-9a-f]{{8}})", row.tableName)
+        if own and own[1] not in still_read:
+            spark.sql(f"DROP TABLE {database}.{row.tableName}")
 
 
 def _quoted(text: str) -> str:
+    if text == NULL_PARTITION:
+        return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,8 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,35 +29,35 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_text(self, name: str, text: str, overwrite: bool = True) -> None:
         """Write a small file so that a reader finds the old content or the new, never a part."""
-        draft = self._child(f"{name}.draft")
+        if not overwrite and self.has(name):
+            raise FileExistsError(f"another job has written {self.path}/{name}")
+        draft, target = self._child(f"{uuid.uuid4().hex}.draft"), self._child(name)
+        self._fs.mkdirs(target.getParent())
         stream = self._fs.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         modes = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        modes[0] = self._hadoop.Options.Rename.OVERWRITE
+        modes[0] = self._hadoop.Options.Rename.valueOf("OVERWRITE" if overwrite else "NONE")
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        context.rename(draft, self._child(name), modes)
+        context.rename(draft, target, modes)
 
     def names_in(self, name: str) -> list[str]:
         """The names of the entries of a subfolder, which must exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._child(name))]
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give an entry of this folder a name that is not in use."""
-        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+    def last_name_in(self, name: str) -> str | None:
+        """The greatest name in a subfolder, or None if it is empty or missing."""
+        in_order = self._fs.globStatus(self._child(f"{name}/*"))
+        return in_order[-1].getPath().getName() if in_order else None
 
-    @contextmanager
-    def work_folder(self, prefix: str) -> Iterator[str]:
-        """Make a new subfolder and give its name. It is removed again unless the work fails."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        yield name
-        self._fs.delete(self._child(name), True)
+    def partitions_in(self, name: str) -> dict[str, str]:
+        """The ``column=value`` folders of a subfolder, by their values."""
+        entries = (entry for entry in self.names_in(name) if "=" in entry)
+        return {entry.partition("=")[2]: f"{name}/{entry}" for entry in entries}
 
     def _child(self, name: str):
         return self._hadoop.Path(self._root, name)

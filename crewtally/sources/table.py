@@ -2,74 +2,76 @@
 
 import json
 import secrets
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewtally.skewsafe.joins import lookup
+from crewtally.sources import catalog
 from crewtally.sources.files import Folder
 from crewtally.sources.scratch import materialize
 
-_DATA = "data"
-_PROPERTIES = "properties.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: A partition that has been appended to this often is rewritten in one piece.
+MAX_PIECES = 32
 
 
 class MissingTableError(FileNotFoundError):
     """A table was read before any write to it had finished."""
 
 
+class Draft(NamedTuple):
+    """A finished write that nobody sees yet: its version, and the properties before and after."""
+
+    version: int
+    before: dict[str, Any]
+    after: dict[str, Any]
+
+
 class Table:
     """One output table, ``<warehouse>/<name>``, partitioned by a date, a fortnight or a short code.
 
-    ``data/`` is ordinary partitioned Parquet. ``properties.json`` holds the schema and whatever
-    the job records about the table, such as a description or its progress.
+    Every write goes to a new folder of partitioned Parquet under ``data/``. It is published by one
+    new file under ``versions/``, which says which partitions of which writes make up the table. A
+    job that stops at any point has thus changed everything or nothing, and a read that has begun
+    keeps its files. A table takes one writer at a time.
 
-    Spark does not overwrite several partitions atomically. A change to stored partitions is
-    therefore written whole to a staging folder and noted in the properties before it is copied
-    into place; a ``successor`` to the whole table is moved there instead. A job that stops at any
-    point has either changed nothing, or is completed by the next write. A table takes one writer
-    at a time.
+    A table with the property ``catalog_name`` can also be queried by that name. Moving the name to
+    a version is then what publishes it, so that both ways of reading always agree.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, name: str, partition_by: str):
         self.spark = spark
         self.partition_by = partition_by
         self._folder = Folder(spark, f"{warehouse}/{name}")
-        self.data_path = f"{self._folder.path}/{_DATA}"
+        self._data_path = f"{self._folder.path}/data"
 
     def properties(self) -> dict[str, Any]:
         """What has been recorded about the table; empty until its first write has finished."""
-        return json.loads(self._folder.read_text(_PROPERTIES) or "{}")
+        return _current(self.spark, self._folder)[1]
 
     def exists(self) -> bool:
         return bool(self.properties())
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of the given partition values, without listing any other files."""
-        properties = self.properties()
-        if not properties:
+        if not (properties := self.properties()):
             raise MissingTableError(f"no table has been written at {self._folder.path}")
+        wanted = None if partitions is None else _folder_names(partitions)
+        paths = [
+            f"{self._data_path}/{catalog.WRITE}={write}/{self.partition_by}={value}"
+            for write, value in properties["pieces"]
+            if wanted is None or value in wanted
+        ]
         schema = StructType.fromJson(properties["schema"])
-        staged = set(properties.get("change", {}).get("partitions", ()))
-        wanted = self.partitions() if partitions is None else _folder_names(partitions)
-        parts = (self._read_folder(f, wanted - staged, schema) for f in _data_folders(properties))
-        rows = reduce(DataFrame.unionByName, parts)
-        if wanted & staged:
-            name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-            change = self._staged_rows(properties["change"]["folder"], schema)
-            rows = rows.unionByName(change.where(name.isin(wanted)))
-        return rows.selectExpr(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self._data_path)
+        return reader.parquet(*paths).selectExpr(*schema.names)
 
     def partitions(self) -> set[str]:
-        """The values, as text, of all partitions that may hold rows."""
-        properties = self.properties()
-        staged = set(properties.get("change", {}).get("partitions", ()))
-        return staged.union(*map(self._stored_partitions, _data_folders(properties)))
+        """The values, as text, of all partitions that hold rows."""
+        return {value for _, value in self.properties().get("pieces", ())}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partition values in ``rows``, as text: at most one per folder of the table."""
@@ -82,27 +84,31 @@ class Table:
         A partition for which there is no row becomes empty. ``rows`` may be derived from the
         table itself. Keyword arguments are recorded as properties along with the change.
         """
-        before = self._finish_change()
-        properties = {**before, **record, "schema": rows.schema.jsonValue()}
-        if not before:
-            self._create(rows, properties)
-            return
-        if partitions is None:
-            self._replace_all(rows, properties)
-            return
-        replaced = _folder_names(partitions)
-        with self._folder.work_folder("staged") as folder:
-            rows.write.parquet(f"{self._folder.path}/{folder}", mode="append")
-            written = self.partitions_of(self._staged_rows(folder, rows.schema))
-            if not written <= replaced:
-                raise ValueError(f"rows lie outside the given partitions: {written - replaced}")
-            change = {
-                "folder": folder,
-                "partitions": sorted(replaced),
-                "emptied": sorted((replaced - written) & self._stored_partitions()),
-            }
-            self._record({**properties, "change": change})
-            self._finish_change()
+        replaced = None if partitions is None else _folder_names(partitions)
+        draft = self.prepare(rows, replaced, **record)
+        written = {value for write, value in draft.after["pieces"] if write == draft.after["write"]}
+        if replaced is not None and not written <= replaced:
+            raise ValueError(f"rows lie outside the given partitions: {written - replaced}")
+        self.publish(draft)
+
+    def prepare(self, rows: DataFrame, replaced: set[str] | None = None, **record: Any) -> Draft:
+        """Write a version that has ``rows``, and lacks those of some partitions or of all."""
+        version, before = _current(self.spark, self._folder)
+        write = f"v{version + 1}_{secrets.token_hex(4)}"
+        kept = [] if replaced is None else before.get("pieces", [])
+        pieces = [piece for piece in kept if piece[1] not in replaced]
+        pieces += [[write, value] for value in self._write(rows, f"data/{catalog.WRITE}={write}")]
+        content = {"write": write, "pieces": pieces, "schema": rows.schema.jsonValue()}
+        return Draft(version + 1, before, before | record | content)
+
+    def publish(self, draft: Draft) -> None:
+        """Make a draft the table's content. Fails if the table has changed since it was begun."""
+        version = draft.version
+        if draft.after.get("catalog_name"):
+            self._record(version, draft.before | {"pending": draft.after})
+            catalog.point(self.spark, draft.after, self._data_path, self.partition_by)
+            version += 1
+        self._record(version, draft.after)
 
     def merge(
         self,
@@ -116,7 +122,7 @@ class Table:
         Where new rows can supersede stored rows of other partitions, ``touches(all stored rows,
         rows)`` selects those, and their partitions are rewritten too.
         """
-        if not self._finish_change():
+        if not self.exists():
             self.replace(combine(rows.limit(0), rows), **record)
             return
         rows = materialize(rows)
@@ -136,13 +142,13 @@ class Table:
 
         A change that adds to counts needs this guard against being replayed.
         """
-        return self._finish_change().get("batch_id", -1) >= batch_id
+        return self.properties().get("batch_id", -1) >= batch_id
 
     def append(self, rows: DataFrame) -> None:
-        if self._finish_change():
-            self._write(rows, "append")
-        else:
-            self.replace(rows)
+        self.publish(draft := self.prepare(rows, replaced=set()))
+        pieces = Counter(value for _, value in draft.after["pieces"])
+        if scattered := [value for value, count in pieces.items() if count >= MAX_PIECES]:
+            self.replace(self.read(scattered), scattered)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` is not stored yet, which makes a replay harmless."""
@@ -156,78 +162,51 @@ class Table:
 
         The key must be unique in the table and decide the partition.
         """
-        if not self._finish_change():
+        if not self.exists():
             return rows.selectExpr("*", "true AS unseen")
         rows = materialize(rows)
         stored = self.read(self.partitions_of(rows)).selectExpr(*key, "false AS unseen")
         return lookup(rows, stored, key).fillna({"unseen": True})
 
-    def _create(self, rows: DataFrame, properties: dict[str, Any]) -> None:
-        # Empty properties claim the folder, so only the remains of our own attempt are replaced.
-        if self._folder.has(_DATA) and not self._folder.has(_PROPERTIES):
-            raise FileExistsError(f"{self.data_path} holds files that are not this table's")
-        self._record({})
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-        self._record(properties)
-
-    def _replace_all(self, rows: DataFrame, properties: dict[str, Any]) -> None:
-        with self._folder.work_folder("staged") as folder:
-            self._write(rows, "append", folder)
-            self._record({**properties, "successor": [folder]})
-            self._finish_change()
-
-    def _finish_change(self) -> dict[str, Any]:
-        """Put a staged change into place, if one is noted, and return the properties."""
-        properties = self.properties()
-        # These are the folders that hold the successor: its own and, once cleared, the table's.
-        if successor := properties.pop("successor", None):
-            if _DATA not in successor:
-                self._write(self.read([]), "overwrite", partitionOverwriteMode="static")
-                self._record({**properties, "successor": [*successor, _DATA]})
-            for name in self._stored_partitions(successor[0]):
-                entry = f"{self.partition_by}={name}"
-                self._folder.move(f"{successor[0]}/{entry}", f"{_DATA}/{entry}")
-            self._record(properties)
-        if change := properties.pop("change", None):
-            rows = self._staged_rows(change["folder"], StructType.fromJson(properties["schema"]))
-            self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-            # A dynamic overwrite passes over the partitions for which it has no rows.
-            for name in change["emptied"]:
-                no_rows = rows.drop(self.partition_by).limit(0)
-                no_rows.write.parquet(self._partition_path(name), mode="overwrite")
-            self._record(properties)
-        return properties
-
-    def _write(self, rows: DataFrame, mode: str, folder: str = _DATA, **options: str) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write rows to a new folder, and return the values of its partitions."""
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.options(**options)
-        # Under the default attempt id, the commit would also publish what a dead job left behind.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(f"{self._folder.path}/{folder}", mode=mode, partitionBy=self.partition_by)
+        writer = rows.hint("rebalance", self.partition_by).write
+        writer.parquet(f"{self._folder.path}/{folder}", partitionBy=self.partition_by)
+        return sorted(self._folder.partitions_in(folder))
 
-    def _read_folder(self, folder: str, partitions: set[str], schema: StructType) -> DataFrame:
-        names = sorted(partitions & self._stored_partitions(folder))
-        reader = self.spark.read.schema(schema).option("basePath", f"{self._folder.path}/{folder}")
-        return reader.parquet(*(self._partition_path(name, folder) for name in names))
+    def _record(self, version: int, properties: dict[str, Any]) -> None:
+        text = json.dumps(properties, ensure_ascii=False)
+        self._folder.write_text(f"versions/{version:012}", text, overwrite=False)
 
-    def _staged_rows(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{folder}")
 
-    def _stored_partitions(self, folder: str = _DATA) -> set[str]:
-        prefix = f"{self.partition_by}="
-        names = self._folder.names_in(folder)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+def superseded_paths(spark: SparkSession, table_path: str) -> list[str]:
+    """What a table no longer needs, to be expired once the reads that began earlier have ended."""
+    folder = Folder(spark, table_path)
+    version, properties = _current(spark, folder)
+    if not properties:
+        raise MissingTableError(f"no table has been written at {table_path}")
+    names = [f"versions/{name}" for name in folder.names_in("versions") if int(name) < version]
+    for write, name in folder.partitions_in("data").items():
+        if used := {value for other, value in properties["pieces"] if other == write}:
+            pieces = folder.partitions_in(name)
+            names += [pieces[value] for value in pieces.keys() - used]
+        elif _version_of(write) <= _version_of(properties["write"]):
+            names.append(name)
+    return [f"{table_path}/{name}" for name in sorted(names)]
 
-    def _partition_path(self, name: str, folder: str = _DATA) -> str:
-        return f"{self._folder.path}/{folder}/{self.partition_by}={name}"
 
-    def _record(self, properties: dict[str, Any]) -> None:
-        self._folder.write_text(_PROPERTIES, json.dumps(properties, ensure_ascii=False, indent=1))
+def _current(spark: SparkSession, folder: Folder) -> tuple[int, dict[str, Any]]:
+    if (name := folder.last_name_in("versions")) is None:
+        return 0, {}
+    recorded = json.loads(folder.read_text(f"versions/{name}"))
+    pending = recorded.pop("pending", None)
+    return int(name), pending if pending and catalog.shows(spark, pending) else recorded
 
 
-def _data_folders(properties: dict[str, Any]) -> list[str]:
-    return properties.get("successor", [_DATA]) if properties else []
+def _version_of(write: str) -> int:
+    return int(write[1:].partition("_")[0])
 
 
 def _folder_names(partitions: Iterable) -> set[str]:
-    return {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    return {catalog.NULL_PARTITION if value is None else str(value) for value in partitions}

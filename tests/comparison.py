@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -26,6 +27,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_order)
 
 
+def files_behind(rows: DataFrame) -> set[Path]:
+    """The local files that a read of stored rows would open."""
+    return {Path(unquote(urlparse(file).path)) for file in rows.inputFiles()}
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with floats allowed to differ by the order of their summation."""
     actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)

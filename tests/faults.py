@@ -1,7 +1,7 @@
 """Stopping a job at a chosen point, as a crash would."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from itertools import count
 from unittest.mock import patch
 
@@ -26,3 +26,22 @@ def stop_at(owner: type, method: str, call: int = 1, after: bool = False) -> Ite
 
     with patch.object(owner, method, stopping):
         yield
+
+
+def each_stop(*steps: tuple[type, str]) -> Iterator[AbstractContextManager]:
+    """Contexts that end a job after the first call of a method, after the second, and so on.
+
+    Each method's turn is over once a job has run to its end.
+    """
+    finished = set()
+
+    @contextmanager
+    def stopping(step: tuple[type, str], call: int) -> Iterator[None]:
+        with stop_at(*step, call, after=True), suppress(Stop):
+            yield
+            finished.add(step)
+
+    for step in steps:
+        calls = count(1)
+        while step not in finished:
+            yield stopping(step, next(calls))

@@ -5,6 +5,8 @@ import pytest
 from crewtally.cli import main
 from crewtally.plans.ticket_feed import TicketStore
 from crewtally.queries.index import QUERIES
+from crewtally.sources.table import Table
+from crewtally.streaming.earnings import AttendanceStream
 from tests.comparison import tuples
 from tests.samples import at, employee, shift, ticket, trip, write_tables
 
@@ -39,6 +41,8 @@ def test_from_rebuild_to_settlement(spark, inputs, warehouse, capsys):
     goals = ["--min-sla-share", "0.9", "--min-recovery-rate", "0"]
     assert "|2025-08-Q2|55.00|55.00|" in output_of("settle", "--fortnight", "2025-08-Q2", *goals)
     assert "|2025-08|payable|55.00|" in output_of("payroll", "--month", "2025-08")
+    assert "|2025-08-Q2|55.00|" in output_of("charge")
+    assert "|2025-08-Q2|55.00|660.0|" in output_of("accrue", "2025-08-20", *goals)
     from_stored = output_of("daily-run", "--date", "2025-08-20", "--daily-table", "stored")
     assert "|2025-08-20|1|0|1|0|" in from_stored
 
@@ -46,11 +50,14 @@ def test_from_rebuild_to_settlement(spark, inputs, warehouse, capsys):
     output_of("rebuild", "--incremental")
     output_of("settle", "--review", f"{warehouse}/review", *goals)
     assert tuples(spark.read.parquet(f"{warehouse}/review")) == [(1, "2025-08-Q2", 55, 0, -55)]
+    main(["superseded", f"{warehouse}/daily_bonus"])
+    assert f"{warehouse}/daily_bonus/data/write_id=v1_" in capsys.readouterr().out
 
 
 def test_a_stream_catches_up_and_a_query_writes_its_rows(spark, inputs, warehouse):
     main(["stream", "live_attendance", "--data", inputs, "--warehouse", warehouse])
-    assert spark.read.parquet(f"{warehouse}/live_attendance/current/data").count() == 4
+    current = Table(spark, f"{warehouse}/live_attendance", "current", AttendanceStream.partition_by)
+    assert current.read().count() == 4
     main(["query", "clock_flags", "--data", inputs, "--output", f"{warehouse}/flags"])
     assert spark.read.parquet(f"{warehouse}/flags").count() == 4
 
@@ -61,8 +68,8 @@ def test_a_policy_file_changes_the_rules_and_a_misspelt_rule_is_refused(
     policy = tmp_path / "policy.json"
     rebuild = ["rebuild", "--data", inputs, "--warehouse", warehouse, "--policy", str(policy)]
     policy.write_text('{"moto_target": 4, "likely_swap_types": [], "swap_tiers": [[0.2, 2]]}')
-    main(rebuild)
-    assert spark.read.parquet(f"{warehouse}/daily_bonus/data").first().gross_bonus == 70
+    main([*rebuild, "--register-as", "bonus_by_policy"])
+    assert spark.table("bonus_by_policy").first().gross_bonus == 70
 
     policy.write_text('{"motto_target": 4}')
     with pytest.raises(SystemExit):

@@ -1,7 +1,6 @@
 """Keeping the stored daily bonus table."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
@@ -12,7 +11,7 @@ from crewtally.plans.daily_table import DailyBonusTable
 from crewtally.queries import bonus, sql
 from crewtally.queries.common import money_as_double
 from crewtally.sources.table import MissingTableError, Table
-from tests.comparison import assert_matches_sql, tuples
+from tests.comparison import assert_matches_sql, files_behind, tuples
 from tests.faults import Stop, stop_at
 from tests.samples import at, aug, night_shift, read_rows, shift, ticket, trip, write_tables
 
@@ -39,7 +38,7 @@ def test_catching_up_rewrites_only_affected_dates_and_survives_a_stop(spark, tmp
         return DailyBonusTable(sources, warehouse, Policy(**rules))
 
     def files_of(day):
-        return set(Path(daily().table.data_path, f"business_date={aug(day)}").glob("*.parquet"))
+        return files_behind(daily().read(aug(day)))
 
     write_tables(
         tmp_path / "in",
@@ -90,8 +89,7 @@ def test_catching_up_finds_late_trips_and_changed_roster_rows(caught_up):
     slow = ticket(7, day=7, completed_at=at(9, "12:00"))
     services = [slow, *(ticket(day, day) for day in (1, 2, 3, 4, 12))]
     daily = caught_up(services=services, shifts=[shift(day) for day in (1, 2, 3, 4, 12)])
-    first_date = Path(daily.table.data_path, f"business_date={aug(1)}")
-    untouched = set(first_date.iterdir())
+    untouched = files_behind(daily.read(aug(1)))
 
     shifts = [shift(1, login_s=0), shift(2), shift(3, branch="South"), shift(7), shift(12)]
     daily = caught_up(services=services, shifts=shifts, telemetry=[trip(at(2, "11:20"), 130.0)])
@@ -102,7 +100,7 @@ def test_catching_up_finds_late_trips_and_changed_roster_rows(caught_up):
         (aug(9), "North", None),
         (aug(12), "North", None),
     }
-    assert set(first_date.iterdir()) == untouched
+    assert files_behind(daily.read(aug(1))) == untouched
 
 
 def test_catching_up_on_rough_data_gives_the_rows_of_a_full_build(caught_up, rough_dir):

@@ -7,6 +7,9 @@ from tests.samples import write_tables
 
 EXPECTED_ROWS = {
     "penalty_ledger": 0,
+    "daily_bonus_live_refresh": 0,
+    "branch_payout_charges": 0,
+    "payout_accrual_forecast": 0,
     "notification_delivery": 0,
     "ticket_feed_upsert": 0,
     "stream_driving_sessions": 0,

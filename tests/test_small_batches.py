@@ -9,12 +9,12 @@ from crewtally.plans.ticket_feed import FeedArchive, follow_feed
 from crewtally.sources.table import Table
 from crewtally.streaming.earnings import AttendanceStream
 from crewtally.streaming.tickets import TicketStateStream
-from tests.comparison import tuples
+from tests.comparison import files_behind, tuples
 from tests.samples import at, aug, shift, write_tables
 
 
 def files_of(table: Table) -> set[Path]:
-    return set(Path(table.data_path).rglob("*.parquet"))
+    return files_behind(table.read())
 
 
 def spoil(files: set[Path]) -> None:

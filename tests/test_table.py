@@ -4,11 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from crewtally.sources.catalog import register
-from crewtally.sources.files import Folder
-from crewtally.sources.table import MissingTableError, Table
+from crewtally.sources import table as table_module
+from crewtally.sources.table import MissingTableError, Table, superseded_paths
 from tests.comparison import tuples
-from tests.faults import Stop, stop_at
+from tests.faults import Stop, each_stop, stop_at
 
 
 @pytest.fixture
@@ -32,7 +31,7 @@ def test_an_empty_table_keeps_its_columns(stored, rows):
     assert stored.read().isEmpty()
 
 
-def test_replacing_partitions_empties_those_without_rows(stored, rows, warehouse):
+def test_replacing_partitions_empties_those_without_rows(stored, rows):
     stored.replace(rows("('a', 1, 1), ('b', 2, 1), ('c', 3, 1), (NULL, 4, 1)"), note="kept")
     stored.replace(rows("('a', 1, 2)"), ["a", "b", None, "never written"])
     assert tuples(stored.read()) == [("a", 1, 2), ("c", 3, 1)]
@@ -41,7 +40,6 @@ def test_replacing_partitions_empties_those_without_rows(stored, rows, warehouse
     stored.replace(rows("('d', 5, 1)"))
     assert tuples(stored.read()) == [("d", 5, 1)]
     assert stored.properties()["note"] == "kept"
-    assert not list(Path(warehouse).glob("scores/staged*"))
 
 
 def test_rows_outside_the_named_partitions_are_refused(stored, rows):
@@ -51,12 +49,12 @@ def test_rows_outside_the_named_partitions_are_refused(stored, rows):
     assert tuples(stored.read()) == [("a", 1, 1), ("b", 2, 1)]
 
 
-def test_files_that_are_not_the_tables_are_never_replaced(stored, rows):
-    foreign = Path(stored.data_path, "notes.txt")
+def test_files_that_are_not_the_tables_are_never_replaced_or_read(stored, rows, warehouse):
+    foreign = Path(warehouse, "scores/data/notes.txt")
     foreign.parent.mkdir(parents=True)
     foreign.write_text("keep me")
-    with pytest.raises(FileExistsError):
-        stored.replace(rows("('a', 1, 1)"))
+    stored.replace(rows("('a', 1, 1)"))
+    assert tuples(stored.read()) == [("a", 1, 1)]
     assert foreign.read_text() == "keep me"
 
 
@@ -68,58 +66,72 @@ def test_a_failing_job_leaves_the_old_rows(stored, rows):
 
 
 def test_a_first_write_that_stops_can_be_repeated(stored, rows):
-    with stop_at(Table, "_record", call=2), pytest.raises(Stop):
+    with stop_at(Table, "_record"), pytest.raises(Stop):
         stored.replace(rows("('a', 1, 1), ('b', 2, 1)"))
     assert not stored.exists()
     stored.replace(rows("('a', 1, 2)"))
     assert tuples(stored.read()) == [("a", 1, 2)]
 
 
-def test_a_change_that_stops_while_being_copied_is_seen_whole_and_then_finished(
-    spark, stored, rows
-):
-    stored.replace(rows("('a', 1, 1), ('a', 2, 1), ('b', 3, 1)"))
-    with stop_at(Table, "_write"), pytest.raises(Stop):
-        stored.upsert(rows("('a', 1, 2), (NULL, 4, 2)"), ["id"])
-    # The worst moment: Spark had cleared a partition and not yet moved the new files in.
-    no_rows = rows("('a', 0, 0)").drop("part").limit(0)
-    no_rows.write.parquet(f"{stored.data_path}/part=a", "overwrite")
+# Ways of writing a row of partition a and one of partition null, and the old rows that each keeps.
+CHANGES = {
+    "replace all": (Table.replace, []),
+    "replace some": (lambda table, new: table.replace(new, ["a", "b", None]), [("c", 4, 1)]),
+    "upsert": (
+        lambda table, new: table.upsert(new, ["id"]),
+        [("a", 2, 1), ("b", 3, 1), ("c", 4, 1)],
+    ),
+    "append": (Table.append, [("a", 1, 1), ("a", 2, 1), ("b", 3, 1), ("c", 4, 1)]),
+}
 
-    expected = [("a", 1, 2), ("a", 2, 1), ("b", 3, 1), (None, 4, 2)]
-    assert tuples(stored.read()) == expected
-    stored.append_unseen(rows("('a', 2, 9)"), ["id"])
-    assert tuples(spark.read.parquet(stored.data_path), "part", "id", "score") == expected
 
-
-def test_a_registered_table_shows_its_rows_description_and_labels(spark, stored, rows):
-    stored.replace(rows("('a', 1, 1)"), description="Workers' scores", labels={"area": "field"})
-    register(stored, "scores")
-    stored.append(rows("('b', 2, 1)"))
-    register(stored, "scores")
-    assert tuples(spark.table("scores"), "part", "id") == [("a", 1), ("b", 2)]
-    assert spark.catalog.getTable("scores").description == "Workers' scores"
-    assert ("area", "field") in tuples(spark.sql("SHOW TBLPROPERTIES scores"))
+@pytest.mark.parametrize("change", CHANGES)
+def test_a_change_that_stops_after_any_write_is_seen_whole_or_not_at_all(stored, rows, change):
+    (write, kept), seen = CHANGES[change], set()
+    old = rows("('a', 1, 1), ('a', 2, 1), ('b', 3, 1), ('c', 4, 1)")
+    for stop in each_stop((Table, "_write"), (Table, "_record")):
+        stored.replace(old)
+        with stop:
+            write(stored, rows("('a', 1, 2), (NULL, 5, 2)"))
+        seen.add(frozenset(tuples(stored.read())))
+    assert seen == {frozenset(tuples(old)), frozenset([*kept, ("a", 1, 2), (None, 5, 2)])}
 
 
 def test_files_of_an_append_that_died_before_its_commit_never_appear(stored, rows):
     stored.replace(rows("('a', 1, 1)"))
-    # Where Hadoop's committer leaves a finished task's output until the whole job commits.
-    orphan = f"{stored.data_path}/_temporary/0/task_202508200000_0001_m_000000"
-    rows("('a', 2, 1)").write.partitionBy("part").parquet(orphan)
+    with stop_at(Table, "_record"), pytest.raises(Stop):
+        stored.append(rows("('a', 2, 1)"))
     stored.append_unseen(rows("('a', 2, 1)"), ["id"])
     assert tuples(stored.read(), "id") == [(1,), (2,)]
 
 
-@pytest.mark.parametrize(
-    ("owner", "method", "call"), [(Table, "_write", 2), (Table, "_record", 2), (Folder, "move", 2)]
-)
-def test_a_replacement_of_everything_that_stops_is_seen_whole_and_then_finished(
-    spark, stored, rows, owner, method, call
-):
+def test_a_read_keeps_its_version_and_an_overtaken_draft_is_refused(stored, rows):
+    stored.replace(rows("('a', 1, 1)"))
+    begun, draft = stored.read(), stored.prepare(rows("('a', 1, 2)"))
+    stored.replace(rows("('a', 1, 3)"))
+    with pytest.raises(FileExistsError):
+        stored.publish(draft)
+    assert tuples(begun) + tuples(stored.read()) == [("a", 1, 1), ("a", 1, 3)]
+
+
+def test_many_appends_do_not_scatter_a_partition(stored, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PIECES", 3)
+    for number in range(4):
+        stored.append(rows(f"(string(NULL), {number}, 1)"))
+    assert tuples(stored.read(), "id") == [(0,), (1,), (2,), (3,)]
+    assert len(stored.read().inputFiles()) == 2
+
+
+def test_superseded_paths_hold_all_old_files_and_none_in_use(spark, stored, rows, warehouse):
     stored.replace(rows("('a', 1, 1), ('b', 2, 1)"))
-    with stop_at(owner, method, call), pytest.raises(Stop):
-        stored.replace(rows("('a', 1, 2), ('c', 3, 2), (NULL, 4, 2)"))
-    expected = [("a", 1, 2), ("c", 3, 2), (None, 4, 2)]
-    assert tuples(stored.read()) == expected
-    stored.append_unseen(rows("('a', 1, 9)"), ["id"])
-    assert tuples(spark.read.parquet(stored.data_path), "part", "id", "score") == expected
+    stored.prepare(rows("('abandoned', 3, 1)"))
+    stored.replace(rows("('a', 1, 2)"), ["a"])
+    stored.prepare(rows("('underway', 4, 1)"))
+
+    folder = Path(warehouse, "scores")
+    superseded = superseded_paths(spark, str(folder))
+    files = [*folder.rglob("*.parquet"), *folder.glob("versions/0*")]
+    needed = [file for file in files if not any(map(file.is_relative_to, superseded))]
+    names = sorted(file.parent.name for file in needed)
+    assert names == ["part=a", "part=b", "part=underway", "versions"]
+    assert {Path(file).name for file in stored.read().inputFiles()} < {file.name for file in needed}
