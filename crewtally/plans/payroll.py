@@ -13,6 +13,7 @@ from crewtally.sources.scratch import materialize
 from crewtally.sources.table import Table
 
 PAYABLE = "payable"
+_EXPORT, _HELD = "export", "held"
 
 
 class UnbalancedPayrollError(RuntimeError):
@@ -20,11 +21,10 @@ class UnbalancedPayrollError(RuntimeError):
 
 
 class Payroll:
-    """``<warehouse>/payroll_export`` and ``payroll_held``, both partitioned by month."""
+    """``<warehouse>/payroll``: per month, a partition of ``export`` and one of ``held`` rows."""
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        self.export = Table(spark, warehouse, "payroll_export", "month")
-        self.held = Table(spark, warehouse, "payroll_held", "month")
+        self.table = Table(spark, warehouse, "payroll", "part")
 
     def close(
         self,
@@ -35,8 +35,8 @@ class Payroll:
     ) -> None:
         """Replace the rows of the given months (``yyyy-MM``), or of all that have payouts.
 
-        Nothing is written unless each month balances. The export is written last, so a stop never
-        leaves pay released without the record of what was held.
+        Nothing is written unless each month balances. Exported and held rows are published in one
+        step, so wherever the job stops, no pay is in both or in neither.
         """
         if months is not None:
             halves = [Fortnight.parse(f"{month}-Q{half}").id for month in months for half in (1, 2)]
@@ -49,13 +49,21 @@ class Payroll:
         listed = dict(rows.groupBy("month").sum("amount").collect())
         if wrong := sorted(m for m in due | listed if due.get(m, 0) != listed.get(m, 0)):
             raise UnbalancedPayrollError(f"pay does not add up to the payouts of {wrong}")
-        closed = list(due if months is None else months)
-        self.held.replace(rows.where(F.col("status") != PAYABLE), closed)
-        self.export.replace(rows.where(F.col("status") == PAYABLE), closed)
+        kind = F.when(F.col("status") == PAYABLE, _EXPORT).otherwise(_HELD)
+        parts = _parts(due if months is None else months, _EXPORT, _HELD)
+        self.table.replace(rows.withColumn("part", F.concat_ws("-", "month", kind)), parts)
+
+    def export(self, *months: str) -> DataFrame:
+        """The payable rows of the given months."""
+        return self.table.read(_parts(months, _EXPORT)).drop("part")
+
+    def held(self, *months: str) -> DataFrame:
+        """The rows of the given months whose ``status`` says why they cannot be paid."""
+        return self.table.read(_parts(months, _HELD)).drop("part")
 
     def read(self) -> DataFrame:
         """The payable and the held rows of all closed months."""
-        return self.export.read().unionByName(self.held.read())
+        return self.table.read().drop("part")
 
 
 def monthly_pay(
@@ -80,3 +88,7 @@ def monthly_pay(
     )
     matched = earned.agg(*named(**sums)).join(staff, worker_key() == F.col("worker_key"), "left")
     return matched.select("worker_id", "month", *sums, *payee)
+
+
+def _parts(months: Collection[str], *kinds: str) -> list[str]:
+    return [f"{month}-{kind}" for month in months for kind in kinds]

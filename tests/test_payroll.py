@@ -8,7 +8,7 @@ from crewtally.plans import payroll as payroll_module
 from crewtally.plans.payroll import Payroll, UnbalancedPayrollError
 from crewtally.sources.table import Table
 from tests.comparison import tuples
-from tests.faults import Stop, stop_at
+from tests.faults import each_stop
 from tests.samples import employee
 
 
@@ -26,23 +26,28 @@ def test_pay_is_exported_only_with_exactly_one_payee(spark, table, payouts, ware
     payroll.close(payouts(*paid, (2, "2025-08-Q2", "40"), (3, "2025-07-Q1", "55")), staff)
 
     cents = map(Decimal, ("0.10", "0.20", "0.30"))
-    assert tuples(payroll.export.read()) == [(1, "2025-08", *cents, 1, "payable", "E1")]
-    assert tuples(payroll.held.read()) == [
+    assert tuples(payroll.export("2025-08")) == [(1, "2025-08", *cents, 1, "payable", "E1")]
+    assert tuples(payroll.held("2025-07", "2025-08")) == [
         (2, "2025-08", 0, 40, 40, 2, "several_payees", None),
         (3, "2025-07", 55, 0, 55, 0, "no_payee", None),
     ]
 
 
-def test_closing_a_month_again_after_a_stop_replaces_it_alone(spark, table, payouts, warehouse):
-    payroll = Payroll(spark, warehouse)
-    payroll.close(payouts((1, "2025-07-Q1", "40"), (1, "2025-08-Q1", "40")), table("employees"))
-    staff = table("employees", employee())
-    again = payouts((1, "2025-07-Q1", "99"), (1, "2025-08-Q1", "55")), staff
-    with stop_at(Table, "replace", call=2), pytest.raises(Stop):
-        payroll.close(*again, ["2025-08"])
-    payroll.close(*again, ["2025-08"])
-    expected = [("2025-07", 40, "no_payee"), ("2025-08", 55, "payable")]
-    assert tuples(payroll.read(), "month", "amount", "status") == expected
+def test_closing_a_month_again_replaces_it_alone_and_no_stop_doubles_or_loses_pay(
+    spark, table, payouts, warehouse
+):
+    payroll, seen = Payroll(spark, warehouse), set()
+    one_payee = table("employees", employee())
+    two_payees = table("employees", employee(), employee("E2"))
+    for stop in each_stop((Table, "_write"), (Table, "_record")):
+        payroll.close(payouts((1, "2025-07-Q1", "40"), (1, "2025-08-Q1", "40")), one_payee)
+        with stop:
+            again = payouts((1, "2025-07-Q1", "99"), (1, "2025-08-Q1", "55"))
+            payroll.close(again, two_payees, ["2025-08"])
+        seen.add(tuple(tuples(payroll.read(), "month", "amount", "status")))
+    july = ("2025-07", 40, "payable")
+    assert seen == {(july, ("2025-08", 40, "payable")), (july, ("2025-08", 55, "several_payees"))}
+    assert payroll.export("2025-08").isEmpty()
 
 
 def test_an_unbalanced_month_is_not_published(spark, table, payouts, warehouse, monkeypatch):
@@ -51,5 +56,4 @@ def test_an_unbalanced_month_is_not_published(spark, table, payouts, warehouse,
     payroll = Payroll(spark, warehouse)
     with pytest.raises(UnbalancedPayrollError, match="2025-08"):
         payroll.close(payouts((1, "2025-08-Q1", "40")), table("employees"))
-    assert not payroll.export.exists()
-    assert not payroll.held.exists()
+    assert not payroll.table.exists()
