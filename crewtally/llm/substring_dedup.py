@@ -4,216 +4,186 @@ Two documents can share a window of words only if they share both of its halves.
 windows are compared first, those that repeat are extended to twice the length, and so on, until no
 candidate survives or the wanted length is reached.
 
-Documents are dealt into blocks once, and stay there. At each level a block *asks* about its
-distinct candidate windows, in one row of fingerprints per hash bucket, and each bucket *answers*
-with one bit per fingerprint. A passage that is everywhere thus costs one fingerprint per block.
+Documents are dealt into blocks once, and stay there. At each level a block asks about its distinct
+candidate windows (:mod:`crewtally.llm.window_exchange`). A document without candidates is neither
+split nor hashed at the levels that follow.
 """
 
 import math
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from crewtally.llm.support.arrays import binary_array, bounds_of, changes, ranges
-from crewtally.llm.support.batches import document_text
-from crewtally.llm.support.words import Words, text_bytes, window_hashes
+from crewtally.functions.columns import named, summed
+from crewtally.llm.support.arrays import bounds_of
+from crewtally.llm.support.batches import MAX_TASKS, document_text
+from crewtally.llm.support.words import Words, gram_hashes
+from crewtally.llm.window_exchange import QUESTIONS, Exchange, Windows
+from crewtally.sources.scratch import materialize_as_table
 
-# One of a block's questions also carries its candidates as a bitmap, and the answer brings it back.
-_QUESTIONS = "block long, bucket long, candidates binary, fingerprints binary, first_ids binary"
-_ANSWERS = "block long, bucket long, candidates binary, bits binary"
 _RESULT = """doc_id long, text string, n_words long, n_removed long,
     removed_spans array<struct<start: long, end: long>>"""
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_ROW_OVERHEAD = 32
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_ROW_BYTES = "(octet_length(text) + 32L)"
+_BLOCKS_PER_TASK = 4
+_BUNDLES_PER_BLOCK = 4
 
 
 def dedup_substrings(
-    docs: DataFrame, window: int = 13, first_window: int = 4, block_bytes: int = 4 << 20
+    docs: DataFrame,
+    window: int = 13,
+    first_window: int = 4,
+    block_bytes: int = 4 << 20,
+    fan_out: int = 8192,
 ) -> DataFrame:
     """Remove each word covered by ``window`` words that a document with a smaller id also has.
 
-    Words are the stretches between ASCII white space, unchanged. Windows are equal if their hash
-    bucket and a separate 64-bit fingerprint are. They are judged on the input, and repeats within
-    one document stay. ``first_window`` is the length at which doubling starts, and ``block_bytes``
-    the text that a task holds at a time; neither changes the result.
+    Words are the stretches between ASCII white space, unchanged. Windows are equal if their route
+    and a separate 64-bit fingerprint are. They are judged on the input, and repeats within one
+    document stay. ``first_window`` is the length at which doubling starts, ``block_bytes`` the text
+    that a task holds at a time (but no text is cut), and ``fan_out`` the most rows that a block
+    sends at a level. None of these changes the result.
 
     Returns per row ``doc_id``, the remaining ``text`` (a removed word takes the white space behind
     it along), ``n_words``, ``n_removed`` and ``removed_spans`` (words from 0, end exclusive). A
     null text is empty. Rows without an id take no part and lose nothing, and rows that share an id
     take nothing from each other.
     """
-    if min(window, first_window) < 1:
-        raise ValueError("window and first_window must be at least 1")
+    if min(window, first_window, block_bytes) < 1 or fan_out < 2:
+        raise ValueError("window, first_window and block_bytes must be at least 1, and fan_out 2")
     texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text"))
-    count = _block_count(texts, block_bytes)
-    # Every level reads the blocks through the same plan, so Spark shuffles the texts only once.
-    dealt = (f"pmod(xxhash64(doc_id, text), {count}) AS block", "doc_id AS doc_id", "text AS text")
-
-    level = _Level(min(first_window, window), window, buckets=count)
-    questions = texts.selectExpr(*dealt).groupBy("block").applyInArrow(_start(level), _QUESTIONS)
+    bundles, total = _bundles(texts, math.ceil(block_bytes / _BUNDLES_PER_BLOCK))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = max(partitions, math.ceil(total / block_bytes))
+    tasks = max(partitions, min(math.ceil(count / _BLOCKS_PER_TASK), MAX_TASKS))
+    level = _Level(min(first_window, window), window, Exchange.between(count, fan_out, tasks))
+
+    def blocks() -> GroupedData:
+        # Every level reads the blocks through the same plan, so Spark shuffles the texts only once.
+        block = f"int(pmod(xxhash64(doc_id, text, bundle), {count}))"
+        dealt = bundles.select(*named(block=block, doc_id="doc_id", text="text", copies="copies"))
+        return level.exchange.grouped(dealt, "block")
+
+    questions = blocks().applyInArrow(_start(level), QUESTIONS)
     while True:
-        answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
-        answered = texts.selectExpr(*dealt).groupBy("block").cogroup(answers.groupBy("block"))
+        answered = blocks().cogroup(level.exchange.answers(questions))
         if level.is_last:
             return answered.applyInArrow(_cut(level), _RESULT)
-        questions = answered.applyInArrow(_extend(level), _QUESTIONS)
+        questions = answered.applyInArrow(_extend(level), QUESTIONS)
         level = level.doubled()
 
 
-def _block_count(texts: DataFrame, block_bytes: int) -> int:
-    total = texts.select(F.sum(F.octet_length("text") + _ROW_OVERHEAD)).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(total / block_bytes))
+def _bundles(texts: DataFrame, bundle_bytes: int) -> tuple[DataFrame, int]:
+    """The rows to deal, each a ``bundle`` of some ``copies``, and the bytes that they stand for.
+
+    Equal rows land in one block. Those that would crowd it are bundled, and the bundles spread.
+    """
+    keyed = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    sizes = keyed.groupBy("row").agg(*named(size=f"sum({_ROW_BYTES})", copies="count(*)"))
+    crowding = named(row=f"if(copies > 1 AND size > {bundle_bytes}, row, NULL)")
+    sizes = materialize_as_table(sizes.groupBy(*crowding).agg(*summed("size")))
+    total, crowds = sizes.selectExpr("zeroifnull(sum(size))", "count(row)").first()
+    single = ("doc_id", "text", "0L AS bundle", "1L AS copies")
+    if not crowds:
+        return texts.selectExpr(*single), total
+
+    step = f"greatest({bundle_bytes} DIV {_ROW_BYTES}, 1)"
+    bundled = (
+        keyed.join(sizes, "row", "left_semi")
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("bundle", F.expr(f"explode(sequence(0L, count - 1, {step}))"))
+        .selectExpr("doc_id", "text", "bundle", f"least({step}, count - bundle)")
+    )
+    return keyed.join(sizes, "row", "left_anti").selectExpr(*single).union(bundled), total
 
 
 @dataclass(frozen=True)
 class _Level:
     length: int
     last_length: int
-    buckets: int
+    way: Exchange
 
     @property
     def is_last(self) -> bool:
         return self.length == self.last_length
 
+    @property
+    def exchange(self) -> Exchange:
+        """Early levels only sift, so only the last one is exact."""
+        return replace(self.way, is_exact=self.is_last)
+
     def doubled(self) -> "_Level":
         """The next level. The halves of the last one overlap if its length needs that."""
         return replace(self, length=min(2 * self.length, self.last_length))
 
 
 class _Block:
-    """A block's documents as arrays with one entry per word.
-
-    Rows are put in a fixed order, so that a bitmap of words means the same at every level.
-    """
-
-    def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.words = Words.split(self.rows["text"].combine_chunks())
-        self.hashes = self.words.hashes()
-        self.ids = self.words.per_word(self.rows["doc_id"].fill_null(0).to_numpy())
-        has_id = self.words.per_word(self.rows["doc_id"].is_valid().to_numpy())
-        #: The longest window that may start at each word.
-        self.room = self.words.remaining() * has_id
-
-
-class _Windows:
-    """A block's distinct candidate windows of one level, in the order in which it asks."""
-
-    def __init__(self, block: _Block, level: _Level, candidates: np.ndarray):
-        self._block, self._level, self._candidates = block, level, candidates
-        starts = np.flatnonzero(candidates)
-        keys = window_hashes(block.hashes, level.length)[starts]
-        order = np.argsort(keys)
-        self._starts, keys = starts[order], keys[order]
-        self._firsts = np.flatnonzero(changes(keys))
-        bucket_starts = np.arange(level.buckets, dtype=np.uint64) * ((2**64 - 1) // level.buckets)
-        buckets = np.searchsorted(bucket_starts, keys[self._firsts], "right")
-        self._bounds = np.append(np.flatnonzero(changes(buckets)), len(buckets))
-        self._buckets = buckets[self._bounds[:-1]]
-
-    def questions(self) -> pa.Table:
-        """Early levels only sift, so 32 bits do. The last has 64, besides those of its bucket."""
-        level, rows = self._level, len(self._buckets)
-        hashes = window_hashes(self._block.hashes, level.length, seed=2)[self._starts[self._firsts]]
-        number, bitmap = self._block.rows["block"][0], np.packbits(self._candidates).tobytes()
-        is_carrier = np.arange(rows) == number.as_py() % max(rows, 1)
-        if level.is_last:
-            first_ids = binary_array(self._bounds, self._id_range()[0])
-        else:
-            first_ids, hashes = pa.nulls(rows, pa.binary()), hashes.astype(np.uint32)
-        return pa.table(
-            {
-                "block": pa.repeat(number, rows),
-                "bucket": self._buckets,
-                "candidates": pa.array([None, bitmap]).take(is_carrier.view(np.int8)),
-                "fingerprints": binary_array(self._bounds, hashes),
-                "first_ids": first_ids,
-            }
-        )
-
-    def repeated(self, answers: pa.Table) -> np.ndarray:
-        """The starts of windows that another document has; at the last level, an earlier one."""
-        packed, _ = _unpacked(answers.sort_by("bucket")["bits"], np.uint8)
-        _, places = _bit_layout(np.diff(self._bounds))
-        elsewhere = np.unpackbits(packed)[places].view(bool)
-        copies = np.diff(self._firsts, append=len(self._starts))
-        first_ids, last_ids = self._id_range()
-        if self._level.is_last:
-            here = self._block.ids[self._starts] > np.repeat(first_ids, copies)
-            return self._starts[np.repeat(elsewhere, copies) | here]
-        return self._starts[np.repeat(elsewhere | (first_ids < last_ids), copies)]
-
-    def _id_range(self) -> tuple[np.ndarray, np.ndarray]:
-        """The smallest and the largest id among the block's documents that have each window."""
-        ids = self._block.ids[self._starts]
-        return np.minimum.reduceat(ids, self._firsts), np.maximum.reduceat(ids, self._firsts)
+    """The ``live`` documents among a block's sorted rows, as arrays with one entry per word."""
+
+    def __init__(self, rows: pa.Table, live: np.ndarray):
+        self.rows, self.live = rows, live
+        self.words = Words.split(rows["text"].combine_chunks().filter(live))
+        self._hashes = self.words.hashes()
+        self._ids = self.words.per_word(rows["doc_id"].filter(live).to_numpy())
+
+    @classmethod
+    def answered(cls, rows: pa.Table, level: _Level, answers: pa.Table) -> tuple[Self, np.ndarray]:
+        """The block that has asked, and whether a repeated window starts at each of its words."""
+        # A block that asked nothing gets no note back, and has no live documents.
+        note = next(iter(answers["note"].drop_null().to_pylist()), bytes(len(rows)))
+        marks = np.unpackbits(np.frombuffer(note, np.uint8)).view(bool)
+        block = cls(_sorted(rows), marks[: len(rows)])
+        survivors = marks[len(rows) :][: len(block._hashes)].copy()
+        if survivors.any():
+            survivors[survivors] = block._windows(level, survivors).repeated(answers)
+        return block, survivors
+
+    def ask(self, level: _Level, hopeful: np.ndarray | bool) -> pa.Table:
+        """Ask about the windows at the hopeful words, with a note of their documents and places."""
+        candidates = hopeful & (self.words.remaining() >= level.length)
+        has_any = np.diff(bounds_of(candidates)[self.words.bounds]) > 0
+        live = self.live.copy()
+        live[self.live] = has_any
+        note = np.packbits(np.append(live, candidates[self.words.per_word(has_any)])).tobytes()
+        return self._windows(level, candidates).questions(self.rows["block"][0].as_py(), note)
+
+    def _windows(self, level: _Level, candidates: np.ndarray) -> Windows:
+        exchange, starts = level.exchange, np.flatnonzero(candidates)
+        hashes = gram_hashes(self._hashes, starts, range(level.length))
+        routes = (hashes >> 32) * exchange.route_count >> 32
+        if exchange.is_exact:
+            hashes = gram_hashes(self._hashes, starts, range(level.length), seed=2)
+        fingerprints = hashes.astype(exchange.fingerprint_type)
+        return Windows(exchange, routes, fingerprints, self._ids[starts])
+
+
+def _sorted(rows: pa.Table) -> pa.Table:
+    """The rows in a fixed order, so that a note means the same at every level."""
+    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _start(level: _Level):
-    """The step in which a block asks about all its windows."""
+    """The step in which a block asks about all windows of its documents that have an id."""
 
     def step(rows: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        return _Windows(block, level, block.room >= level.length).questions()
+        rows = _sorted(rows)
+        return _Block(rows, rows["doc_id"].is_valid().to_numpy()).ask(level, hopeful=True)
 
     return step
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Whether another block has each fingerprint; if ids come along, under a smaller id."""
-    with_ids = questions["first_ids"].null_count == 0
-    fingerprints, sizes = _unpacked(questions["fingerprints"], np.uint64 if with_ids else np.uint32)
-    order = np.argsort(fingerprints)
-    firsts = np.flatnonzero(changes(fingerprints[order]))
-    copies = np.diff(firsts, append=len(order))
-    found = np.empty(len(order), bool)
-    if with_ids:
-        ids = _unpacked(questions["first_ids"], np.int64)[0][order]
-        found[order] = ids > np.repeat(np.minimum.reduceat(ids, firsts), copies)
-    else:
-        found[order] = np.repeat(copies > 1, copies)
-    bounds, places = _bit_layout(sizes)
-    padded = np.zeros(8 * bounds[-1], bool)
-    padded[places] = found
-    bits = binary_array(bounds, np.packbits(padded))
-    return questions.select(["block", "bucket", "candidates"]).append_column("bits", bits)
-
-
-def _unpacked(rows: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values in a column of raw bytes, laid end to end, and how many each row has."""
-    data, bounds = text_bytes(rows.combine_chunks())
-    values = np.frombuffer(data, dtype)
-    return values, np.diff(bounds) // values.itemsize
-
-
-def _bit_layout(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of so many bits, each padded to whole bytes: their bounds and each bit's place."""
-    bounds = bounds_of((sizes + 7) // 8)
-    return bounds, ranges(8 * bounds[:-1], sizes)
-
-
-def _survivors(block: _Block, level: _Level, answers: pa.Table) -> np.ndarray:
-    """Whether a repeated window starts at each word. A block that asked nothing has none."""
-    survivors = np.zeros(len(block.hashes), bool)
-    for bitmap in answers["candidates"].drop_null().to_pylist():
-        candidates = np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool)
-        survivors[_Windows(block, level, candidates).repeated(answers)] = True
-    return survivors
-
-
 def _extend(level: _Level):
     """The step in which a block asks about the longer windows whose halves have both survived."""
     longer = level.doubled()
 
     def step(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        front = _survivors(block, level, answers)
-        back = np.roll(front, level.length - longer.length)
-        return _Windows(block, longer, front & back & (block.room >= longer.length)).questions()
+        block, front = _Block.answered(rows, level, answers)
+        return block.ask(longer, front & np.roll(front, level.length - longer.length))
 
     return step
 
@@ -222,19 +192,24 @@ def _cut(level: _Level):
     """The step in which a block removes the words under the last level's survivors."""
 
     def step(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        begun = np.cumsum(_survivors(block, level, answers))
+        block, survivors = _Block.answered(rows, level, answers)
+        begun = np.cumsum(survivors)
         covered = begun > np.append(np.zeros(level.length, np.int64), begun)[: len(begun)]
-        cuts = [_cut_text(block.words, row, covered) for row in range(len(rows))]
-        return pa.table(
-            {
-                "doc_id": block.rows["doc_id"],
-                "text": pa.array([text for text, _ in cuts], pa.string()),
-                "n_words": block.words.counts,
-                "n_removed": np.diff(bounds_of(covered)[block.words.bounds]),
-                "removed_spans": pa.array([spans for _, spans in cuts], pa.list_(_SPAN)),
-            }
-        )
+        words = block.words
+        cut, whole = block.rows.filter(block.live), block.rows.filter(~block.live)
+        cuts = [_cut_text(words, row, covered) for row in range(len(cut))]
+        untouched = block.rows["text"].combine_chunks().filter(~block.live)
+        texts = pa.array([text for text, _ in cuts], untouched.type)
+        removed = np.diff(bounds_of(covered)[words.bounds])
+        both = pa.concat_tables([cut, whole])
+        result = {
+            "doc_id": both["doc_id"],
+            "text": pa.concat_arrays([texts, untouched]),
+            "n_words": np.append(words.counts, Words.split(untouched).counts),
+            "n_removed": np.pad(removed, (0, len(whole))),
+            "removed_spans": pa.array([spans for _, spans in cuts] + [[]] * len(whole), _SPANS),
+        }
+        return pa.table(result).take(np.repeat(np.arange(len(both)), both["copies"].to_numpy()))
 
     return step
 

@@ -1,6 +1,7 @@
 """Finding and hashing the words of many texts at once, without a Python object per word."""
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,9 +97,23 @@ def is_any_of(data: bytes, characters: str) -> np.ndarray:
 def window_hashes(hashes: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
     """A hash of the ``length`` values from each position on, with zeros beyond the last one."""
     padded = np.concatenate([hashes, np.zeros(length, np.uint64)])
-    multiplier = mix(np.array([seed], np.uint64))[0] | np.uint64(1)
-    windows = hashes.copy()
+    multiplier, windows = _multiplier(seed), hashes.copy()
     for offset in range(1, length):
         windows *= multiplier
         windows += padded[offset : offset + len(hashes)]
     return mix(windows)
+
+
+def gram_hashes(
+    hashes: np.ndarray, starts: np.ndarray, offsets: Iterable[int], seed: int = 1
+) -> np.ndarray:
+    """For each start, a hash of the values at the given offsets from it, whatever those are."""
+    multiplier, grams = _multiplier(seed), np.zeros(len(starts), np.uint64)
+    for offset in offsets:
+        grams *= multiplier
+        grams += hashes[offset:][starts]
+    return mix(grams)
+
+
+def _multiplier(seed: int) -> np.uint64:
+    return mix(np.array([seed], np.uint64))[0] | np.uint64(1)

@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 
-from crewtally.llm import queries, sql
+from crewtally.llm import queries, sql, substring_dedup
 from crewtally.llm.substring_dedup import dedup_substrings
+from crewtally.llm.window_exchange import Exchange, Windows
 from tests.comparison import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, assert_agrees_with_sql, prose
 
@@ -25,22 +27,49 @@ def summary(result):
     return [(r.doc_id, r.n_words, r.n_removed, r.text.encode().split()) for r in result.collect()]
 
 
-@pytest.mark.parametrize(("window", "first_window"), [(13, 4), (13, 1), (8, 2), (3, 4)])
-def test_removals_equal_those_of_listing_every_window(documents, window, first_window):
+@pytest.mark.parametrize(
+    ("window", "first_window", "fan_out"),
+    [(13, 4, 99), (13, 1, 99), (8, 2, 99), (3, 4, 99), (13, 4, 6), (9, 5, 3)],
+)
+def test_removals_equal_those_of_listing_every_window(documents, window, first_window, fan_out):
     chance = random.Random(window)
     texts = [" ".join(chance.choices("aAb", [8, 1, 3], k=chance.randrange(60))) for _ in range(150)]
     rows = list(enumerate(texts, -20))
-    found = dedup_substrings(documents(rows), window, first_window, block_bytes=500)
+    found = dedup_substrings(documents(rows), window, first_window, 500, fan_out)
     assert_same_rows(summary(found), brute_force(rows, window))
 
 
-def test_a_passage_that_is_everywhere_is_found_across_many_tiny_blocks(documents):
+def test_a_passage_that_is_everywhere_is_found_across_many_tiny_blocks(documents, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MAX_TASKS", 8)
     passage = prose(0, 20)
     rows = [(n, " ".join([*prose(n, 5), *passage[n % 9 :], f"end{n}"])) for n in range(1, 300)]
     found = dedup_substrings(documents(rows), block_bytes=50)
     assert_same_rows(summary(found), brute_force(rows, 13))
 
 
+@pytest.mark.parametrize("blocks", [200, 8192, 8193, 1 << 25, 1 << 30])
+def test_the_rows_that_a_block_sends_do_not_grow_with_the_corpus(blocks):
+    exchange, chance = Exchange.between(blocks, max_fan_out=8192, tasks=1), np.random.default_rng(0)
+    routes, fingerprints = (chance.integers(n, size=300_000) for n in (exchange.stations, 1 << 32))
+    windows = Windows(exchange, routes, fingerprints.astype(np.uint32), np.zeros(len(routes)))
+    stations = windows.questions(sender=blocks - 1)["station"].to_numpy()
+    assert blocks <= exchange.stations < 1.1 * blocks
+    assert len(set(stations)) == len(stations) <= 8192
+    assert 0 <= stations.min() <= stations.max() < exchange.stations
+
+
+def test_repeated_rows_do_not_overfill_a_block(documents, monkeypatch):
+    def bounded(rows, in_order=substring_dedup._sorted):
+        assert sum(rows["copies"].to_pylist()) < 200
+        return in_order(rows)
+
+    monkeypatch.setattr(substring_dedup, "_sorted", bounded)
+    text = " ".join(prose(3, 20))
+    rows = [(1, f"{text} one"), *[(2, text)] * 700, *[(None, text)] * 300, (3, text)]
+    found = dedup_substrings(documents(rows), block_bytes=8_000)
+    assert_same_rows(summary(found), brute_force(rows, 13))
+
+
 def test_odd_rows(documents):
     long, passage = " ".join(prose(1, 100_000)), " ".join(prose(2, 13))
     rows = [*enumerate(ODD_TEXTS * 2), (20, long), (21, f"x {long}"), (None, long[:900])]
