@@ -1,20 +1,21 @@
 """Grouping near-duplicate embeddings by sorted projection passes.
 
-Each pass gives every vector a key, the concatenated signs of some random projections, and sorts the
-vectors by it. Close vectors tend to share a long prefix, so each is compared with a bounded window
-of its neighbours in that order. The verified pairs of all passes are united.
+Each pass gives every vector a key of concatenated random signs (:mod:`crewtally.llm.projections`),
+and sorts the vectors by it. Close vectors tend to share a long prefix, so each is compared with a
+bounded *window* of its neighbours in that order. The verified pairs of all passes are united.
 
-A window would lose pairs where more vectors share a prefix than it holds. Such a *crowd* is
-therefore compared completely, piece against piece. A pair is thus found whenever it shares its
-prefix in any pass, and the number of passes follows from the chance of missing it.
+Windows end only where the prefix changes, and the prefix is long enough that unrelated vectors
+seldom overfill one. A *crowd* that does, as really close vectors will, is compared completely,
+piece against piece. A pair is thus found whenever it shares its prefix in any pass.
 
-Windows and pairs of pieces are *tiles*. A tile is first sifted on short fingerprints, so that only
+Windows and pairs of pieces are *tiles*. A tile is first sifted on short sketches, so that only
 vectors with a likely partner are moved. It then returns counts and a spanning forest, never pairs;
 a pair counts in the first pass in which it meets.
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,44 +24,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
-from crewtally.llm.support.arrays import list_array, smallest_connected
+from crewtally.llm.projections import CYCLE, KEY_BITS, SKETCH_BYTES, Projections
+from crewtally.llm.support.arrays import binary_array, changes, list_array, smallest_connected
 from crewtally.llm.support.batches import batch_udf
+from crewtally.llm.support.words import text_bytes
 from crewtally.skewsafe.components import connected_components
 from crewtally.skewsafe.joins import lookup
-from crewtally.skewsafe.running import running_sum
 from crewtally.sources.scratch import materialize_as_table
 
 CROWD_PIECE = 768
-_KEY_BITS = 48
-_FINGERPRINT_BITS = 256
-# Fingerprints may differ by this many standard deviations more than the threshold implies.
-_FINGERPRINT_MARGIN = 7
+#: A label's centre and prefix length are fitted on about this many of its vectors.
+SAMPLE_SIZE = 512
 
-# Vectors are compared only within a label and a number of components.
+# Vectors are compared only within a *space*: a label and a number of components.
 _SPACE = ["label", "dimensions"]
-_ORDER = ["pass", *_SPACE]
-_TILE = [*_ORDER, "tile"]
+_PREFIX = ["pass", "space", "prefix"]
+# A window or a crowd is a *group*, named after one of its nodes.
+_TILE = ["pass", "group", "first", "second"]
+_LIKELY = "pass int, group long, first long, second long, piece long, node long"
 
 _IS_USABLE = """
     label IS NOT NULL
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))
     AND exists(embedding, x -> x <> 0)
 """
-# A window tile has a block on the left, and that block with the next on the right.
-_TILES = """
-    inline(concat(
-        transform(array(block - 1, block), first -> struct(
-            struct(bigint(NULL) AS crowd, first, first + 1 AS second) AS tile,
-            first = block AS is_left,
-            true AS is_right
-        )),
-        transform(if(crowd IS NULL, array(), sequence(0L, pieces - 1)), other -> struct(
-            struct(crowd, least(piece, other) AS first, greatest(piece, other) AS second) AS tile,
-            piece <= other AS is_left,
-            piece >= other AS is_right
-        ))
-    ))
-"""
 
 
 def near_duplicate_vectors(
@@ -76,21 +63,12 @@ def near_duplicate_vectors(
     or non-finite component; nor does it link with one of another length. Rows without an id are
     kept, with a null component. Of rows that share an id, the greatest usable one decides for all.
     """
-    if not 0 < min_cosine < 1 or window < 1:
-        raise ValueError("min_cosine must lie between 0 and 1, and window must be at least 1")
+    search = _checked(min_cosine, window, miss_rate)
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
-    usable = rows.where("vec_id IS NOT NULL").where(_IS_USABLE).groupBy("vec_id")
-    usable = usable.agg(*named(vector="max(struct(label, embedding))"))
-    distinct = materialize_as_table(
-        usable.groupBy("vector").agg(*named(node="min(vec_id)", copies="count(*)"))
-    )
-    nodes = distinct.selectExpr("node", "copies", "vector.*", "size(vector.embedding) dimensions")
-
-    largest = nodes.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 1
-    search = _Search.among(largest, min_cosine, window, miss_rate)
-    found = materialize_as_table(_compare_neighbours(nodes, search))
+    usable, distinct = _distinct(rows)
+    found = materialize_as_table(_compare_neighbours(distinct, search))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    results = nodes.select("node", "copies").join(partners, "node", "left")
+    results = distinct.select("node", "copies").join(partners, "node", "left")
     results = results.join(connected_components(found), "node", "left")
 
     members = lookup(usable, distinct, ["vector"], "inner").select("vec_id", "node")
@@ -102,120 +80,188 @@ def near_duplicate_vectors(
     )
 
 
-def _compare_neighbours(nodes: DataFrame, search: "_Search") -> DataFrame:
+def planned_comparisons(
+    vectors: DataFrame, min_cosine: float = 0.98, window: int = 128, miss_rate: float = 1e-6
+) -> tuple[int, int]:
+    """About how many pairs :func:`near_duplicate_vectors` would sift, in windows and in crowds."""
+    places, crowds = _places(_distinct(vectors)[1], _checked(min_cosine, window, miss_rate))
+    sums = crowds.selectExpr("zeroifnull(sum(size))", "zeroifnull(sum(size * (size - 1) DIV 2))")
+    crowded, in_crowds = sums.first()
+    return (places.count() - crowded) * window // 2, in_crowds
+
+
+def _checked(min_cosine: float, window: int, miss_rate: float) -> Projections:
+    if not (0 < min_cosine < 1 and 0 < miss_rate < 1) or window < 1:
+        raise ValueError("min_cosine and miss_rate must lie between 0 and 1, and window above 0")
+    return Projections(min_cosine, window, miss_rate)
+
+
+def _distinct(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each id's usable ``vector``; and each distinct one as a ``node`` with its ``copies``."""
+    usable = rows.where("vec_id IS NOT NULL").where(_IS_USABLE).groupBy("vec_id")
+    usable = usable.agg(*named(vector="max(struct(label, embedding))"))
+    distinct = usable.groupBy("vector").agg(*named(node="min(vec_id)", copies="count(*)"))
+    return usable, materialize_as_table(distinct)
+
+
+def _compare_neighbours(distinct: DataFrame, search: Projections) -> DataFrame:
     """Per tile and ``node``: its new ``partners``, and an ``other`` node connected to it."""
-    places = materialize_as_table(_sorted_places(nodes, search))
-    tiles = places.selectExpr(*_ORDER, "node", "rank", "block", "fingerprint", _TILES)
-    likely = tiles.groupBy(*_TILE).applyInArrow(
-        lambda tile: search.sift(tile), tiles.drop("fingerprint").schema
+    places, crowds = _places(distinct, search)
+    ordered = lookup(places, crowds, _PREFIX, "left_anti").repartitionByRange(*_PREFIX)
+    ordered = ordered.sortWithinPartitions(*_PREFIX, "key").drop("key")
+    in_windows = ordered.mapInArrow(partial(_sift_windows, search), _LIKELY)
+
+    pieces = f"ceil(size / {CROWD_PIECE})"
+    crowded = lookup(places, crowds, _PREFIX, "inner").select(
+        "*", *named(piece=f"pmod(xxhash64(node), {pieces})")
     )
-    history = F.sort_array(F.collect_list(F.struct("pass", "block", "crowd"))).alias("history")
-    details = nodes.join(places.groupBy("node").agg(history), "node").selectExpr(
-        "node", "copies", "embedding", "history.block AS blocks", "history.crowd AS crowds"
+    tiles = crowded.withColumn("other", F.expr(f"explode(sequence(0L, {pieces} - 1))")).select(
+        "*", *named(first="least(piece, other)", second="greatest(piece, other)")
     )
-    filled = lookup(likely, details, ["node"], "inner").groupBy(*_TILE)
+    tiles = tiles.select(*_TILE, "piece", "node", "sketch").groupBy(_TILE)
+    in_crowds = tiles.applyInArrow(lambda tile: _sift_pieces(search, tile), _LIKELY)
+
+    likely = materialize_as_table(in_windows.union(in_crowds))
+    history = likely.groupBy("node").agg(*named(history="collect_set(struct(pass, group))"))
+    details = distinct.select("node", "copies", "vector.embedding").join(history, "node")
+    filled = lookup(likely, details, ["node"], "inner").groupBy(_TILE)
     return filled.applyInArrow(
-        lambda tile: search.verify(tile), "node long, other long, partners long"
+        lambda tile: _verify(search, tile), "node long, other long, partners long"
     )
 
 
-def _sorted_places(nodes: DataFrame, search: "_Search") -> DataFrame:
-    """Each node's ``rank`` and ``block`` in each pass, and its ``piece`` if it is in a crowd."""
-    project = batch_udf(search.project, "keys array<long>, fingerprint array<long>")
-    hashed = materialize_as_table(nodes.select("node", *_SPACE, *named(signs=project("embedding"))))
-    keyed = hashed.selectExpr(
-        "node", *_SPACE, "signs.fingerprint", "posexplode(signs.keys) AS (pass, key)"
-    ).withColumn("prefix", F.shiftright("key", _KEY_BITS - search.prefix_bits))
-    crowds = keyed.groupBy(*_ORDER, "prefix").count().where(F.col("count") > search.window)
-    ranked = running_sum(keyed, _ORDER, ["key", "node"], rank=F.lit(1))
-    return lookup(ranked, crowds, [*_ORDER, "prefix"]).selectExpr(
-        *_ORDER,
-        "node",
-        "fingerprint",
-        "rank",
-        f"rank DIV {search.window} AS block",
-        "if(count IS NULL, NULL, prefix) AS crowd",
-        f"ceil(count / {CROWD_PIECE}) AS pieces",
-        "rank % pieces AS piece",
-    )
-
+def _places(distinct: DataFrame, search: Projections) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``key`` and ``prefix`` in each of its passes, and the crowded prefixes."""
+    nodes = distinct.selectExpr("node", "vector.*", "size(vector.embedding) AS dimensions")
+    project = batch_udf(partial(_project, search), "keys array<long>, sketch binary")
+    signs = project("embedding", F.expr("coalesce(centre, array_repeat(0D, dimensions))"), "bits")
+    planned = lookup(nodes, _spaces(nodes, search), _SPACE, "inner").withColumn("signs", signs)
+    hashed = materialize_as_table(planned.select("node", "space", "bits", "signs.*"))
 
-@dataclass(frozen=True)
-class _Search:
-    """The settings of a search, and the work that tasks do under them."""
-
-    min_cosine: float
-    window: int
-    prefix_bits: int
-    passes: int
-
-    @classmethod
-    def among(cls, count: int, min_cosine: float, window: int, miss_rate: float) -> "_Search":
-        """A prefix that unrelated vectors seldom crowd, and the passes that it then takes."""
-        prefix_bits = min(_KEY_BITS, (count // window).bit_length() + 2)
-        same_prefix = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits
-        passes = math.ceil(math.log(miss_rate) / math.log1p(-same_prefix))
-        return cls(min_cosine, window, prefix_bits, passes)
-
-    def project(self, embeddings: pa.ListArray) -> pa.StructArray:
-        """Each vector's key for every pass, and its fingerprint."""
-        lengths, key_bits = embeddings.value_lengths().to_numpy(), self.passes * _KEY_BITS
-        signs = np.empty((len(lengths), key_bits + _FINGERPRINT_BITS), bool)
-        for length in np.unique(lengths):
-            planes = np.random.default_rng(length).standard_normal((length, signs.shape[1]))
-            signs[lengths == length] = _scaled(embeddings.filter(lengths == length)) @ planes > 0
-        keys = signs[:, :key_bits].reshape(-1, _KEY_BITS) @ (1 << np.arange(_KEY_BITS))
-        fingerprints = np.packbits(signs[:, key_bits:]).view(np.int64)
-        rows = np.arange(len(lengths) + 1)
-        lists = [list_array(rows * (len(v) // len(lengths)), v) for v in (keys, fingerprints)]
-        return pa.StructArray.from_arrays(lists, ["keys", "fingerprint"])
-
-    def sift(self, tile: pa.Table) -> pa.Table:
-        """The rows whose fingerprint is close to that of a row they would be compared with."""
-        flip = math.acos(self.min_cosine) / math.pi
-        expected = _FINGERPRINT_BITS * flip
-        limit = expected + _FINGERPRINT_MARGIN * (math.sqrt(expected * (1 - flip)) + 1)
-        left, right = _pairs(tile)
-        distance = np.zeros(len(left), np.int16)
-        for bits in _matrix(tile["fingerprint"]).view(np.uint64).T:
-            distance += np.bitwise_count(bits[left] ^ bits[right])
-        wanted = np.zeros(len(tile), bool)
-        wanted[left[distance <= limit]] = wanted[right[distance <= limit]] = True
-        return tile.filter(wanted).drop_columns("fingerprint")
-
-    def verify(self, tile: pa.Table) -> pa.Table:
-        """Link the tile's pairs that are close enough and have met in no earlier pass."""
-        vectors = _scaled(tile["embedding"])
-        norms = np.linalg.norm(vectors, axis=1)
-        left, right = _pairs(tile)
-        cosines = (vectors @ vectors.T)[left, right] / (norms[left] * norms[right])
-        left, right = left[cosines >= self.min_cosine], right[cosines >= self.min_cosine]
-        # Outside a crowd the value is NaN, which equals nothing.
-        blocks, crowds = _matrix(tile["blocks"]).T, _matrix(tile["crowds"]).T
-        for earlier in range(tile["pass"][0].as_py()):
-            block, crowd = blocks[earlier], crowds[earlier]
-            is_new = (np.abs(block[left] - block[right]) > 1) & (crowd[left] != crowd[right])
-            left, right = left[is_new], right[is_new]
-
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        partners = np.zeros(len(tile), np.int64)
-        np.add.at(partners, left, copies[right])
-        np.add.at(partners, right, copies[left])
-        others = nodes[smallest_connected(len(tile), left, right)]
-        return pa.table({"node": nodes, "other": others, "partners": partners}).filter(partners > 0)
-
-
-def _pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that are this tile's to compare, each once."""
-    is_left, is_right, rank, block = (
-        tile[name].to_numpy() for name in ("is_left", "is_right", "rank", "block")
+    dropped_bits = f"{KEY_BITS} - int(bits + pass % {CYCLE} / {CYCLE})"
+    places = hashed.selectExpr("*", "posexplode(keys) AS (pass, key)").selectExpr(
+        "pass", "space", f"shiftright(key, {dropped_bits}) AS prefix", "key", "node", "sketch"
     )
-    lefts, rights = np.flatnonzero(is_left), np.flatnonzero(is_right)
-    own = ~is_left[rights] | (rank[lefts, None] < rank[rights])
-    if tile["tile"][0]["crowd"].is_valid:
-        own &= np.abs(block[lefts, None] - block[rights]) > 1
-    rows, columns = np.nonzero(own)
-    return lefts[rows], rights[columns]
+    sizes = places.groupBy(_PREFIX).agg(*named(size="count(*)", group="min(node)"))
+    return places, materialize_as_table(sizes.where(F.col("size") > search.window))
+
+
+def _spaces(nodes: DataFrame, search: Projections) -> DataFrame:
+    """Each space's ``centre`` and prefix ``bits``. One that fits in a window needs neither."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        vectors = _unit(sample.sort_by("node")["embedding"])
+        centre, bits = search.fit(vectors, sample["size"][0].as_py())
+        return pa.table({"space": sample["space"][:1], "centre": [centre], "bits": [bits]})
+
+    spaces = nodes.groupBy(_SPACE).agg(*named(space="min(node)", size="count(*)"))
+    is_sampled = f"pmod(xxhash64(node), size) < {SAMPLE_SIZE} OR node = space"
+    large = lookup(nodes, spaces.where(F.col("size") > search.window), _SPACE, "inner")
+    samples = large.where(is_sampled).select("space", "size", "node", "embedding").groupBy("space")
+    fitted = samples.applyInArrow(fit, "space long, centre array<double>, bits double")
+    return materialize_as_table(spaces.join(fitted, "space", "left").fillna({"bits": 0.0}))
+
+
+def _project(
+    search: Projections, embeddings: pa.ListArray, centres: pa.ListArray, bits: pa.Array
+) -> pa.StructArray:
+    """Each vector's keys and its sketch."""
+    lengths, found = embeddings.value_lengths().to_numpy(), []
+    for length in np.unique(lengths):
+        own = lengths == length
+        vectors = _unit(embeddings.filter(own))
+        keys = search.keys(vectors - _matrix(centres.filter(own)), bits.to_numpy()[own])
+        sketches = SKETCH_BYTES * np.arange(len(vectors) + 1), search.sketches(vectors)
+        columns = [list_array(*keys), binary_array(*sketches)]
+        found.append(pa.StructArray.from_arrays(columns, ["keys", "sketch"]))
+    return pa.concat_arrays(found).take(np.argsort(np.argsort(lengths, kind="stable")))
+
+
+def _sift_windows(
+    search: Projections, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From places in order, those with a likely partner in their window.
+
+    A window holds the whole prefixes that begin within one stretch of ``window`` places.
+    """
+    for rows, starts in _whole_prefixes(batches):
+        passes, spaces, nodes = (rows[name].to_numpy() for name in ("pass", "space", "node"))
+        opens = changes(passes[starts]) | changes(spaces[starts]) | changes(starts // search.window)
+        edges, sketches = np.append(starts[opens], len(rows)), _sketches(rows["sketch"])
+        is_likely = np.empty(len(rows), bool)
+        for start, end in pairwise(edges):
+            close = search.may_be_close(sketches[start:end], sketches[start:end])
+            is_likely[start:end] = close.sum(axis=1) > 1
+        whole = dict.fromkeys(["first", "second", "piece"], np.zeros(len(rows), np.int64))
+        groups = np.repeat(nodes[edges[:-1]], np.diff(edges))
+        yield pa.record_batch({"pass": passes, "group": groups, **whole, "node": nodes}).filter(
+            is_likely
+        )
+
+
+def _whole_prefixes(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The batches, cut anew so that no prefix spans two, with the rows at which prefixes begin."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        starts = np.flatnonzero(np.any([changes(rows[name].to_numpy()) for name in _PREFIX], 0))
+        if len(starts) > 1:
+            yield rows[: starts[-1]], starts[:-1]
+        unfinished = [rows[starts[-1] :]]
+    for rows in unfinished:
+        yield rows, np.zeros(1, np.int64)
+
+
+def _sift_pieces(search: Projections, tile: pa.Table) -> pa.Table:
+    """The rows of a crowd's tile that have a likely partner on its other side."""
+    sketches, (left, right) = _sketches(tile["sketch"].combine_chunks()), _sides(tile)
+    close = search.may_be_close(sketches[left], sketches[right]) & (left[:, None] != right)
+    likely = np.union1d(left[close.any(axis=1)], right[close.any(axis=0)])
+    return tile.drop_columns("sketch").take(likely)
+
+
+def _verify(search: Projections, tile: pa.Table) -> pa.Table:
+    """Link the tile's pairs that are close enough and have met in no earlier pass."""
+    vectors, (left, right) = _scaled(tile["embedding"]), _sides(tile)
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+    once = (tile["first"][0] != tile["second"][0]) | (left[:, None] < right)
+    rows, columns = np.nonzero((cosines >= search.min_cosine) & once)
+    left, right = left[rows], right[columns]
+    for groups in _earlier_groups(tile):
+        is_new = groups[left] != groups[right]
+        left, right = left[is_new], right[is_new]
+
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    partners = np.zeros(len(tile), np.int64)
+    np.add.at(partners, left, copies[right])
+    np.add.at(partners, right, copies[left])
+    others = nodes[smallest_connected(len(tile), left, right)]
+    return pa.table({"node": nodes, "other": others, "partners": partners}).filter(partners > 0)
+
+
+def _earlier_groups(tile: pa.Table) -> np.ndarray:
+    """Per earlier pass, a number for each row that is equal where rows were in one group."""
+    history = tile["history"].combine_chunks()
+    rows = np.repeat(np.arange(len(tile)), history.value_lengths().to_numpy())
+    passes, groups = (field.to_numpy() for field in history.flatten().flatten())
+    is_earlier = passes < tile["pass"][0].as_py()
+    earlier, lines = np.unique(passes[is_earlier], return_inverse=True)
+    numbers = np.tile(~np.arange(len(tile)), (len(earlier), 1))
+    numbers[lines, rows[is_earlier]] = np.unique(groups[is_earlier], return_inverse=True)[1]
+    return numbers
+
+
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of the tile's first piece and those of its second, which may be the same."""
+    pieces = tile["piece"].to_numpy()
+    return [np.flatnonzero(pieces == tile[side][0].as_py()) for side in ("first", "second")]
+
+
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(text_bytes(column)[0], np.int8).reshape(-1, SKETCH_BYTES)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -226,3 +272,8 @@ def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors as doubles, each scaled by a power of two so that its square cannot overflow."""
     vectors = _matrix(embeddings).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _unit(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    vectors = _scaled(embeddings)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

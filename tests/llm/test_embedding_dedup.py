@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewtally.llm import embedding_dedup, queries, sql
-from crewtally.llm.embedding_dedup import near_duplicate_vectors
+from crewtally.llm.embedding_dedup import near_duplicate_vectors, planned_comparisons
+from crewtally.llm.projections import CYCLE, KEY_BITS, Projections
 from tests.comparison import assert_same_rows
-from tests.llm.texts import assert_agrees_with_sql
+from tests.llm.texts import assert_agrees_with_sql, smallest_reachable
 
 COLUMNS = "vec_id long, embedding array<float>, label int"
 
@@ -45,6 +46,69 @@ def test_crowds_far_larger_than_the_window_lose_no_link(spark, clustered_dir, mo
     assert_agrees_with_sql(rows, sql.NEAR_DUPLICATE_EMBEDDINGS, clustered_dir, "embeddings")
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def turned(vectors, towards, cosines):
+    """Unit vectors, each turned towards another direction until it has the given cosine."""
+    aside = unit(towards - vectors * (towards * vectors).sum(axis=1, keepdims=True))
+    return cosines * vectors + np.sqrt(1 - cosines**2) * aside
+
+
+def around_a_mean(count):
+    """Vectors with a cosine of about 0.8 to each other, and 300 partners around the threshold."""
+    chance = np.random.default_rng(1)
+    vectors = unit(2 * chance.normal(size=64) + chance.normal(size=(count - 300, 64)))
+    cosines = chance.uniform(0.979, 0.982, (300, 1))
+    return np.concatenate([vectors, turned(vectors[:300], chance.normal(size=(300, 64)), cosines)])
+
+
+def table_of(spark, vectors):
+    columns = {"vec_id": range(len(vectors)), "embedding": list(vectors)}
+    return spark.createDataFrame(pa.table(columns)).withColumn("label", F.lit(0))
+
+
+def test_vectors_with_a_shared_mean_lose_no_link(spark):
+    vectors = around_a_mean(4_000)
+    close = vectors @ vectors.T >= 0.98
+    components = smallest_reachable(range(len(vectors)), np.argwhere(close).tolist())
+    expected = [(n, close[n].sum() - 1, first, n == first) for n, first in components.items()]
+    assert_same_rows(near_duplicate_vectors(table_of(spark, vectors)).collect(), expected)
+
+
+def test_four_times_such_vectors_cost_at_most_six_times_the_comparisons(spark, record_property):
+    few, many = (planned_comparisons(table_of(spark, around_a_mean(n))) for n in (5_000, 20_000))
+    record_property("comparisons", (few, many))
+    assert sum(many) <= 6 * sum(few)
+    assert many[1] < 0.25 * sum(many)
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.02, 0.06, 1.0])
+def test_a_pair_at_the_threshold_meets_as_often_as_promised_wherever_it_lies(spread):
+    chance, search, bits, missed = np.random.default_rng(2), Projections(0.98, 128, 0.1), 9.5, []
+    # Each number of components has planes of its own.
+    for dimensions in range(40, 70):
+        pole = np.eye(dimensions)[0]
+        vectors = unit(pole + spread * chance.normal(size=(20, dimensions)))
+        partners = turned(vectors, pole + 0.01 * chance.normal(size=vectors.shape), 0.98)
+        likely = search.may_be_close(search.sketches(vectors), search.sketches(partners))
+        bounds, keys = search.keys(np.concatenate([vectors, partners]) - 0.7 * pole, bits)
+        lists = np.split(keys, bounds[1:-1])
+        for a, b, is_likely in zip(lists[:20], lists[20:], likely.diagonal(), strict=True):
+            passes = np.arange(min(len(a), len(b)))
+            dropped = KEY_BITS - (bits + passes % CYCLE / CYCLE).astype(int)
+            missed.append(not is_likely or ((a[passes] ^ b[passes]) >> dropped).all())
+    assert np.mean(missed) < 0.13
+
+
+def test_of_different_long_vectors_under_one_id_the_greatest_decides(spark):
+    low, high = [0.5, -1.0] * 768, [1.0] * 1536
+    rows = [(1, low, 0), (1, high, 0), (1, None, 0), (2, low, 0), (3, [*high[1:], 0.9], 0)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, COLUMNS), window=1)
+    assert_same_rows(found.collect(), [*[(1, 1, 1, True)] * 3, (2, 0, 2, True), (3, 1, 1, False)])
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     east, slanted = [1.0, 0.0, 0.0, 0.0], [49.0, 9.0, 3.0, 3.0]
     unusable = [None, [], [0.0] * 4, [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
