@@ -28,7 +28,7 @@ from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
 from crewtally.queries.index import QUERIES, parse_parameters
 from crewtally.session import build_session
 from crewtally.sources.inputs import Sources
-from crewtally.sources.table import superseded_paths
+from crewtally.sources.table import Table
 from crewtally.streaming.index import STREAMS
 
 TOKEN_VARIABLE = "CREWTALLY_GATEWAY_TOKEN"
@@ -119,9 +119,14 @@ def _accrue(options: argparse.Namespace) -> None:
     forecast.groupBy("fortnight").sum("payout_so_far", "forecast_payout").show()
 
 
+def _register(options: argparse.Namespace) -> None:
+    """Give any stored table a catalog name, under which it stays readable while it is written."""
+    Table.open(build_session(), options.table).register(options.name)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     """List the files and folders that a stored table no longer needs. Nothing is removed."""
-    for path in superseded_paths(build_session(), options.table):
+    for path in Table.open(build_session(), options.table).superseded_paths():
         print(path)
 
 
@@ -229,6 +234,10 @@ def _parser() -> argparse.ArgumentParser:
     option = command("accrue", _accrue, tables, goals)
     option("date", type=date.fromisoformat, help="the last date whose rows count as known")
 
+    option = command("register", _register)
+    option("table", metavar="FOLDER", help="such as <warehouse>/payroll")
+    option("name", help="such as bonus.payroll")
+
     option = command("superseded", _superseded)
     option("table", metavar="FOLDER", help="such as <warehouse>/daily_bonus")
 

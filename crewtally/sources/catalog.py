@@ -1,7 +1,8 @@
 """Giving a stored table a name in Spark's catalog, so that other jobs can query it at any moment.
 
 The name is a view. Each version of the table is declared as an external table of its own, and once
-that is complete, one change of the view's definition switches all readers to it.
+that is complete, one change of the view's definition switches all readers to it. The version
+before it stays declared, for the queries that have already resolved the name.
 """
 
 import re
@@ -15,10 +16,11 @@ from pyspark.sql.types import StructType
 WRITE, NULL_PARTITION = "write_id", "__HIVE_DEFAULT_PARTITION__"
 
 
-def point(spark: SparkSession, version: Mapping[str, Any], path: str, partition_by: str) -> None:
+def point(spark: SparkSession, version: Mapping[str, Any], path: str) -> None:
     """Make a version's ``catalog_name`` show its rows, description and labels."""
     name, schema = version["catalog_name"], StructType.fromJson(version["schema"]).toNullable()
-    table, before = f"{name}_{version['write']}", _definition(spark, name)
+    table, partition_by = f"{name}_{version['write']}", version["partition_by"]
+    before = _definition(spark, name)
     spark.sql(
         f"CREATE TABLE {table} ({schema.toDDL()}, {WRITE} string) USING parquet "
         f"PARTITIONED BY ({WRITE}, {partition_by}) LOCATION {_quoted(path)}"

@@ -48,6 +48,14 @@ class Table:
         self._folder = Folder(spark, f"{warehouse}/{name}")
         self._data_path = f"{self._folder.path}/data"
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """The table that has been written at a path."""
+        if not (properties := _current(spark, Folder(spark, path))[1]):
+            raise MissingTableError(f"no table has been written at {path}")
+        warehouse, _, name = path.rstrip("/").rpartition("/")
+        return cls(spark, warehouse or ".", name, properties["partition_by"])
+
     def properties(self) -> dict[str, Any]:
         """What has been recorded about the table; empty until its first write has finished."""
         return _current(self.spark, self._folder)[1]
@@ -98,18 +106,36 @@ class Table:
         kept = [] if replaced is None else before.get("pieces", [])
         pieces = [piece for piece in kept if piece[1] not in replaced]
         pieces += [[write, value] for value in self._write(rows, f"data/{catalog.WRITE}={write}")]
-        content = {"write": write, "pieces": pieces, "schema": rows.schema.jsonValue()}
-        return Draft(version + 1, before, before | record | content)
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}
+        after = before | record | layout | {"write": write, "pieces": pieces}
+        return Draft(version + 1, before, after)
 
     def publish(self, draft: Draft) -> None:
         """Make a draft the table's content. Fails if the table has changed since it was begun."""
         version = draft.version
         if draft.after.get("catalog_name"):
             self._record(version, draft.before | {"pending": draft.after})
-            catalog.point(self.spark, draft.after, self._data_path, self.partition_by)
+            catalog.point(self.spark, draft.after, self._data_path)
             version += 1
         self._record(version, draft.after)
 
+    def register(self, name: str) -> None:
+        """Make the table readable under a catalog name, which every later write keeps current."""
+        self.publish(self.prepare(self.read([]), set(), catalog_name=catalog.checked_name(name)))
+
+    def superseded_paths(self) -> list[str]:
+        """What the table no longer needs, to be expired once all earlier reads have ended."""
+        folder = self._folder
+        version, properties = _current(self.spark, folder)
+        names = [f"versions/{name}" for name in folder.names_in("versions") if int(name) < version]
+        for write, name in folder.partitions_in("data").items():
+            if used := {value for other, value in properties["pieces"] if other == write}:
+                pieces = folder.partitions_in(name)
+                names += [pieces[value] for value in pieces.keys() - used]
+            elif _version_of(write) <= _version_of(properties["write"]):
+                names.append(name)
+        return [f"{folder.path}/{name}" for name in sorted(names)]
+
     def merge(
         self,
         rows: DataFrame,
@@ -180,22 +206,6 @@ class Table:
         self._folder.write_text(f"versions/{version:012}", text, overwrite=False)
 
 
-def superseded_paths(spark: SparkSession, table_path: str) -> list[str]:
-    """What a table no longer needs, to be expired once the reads that began earlier have ended."""
-    folder = Folder(spark, table_path)
-    version, properties = _current(spark, folder)
-    if not properties:
-        raise MissingTableError(f"no table has been written at {table_path}")
-    names = [f"versions/{name}" for name in folder.names_in("versions") if int(name) < version]
-    for write, name in folder.partitions_in("data").items():
-        if used := {value for other, value in properties["pieces"] if other == write}:
-            pieces = folder.partitions_in(name)
-            names += [pieces[value] for value in pieces.keys() - used]
-        elif _version_of(write) <= _version_of(properties["write"]):
-            names.append(name)
-    return [f"{table_path}/{name}" for name in sorted(names)]
-
-
 def _current(spark: SparkSession, folder: Folder) -> tuple[int, dict[str, Any]]:
     if (name := folder.last_name_in("versions")) is None:
         return 0, {}

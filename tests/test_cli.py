@@ -5,8 +5,6 @@ import pytest
 from crewtally.cli import main
 from crewtally.plans.ticket_feed import TicketStore
 from crewtally.queries.index import QUERIES
-from crewtally.sources.table import Table
-from crewtally.streaming.earnings import AttendanceStream
 from tests.comparison import tuples
 from tests.samples import at, employee, shift, ticket, trip, write_tables
 
@@ -56,8 +54,8 @@ def test_from_rebuild_to_settlement(spark, inputs, warehouse, capsys):
 
 def test_a_stream_catches_up_and_a_query_writes_its_rows(spark, inputs, warehouse):
     main(["stream", "live_attendance", "--data", inputs, "--warehouse", warehouse])
-    current = Table(spark, f"{warehouse}/live_attendance", "current", AttendanceStream.partition_by)
-    assert current.read().count() == 4
+    main(["register", f"{warehouse}/live_attendance/current", "standings"])
+    assert spark.table("standings").count() == 4
     main(["query", "clock_flags", "--data", inputs, "--output", f"{warehouse}/flags"])
     assert spark.read.parquet(f"{warehouse}/flags").count() == 4
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from crewtally.sources import table as table_module
-from crewtally.sources.table import MissingTableError, Table, superseded_paths
+from crewtally.sources.table import MissingTableError, Table
 from tests.comparison import tuples
 from tests.faults import Stop, each_stop, stop_at
 
@@ -97,6 +97,15 @@ def test_a_change_that_stops_after_any_write_is_seen_whole_or_not_at_all(stored,
     assert seen == {frozenset(tuples(old)), frozenset([*kept, ("a", 1, 2), (None, 5, 2)])}
 
 
+def test_a_registered_table_shows_its_rows_description_and_labels(spark, stored, rows):
+    stored.replace(rows("('a', 1, 1)"), description="Workers' scores", labels={"area": "field"})
+    stored.register("scores")
+    stored.append(rows("('b', 2, 1)"))
+    assert tuples(spark.table("scores"), "part", "id") == [("a", 1), ("b", 2)]
+    assert spark.catalog.getTable("scores").description == "Workers' scores"
+    assert ("area", "field") in tuples(spark.sql("SHOW TBLPROPERTIES scores"))
+
+
 def test_files_of_an_append_that_died_before_its_commit_never_appear(stored, rows):
     stored.replace(rows("('a', 1, 1)"))
     with stop_at(Table, "_record"), pytest.raises(Stop):
@@ -122,14 +131,14 @@ def test_many_appends_do_not_scatter_a_partition(stored, rows, monkeypatch):
     assert len(stored.read().inputFiles()) == 2
 
 
-def test_superseded_paths_hold_all_old_files_and_none_in_use(spark, stored, rows, warehouse):
+def test_superseded_paths_hold_all_old_files_and_none_in_use(stored, rows, warehouse):
     stored.replace(rows("('a', 1, 1), ('b', 2, 1)"))
     stored.prepare(rows("('abandoned', 3, 1)"))
     stored.replace(rows("('a', 1, 2)"), ["a"])
     stored.prepare(rows("('underway', 4, 1)"))
 
     folder = Path(warehouse, "scores")
-    superseded = superseded_paths(spark, str(folder))
+    superseded = stored.superseded_paths()
     files = [*folder.rglob("*.parquet"), *folder.glob("versions/0*")]
     needed = [file for file in files if not any(map(file.is_relative_to, superseded))]
     names = sorted(file.parent.name for file in needed)
