@@ -1,56 +1,35 @@
 """Finding benchmark items in training documents, also where they were edited or cut short.
 
-The rare n-grams of the items are *seeds*. The passages around their occurrences are joined to the
-items on those seeds, and each such pair is scored by local alignment of its words. The benchmark
-is never broadcast, copies of an item are aligned once, and of the corpus only those passages are
-shuffled, each about as wide as the items that its seeds belong to.
-
-How rare an n-gram is follows from how often its words occur in the whole corpus, not from how often
-it does itself: an item that has leaked a million times must keep its seeds. Nor does it matter how
-many items hold it: a passage that they share leaks them all. Every stretch of an item that is long
-enough to be a leak has its rarest n-gram as a seed too, so no verbatim leak is missed.
+1. The rare n-grams of the items are *seeds* (:mod:`crewtally.llm.leak_seeds`).
+2. The corpus is read against a Bloom filter of the seeds. The places that pass are joined to the
+   seeds exactly, as rows of three numbers.
+3. Where enough of an item's seeds meet in one *zone* of a document, the passage around that zone is
+   cut out, and scored against the item by local alignment of their words.
+
+The benchmark is never broadcast, and copies of an item are aligned once. Zones come in widths that
+are powers of two, so a document's passages stay few however many items it holds.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
 from crewtally.llm.alignment import MATCH, align
+from crewtally.llm.leak_seeds import DEFAULT_RULES, LeakRules, possible_hits, rare_seeds
 from crewtally.llm.support.arrays import bounds_of, list_array, ranges
-from crewtally.llm.support.batches import batch_udf, document_text, flat_map_texts
-from crewtally.llm.support.key_filter import at_most, bitmap_of, ceilings_of, may_contain
-from crewtally.llm.support.words import Words, window_hashes
+from crewtally.llm.support.batches import batch_udf, document_text
+from crewtally.llm.support.key_filter import likely_rows, other_rows
+from crewtally.llm.support.words import Words
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.scratch import materialize_as_table
 
-_PASSAGES = "doc_id long, offset long, words array<long>, seeds array<long>, places array<long>"
 _ALIGNMENT = pa.struct({"score": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 _ITEMS_PER_SALT = 32
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """What counts as a seed and as a leak."""
-
-    seed_words: int = 3
-    #: A seed turns up by chance at most this often per word of the corpus.
-    max_seed_chance: float = 1e-7
-    #: An item's rarest n-grams, up to this number, are seeds in any case.
-    min_seeds: int = 4
-    #: An alignment is a leak if it scores as much as this share of the item's words would,
-    min_share: float = 0.5
-    #: which is taken as no fewer words than this, if the item has so many,
-    min_words: int = 8
-    #: and as no more than this.
-    enough_words: int = 13
-
-
-DEFAULT_RULES = LeakRules()
+_ZONE = ["doc_id", "width", "zone"]
 
 
 def find_leaks(
@@ -59,18 +38,15 @@ def find_leaks(
     """The best alignment of each document with each item (``item_id``, ``text``) that it leaks.
 
     Returns ``doc_id``, ``item_id``, ``similarity`` (1 for a whole copy) and the ``start`` and
-    ``end`` of the leak, in words from 0. Case and punctuation are ignored. Items of fewer words
-    than a seed, which includes null ones, match nothing. Rows without a ``doc_id`` take no part,
-    and rows that share one count as one document. A null ``item_id`` is an id like any other.
+    ``end`` of the leak, in words from 0. Of equally good copies, the first is given. Case and
+    punctuation are ignored. Items of fewer words than a seed, which includes null ones, match
+    nothing. Rows without a ``doc_id`` take no part, and rows that share one count as one document.
+    A null ``item_id`` is an id like any other.
     """
     hashed = _hashed(benchmark, rules)
     names = hashed.select("item", "item_id").distinct()
-    return (
-        lookup(_leaks(docs, hashed, rules), names, ["item"], "inner")
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("leak").alias("leak"))
-        .select("doc_id", "item_id", "leak.*")
-    )
+    leaks = lookup(_leaks(docs, hashed, rules), names, ["item"], "inner")
+    return leaks.groupBy("doc_id", "item_id").agg(_best()).select("doc_id", "item_id", "leak.*")
 
 
 def contamination(
@@ -95,170 +71,102 @@ def without_leaks(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT_RULES
 ) -> DataFrame:
     """The rows, with all their columns, whose id :func:`find_leaks` does not name."""
-    leaks = _leaks(docs, _hashed(benchmark, rules), rules).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = _leaks(docs, _hashed(benchmark, rules), rules)
+    return other_rows(docs, leaks.select("doc_id").distinct())
 
 
 def _leaks(docs: DataFrame, hashed: DataFrame, rules: LeakRules) -> DataFrame:
     """Per ``doc_id`` and distinct ``item`` in it: the best ``leak``, and the item's ``copies``."""
-    docs = docs.where("doc_id IS NOT NULL")
+    texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text")).dropna()
     items = materialize_as_table(_items(hashed, rules))
-    seeds = materialize_as_table(_rare_seeds(items, docs, rules))
-    reaches = ceilings_of(seeds.join(items, "item"), "seed", "reach")
-    cut = partial(_passages, bitmap_of(seeds, "seed"), reaches, rules.seed_words)
-    passages = materialize_as_table(
-        flat_map_texts(docs, cut, _PASSAGES).withColumn("passage", F.monotonically_increasing_id())
-    )
+    seeds = materialize_as_table(rare_seeds(items, texts, rules))
+    candidates = materialize_as_table(_candidates(possible_hits(texts, seeds, rules), seeds))
+    passages = materialize_as_table(_passages(texts, candidates))
 
-    hits = passages.selectExpr("passage", "inline(arrays_zip(seeds, places)) AS (seed, place)")
-    candidates = _with_items(hits, seeds).groupBy("passage", "item")
-    candidates = candidates.agg(*named(first="min(place)", last="max(place)"))
     begin = F.greatest(F.col("first") - F.col("reach"), F.lit(0))
-    stretch = F.slice("words", begin + 1, F.col("last") + F.col("reach") - begin)
+    skipped = begin - F.expr("greatest(zone - 1, 0) * width")
+    stretch = F.slice("words", skipped + 1, F.col("last") + F.col("reach") - begin)
     aligner = batch_udf(_alignments, "score long, start long, end long")
     aligned = (
-        lookup(candidates, passages.drop("seeds", "places"), ["passage"], "inner")
+        candidates.join(passages, _ZONE)
         .join(items.selectExpr("item", "copies", "words AS wanted", "reach", "needed"), "item")
         .withColumn("found", aligner("wanted", stretch, "needed"))
     )
     leak = F.struct(
         (F.col("found.score") / (MATCH * F.size("wanted"))).alias("similarity"),
-        (F.col("offset") + begin + F.col("found.start")).alias("start"),
-        (F.col("offset") + begin + F.col("found.end")).alias("end"),
+        (begin + F.col("found.start")).alias("start"),
+        (begin + F.col("found.end")).alias("end"),
     )
     # A filter would be pushed below the alignment, which would then run twice.
     leaked = F.explode(F.when(F.col("found.score") >= F.col("needed"), F.array(leak)))
     leaks = aligned.select("doc_id", "item", "copies", leaked.alias("leak"))
-    return leaks.groupBy("doc_id", "item", "copies").agg(F.max("leak").alias("leak"))
+    return leaks.groupBy("doc_id", "item", "copies").agg(_best())
 
 
-def _with_items(hits: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each hit with every ``item`` that has its ``seed``.
-
-    Spark splits a join by the size of its input, not of its result. So the items of a seed are
-    dealt into small groups, and a hit is repeated for each group.
-    """
-    sizes = seeds.groupBy("seed").agg(F.ceil(F.count("*") / _ITEMS_PER_SALT).alias("salts"))
-    dealt = lookup(seeds, sizes, ["seed"], "inner")
-    dealt = materialize_as_table(dealt.selectExpr("seed", "pmod(item, salts) AS salt", "item"))
-    salted = lookup(hits, dealt.select("seed", "salt").distinct(), ["seed"], "inner")
-    return salted.join(dealt.hint("merge"), ["seed", "salt"])
+def _best() -> Column:
+    return F.expr("min_by(leak, struct(-leak.similarity, leak.start, leak.end)) AS leak")
 
 
 def _hashed(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The rows that can have a seed: ``item_id``, ``words``, their hash ``item`` and ``grams``."""
+    """The rows that can have a seed: ``item_id``, the hashes of its ``words``, and their hash."""
 
-    def hashed(texts: pa.Array) -> pa.StructArray:
+    def word_hashes(texts: pa.Array) -> pa.ListArray:
         words = Words.plain(texts)
-        hashes = words.hashes()
-        grams = window_hashes(hashes, rules.seed_words)
-        lists = [list_array(words.bounds, hashes), list_array(words.bounds, grams)]
-        return pa.StructArray.from_arrays(lists, ["words", "grams"])
-
-    hasher = batch_udf(hashed, "words array<long>, grams array<long>")
-    size = F.size("hashed.words")
-    return (
-        benchmark.select("item_id", hasher(document_text()).alias("hashed"))
-        .where(size >= rules.seed_words)
-        .select(
-            "item_id",
-            "hashed.words",
-            F.xxhash64("hashed.words").alias("item"),
-            F.slice("hashed.grams", 1, size - rules.seed_words + 1).alias("grams"),
-        )
-    )
+        return list_array(words.bounds, words.hashes())
+
+    words = batch_udf(word_hashes, "array<long>")(document_text())
+    rows = materialize_as_table(benchmark.select("item_id", words.alias("words")))
+    return rows.where(F.size("words") >= rules.seed_words).withColumn("item", F.xxhash64("words"))
 
 
 def _items(hashed: DataFrame, rules: LeakRules) -> DataFrame:
-    """The distinct items, with their ``copies``, the score ``needed`` and a leak's ``reach``."""
-    items = hashed.distinct().groupBy("item", "words", "grams").agg(*named(copies="count(*)"))
+    """The distinct items: ``copies``, the score ``needed``, a leak's ``reach``, zone ``width``."""
+    items = hashed.distinct().groupBy("item", "words").agg(*named(copies="count(*)"))
     size = F.size("words")
     share = F.greatest(size * rules.min_share, F.lit(rules.min_words))
     needed = MATCH * F.least(size, share, F.lit(rules.enough_words))
-    return items.withColumns({"needed": needed, "reach": 2 * size})
-
-
-def _rare_seeds(items: DataFrame, docs: DataFrame, rules: LeakRules) -> DataFrame:
-    """``item`` and ``seed`` for the n-grams that are worth looking for."""
-    grams = materialize_as_table(_gram_chances(items, docs, rules))
-    # An n-gram with a word that the corpus lacks could find nothing.
-    possible = grams.where("chance > 0").select("item", "seed", "chance").distinct()
-    nth = F.row_number().over(Window.partitionBy("item").orderBy("chance", "seed"))
-    is_rare = F.col("chance") <= rules.max_seed_chance
-    chosen = possible.withColumn("use", is_rare | (nth <= rules.min_seeds))
-    return chosen.where("use").select("item", "seed").union(_winnowed(grams, rules)).distinct()
-
-
-def _winnowed(grams: DataFrame, rules: LeakRules) -> DataFrame:
-    """``item`` and ``seed`` for the rarest n-gram of each stretch just long enough to be a leak."""
-    span = F.greatest(F.ceil(F.col("needed") / MATCH) - rules.seed_words + 1, F.lit(1)).cast("int")
-    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, rules.enough_words)
-    stretch = F.slice(F.collect_list(F.struct("chance", "seed")).over(ahead), 1, span)
-    return (
-        grams.withColumn("stretch", stretch)
-        .where(F.size("stretch") == span)
-        .select("item", F.array_min("stretch").alias("rarest"))
-        # No document can copy a stretch with a word that the corpus lacks.
-        .where("rarest.chance > 0")
-        .select("item", "rarest.seed")
-    )
+    width = "shiftleft(1L, length(bin(reach - 1)))"
+    return items.select("*", *named(needed=needed, reach=2 * size, width=width))
 
 
-def _gram_chances(items: DataFrame, docs: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each n-gram as a ``seed``, with its ``chance``, ``place``, ``item`` and score ``needed``."""
-    places = items.selectExpr("*", "posexplode(arrays_zip(words, grams)) AS (place, at)")
-    places = places.selectExpr("item", "needed", "place", "at.words AS word", "at.grams AS seed")
-    gram = Window.partitionBy("item").orderBy("place").rowsBetween(0, rules.seed_words - 1)
-    return (
-        lookup(places, _word_shares(docs, bitmap_of(places, "word")), ["word"])
-        .withColumn("chance", F.product(F.zeroifnull("share")).over(gram))
-        .where("seed IS NOT NULL")
-        .drop("word", "share")
-    )
+def _candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The zones with a decisive seed of an ``item`` or two others, from ``first`` to ``last``."""
+    zones = _with_items(hits, seeds).withColumn("zone", F.expr("place DIV width"))
+    enough = "bool_or(is_decisive) OR min(seed) < max(seed)"
+    spans = named(first="min(place)", last="max(place)", enough=enough)
+    return zones.groupBy(*_ZONE, "item").agg(*spans).where("enough").drop("enough")
 
 
-def _word_shares(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """The ``share`` that each ``word`` of a bitmap has of all words in the corpus."""
-
-    def count(_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        hashes = Words.plain(texts).hashes()
-        # All other words are counted as one, for the total.
-        counts = pa.array((hashes * may_contain(wanted, hashes)).view(np.int64)).value_counts()
-        return pa.record_batch(counts.flatten(), ["word", "n"])
-
-    counted = flat_map_texts(docs, count, "word long, n long")
-    counts = materialize_as_table(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    return counts.select("word", (F.col("n") / total).alias("share"))
-
-
-def _passages(
-    seeds: np.ndarray, reaches: np.ndarray, seed_words: int, ids: pa.Array, texts: pa.Array
-) -> pa.RecordBatch:
-    """The stretches within the reach of a possible seed, merged where they overlap."""
-    words = Words.plain(texts)
-    hashes = words.hashes()
-    grams = window_hashes(hashes, seed_words)
-    hits = np.flatnonzero(may_contain(seeds, grams) & (words.remaining() >= seed_words))
-    rows = np.searchsorted(words.bounds, hits, "right") - 1
-    reach = at_most(reaches, grams[hits])
-    # A seed that reaches far takes in its neighbours on either side.
-    begins = np.minimum.accumulate(np.maximum(hits - reach, words.bounds[rows])[::-1])[::-1]
-    ends = np.maximum.accumulate(np.minimum(hits + reach, words.bounds[rows + 1]))
-
-    firsts = np.flatnonzero(begins >= np.append(0, ends)[:-1])
-    bounds = np.append(firsts, len(hits))
-    offsets = begins[firsts]
-    sizes = ends[bounds[1:] - 1] - offsets
-    return pa.record_batch(
-        {
-            "doc_id": ids.take(rows[firsts]),
-            "offset": offsets,
-            "words": list_array(bounds_of(sizes), hashes[ranges(offsets, sizes)]),
-            "seeds": list_array(bounds, grams[hits]),
-            "places": list_array(bounds, hits - np.repeat(offsets, np.diff(bounds))),
-        }
-    )
+def _with_items(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each hit with every ``item`` that has its ``seed``.
+
+    Spark splits a join by the size of its input, not of its result. So the items of a seed are
+    dealt into small groups, and a hit is repeated for each group.
+    """
+    sizes = seeds.groupBy("seed").agg(F.ceil(F.count("*") / _ITEMS_PER_SALT).alias("salts"))
+    dealt = lookup(seeds, sizes, ["seed"], "inner").withColumn("salt", F.pmod("item", "salts"))
+    dealt = materialize_as_table(dealt.drop("salts"))
+    salted = lookup(hits, dealt.select("seed", "salt").distinct(), ["seed"], "inner")
+    return salted.join(dealt.hint("merge"), ["seed", "salt"])
+
+
+def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate zone with the hashed ``words`` of itself and of its two neighbours."""
+    wanted = candidates.groupBy("doc_id").agg(*named(zones="collect_set(struct(width, zone))"))
+    held = lookup(likely_rows(texts, candidates.select("doc_id")), wanted, ["doc_id"], "inner")
+    cut = held.withColumn("cut", batch_udf(_cut_zones, "array<array<long>>")("text", "zones"))
+    zones = "inline(arrays_zip(zones.width, zones.zone, cut)) AS (width, zone, words)"
+    return cut.selectExpr("doc_id", zones)
+
+
+def _cut_zones(texts: pa.Array, zones: pa.ListArray) -> pa.ListArray:
+    words, counts = Words.plain(texts), zones.value_lengths().to_numpy()
+    width, zone = (field.to_numpy() for field in zones.flatten().flatten())
+    origins, lengths = np.repeat(words.bounds[:-1], counts), np.repeat(words.counts, counts)
+    begins, ends = (np.clip(edge * width, 0, lengths) for edge in (zone - 1, zone + 2))
+    hashes = words.hashes()[ranges(origins + begins, ends - begins)]
+    passages = list_array(bounds_of(ends - begins), hashes)
+    return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), passages)
 
 
 def _alignments(items: pa.ListArray, passages: pa.ListArray, needed: pa.Array) -> pa.StructArray:

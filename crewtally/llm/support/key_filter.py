@@ -1,62 +1,100 @@
-"""A bitmap of fixed size that tells which 64-bit keys are certainly not in a set.
+"""Bloom filters sized by their keys, and the joins that they keep wide rows out of.
 
-It goes ahead of a join, to keep rows without a partner out of the shuffle. However many keys there
-are, it has at most ``_WORDS`` rows and so can be broadcast; a full one merely lets everything pass.
+A key sets a few bits of one 64-bit word, and there is a word for every one or two keys, which lets
+fewer than one in a thousand other keys pass. The number of words has a bound, so that a filter can
+always be broadcast. A fuller filter lets more keys pass on to the exact join, and loses none.
 """
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORDS = 1 << 19
+from crewtally.sources.scratch import materialize_as_table
+
+#: Up to this many keys are broadcast as they are.
+BROADCAST_KEYS = 1 << 19
+_MIN_WORDS = 1 << 16
+# As rows of a broadcast join, and as a plain array. Either takes about 64 MB.
+_MAX_JOINED_WORDS, _MAX_ARRAY_WORDS = 1 << 21, 1 << 23
+# Six bits of a hash choose each bit of its pattern, and the bits above those choose its word.
+_BIT_SHIFTS, _WORD_SHIFT = range(0, 36, 6), 36
 
 
-def bitmap_of(rows: DataFrame, key: str) -> np.ndarray:
-    """The bitmap of a column of hashes, for :func:`may_contain`."""
-    return _gathered(_words(rows, key))
+def bloom_filter(rows: DataFrame, key: str) -> np.ndarray:
+    """The filter of a stored column of hashes, for :func:`may_contain`."""
+    size = _word_count(rows, _MAX_ARRAY_WORDS)
+    places, bits = (column.to_numpy() for column in _words(rows, rows[key], size).toArrow().columns)
+    words = np.zeros(size, np.int64)
+    words[places] = bits
+    return words
 
 
-def may_contain(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    keys = hashes.view(np.int64)
-    return ((bitmap[(keys >> 6) & (_WORDS - 1)] >> (keys & 63)) & 1).astype(bool)
+def may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes that the filter lets pass."""
+    keys, passing = hashes.view(np.int64), np.arange(len(hashes))
+    bits = words[(keys >> _WORD_SHIFT) & (len(words) - 1)]
+    for shift in _BIT_SHIFTS:
+        is_set = np.flatnonzero((bits >> ((keys >> shift) & 63)) & 1)
+        keys, bits, passing = keys[is_set], bits[is_set], passing[is_set]
+    return passing
 
 
-def ceilings_of(rows: DataFrame, key: str, value: str) -> np.ndarray:
-    """A table, of a bitmap's size, of the greatest values under a column of hashes."""
-    return _gathered(_by_word(rows, key).agg(F.max(value)))
+def likely_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match the stored ``keys`` in all its columns, and a few more. No row moves."""
+    return rows.join(*_filter_join(rows, keys), "left_semi")
 
 
-def at_most(ceilings: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For each hash, a number that none of its values in :func:`ceilings_of` exceeds."""
-    return ceilings[(hashes.view(np.int64) >> 6) & (_WORDS - 1)]
+def with_likely(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """All rows, with a column that tells whether they are among :func:`likely_rows`."""
+    words, passes = _filter_join(rows, keys)
+    return rows.join(words, passes, "left").select(rows["*"], words["word"].isNotNull().alias(name))
 
 
 def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A semi join on all columns of ``keys``, for wide ``rows`` of which few have a partner."""
-    key = f"xxhash64({', '.join(keys.columns)})"
-    bit_is_set = F.expr(f"filter_word = {_word(key)} AND filter_bits & {_bit(key)} <> 0")
-    likely = rows.join(F.broadcast(_words(keys, key)), bit_is_set, "left_semi")
-    return likely.join(keys, keys.columns, "left_semi")
+    """A semi join on all columns of the stored ``keys``, for wide rows of which few match."""
+    return likely_rows(rows, keys).join(keys, keys.columns, "left_semi")
+
+
+def other_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join on all columns of ``keys``, for wide rows of which few match."""
+    keys = materialize_as_table(keys)
+    if keys.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), _equal(rows, keys), "left_anti")
+    doubtful = likely_rows(rows, keys).join(keys, _equal(rows, keys), "left_anti")
+    return rows.join(*_filter_join(rows, keys), "left_anti").union(doubtful)
+
+
+def _equal(rows: DataFrame, keys: DataFrame) -> list[Column]:
+    return [rows[name] == keys[name] for name in keys.columns]
+
+
+def _filter_join(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter of ``keys`` as a table, and the condition under which one of ``rows`` passes."""
 
+    def hashed(table: DataFrame) -> Column:
+        return F.xxhash64(*(table[field.name].cast(field.dataType) for field in keys.schema))
 
-def _words(rows: DataFrame, key: str) -> DataFrame:
-    return _by_word(rows, key).agg(F.expr(f"bit_or({_bit(key)}) AS filter_bits"))
+    size = _word_count(keys, _MAX_JOINED_WORDS)
+    words, pattern = F.broadcast(_words(keys, hashed(keys), size)), _pattern(hashed(rows))
+    has_pattern = words["bits"].bitwiseAND(pattern) == pattern
+    return words, (words["word"] == _word(hashed(rows), size)) & has_pattern
 
 
-def _by_word(rows: DataFrame, key: str) -> GroupedData:
-    return rows.groupBy(F.expr(_word(key)).alias("filter_word"))
+def _word_count(keys: DataFrame, most: int) -> int:
+    return min(max(1 << (keys.count() // 2).bit_length(), _MIN_WORDS), most)
 
 
-def _gathered(words: DataFrame) -> np.ndarray:
-    places, values = (column.to_numpy() for column in words.toArrow().columns)
-    table = np.zeros(_WORDS, "<i8")
-    table[places] = values
-    return table
+def _words(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    return rows.groupBy(_word(key, size).alias("word")).agg(F.bit_or(_pattern(key)).alias("bits"))
 
 
-def _word(key: str) -> str:
-    return f"(shiftright({key}, 6) & {_WORDS - 1})"
+def _word(key: Column, size: int) -> Column:
+    return F.shiftright(key, _WORD_SHIFT).bitwiseAND(size - 1)
 
 
-def _bit(key: str) -> str:
-    return f"shiftleft(1L, int({key} & 63))"
+def _pattern(key: Column) -> Column:
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda pattern, bit: pattern.bitwiseOR(bit), bits)

@@ -1,9 +1,14 @@
+import random
+import re
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from crewtally.llm import decontamination, queries
 from crewtally.llm.alignment import GAP, MATCH, MISMATCH, align
 from crewtally.llm.decontamination import contamination, find_leaks, without_leaks
 from tests.comparison import assert_same_rows, tuples
@@ -63,6 +68,89 @@ def test_copies_edits_and_parts_are_found_and_chance_overlap_is_not(documents, b
     )
 
 
+def test_positions_count_from_each_documents_start_and_the_first_copy_wins(documents, benchmark_of):
+    copy = " ".join(OTHER_ITEM)
+    docs = [(n, inside(n, copy)) for n in range(1, 4)]
+    docs += [(4, inside(4, f"{copy} {copy}")), (5, inside(5, f"{copy} {inside(6, copy, 900)}"))]
+    found = find_leaks(documents(docs).coalesce(1), benchmark_of([(0, copy)]))
+    assert tuples(found, "doc_id", "start", "end") == [(n, 50, 65) for n in range(1, 6)]
+
+
+def plain_words(folder, table):
+    rows = pq.read_table(folder / f"{table}.parquet").to_pydict()
+    return [re.findall(r"[^\W_]+", text.lower()) for text in rows["text"]]
+
+
+def leaks_by_alignment(docs, items):
+    """The (document, item) that reach the score of a leak, out of all pairs."""
+    hashed = [np.array(list(map(hash, words))) for words in docs]
+    leaks = set()
+    for number, item in enumerate(items):
+        needed = min(len(item), max(len(item) / 2, 8), 13)
+        wanted = np.array(list(map(hash, item)))
+        for doc_id, doc in enumerate(hashed):
+            if np.isin(wanted, doc).sum() >= needed and align(wanted, doc).score >= MATCH * needed:
+                leaks.add((doc_id, number))
+    return leaks
+
+
+# What becomes of the word at each place of a copy, given another word and a random number.
+EDITS = {
+    "a fifth changed": lambda place, word, other, luck: [other if luck < 0.2 else word],
+    "two fifths changed": lambda place, word, other, luck: [other if luck < 0.4 else word],
+    "every third changed": lambda place, word, other, luck: [word if place % 3 else other],
+    "every second changed": lambda place, word, other, luck: [word if place % 2 else other],
+    "every third dropped": lambda place, word, other, luck: [word] if place % 3 else [],
+    "one put after every second": lambda place, word, other, luck: [word, other][: 1 + place % 2],
+}
+
+
+def test_edited_copies_are_found_nearly_as_well_as_by_aligning_every_pair(
+    documents, benchmark_of, data_dir, record_property
+):
+    items, hosts = (plain_words(data_dir / "sf0.01", name) for name in ("benchmark", "documents"))
+    chance, vocabulary = random.Random(0), [word for words in hosts for word in words]
+    docs, kinds = [], []
+    for kind, edit in EDITS.items():
+        for start, item in enumerate(items * 3):
+            places = enumerate(item, start)
+            pieces = [edit(*at, chance.choice(vocabulary), chance.random()) for at in places]
+            around = chance.choices(vocabulary, k=100)
+            docs.append([*around[:start], *(w for piece in pieces for w in piece), *around[start:]])
+            kinds.append(kind)
+
+    tables = (enumerate(map(" ".join, texts)) for texts in (docs, items))
+    leaks = find_leaks(documents(next(tables)), benchmark_of(next(tables)))
+    found, expected = set(tuples(leaks, "doc_id", "item_id")), leaks_by_alignment(docs, items)
+    assert found <= expected
+    for kind in EDITS:
+        own = {pair for pair in expected if kinds[pair[0]] == kind}
+        record_property(kind, f"{len(own & found)} of {len(own)}")
+        assert len(own & found) >= 0.95 * len(own) > 0, kind
+
+
+def test_the_query_flags_what_aligning_every_pair_does(spark, data_dir):
+    folder = data_dir / "sf0.001"
+    leaks = leaks_by_alignment(plain_words(folder, "documents"), plain_words(folder, "benchmark"))
+    flagged = queries.benchmark_contamination(spark, str(folder)).where("contaminated")
+    assert {row.doc_id for row in flagged.collect()} == {doc_id for doc_id, _ in leaks} != set()
+
+
+def test_a_million_seeds_that_match_nothing_cut_out_no_text(documents, benchmark_of, monkeypatch):
+    chance, vocabulary, stored = random.Random(0), prose(0, 5_000), {}
+
+    def texts(count, words):
+        return enumerate(" ".join(chance.choices(vocabulary, k=words)) for _ in range(count))
+
+    def remembered(rows, store=decontamination.materialize_as_table):
+        return stored.setdefault(rows.columns[-1], store(rows))
+
+    monkeypatch.setattr(decontamination, "materialize_as_table", remembered)
+    assert find_leaks(documents(texts(400, 500)), benchmark_of(texts(10_000, 40))).isEmpty()
+    assert stored["is_decisive"].count() > 1_000_000
+    assert sum(len(row.words) for row in stored["words"].collect()) < 0.01 * 400 * 500
+
+
 def test_an_item_that_is_everywhere_keeps_its_seeds(documents, benchmark_of):
     docs = documents((n, " ".join(ITEM)) for n in range(300))
     assert find_leaks(docs, benchmark_of([(0, " ".join(ITEM))])).count() == 300
@@ -113,7 +201,6 @@ def test_copies_on_both_sides_are_counted_without_pairing_them(spark):
 
 def test_long_and_short_items_are_found_side_by_side(documents, benchmark_of):
     long, short = prose(102, 900), " ".join(OTHER_ITEM)
-    # Only the last words of this copy are left as seeds, so they must reach back to its start.
     worn = edited(long, range(2, 895, 3), "a")
     docs = documents([(1, f"{short} {worn} {short}"), (2, inside(2, short)), (3, inside(3, ""))])
     items = benchmark_of([(0, " ".join(long)), (1, short)])
