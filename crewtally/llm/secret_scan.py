@@ -1,6 +1,7 @@
 """Finding credentials by regular expressions, each run only where a trigram index allows a match.
 
-Everything runs in the JVM.
+Rules without a trigram run where the texts are read. A Bloom filter of the index's candidates then
+empties all other texts, so only those of candidates are joined to them. Everything runs in the JVM.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named
+from crewtally.llm.support.key_filter import with_likely
 from crewtally.llm.trigram_index import (
     ANY_DOCUMENT,
     build_index,
@@ -18,6 +20,7 @@ from crewtally.llm.trigram_index import (
     trigrams_in,
 )
 from crewtally.skewsafe.joins import lookup
+from crewtally.sources.scratch import materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -72,20 +75,30 @@ def scan_secrets(
     queries = {rule.pattern: trigram_query(rule.pattern) for rule in rules}
     queries = {pattern: query for pattern, query in queries.items() if query != ANY_DOCUMENT}
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+    def verified(nth: int, rule: Rule) -> Column:
+        matches = F.col("text").rlike(rule.pattern)
+        if rule.pattern in queries:
+            is_candidate = F.col("doc_id").isNull() | F.array_contains("names", rule.pattern)
+            matches = F.when(is_candidate, matches)
+        return F.when(matches, _spans(rule, nth)).alias(f"spans_{nth}")
+
+    def verifications(indexed: bool) -> list[Column]:
+        return [verified(n, r) for n, r in enumerate(rules) if (r.pattern in queries) == indexed]
+
+    scanned = texts.select("*", *verifications(indexed=False))
     if queries:
         if index is None:
             index = build_index(texts, set().union(*map(trigrams_in, queries.values())))
-        texts = lookup(texts, search_index(index, queries), ["doc_id"])
-
-    def verified(rule: Rule) -> Column:
-        matches = F.col("text").rlike(rule.pattern)
-        is_candidate = F.col("doc_id").isNull() | F.array_contains("names", rule.pattern)
-        return F.when(is_candidate, matches) if rule.pattern in queries else matches
+        candidates = materialize_as_table(search_index(index, queries))
+        scanned = with_likely(scanned, candidates.select("doc_id"), "is_likely")
+        scanned = scanned.withColumn("text", F.expr("if(is_likely OR doc_id IS NULL, text, '')"))
+        scanned = lookup(scanned, candidates, ["doc_id"]).select("*", *verifications(indexed=True))
 
-    found = [F.when(verified(rule), _spans(rule, nth)) for nth, rule in enumerate(rules)]
+    found = [f"spans_{nth}" for nth in range(len(rules))]
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
     spans = F.transform(ordered, lambda s: F.struct(*named(kind=s.kind, start=s.start, end=s.end)))
-    return texts.select("doc_id", spans.alias("spans"))
+    return scanned.select("doc_id", spans.alias("spans"))
 
 
 def _spans(rule: Rule, nth: int) -> Column:

@@ -83,6 +83,26 @@ def test_the_index_names_only_documents_with_all_needed_trigrams(documents):
     assert tuples(found) == [(1, [("word", 0, 6)])]
 
 
+def shuffled_bytes(plan) -> int:
+    """The size of all rows that a finished physical plan has exchanged."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan() if name.endswith("Stage") else plan.executedPlan())
+    own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
+def test_only_the_texts_of_candidates_are_shuffled(documents, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    filler = "plain words " * 500
+    rows = [(n, filler + ("token=abcdef" if n % 50 == 0 else "f" * 24)) for n in range(500)]
+    found = scan_secrets(documents(rows))
+    kinds = [span.kind for row in found.collect() for span in row.spans]
+    assert (kinds.count("assign"), kinds.count("hex")) == (10, 490)
+    assert 10 * len(filler) < shuffled_bytes(found._jdf.queryExecution().executedPlan()) < 200_000
+
+
 def test_further_kinds_are_found(documents):
     text = f"ghp_{'Z' * 36} ftp://ann:pw@host.example -----BEGIN RSA PRIVATE KEY-----"
     spans = scan_secrets(documents([(1, text)])).first().spans
