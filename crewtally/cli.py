@@ -27,8 +27,8 @@ from crewtally.plans.transport import http_transport
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
 from crewtally.queries.index import QUERIES, parse_parameters
 from crewtally.session import build_session
+from crewtally.sources.housekeeping import open_table, register, superseded_paths
 from crewtally.sources.inputs import Sources
-from crewtally.sources.table import Table
 from crewtally.streaming.index import STREAMS
 
 TOKEN_VARIABLE = "CREWTALLY_GATEWAY_TOKEN"
@@ -121,12 +121,12 @@ def _accrue(options: argparse.Namespace) -> None:
 
 def _register(options: argparse.Namespace) -> None:
     """Give any stored table a catalog name, under which it stays readable while it is written."""
-    Table.open(build_session(), options.table).register(options.name)
+    register(open_table(build_session(), options.table), options.name)
 
 
 def _superseded(options: argparse.Namespace) -> None:
     """List the files and folders that a stored table no longer needs. Nothing is removed."""
-    for path in Table.open(build_session(), options.table).superseded_paths():
+    for path in superseded_paths(open_table(build_session(), options.table)):
         print(path)
 
 

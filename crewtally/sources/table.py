@@ -2,7 +2,6 @@
 
 import json
 import secrets
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any, NamedTuple
 
@@ -14,8 +13,11 @@ from crewtally.sources import catalog
 from crewtally.sources.files import Folder
 from crewtally.sources.scratch import materialize
 
-#: A partition that has been appended to this often is rewritten in one piece.
-MAX_PIECES = 32
+#: Once appends have left this many pieces, the next one packs them. No row is packed twice.
+MAX_LOOSE_PIECES = 512
+
+#: One partition of one write: the write's name, and the partition's value as text.
+Piece = list[str]
 
 
 class MissingTableError(FileNotFoundError):
@@ -45,20 +47,20 @@ class Table:
     def __init__(self, spark: SparkSession, warehouse: str, name: str, partition_by: str):
         self.spark = spark
         self.partition_by = partition_by
-        self._folder = Folder(spark, f"{warehouse}/{name}")
-        self._data_path = f"{self._folder.path}/data"
+        self.folder = Folder(spark, f"{warehouse}/{name}")
+        self._data_path = f"{self.folder.path}/data"
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Table":
-        """The table that has been written at a path."""
-        if not (properties := _current(spark, Folder(spark, path))[1]):
-            raise MissingTableError(f"no table has been written at {path}")
-        warehouse, _, name = path.rstrip("/").rpartition("/")
-        return cls(spark, warehouse or ".", name, properties["partition_by"])
+    def current(self) -> tuple[int, dict[str, Any]]:
+        """The number of the latest version file, and the properties in force."""
+        if (name := self.folder.last_name_in("versions")) is None:
+            return 0, {}
+        recorded = json.loads(self.folder.read_text(f"versions/{name}"))
+        pending = recorded.pop("pending", None)
+        return int(name), pending if pending and catalog.shows(self.spark, pending) else recorded
 
     def properties(self) -> dict[str, Any]:
         """What has been recorded about the table; empty until its first write has finished."""
-        return _current(self.spark, self._folder)[1]
+        return self.current()[1]
 
     def exists(self) -> bool:
         return bool(self.properties())
@@ -66,16 +68,10 @@ class Table:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of the given partition values, without listing any other files."""
         if not (properties := self.properties()):
-            raise MissingTableError(f"no table has been written at {self._folder.path}")
+            raise MissingTableError(f"no table has been written at {self.folder.path}")
         wanted = None if partitions is None else _folder_names(partitions)
-        paths = [
-            f"{self._data_path}/{catalog.WRITE}={write}/{self.partition_by}={value}"
-            for write, value in properties["pieces"]
-            if wanted is None or value in wanted
-        ]
-        schema = StructType.fromJson(properties["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self._data_path)
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        pieces = [piece for piece in properties["pieces"] if wanted is None or piece[1] in wanted]
+        return self._read(pieces, StructType.fromJson(properties["schema"]))
 
     def partitions(self) -> set[str]:
         """The values, as text, of all partitions that hold rows."""
@@ -92,19 +88,23 @@ class Table:
         A partition for which there is no row becomes empty. ``rows`` may be derived from the
         table itself. Keyword arguments are recorded as properties along with the change.
         """
-        replaced = None if partitions is None else _folder_names(partitions)
-        draft = self.prepare(rows, replaced, **record)
+        if partitions is None:
+            self.publish(self.prepare(rows, **record))
+            return
+        replaced = _folder_names(partitions)
+        draft = self.prepare(rows, lambda piece: piece[1] not in replaced, **record)
         written = {value for write, value in draft.after["pieces"] if write == draft.after["write"]}
-        if replaced is not None and not written <= replaced:
+        if not written <= replaced:
             raise ValueError(f"rows lie outside the given partitions: {written - replaced}")
         self.publish(draft)
 
-    def prepare(self, rows: DataFrame, replaced: set[str] | None = None, **record: Any) -> Draft:
-        """Write a version that has ``rows``, and lacks those of some partitions or of all."""
-        version, before = _current(self.spark, self._folder)
+    def prepare(
+        self, rows: DataFrame, keeps: Callable[[Piece], bool] = lambda piece: False, **record: Any
+    ) -> Draft:
+        """Write a version that has ``rows``, and of the present pieces those that it ``keeps``."""
+        version, before = self.current()
         write = f"v{version + 1}_{secrets.token_hex(4)}"
-        kept = [] if replaced is None else before.get("pieces", [])
-        pieces = [piece for piece in kept if piece[1] not in replaced]
+        pieces = list(filter(keeps, before.get("pieces", ())))
         pieces += [[write, value] for value in self._write(rows, f"data/{catalog.WRITE}={write}")]
         layout = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}
         after = before | record | layout | {"write": write, "pieces": pieces}
@@ -119,23 +119,6 @@ class Table:
             version += 1
         self._record(version, draft.after)
 
-    def register(self, name: str) -> None:
-        """Make the table readable under a catalog name, which every later write keeps current."""
-        self.publish(self.prepare(self.read([]), set(), catalog_name=catalog.checked_name(name)))
-
-    def superseded_paths(self) -> list[str]:
-        """What the table no longer needs, to be expired once all earlier reads have ended."""
-        folder = self._folder
-        version, properties = _current(self.spark, folder)
-        names = [f"versions/{name}" for name in folder.names_in("versions") if int(name) < version]
-        for write, name in folder.partitions_in("data").items():
-            if used := {value for other, value in properties["pieces"] if other == write}:
-                pieces = folder.partitions_in(name)
-                names += [pieces[value] for value in pieces.keys() - used]
-            elif _version_of(write) <= _version_of(properties["write"]):
-                names.append(name)
-        return [f"{folder.path}/{name}" for name in sorted(names)]
-
     def merge(
         self,
         rows: DataFrame,
@@ -171,10 +154,13 @@ class Table:
         return self.properties().get("batch_id", -1) >= batch_id
 
     def append(self, rows: DataFrame) -> None:
-        self.publish(draft := self.prepare(rows, replaced=set()))
-        pieces = Counter(value for _, value in draft.after["pieces"])
-        if scattered := [value for value, count in pieces.items() if count >= MAX_PIECES]:
-            self.replace(self.read(scattered), scattered)
+        version, stored = self.current()
+        loose = [p for p in stored.get("pieces", ()) if version_of(p[0]) > stored.get("packed", 0)]
+        if len(loose) < MAX_LOOSE_PIECES:
+            self.publish(self.prepare(rows, lambda piece: True))
+        else:
+            rows = rows.unionByName(self._read(loose, rows.schema))
+            self.publish(self.prepare(rows, lambda piece: piece not in loose, packed=version + 1))
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` is not stored yet, which makes a replay harmless."""
@@ -194,27 +180,26 @@ class Table:
         stored = self.read(self.partitions_of(rows)).selectExpr(*key, "false AS unseen")
         return lookup(rows, stored, key).fillna({"unseen": True})
 
+    def _read(self, pieces: list[Piece], schema: StructType) -> DataFrame:
+        folders = (f"{catalog.WRITE}={write}/{self.partition_by}={name}" for write, name in pieces)
+        reader = self.spark.read.schema(schema).option("basePath", self._data_path)
+        rows = reader.parquet(*(f"{self._data_path}/{folder}" for folder in folders))
+        return rows.selectExpr(*schema.names)
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write rows to a new folder, and return the values of its partitions."""
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.partition_by).write
-        writer.parquet(f"{self._folder.path}/{folder}", partitionBy=self.partition_by)
-        return sorted(self._folder.partitions_in(folder))
+        writer.parquet(f"{self.folder.path}/{folder}", partitionBy=self.partition_by)
+        return sorted(self.folder.partitions_in(folder))
 
     def _record(self, version: int, properties: dict[str, Any]) -> None:
         text = json.dumps(properties, ensure_ascii=False)
-        self._folder.write_text(f"versions/{version:012}", text, overwrite=False)
-
-
-def _current(spark: SparkSession, folder: Folder) -> tuple[int, dict[str, Any]]:
-    if (name := folder.last_name_in("versions")) is None:
-        return 0, {}
-    recorded = json.loads(folder.read_text(f"versions/{name}"))
-    pending = recorded.pop("pending", None)
-    return int(name), pending if pending and catalog.shows(spark, pending) else recorded
+        self.folder.write_text(f"versions/{version:012}", text, overwrite=False)
 
 
-def _version_of(write: str) -> int:
+def version_of(write: str) -> int:
+    """The version that a write was begun for."""
     return int(write[1:].partition("_")[0])
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from crewtally.sources import table as table_module
+from crewtally.sources.housekeeping import register, superseded_paths
 from crewtally.sources.table import MissingTableError, Table
 from tests.comparison import tuples
 from tests.faults import Stop, each_stop, stop_at
@@ -99,7 +100,7 @@ def test_a_change_that_stops_after_any_write_is_seen_whole_or_not_at_all(stored,
 
 def test_a_registered_table_shows_its_rows_description_and_labels(spark, stored, rows):
     stored.replace(rows("('a', 1, 1)"), description="Workers' scores", labels={"area": "field"})
-    stored.register("scores")
+    register(stored, "scores")
     stored.append(rows("('b', 2, 1)"))
     assert tuples(spark.table("scores"), "part", "id") == [("a", 1), ("b", 2)]
     assert spark.catalog.getTable("scores").description == "Workers' scores"
@@ -123,12 +124,15 @@ def test_a_read_keeps_its_version_and_an_overtaken_draft_is_refused(stored, rows
     assert tuples(begun) + tuples(stored.read()) == [("a", 1, 1), ("a", 1, 3)]
 
 
-def test_many_appends_do_not_scatter_a_partition(stored, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PIECES", 3)
-    for number in range(4):
+def test_small_appends_are_packed_but_only_once(stored, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LOOSE_PIECES", 2)
+    files = []
+    for number in range(6):
         stored.append(rows(f"(string(NULL), {number}, 1)"))
-    assert tuples(stored.read(), "id") == [(0,), (1,), (2,), (3,)]
-    assert len(stored.read().inputFiles()) == 2
+        files.append(set(stored.read().inputFiles()))
+    assert tuples(stored.read(), "id") == [(number,) for number in range(6)]
+    assert list(map(len, files)) == [1, 2, 1, 2, 3, 2]
+    assert files[2] < files[5]
 
 
 def test_superseded_paths_hold_all_old_files_and_none_in_use(stored, rows, warehouse):
@@ -138,7 +142,7 @@ def test_superseded_paths_hold_all_old_files_and_none_in_use(stored, rows, wareh
     stored.prepare(rows("('underway', 4, 1)"))
 
     folder = Path(warehouse, "scores")
-    superseded = stored.superseded_paths()
+    superseded = superseded_paths(stored)
     files = [*folder.rglob("*.parquet"), *folder.glob("versions/0*")]
     needed = [file for file in files if not any(map(file.is_relative_to, superseded))]
     names = sorted(file.parent.name for file in needed)
