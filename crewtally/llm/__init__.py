@@ -1,8 +1,11 @@
-"""Preparing text and embeddings for model training: filtering, deduplicating and tokenising.
+"""Preparing data for model training: filtering, deduplicating, selecting and tokenising it.
 
-Operators read the columns ``doc_id`` and ``text`` (or ``vec_id``, ``embedding`` and ``label``).
+Operators read ``doc_id`` and ``text``, or the columns of vectors or conversations that they name.
 They ignore all others, whatever their names, read a null text as an empty one, and give an empty
 result for an empty table. Each states what it does with null and repeated ids.
+
+A text is never cut short, and one task holds it whole. Working on it takes up to some tens of times
+its size in memory, so executors must be sized for the longest one.
 """
 
 import sys

@@ -1,3 +1,4 @@
+import hashlib
 from collections import Counter
 
 import pytest
@@ -9,6 +10,32 @@ from tests.comparison import tuples
 from tests.llm.texts import ODD_TEXTS
 
 
+def plainly_filled(shards: list[int], slots: int) -> list[int]:
+    """Each shard lists all slots by preference. A claimed slot is struck from every list."""
+    wishes, table = {}, [None] * slots
+    for shard in shards:
+        digest = hashlib.sha256(str(shard).encode()).hexdigest()
+        first, stride = int(digest[:16], 16), 1 + int(digest[16:32], 16) % (slots - 1)
+        steps_to = {slot: (slot - first) * pow(stride, -1, slots) % slots for slot in range(slots)}
+        wishes[shard] = sorted(steps_to, key=steps_to.get)
+    for turn in range(slots):
+        shard = sorted(shards)[turn % len(shards)]
+        claimed = wishes[shard][0]
+        table[claimed] = shard
+        for listed in wishes.values():
+            listed.remove(claimed)
+    return table
+
+
+@pytest.mark.parametrize(("shards", "slots"), [([3], 2), ([9, -1, 4], 101), ([*range(40)], 1009)])
+def test_placement_equals_that_by_a_plainly_filled_table(documents, shards, slots):
+    docs, table = documents((n, "") for n in range(-2_000, 2_000)), plainly_filled(shards, slots)
+    assert fill_table(shards, slots) == table
+    hashes = docs.select("doc_id", F.xxhash64("doc_id")).collect()
+    placed = assign_shards(docs, shards, slots=slots)
+    assert dict(tuples(placed, "doc_id", "shard")) == {n: table[h % slots] for n, h in hashes}
+
+
 def test_shards_own_equally_many_slots():
     sizes = Counter(fill_table(range(64)))
     assert len(sizes) == 64
