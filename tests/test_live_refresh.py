@@ -10,7 +10,7 @@ from crewtally import Sources
 from crewtally.operators.daily import DAILY_COLUMNS
 from crewtally.plans.daily_table import DESCRIPTION, DailyBonusTable
 from crewtally.sources.table import Table
-from tests.comparison import tuples
+from tests.comparison import files_behind, tuples
 from tests.faults import each_stop
 from tests.samples import at, aug, shift, tickets, write_tables
 
@@ -74,6 +74,14 @@ def test_the_name_follows_appends_new_labels_and_an_empty_version(spark, stored,
     assert ("area", "field") in tuples(spark.sql(f"SHOW TBLPROPERTIES {name}"))
 
 
+def test_a_read_of_one_date_by_name_opens_no_other_files(spark, stored, name):
+    stored.replace(version(spark, 0), catalog_name=name)
+    # These files are corrupted on purpose, so that any query that opens them fails.
+    for file in files_behind(stored.read([date.max, None])):
+        file.write_bytes(b"not Parquet")
+    assert tuples(spark.table(name).where("day = '2025-08-01'")) == [(aug(1), 0)]
+
+
 def test_the_daily_table_keeps_its_name_current_in_later_jobs(spark, tmp_path, warehouse, name):
     def daily(**naming):
         return DailyBonusTable(Sources.in_folder(spark, tmp_path / "in"), warehouse, **naming)

@@ -12,6 +12,7 @@ from crewtally.analytics.earnings import branch_leaderboard
 from crewtally.analytics.pay_errors import unrostered_tickets
 from crewtally.operators import daily as daily_module
 from crewtally.operators.attendance import attendance_incidents
+from crewtally.operators.charges import served_points
 from crewtally.operators.daily import daily_bonus
 from crewtally.operators.feed import accepted_changes, latest_changes, parse_messages
 from crewtally.operators.notifications import notification_events
@@ -93,6 +94,13 @@ def test_ticket_ids_pass_through_one_shuffle_and_durations_need_none(sources):
     assert "service_id" not in plan_of(worker_day_durations(sources.services, sources.shifts))
 
 
+def test_served_points_are_summed_before_the_roster_and_never_meet_by_worker_alone(sources):
+    plan = plan_of(served_points(sources.services, sources.shifts, sources.branch_plan))
+    assert not re.search("Broadcast|Cartesian|SinglePartition|Window|service_id", plan)
+    ticket_side = plan[: plan.index("services.parquet")].rpartition("Exchange")[2]
+    assert "partial_sum" in ticket_side
+
+
 def test_only_finished_rows_of_a_login_with_many_names_meet_by_worker_and_date(table):
     kinds = [(day, vehicle) for day in range(1, 21) for vehicle in ("MOTO", "CARRO", None)]
     late = [ticket(day, day, vehicle=v, completed_at=at(20, "12:00")) for day, v in kinds]
