@@ -63,7 +63,7 @@ def missed_links(groups: DataFrame, threshold: Fraction) -> DataFrame:
     rest = lookup(hopeful, drawn_in, ["group", "component"]).selectExpr(
         "group", "doc_id", "coalesce(other, component) AS component", "size", "shingles"
     )
-    tiles = _tiles(rest).groupBy("group", "left", "right")
+    tiles = _tiles(rest).groupBy("task", "group", "left", "right")
     found = tiles.applyInArrow(lambda tile: _compare(tile, threshold), "node long, other long")
     return found.union(drawn_in.select("component", "other"))
 
@@ -89,32 +89,38 @@ def _tiles(rows: DataFrame) -> DataFrame:
     """Each document once for every tile (``left``, ``right``) that has its block.
 
     A component that outweighs a block is a *side* with blocks of its own, which are not compared
-    with each other. The small components of a group share the side null.
+    with each other. The small components of a group share the side null. The tiles of two sides
+    are numbered and dealt in turn, so that no ``task`` gets several while others get none.
     """
     weight = F.sum(F.col("size") + _DOCUMENT_WEIGHT).alias("weight")
     side = F.when(F.col("weight") > BLOCK_WEIGHT, F.col("component"))
     components = rows.groupBy("group", "component").agg(weight).withColumn("side", side)
     # A side of a few blocks is cut finer, into up to two tiles per shuffle partition.
-    finest = math.isqrt(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    finest = math.isqrt(4 * tasks)
     blocks = F.sum("weight") / BLOCK_WEIGHT
     parts = F.ceil(F.greatest(blocks, F.least(blocks * _FINER_CUTS, F.lit(finest))))
     sides = components.groupBy("group", "side").agg(*named(parts=parts, is_mixed="count(*) > 1"))
     layout = materialize_as_table(lookup(components, sides, ["group", "side"], "inner"))
     opposite = layout.selectExpr("group", "side AS other_side", "parts AS other_parts").distinct()
 
-    own = "struct(side, pmod(xxhash64(doc_id), parts) AS part)"
-    other = "struct(other_side AS side, other_part AS part)"
+    own = "struct(side, pmod(xxhash64(doc_id), parts) AS part, parts)"
+    other = "struct(other_side AS side, other_part AS part, other_parts AS parts)"
     tile = named(
         left=f"least({own}, {other})",
         right=f"greatest({own}, {other})",
         is_left=f"{own} <= {other}",
         is_right=f"{own} >= {other}",
     )
+    earlier = "right.part * if(left.side <=> right.side, right.part + 1, 2 * left.parts) DIV 2"
+    task = f"int(pmod(hash(group, left.side, right.side) + {earlier} + left.part, {tasks}))"
     return (
         lookup(lookup(rows, layout, ["group", "component"], "inner"), opposite, ["group"], "inner")
         .where("is_mixed OR NOT side <=> other_side")
         .withColumn("other_part", F.expr("explode(sequence(0L, other_parts - 1))"))
         .select("group", "component", "shingles", *tile)
+        .withColumn("task", F.expr(task))
+        .repartitionById(tasks, "task")
     )
 
 
