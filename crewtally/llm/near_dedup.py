@@ -20,7 +20,7 @@ from crewtally.functions.columns import named
 from crewtally.llm import hyperminhash
 from crewtally.llm.open_buckets import missed_links, open_groups
 from crewtally.llm.support.batches import batch_udf, document_text
-from crewtally.llm.support.key_filter import matching_rows
+from crewtally.llm.support.key_filter import matching_rows, other_rows
 from crewtally.skewsafe.components import connected_components
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources.scratch import materialize_as_table
@@ -76,7 +76,7 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`near_duplicate_groups` keeps."""
     groups = near_duplicate_groups(docs, shingle_words, similarity)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return other_rows(docs, groups.where("NOT kept").select("doc_id"))
 
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
@@ -102,6 +102,8 @@ def _components(
     """``node`` and ``component`` for all documents that share a bucket."""
     pairs = members.where("doc_id <> hub").selectExpr("doc_id AS node", "hub AS other").distinct()
     plausible = _passing(pairs, contents, "registers", partial(_may_link, float(threshold)))
+    # Were both tests in one task, it would keep two Python workers busy.
+    plausible = materialize_as_table(plausible)
     links = _passing(plausible, contents, "text", partial(_links, shingle_words, threshold))
     alone = contents.selectExpr("doc_id", "doc_id AS component")
     labels = materialize_as_table(_merged(alone, links))
