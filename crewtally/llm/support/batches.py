@@ -1,6 +1,7 @@
 """Running vectorised Python over a column in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,18 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * PIECE_SIZE)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """:func:`use_small_batches` for the work done inside, leaving the session as it was."""
+    was_unset = spark.conf.get(_BATCH_BYTES_SETTING, None) is None
+    use_small_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def document_text() -> Column:
     """The ``text`` column, with null read as empty and broken UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
