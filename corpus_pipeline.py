@@ -3,11 +3,16 @@
 Each stage takes all that the one before it kept. All but the last return the columns that they were
 given, extra ones included. Null and empty texts pass every stage and end with no tokens; rows
 without an id are filtered for toxicity and encoded, but compared with nothing; rows equal in id
-and text are one document and stay or go together. An empty table stays empty.
+and text are one document and stay or go together. An empty table stays empty. A very long text is
+processed whole, in the memory of one task.
+
+Each stage judges the texts that it is given. Line dedup takes from a near copy of many lines all
+those that it shares with the original, so what is left of it is no near copy any more, and stays.
+``NEAR_COPIES_FIRST`` is the order in which such a document goes whole.
 """
 
 import argparse
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +21,12 @@ from crewtally.llm.decontamination import without_leaks
 from crewtally.llm.line_dedup import without_repeated_lines
 from crewtally.llm.near_dedup import without_near_duplicates
 from crewtally.llm.queries import read_table, tokenized, toxicity_model
-from crewtally.llm.support.batches import use_small_batches
+from crewtally.llm.support.batches import small_batches, use_small_batches
 from crewtally.session import build_session
 from crewtally.sources.scratch import materialize_as_table
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labels finds toxic."""
@@ -53,20 +60,22 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return tokenized(docs)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[Stage] = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_repeated_lines),
     ("near_dedup", drop_near_duplicates),
     ("decontamination", drop_contaminated),
     ("bpe", tokenize),
 ]
+NEAR_COPIES_FIRST = [STAGES[0], STAGES[2], STAGES[1], *STAGES[3:]]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored before the next starts."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in stages:
+            docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
 
 
@@ -74,5 +83,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder of documents, labels and benchmark, as <name>.parquet")
     parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("--near-copies-first", action="store_true", help="before lines are cut")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+    order = NEAR_COPIES_FIRST if options.near_copies_first else STAGES
+    run(build_session("corpus-pipeline"), options.data, order).write.parquet(options.output)
