@@ -1,14 +1,13 @@
 """Weighing the lexicon's hits in a batch of texts by the words around them."""
 
-import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from crewtally.llm.fuzzy_lexicon import FuzzyLexicon, Term
+from crewtally.llm.quotations import is_quoted, with_plain_marks
 from crewtally.llm.support.arrays import bounds_of
 from crewtally.llm.support.words import Words
 
@@ -28,8 +27,7 @@ _REPORTING = frozenset(
 )
 # Digits and signs that are written for letters.
 _LOOK_ALIKES = str.maketrans("013457@$", "oieastas")
-# A passage in double quotes, a short one in single quotes, or a quoted line of a message.
-_QUOTATION = re.compile(rb""""[^"\n]{1,400}"|'(?<!\w')[^'\n]{1,80}'(?!\w)|>(?<![^\n]>)[^\n]*""")
+_SIGNS_IN_WORDS = "*@$"
 
 
 class Entry(NamedTuple):
@@ -42,7 +40,7 @@ class Entry(NamedTuple):
 
 def spoken_words(texts: pa.Array) -> tuple[Words, list[str], np.ndarray]:
     """The texts' words, the distinct ones as they would be read out, and each word's code."""
-    words = Words.plain(pc.replace_substring_regex(texts, "[“”„«»]", '"'), keep="*@$")
+    words = Words.plain(texts, keep=_SIGNS_IN_WORDS)
     distinct, codes = words.distinct()
     spoken = [w if w.isalpha() else w.strip("*").translate(_LOOK_ALIKES) for w in distinct]
     return words, spoken, codes
@@ -67,8 +65,9 @@ class EvidenceFinder:
         contexts = [{spoken[code] for code in window} for window in codes[around].tolist()]
         addressed = np.array([not _ADDRESSING.isdisjoint(c) for c in contexts], bool)
         reported = np.array([not _REPORTING.isdisjoint(c) for c in contexts], bool)
-        quotations = [edge for found in _QUOTATION.finditer(words.data) for edge in found.span()]
-        quoted = np.searchsorted(quotations, words.starts[hits], "right") % 2 == 1
+        with_hits, own = np.unique(rows, return_inverse=True)
+        marked = Words.plain(with_plain_marks(texts.take(with_hits)), keep=_SIGNS_IN_WORDS)
+        quoted = is_quoted(marked, hits - words.bounds[rows] + marked.bounds[own])
         scores = weights[codes[hits]] * np.where(reported, _REPORTED, 1)
         scores *= np.select([quoted, addressed], [_QUOTED, _ADDRESSED], 1)
 

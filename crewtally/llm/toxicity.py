@@ -26,18 +26,12 @@ COMMON_INSULTS = tuple(
     "asshole bastard cretin dumbass idiot imbecile loser moron scum scumbag stupid".split()
 )
 
-# The model goes to every executor, so its two lists have a limit. The best attested entries stay.
-MAX_TERMS = 5_000
-MAX_HARMLESS = 200_000
-
-# A word stands for itself and for each of its stems of 3 to 10 letters.
-_FORMS = """inline(array_append(
-    transform(
-        filter(sequence(3, 10), n -> n < length(word)),
-        n -> struct(left(word, n) AS text, true AS is_stem)
-    ),
-    struct(word AS text, false AS is_stem)
-))"""
+#: The model goes to every executor, so training fails if one of its word lists exceeds this.
+MAX_LIST_BYTES = 128 << 20
+_ENTRY_OVERHEAD = 64
+
+# Stems of these lengths are always tried, and longer ones wherever they could be chosen.
+_COMMON_STEMS = range(3, 12)
 # A use in a clean text cancels this many in toxic ones. A candidate must have some left after that.
 _CLEAN_USE_COST, _MIN_STRENGTH = 3, 3
 # The share of one toxic example that a term must explain, added up over all of them.
@@ -90,7 +84,8 @@ def train_toxicity(
 
     At most ``max_examples`` of them are used, chosen by a hash of their ids. Null ids and labels
     are ignored, equal texts count once, and where labels disagree the text is toxic. With no
-    labels at all, the model knows the ``known_terms`` alone.
+    labels at all, the model knows the ``known_terms`` alone. It keeps every term that the examples
+    attest, and raises ``ValueError`` if that makes it too large to send to the executors.
     """
     examples = materialize_as_table(_examples(docs, labels, max_examples))
     distinct_words = F.array_distinct(batch_udf(_word_lists, "array<string>")("text"))
@@ -139,27 +134,56 @@ def _learned_terms(uses: DataFrame, counts: DataFrame) -> dict[Term, tuple[int,
     each toxic example has one vote, which its candidates share by their strength, and a candidate
     that always stands beside a far stronger one collects too little.
     """
-    forms = counts.selectExpr("abusive", "clean", _FORMS).groupBy("text", "is_stem")
+    offered = _with_forms(counts)
+    forms = offered.groupBy("text", "is_stem")
     # A stem must hold up without its commonest word, which is a candidate in its own right.
     support = F.sum("abusive") - F.when(F.col("is_stem"), F.max("abusive")).otherwise(0)
     strength = (support - _CLEAN_USE_COST * F.sum("clean")).alias("strength")
     candidates = forms.agg(*summed("abusive", "clean"), strength)
     candidates = candidates.where(F.col("strength") >= _MIN_STRENGTH)
-    offered = uses.where("toxic = 1").selectExpr("example", "word", _FORMS)
+    offered = offered.where("abusive > 0").select("word", "text", "is_stem")
     # Of a word's equally strong forms, the longest wins.
-    best_form = "max(struct(strength, text, is_stem, abusive, clean))"
-    chosen = (
-        lookup(offered, candidates, ["text", "is_stem"], "inner")
-        .groupBy("example", "word")
-        .agg(*named(form=best_form))
-        .select("example", "form")
-        .distinct()
-    )
+    best_form = named(form="max(struct(strength, text, is_stem, abusive, clean))")
+    best = lookup(offered, candidates, ["text", "is_stem"], "inner").groupBy("word").agg(*best_form)
+    chosen = lookup(uses.where("toxic = 1"), best, ["word"], "inner")
+    chosen = chosen.select("example", "form").distinct()
     vote = F.col("form.strength") / F.sum("form.strength").over(Window.partitionBy("example"))
     credited = chosen.withColumn("vote", vote).groupBy("form").agg(F.sum("vote").alias("credit"))
-    terms = credited.where(F.round("credit", 9) >= _MIN_CREDIT).orderBy(F.desc("form"))
-    rows = terms.limit(MAX_TERMS).select("form.*").collect()
-    return {Term(row.text, row.is_stem): (row.abusive, row.clean) for row in rows}
+    terms = _gathered(credited.where(F.round("credit", 9) >= _MIN_CREDIT).select("form.*"))
+    rows = terms.sort_by([(name, "descending") for name in terms.column_names]).to_pylist()
+    return {Term(row["text"], row["is_stem"]): (row["abusive"], row["clean"]) for row in rows}
+
+
+def _with_forms(counts: DataFrame) -> DataFrame:
+    """Each word once as itself, and once for each stem of it that could be chosen.
+
+    A stem loses to a longer one that covers the same abusive words. So only the lengths at which
+    two such words part can win, and neighbours in alphabetical order show all of those.
+    """
+    long = counts.where(f"abusive > 0 AND length(word) > {_COMMON_STEMS.stop}")
+    trunks = long.selectExpr("left(word, length(word) - 1) AS trunk")
+    in_order = Window.partitionBy(F.left("trunk", F.lit(_COMMON_STEMS.stop))).orderBy("trunk")
+    pairs = trunks.withColumn("before", F.lag("trunk").over(in_order)).dropna()
+    alike = "zip_with(split(trunk, ''), split(before, ''), (a, b) -> a <=> b)"
+    shared = pairs.selectExpr(f"array_position(array_append({alike}, false), false) - 1")
+    # It takes n * n / 2 letters to have n different lengths.
+    lengths = F.lit([*_COMMON_STEMS, *(length for (length,) in shared.distinct().collect())])
+
+    def form(text: Column, is_stem: bool) -> Column:
+        return F.struct(*named(text=text, is_stem=F.lit(is_stem)))
+
+    shorter = F.filter(lengths, lambda length: length < F.length("word"))
+    stems = F.transform(shorter, lambda length: form(F.left("word", length), is_stem=True))
+    return counts.select("*", F.inline(F.array_append(stems, form(F.col("word"), is_stem=False))))
+
+
+def _gathered(entries: DataFrame) -> pa.Table:
+    """All entries of one of the model's lists, after a check of the size of their ``text``."""
+    stored = materialize_as_table(entries)
+    size = stored.agg(F.sum(F.octet_length("text") + _ENTRY_OVERHEAD)).first()[0] or 0
+    if size > MAX_LIST_BYTES:
+        raise ValueError(f"a word list of {size} bytes is too large to send; lower max_examples")
+    return stored.toArrow()
 
 
 def _weighed(
@@ -173,22 +197,21 @@ def _weighed(
     terms = list(attested)
     automaton = FuzzyLexicon(terms)
 
-    def resembled_term(word: str) -> int | None:
+    def resembled_terms(word: str) -> list[int]:
         match = automaton.match(word)
-        return match.term if match and terms[match.term] != Term(word) else None
+        return [match.term] if match and terms[match.term] != Term(word) else []
 
     def resembled(words: pa.Array) -> pa.Array:
-        return pa.array(map(resembled_term, words.to_pylist()), pa.int32())
+        return pa.array(map(resembled_terms, words.to_pylist()), pa.list_(pa.int32()))
 
-    clean = counts.where("clean > abusive").withColumn("term", batch_udf(resembled, "int")("word"))
-    near = clean.where("term IS NOT NULL").orderBy(F.desc("clean"), "word").limit(MAX_HARMLESS)
-    harmless = near.select("word", "term").toArrow()
+    near = named(text="word", term=F.explode(batch_udf(resembled, "array<int>")("word")))
+    harmless = _gathered(counts.where("clean > abusive").select(*near))
     neighbours = np.bincount(harmless["term"].to_numpy(), minlength=len(attested)).tolist()
     lexicon = []
     for (term, (abusive, clean_uses)), others in zip(attested.items(), neighbours, strict=True):
         weight = abusive / (abusive + _CLEAN_USE_COST * clean_uses + 1)
         lexicon.append(Entry(term, weight, weight * _MISSPELT / (1 + (others / 3) ** 2)))
-    return tuple(lexicon), frozenset(harmless["word"].to_pylist())
+    return tuple(lexicon), frozenset(harmless["text"].to_pylist())
 
 
 def _fit(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:

@@ -1,16 +1,22 @@
 """The abusive sentences here, and the words of the invented language, are made up for the tests."""
 
+import math
+import random
+import re
+import string
 import zlib
+from itertools import islice, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crewtally.llm import queries
+from crewtally.llm import queries, toxicity
+from crewtally.llm.abuse_evidence import Entry
 from crewtally.llm.fuzzy_lexicon import FuzzyLexicon, Term
-from crewtally.llm.toxicity import train_toxicity
-from tests.comparison import tuples
+from crewtally.llm.toxicity import ToxicityModel, train_toxicity
+from tests.comparison import assert_same_rows, tuples
 from tests.llm.texts import ODD_TEXTS, prose
 
 LABELS = "doc_id long, toxic int"
@@ -52,6 +58,92 @@ def test_abuse_is_told_from_quotation_and_from_harmless_look_alikes(spark, docum
     assert sorted(row.text for row in model.without_toxic(docs).collect()) == sorted(harmless)
 
 
+def quoted_places(text: str) -> set[int]:
+    """The places inside quotations, by reading one character after the other."""
+    places, opened = set(), {}
+    for at, mark in enumerate(text):
+        ahead, behind = text[max(at - 1, 0) : at].isalnum(), text[at + 1 : at + 2].isalnum()
+        if mark == '"' or (mark == "'" and not (ahead and behind)):
+            start = opened.pop(mark, None)
+            if start is not None and (ahead or not behind):
+                places.update(range(start, at))
+            elif behind or not ahead:
+                opened[mark] = at
+    return places.union(*(range(*line.span()) for line in re.finditer("(?m)^>.*", text)))
+
+
+def plain_score(model: ToxicityModel, text: str) -> tuple:
+    words, quoted, hits = list(re.finditer(r"\w+", text.lower())), quoted_places(text), []
+    for at, word in enumerate(words):
+        distances = ((edit_distance(entry.term, word[0]), entry) for entry in model.lexicon)
+        close = [(edits, entry) for edits, entry in distances if edits <= entry.term.max_edits]
+        if close and word[0] not in model.harmless:
+            edits, entry = min(close, key=lambda match: match[0])
+            context = {other[0] for other in words[max(at - 4, 0) : at + 5]}
+            stance = 0.15 if word.start() in quoted else 1.5 if "you" in context else 1
+            weight = entry.misspelt_weight if edits else entry.weight
+            score = weight * stance * (0.5 if "said" in context else 1)
+            hits.append((score, edits > 0, word.start() in quoted))
+    scores, misspelt, in_quotes = zip((0, 0, 0), *hits, strict=True)
+    features = [1, *map(math.log1p, (sum(scores), max(scores), len(words)))]
+    logit = sum(slope * feature for slope, feature in zip(model.curve, features, strict=True))
+    return 1 / (1 + math.exp(-logit)), len(hits), sum(misspelt), sum(in_quotes)
+
+
+def test_hits_quotations_and_scores_equal_those_of_a_plain_scorer(documents):
+    lexicon = (Entry(Term("idiot"), 0.9, 0.6), Entry(Term("zlofti", is_stem=True), 0.7, 0.2))
+    model = ToxicityModel(lexicon, frozenset({"idiom"}), (-3.0, 4.0, 2.0, -0.1))
+    parts = [*"Idiot idiut idiom zloftiqq zlafti you said fine né 5".split(), *"\"\"''>\n,"]
+    chance = random.Random(0)
+    texts = ("".join(chance.choices(parts + [" "] * 12, k=size % 90)) for size in range(900))
+    rows = list(enumerate(texts))
+    expected = [(doc_id, *plain_score(model, text)) for doc_id, text in rows]
+    assert_same_rows(model.score(documents(rows)).collect(), expected)
+
+
+@pytest.mark.parametrize("marks", ['""', "''", "“”", "‘’", ("« ", " »")])
+def test_a_quotation_means_the_same_at_any_length(documents, marks):
+    (opening, closing), abusive, quoting = marks, [], []
+    for size in (100, 1_000, 100_000):
+        filler = "it's a fine day\nindeed " * (size // 23)
+        quoting.append(f"It read {opening}{filler}you idiot, {filler}the end{closing} in ink.")
+        abusive.append(f"{opening}{filler}end{closing} you idiot, see {opening}this{closing}")
+        abusive.append(f"A stray {opening}mark, {filler}you idiot, see {opening}this{closing}")
+        abusive.append(f"Never {opening}closed, {filler}you idiot")
+    model = ToxicityModel((Entry(Term("idiot"), 0.9),))
+    kept = model.without_toxic(documents(enumerate(abusive + quoting)).coalesce(1))
+    assert [row.text for row in kept.collect()] == quoting
+
+
+def test_every_attested_term_is_learned_or_training_fails(spark, documents, monkeypatch):
+    terms = list(map("".join, islice(product(string.ascii_lowercase, repeat=3), 6_000)))
+    docs = documents(enumerate(term + mark for term in terms for mark in ".!?"))
+    labels = docs.selectExpr("doc_id", "1 AS toxic")
+    model = train_toxicity(docs, labels, known_terms=[])
+    assert {entry.term for entry in model.lexicon} == set(map(Term, terms))
+    assert model.without_toxic(docs).isEmpty()
+
+    monkeypatch.setattr(toxicity, "MAX_LIST_BYTES", 100_000)
+    with pytest.raises(ValueError, match="too large"):
+        train_toxicity(docs, labels)
+
+
+def test_a_stem_may_have_any_length_and_disagreeing_labels_mean_toxic(spark, documents):
+    stem = "zlofti" * 50
+    docs = documents(enumerate(f"{stem}{letter}x" for letter in "abcdef"))
+    labels = spark.createDataFrame([(n, toxic) for n in range(6) for toxic in (0, 1, 0)], LABELS)
+    model = train_toxicity(docs, labels, known_terms=[])
+    assert [entry.term for entry in model.lexicon] == [Term(stem, is_stem=True)]
+
+
+def test_labels_beyond_the_bound_are_left_out_by_id_alone(documents):
+    docs = documents((n, f"zlofti {'!' * n}") for n in range(50))
+    labels = docs.selectExpr("doc_id", "1 AS toxic")
+    model = train_toxicity(docs, labels, known_terms=[], max_examples=9)
+    assert [(entry.term, entry.weight) for entry in model.lexicon] == [(Term("zlofti"), 0.9)]
+    assert model.score(docs).where("score >= 0.5").count() == 50
+
+
 def test_unseen_forms_of_a_learned_stem_are_caught(spark, documents):
     def text(seed, *extra):
         return " ".join([*prose(seed, 40), *extra])
