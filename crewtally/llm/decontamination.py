@@ -83,15 +83,19 @@ def _leaks(docs: DataFrame, hashed: DataFrame, rules: LeakRules) -> DataFrame:
     candidates = materialize_as_table(_candidates(possible_hits(texts, seeds, rules), seeds))
     passages = materialize_as_table(_passages(texts, candidates))
 
-    begin = F.greatest(F.col("first") - F.col("reach"), F.lit(0))
-    skipped = begin - F.expr("greatest(zone - 1, 0) * width")
-    stretch = F.slice("words", skipped + 1, F.col("last") + F.col("reach") - begin)
-    aligner = batch_udf(_alignments, "score long, start long, end long")
-    aligned = (
+    stretch = named(
+        begin="greatest(first - reach, 0)",
+        stretch="slice(words, begin - greatest(zone - 1, 0) * width + 1, last + reach - begin)",
+    )
+    pairs = (
         candidates.join(passages, _ZONE)
         .join(items.selectExpr("item", "copies", "words AS wanted", "reach", "needed"), "item")
-        .withColumn("found", aligner("wanted", stretch, "needed"))
+        .select("doc_id", "item", "copies", "wanted", "needed", *stretch)
+        # Aligning is slow, so neither a much leaked item nor a passage of many may fill one task.
+        .repartition("doc_id", "item", "begin")
     )
+    aligner, begin = batch_udf(_alignments, "score long, start long, end long"), F.col("begin")
+    aligned = pairs.withColumn("found", aligner("wanted", "stretch", "needed"))
     leak = F.struct(
         (F.col("found.score") / (MATCH * F.size("wanted"))).alias("similarity"),
         (begin + F.col("found.start")).alias("start"),
