@@ -6,7 +6,7 @@ broadcast or held whole. A *tile* indexes one shard and answers one block from i
 shards. Vectors are dealt by id, so copies of one vector spread like any others.
 
 The work grows with queries times vectors. MaxScore skips most postings of sparse vectors, and about
-a quarter of those of dense ones.
+a third of those of dense ones.
 """
 
 import math
@@ -25,6 +25,7 @@ from crewtally.sources.scratch import materialize_as_table
 
 # A vector weighs its postings and this much more, which bounds the vectors of a shard too.
 _VECTOR_WEIGHT = 8
+_COPIES_PER_TASK = 8
 _EXACT_IN_DOUBLES = 2**52
 _MATCHES = "query_id long, vec_id long, score long"
 
@@ -66,21 +67,13 @@ def top_k(
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     blocks = max(blocks, math.ceil(cores / shards))
 
-    def dealt(vectors: DataFrame, is_query: bool, own: str, other: str) -> DataFrame:
-        counts = {"shard": shards, "block": blocks}
-        place = f"pmod(xxhash64(vec_id), {counts[own]}) AS {own}"
-        partners = f"explode(sequence(0L, {counts[other] - 1})) AS {other}"
-        return vectors.selectExpr("*", f"{is_query} AS is_query", place, partners)
-
-    # Tiles are small but slow, so they are placed by number rather than packed by size.
-    tasks = min(shards * blocks, MAX_TASKS)
-    found = (
-        dealt(stored, False, "shard", "block")
-        .unionByName(dealt(asked, True, "block", "shard"))
-        .withColumn("task", F.expr(f"int((shard * {blocks} + block) % {tasks})"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "shard", "block")
-        .applyInArrow(lambda tile: _search(tile, k + skip_own_id), _MATCHES)
+    tiles = DataFrame.unionByName(
+        _dealt(stored, "shard", shards, "block", blocks).withColumn("is_query", F.lit(False)),
+        _dealt(asked, "block", blocks, "shard", shards).withColumn("is_query", F.lit(True)),
+    )
+    placed = _in_turn(tiles, f"shard * {blocks} + block", shards * blocks)
+    found = placed.groupBy("task", "shard", "block").applyInArrow(
+        lambda tile: _search(tile, k + skip_own_id), _MATCHES
     )
     if skip_own_id:
         found = found.where("query_id <> vec_id")
@@ -99,6 +92,24 @@ def _counted(vectors: DataFrame, part_postings: int) -> tuple[DataFrame, int]:
     return distinct, math.ceil(total / part_postings)
 
 
+def _dealt(vectors: DataFrame, part: str, parts: int, partner: str, partners: int) -> DataFrame:
+    """Each vector with the number of its own part, once for each part of the other side."""
+    vectors = vectors.withColumn(part, F.expr(f"pmod(xxhash64(vec_id), {parts})"))
+    if partners > _COPIES_PER_TASK:
+        # Spark sizes a task by what it reads, so the work of copying has to be spread first.
+        slices = math.ceil(partners / _COPIES_PER_TASK)
+        number = f"{part} * {slices} + pmod(hash(vec_id), {slices})"
+        vectors = _in_turn(vectors, number, parts * slices).drop("task")
+    return vectors.withColumn(partner, F.expr(f"explode(sequence(0L, {partners - 1}))"))
+
+
+def _in_turn(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give numbered pieces of work a ``task`` each, as they are too slow to be packed by size."""
+    tasks = min(count, MAX_TASKS)
+    placed = rows.withColumn("task", F.expr(f"int(({number}) % {tasks})"))
+    return placed.repartitionById(tasks, "task")
+
+
 def _search(tile: pa.Table, k: int) -> pa.Table:
     """The ``k`` best vectors of the tile's shard for each query of its block."""
     ids, bounds, terms, weights = _arrays(tile.filter(pc.invert(tile["is_query"])))
