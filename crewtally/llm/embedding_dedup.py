@@ -124,8 +124,9 @@ def _compare_neighbours(distinct: DataFrame, search: Projections) -> DataFrame:
     likely = materialize_as_table(in_windows.union(in_crowds))
     history = likely.groupBy("node").agg(*named(history="collect_set(struct(pass, group))"))
     details = distinct.select("node", "copies", "vector.embedding").join(history, "node")
-    filled = lookup(likely, details, ["node"], "inner").groupBy(_TILE)
-    return filled.applyInArrow(
+    # Sifted tiles differ widely in size. Ranges give tasks equally many rows; a hash would not.
+    filled = lookup(likely, details, ["node"], "inner").repartitionByRange(*_TILE)
+    return filled.groupBy(_TILE).applyInArrow(
         lambda tile: _verify(search, tile), "node long, other long, partners long"
     )
 
