@@ -1,8 +1,8 @@
 """Giving a stored table a name in Spark's catalog, so that other jobs can query it at any moment.
 
 The name is a view. Each version of the table is declared as an external table of its own, and once
-that is complete, one change of the view's definition switches all readers to it. The version
-before it stays declared, for the queries that have already resolved the name.
+that is complete, one change of the view's definition switches all readers to it. The latest
+versions before it stay declared, for the queries that have already resolved the name.
 """
 
 import re
@@ -14,13 +14,14 @@ from pyspark.sql.types import StructType
 
 #: The folder level above a table's partitions, and the folder of the partition null.
 WRITE, NULL_PARTITION = "write_id", "__HIVE_DEFAULT_PARTITION__"
+#: How many version numbers back declarations are kept. A write under a name uses two.
+KEPT_VERSIONS = 32
 
 
 def point(spark: SparkSession, version: Mapping[str, Any], path: str) -> None:
     """Make a version's ``catalog_name`` show its rows, description and labels."""
     name, schema = version["catalog_name"], StructType.fromJson(version["schema"]).toNullable()
     table, partition_by = f"{name}_{version['write']}", version["partition_by"]
-    before = _definition(spark, name)
     spark.sql(
         f"CREATE TABLE {table} ({schema.toDDL()}, {WRITE} string) USING parquet "
         f"PARTITIONED BY ({WRITE}, {partition_by}) LOCATION {_quoted(path)}"
@@ -35,19 +36,26 @@ def point(spark: SparkSession, version: Mapping[str, Any], path: str) -> None:
     notes = {**version.get("labels", {}), "comment": version.get("description", "")}
     pairs = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in notes.items())
     query = f"SELECT {', '.join(schema.names)} FROM {table}"
-    if before:
+    if spark.catalog.tableExists(name):
         spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({pairs})")
         # Unlike CREATE OR REPLACE, this leaves no moment without the view.
         spark.sql(f"ALTER VIEW {name} AS {query}")
     else:
         comment = _quoted(notes["comment"])
         spark.sql(f"CREATE VIEW {name} COMMENT {comment} TBLPROPERTIES ({pairs}) AS {query}")
-    _forget_versions(spark, name, still_read=f"{before} {query}")
+    _forget_versions(spark, name, below=version_of(version["write"]) - KEPT_VERSIONS)
 
 
 def shows(spark: SparkSession, version: Mapping[str, Any]) -> bool:
     """Whether a version's ``catalog_name`` has been switched to it."""
-    return version["write"] in _definition(spark, version["catalog_name"])
+    if not spark.catalog.tableExists(name := version["catalog_name"]):
+        return False
+    return version["write"] in spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+
+
+def version_of(write: str) -> int:
+    """The number of the version that a write was begun for."""
+    return int(write[1:].partition("_")[0])
 
 
 def checked_name(name: str) -> str:
@@ -56,19 +64,13 @@ def checked_name(name: str) -> str:
     return name
 
 
-def _definition(spark: SparkSession, name: str) -> str:
-    if not spark.catalog.tableExists(name):
-        return ""
-    return spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
-
-
-def _forget_versions(spark: SparkSession, name: str, still_read: str) -> None:
-    """Drop the declarations of older and of unfinished versions. Their files stay."""
+def _forget_versions(spark: SparkSession, name: str, below: int) -> None:
+    """Drop the declarations of the versions below a number. Their files stay."""
     database, _, view = name.rpartition(".")
     database = database or spark.catalog.currentDatabase()
     for row in spark.sql(f"SHOW TABLES IN {database} LIKE '{view}_v*'").collect():
         own = re.fullmatch(rf"{view.lower()}_(v\d+_[0-9a-f]{{8}})", row.tableName)
-        if own and own[1] not in still_read:
+        if own and version_of(own[1]) < below:
             spark.sql(f"DROP TABLE {database}.{row.tableName}")
 
 

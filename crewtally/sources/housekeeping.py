@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from crewtally.sources.catalog import checked_name
-from crewtally.sources.table import MissingTableError, Table, version_of
+from crewtally.sources.catalog import checked_name, version_of
+from crewtally.sources.table import MissingTableError, Table
 
 
 def open_table(spark: SparkSession, path: str) -> Table:

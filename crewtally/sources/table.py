@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from crewtally.skewsafe.joins import lookup
 from crewtally.sources import catalog
+from crewtally.sources.catalog import version_of
 from crewtally.sources.files import Folder
 from crewtally.sources.scratch import materialize
 
@@ -198,10 +199,5 @@ class Table:
         self.folder.write_text(f"versions/{version:012}", text, overwrite=False)
 
 
-def version_of(write: str) -> int:
-    """The version that a write was begun for."""
-    return int(write[1:].partition("_")[0])
-
-
 def _folder_names(partitions: Iterable) -> set[str]:
     return {catalog.NULL_PARTITION if value is None else str(value) for value in partitions}

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from crewtally import Sources
 from crewtally.operators.daily import DAILY_COLUMNS
 from crewtally.plans.daily_table import DESCRIPTION, DailyBonusTable
+from crewtally.sources import catalog
 from crewtally.sources.table import Table
 from tests.comparison import files_behind, tuples
 from tests.faults import each_stop
@@ -48,7 +49,6 @@ def test_wherever_a_refresh_stops_both_ways_of_reading_show_all_old_or_all_new_r
         assert tuples(stored.read()) == shown
         outcomes.append(shown == before)
     assert outcomes.count(True) > 4 and outcomes.count(False) > 4
-    assert spark.sql(f"SHOW TABLES IN live LIKE '{name.removeprefix('live.')}_v*'").count() == 2
 
 
 def test_a_reader_in_another_session_never_fails_and_never_sees_a_mixture(spark, stored, name):
@@ -63,6 +63,18 @@ def test_a_reader_in_another_session_never_fails_and_never_sees_a_mixture(spark,
     assert tuples(reader.table(name), "number") == [(5,)] * 3
 
 
+def test_a_query_outlives_several_writes_but_declarations_do_not_pile_up(
+    spark, stored, name, monkeypatch
+):
+    monkeypatch.setattr(catalog, "KEPT_VERSIONS", 6)
+    begun = []
+    for number in range(6):
+        stored.replace(version(spark, number), catalog_name=name)
+        begun.append(spark.table(name))
+    assert tuples(begun[2]) == tuples(version(spark, 2))
+    assert spark.sql(f"SHOW TABLES IN live LIKE '{name.removeprefix('live.')}_v*'").count() == 4
+
+
 def test_the_name_follows_appends_new_labels_and_an_empty_version(spark, stored, name):
     stored.replace(version(spark, 0), catalog_name=name, description="Old", labels={"area": "a"})
     begun = spark.table(name)
