@@ -10,8 +10,6 @@ The benchmark is never broadcast, and copies of an item are aligned once. Zones
 are powers of two, so a document's passages stay few however many items it holds.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
