@@ -143,11 +143,13 @@ def test_a_million_seeds_that_match_nothing_cut_out_no_text(documents, benchmark
         return enumerate(" ".join(chance.choices(vocabulary, k=words)) for _ in range(count))
 
     def remembered(rows, store=decontamination.materialize_as_table):
-        return stored.setdefault(rows.columns[-1], store(rows))
+        stored[rows.columns[-1]] = table = store(rows)
+        return table
 
     monkeypatch.setattr(decontamination, "materialize_as_table", remembered)
     assert find_leaks(documents(texts(400, 500)), benchmark_of(texts(10_000, 40))).isEmpty()
     assert stored["is_decisive"].count() > 1_000_000
+    assert "zone" in stored["words"].columns
     assert sum(len(row.words) for row in stored["words"].collect()) < 0.01 * 400 * 500
 
 
