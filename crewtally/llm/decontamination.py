@@ -2,7 +2,7 @@
 
 1. The rare n-grams of the items are *seeds* (:mod:`crewtally.llm.leak_seeds`).
 2. The corpus is read against a Bloom filter of the seeds. The places that pass are joined to the
-   seeds exactly, as rows of three numbers.
+   seeds exactly, as rows of a few numbers.
 3. Where enough of an item's seeds meet in one *zone* of a document, the passage around that zone is
    cut out, and scored against the item by local alignment of their words.
 
@@ -134,7 +134,7 @@ def _items(hashed: DataFrame, rules: LeakRules) -> DataFrame:
 def _candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     """The zones with a decisive seed of an ``item`` or two others, from ``first`` to ``last``."""
     zones = _with_items(hits, seeds).withColumn("zone", F.expr("place DIV width"))
-    enough = "bool_or(is_decisive) OR min(seed) < max(seed)"
+    enough = "bool_or(is_decisive AND NOT is_wide) OR min(seed) < max(seed)"
     spans = named(first="min(place)", last="max(place)", enough=enough)
     return zones.groupBy(*_ZONE, "item").agg(*spans).where("enough").drop("enough")
 

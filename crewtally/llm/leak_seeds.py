@@ -1,8 +1,9 @@
 """Choosing the n-grams by which a benchmark item is recognised, and finding them in a corpus.
 
-An n-gram has one of three *shapes*: neighbouring words, the same with one word skipped before the
-last, or every second word. A seed of any shape matches an n-gram of any shape, so a copy keeps some
-seeds even if every second or third word is changed, dropped or followed by a new one.
+An n-gram has one of four *shapes*: neighbouring words, the same with one or two words skipped
+before the last, or every second word. A seed of any shape matches an n-gram of any shape, so a copy
+keeps some seeds even if every second word is changed, or if one or two words are changed, dropped
+or put in after every two. The *wide* shape, which skips two, counts only beside a second seed.
 
 How rare an n-gram is follows from how often its words occur in the whole corpus, not from how often
 it does itself: an item that has leaked a million times must keep its seeds. Nor does it matter how
@@ -56,7 +57,12 @@ class LeakRules:
     def shapes(self) -> list[list[int]]:
         """The offsets of an n-gram's words from its first, the unbroken shape first."""
         unbroken = list(range(self.seed_words))
-        return [unbroken, [*unbroken[:-1], self.seed_words], [2 * offset for offset in unbroken]]
+        alternating = [2 * offset for offset in unbroken]
+        return [unbroken, [*unbroken[:-1], self.seed_words], alternating, self.wide_shape]
+
+    @property
+    def wide_shape(self) -> list[int]:
+        return [*range(self.seed_words - 1), self.seed_words + 1]
 
 
 DEFAULT_RULES = LeakRules()
@@ -74,7 +80,7 @@ def rare_seeds(items: DataFrame, docs: DataFrame, rules: LeakRules) -> DataFrame
 
 
 def possible_hits(docs: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFrame:
-    """``doc_id``, ``place`` and ``seed`` for every n-gram that is a seed, and for a few others."""
+    """``doc_id``, ``place``, ``seed``, ``is_wide`` of all n-grams that may be seeds."""
     known = bloom_filter(seeds, "seed")
 
     def hits(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -84,13 +90,14 @@ def possible_hits(docs: DataFrame, seeds: DataFrame, rules: LeakRules) -> DataFr
             starts = np.flatnonzero(room > shape[-1])
             grams = gram_hashes(hashes, starts, shape).view(np.int64)
             passing = may_contain(known, grams)
-            found.append([starts[passing], grams[passing]])
-        starts, grams = np.concatenate(found, axis=1)
+            is_wide = np.full(len(passing), shape == rules.wide_shape)
+            found.append([starts[passing], grams[passing], is_wide])
+        starts, grams, is_wide = np.concatenate(found, axis=1)
         rows = np.searchsorted(words.bounds, starts, "right") - 1
-        columns = [ids.take(rows), starts - words.bounds[rows], grams]
-        return pa.record_batch(columns, ["doc_id", "place", "seed"])
+        columns = [ids.take(rows), starts - words.bounds[rows], grams, is_wide.astype(bool)]
+        return pa.record_batch(columns, ["doc_id", "place", "seed", "is_wide"])
 
-    return flat_map_texts(docs, hits, "doc_id long, place long, seed long")
+    return flat_map_texts(docs, hits, "doc_id long, place long, seed long, is_wide boolean")
 
 
 def _word_shares(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -132,6 +139,7 @@ def _seeds(
         chosen = np.flatnonzero((chance > 0) & (is_rare | leads_stretch))
 
         is_unbroken = shape[-1] < len(shape)
-        is_decisive = (chance <= rules.max_decisive_chance) | (leads_stretch & is_unbroken)
+        is_very_rare = (chance <= rules.max_decisive_chance) & (shape != rules.wide_shape)
+        is_decisive = is_very_rare | (leads_stretch & is_unbroken)
         seeds = gram_hashes(words.view(np.uint64), chosen, shape).view(np.int64)
         yield from zip(seeds.tolist(), is_decisive[chosen].tolist(), strict=True)

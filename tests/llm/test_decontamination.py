@@ -102,6 +102,9 @@ EDITS = {
     "every second changed": lambda place, word, other, luck: [word if place % 2 else other],
     "every third dropped": lambda place, word, other, luck: [word] if place % 3 else [],
     "one put after every second": lambda place, word, other, luck: [word, other][: 1 + place % 2],
+    "two of four changed": lambda place, word, other, luck: [word if place % 4 < 2 else other],
+    "two of four dropped": lambda place, word, other, luck: [word] if place % 4 < 2 else [],
+    "two put after every second": lambda place, word, other, luck: [word] + place % 2 * 2 * [other],
 }
 
 
