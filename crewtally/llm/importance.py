@@ -5,7 +5,7 @@ The method is that of Xie and others, "Data Selection for Language Models via Im
 A bucket's *gain* is the log ratio of its two shares. A second pass over the corpus averages the
 gains of each document, Gumbel noise is added, and the highest scores are drawn.
 
-Texts are never shuffled. Only the counts and gains, one number per bucket, are gathered and sent
+Scoring moves no text. Only the counts and gains, one number per bucket, are gathered and sent
 out. Gains, weights and scores are whole thousandths, so results do not depend on any order of sums.
 """
 
@@ -23,6 +23,7 @@ from crewtally.functions.columns import named, summed
 from crewtally.llm.gram_table import GramBatch, GramTable, gram_batches
 from crewtally.llm.support.arrays import bounds_of
 from crewtally.llm.support.batches import batch_udf, document_text
+from crewtally.llm.support.key_filter import matching_rows
 from crewtally.skewsafe.running import running_sum
 from crewtally.sources.scratch import materialize_as_table
 
@@ -86,7 +87,8 @@ def importance_sample(
 
 def drawn_documents(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose id has a rank in :func:`importance_sample`."""
-    return docs.join(sample.where("rank IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
+    drawn = sample.where("rank IS NOT NULL").select("doc_id")
+    return matching_rows(docs, materialize_as_table(drawn))
 
 
 def bucket_counts(docs: DataFrame, features: Features = WORDS_AND_PAIRS) -> np.ndarray:
