@@ -12,7 +12,7 @@ from crewtally import codes
 from crewtally.functions.columns import flag, named
 from crewtally.functions.conduct import is_workday, was_absent, was_unpunctual
 from crewtally.functions.dates import at_time, fortnight_id
-from crewtally.operators.presence import presence
+from crewtally.operators.presence import merge_presence, presence
 from crewtally.operators.tickets import ROSTER_DAY
 from crewtally.policy import DEFAULT_POLICY, Policy
 
@@ -44,21 +44,19 @@ def clock_flags(shifts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 
 def activity_flags(services: DataFrame, shifts: DataFrame) -> DataFrame:
     """Per roster day with completed tickets, whether they began after or ended before the shift."""
-    return activity_flags_of(presence(services, shifts))
+    known = presence(services, shifts).where("worker_id IS NOT NULL AND day IS NOT NULL")
+    return activity_flags_of(merge_presence(known.withColumn("branch", F.lit(None))))
 
 
 def activity_flags_of(present: DataFrame) -> DataFrame:
-    """:func:`activity_flags` from rows of ``presence``, merged or not."""
+    """:func:`activity_flags` from merged ``presence`` that has a worker's whole day in one row."""
     flags = named(
-        activity_late=flag(F.min("first_opened") > at_time("day", F.min("start_s"))),
-        activity_early=flag(F.max("last_completed") < at_time("day", F.max("end_s"))),
-        worked_as_rostered="bool_or(rostered) AND sum(completed) > 0",
+        activity_late=flag(F.col("first_opened") > at_time("day", "start_s")),
+        activity_early=flag(F.col("last_completed") < at_time("day", "end_s")),
     )
     known = present.where("worker_id IS NOT NULL AND day IS NOT NULL")
-    days = known.groupBy("worker_id", "day").agg(*flags)
-    return days.where("worked_as_rostered").selectExpr(
-        "worker_id", "day AS shift_date", "activity_late", "activity_early"
-    )
+    worked = known.where("rostered AND completed > 0")
+    return worked.select("worker_id", F.col("day").alias("shift_date"), *flags)
 
 
 def attendance_incidents(shifts: DataFrame) -> DataFrame:

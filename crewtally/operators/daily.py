@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewtally.functions.columns import named, summed
@@ -13,9 +13,9 @@ from crewtally.functions.text import deeplink, title_case
 from crewtally.functions.tickets import is_countable, ticket_dates
 from crewtally.operators.attendance import activity_flags_of
 from crewtally.operators.branches import COLLECTIVE_METRICS, branch_metrics_of
-from crewtally.operators.presence import merge_presence, presence
+from crewtally.operators.presence import merge_presence, presence, split_presence
 from crewtally.operators.speeding import speed_flags
-from crewtally.operators.tickets import exclude_workers, roster_of
+from crewtally.operators.tickets import ROSTER_DAY, exclude_workers, roster_of
 from crewtally.operators.worker_days import (
     DURATIONS,
     TIMED_SUMS,
@@ -28,7 +28,7 @@ from crewtally.operators.worker_days import (
     with_slots,
 )
 from crewtally.policy import DEFAULT_POLICY, Policy
-from crewtally.skewsafe.joins import lookup
+from crewtally.skewsafe.sizing import deal, input_bytes
 from crewtally.sources.scratch import materialize
 
 DAILY_COLUMNS = [
@@ -73,9 +73,16 @@ def with_activity_flags(bonus: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def with_branch_metrics(bonus: DataFrame, metrics: DataFrame, *by: str) -> DataFrame:
-    """Add the collective metrics of the roster's branch, null if it completed nothing that day."""
+    """Add the collective metrics of the roster's branch, null if it completed nothing that day.
+
+    The result lies in ranges of dates, ready to be stored by date. A join would scatter each date
+    over all tasks, and storing it would take one more shuffle of the finished rows.
+    """
+    key = ["business_date", "branch", *by]
     shown = metrics.selectExpr("branch", "service_date AS business_date", *by, *COLLECTIVE_METRICS)
-    return lookup(bonus, shown, ["branch", "business_date", *by])
+    both = bonus.withColumn("is_bonus", F.lit(True)).unionByName(shown, allowMissingColumns=True)
+    of_branch = {name: F.max(name).over(Window.partitionBy(*key)) for name in COLLECTIVE_METRICS}
+    return both.repartitionByRange(*key).withColumns(of_branch).where("is_bonus").drop("is_bonus")
 
 
 def daily_bonus(
@@ -86,7 +93,10 @@ def daily_bonus(
     policy: Policy = DEFAULT_POLICY,
     days: Collection[date] | None = None,
 ) -> DataFrame:
-    """The daily bonus table, for all of history or for the business dates in ``days``."""
+    """The daily bonus table, for all of history or for the business dates in ``days``.
+
+    Each task holds a range of dates.
+    """
     roster = shifts
     if days is not None:
         services = tickets_that_reach(days, services)
@@ -96,17 +106,21 @@ def daily_bonus(
 
     # One summary serves pay, conduct and the branches. Only the counted ids need the tickets again.
     present = presence(with_slots(services, policy), shifts, policy)
+    present = split_presence(present, "slot", *TIMED_SUMS)
     present = materialize(merge_presence(present, "slot", sums=TIMED_SUMS))
     paid = exclude_workers(present.where("slot IS NOT NULL"), excluded_workers)
     sums = paid.select("worker_id", "slot.*", *TIMED_SUMS)
     tallies = ticket_tallies(exclude_workers(services, excluded_workers), policy)
+    # Collapsing the roster and joining it share this shuffle.
+    roster = deal(roster, ROSTER_DAY, input_bytes(tallies, roster))
     totals = total_worker_days(place_on_roster(tallies, collapse_roster(roster), sums=sums))
     if days is not None:
         totals = totals.where(is_one_of("business_date", days))
 
-    bonus = with_speed_flags(price_worker_days(totals, policy), telemetry, policy)
-    bonus = with_activity_flags(bonus, activity_flags_of(present))
-    bonus = with_branch_metrics(bonus, branch_metrics_of(present))
+    totals = with_speed_flags(totals, telemetry, policy)
+    totals = with_activity_flags(totals, activity_flags_of(present))
+    # Prices and texts follow from a row's other columns, so they are added after the last shuffle.
+    bonus = price_worker_days(with_branch_metrics(totals, branch_metrics_of(present)), policy)
     display = {
         "worker_name": title_case("worker_name"),
         "deeplink": deeplink(policy.link_base, "vehicle", "business_date", "worker_id"),

@@ -1,6 +1,7 @@
 """Who worked where and when: one summary of tickets and roster for conduct and branch metrics."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,27 @@ def presence(services: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_PO
     return served.unionByName(rostered, allowMissingColumns=True)
 
 
+def split_presence(rows: DataFrame, *of_pay: str) -> DataFrame:
+    """Each row of :func:`presence` once per use, with nulls in the columns that the use ignores.
+
+    Merged, these give one narrow row per worker and day, per branch and day, and per rostered
+    worker, instead of a wide one for every combination. The columns ``of_pay`` go with the worker.
+    """
+    times = ["first_opened", "last_completed", "start_s", "end_s"]
+    uses = {
+        "conduct": ["worker_id", "day", "completed", "rostered", *times],
+        "service": ["branch", "day", "completed", "within_sla", "recoveries"],
+        "staff": ["branch", "day", "worker_id", "rostered"],
+        "pay": ["worker_id", *of_pay],
+    }
+    of_row = "if(rostered, array('conduct', 'staff'), array('conduct', 'service', 'pay'))"
+    kept = {
+        name: F.when(F.col("use").isin([use for use in uses if name in uses[use]]), F.col(name))
+        for name in dict.fromkeys(chain(*uses.values()))
+    }
+    return rows.withColumn("use", F.explode(F.expr(of_row))).select(*named(**kept))
+
+
 def merge_presence(rows: DataFrame, *by: str, sums: Sequence[str] = ()) -> DataFrame:
     """Rows of :func:`presence`, one per worker, branch, day and ``by``, with any more ``sums``."""
     return rows.groupBy("worker_id", "branch", "day", *by).agg(

@@ -25,6 +25,7 @@ from crewtally.functions.tickets import (
 )
 from crewtally.operators.tickets import ROSTER_DAY, exclude_workers, roster_entry
 from crewtally.policy import DEFAULT_POLICY, Policy
+from crewtally.skewsafe.sizing import deal, input_bytes
 
 WORKER_DAY = ["worker_id", "business_date"]
 # A worker has several bonus rows on a date if the roster shows several shifts, branches or
@@ -85,9 +86,13 @@ def place_on_roster(
 
     If the slots' ``sums`` are at hand already, the tallies are read for their ids alone.
     """
-    sums = tallies.drop("service_id", *COUNTERS) if sums is None else sums
-    both = sums.unionByName(_marks(tallies, by), allowMissingColumns=True)
-    return _place(both.fillna(0, ["nth", *_additive(sums), *COUNTERS]), roster, by)
+    addends = tallies.drop("service_id", *COUNTERS) if sums is None else sums
+    both = addends.unionByName(_marks(tallies, by), allowMissingColumns=True)
+    both = both.fillna(0, ["nth", *_additive(addends), *COUNTERS])
+    if sums is not None:
+        # Little is left to add up, so that shares the join's shuffle.
+        both = deal(both, ROSTER_DAY, input_bytes(tallies, roster))
+    return _place(both, roster, by)
 
 
 def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -48,7 +48,7 @@ class DailyBonusTable:
     ):
         self.sources = sources
         self.policy = policy
-        self.table = Table(sources.spark, warehouse, "daily_bonus", "business_date")
+        self.table = Table(sources.spark, warehouse, "daily_bonus", "business_date", arranged=True)
         self._about = {"description": description, "labels": dict(labels), "rules": repr(policy)}
         if catalog_name is not None:
             self._about["catalog_name"] = checked_name(catalog_name)

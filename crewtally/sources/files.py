@@ -5,6 +5,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 class Folder:
     """A folder on HDFS, an object store or local disk, reached through Hadoop's client."""
 

@@ -43,10 +43,21 @@ class Table:
 
     A table with the property ``catalog_name`` can also be queried by that name. Moving the name to
     a version is then what publishes it, so that both ways of reading always agree.
+
+    Rows are shuffled into their partitions as they are written, unless the table's writer has
+    ``arranged`` them already, with only a few partitions in each task.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str, name: str, partition_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: str,
+        name: str,
+        partition_by: str,
+        arranged: bool = False,
+    ):
         self.spark = spark
+        self.arranged = arranged
         self.partition_by = partition_by
         self.folder = Folder(spark, f"{warehouse}/{name}")
         self._data_path = f"{self.folder.path}/data"
@@ -190,7 +201,8 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write rows to a new folder, and return the values of its partitions."""
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write
+        writer = (rows if self.arranged else rows.hint("rebalance", self.partition_by)).write
+        writer.option("compression", "zstd")
         writer.parquet(f"{self.folder.path}/{folder}", partitionBy=self.partition_by)
         return sorted(self.folder.partitions_in(folder))
 
