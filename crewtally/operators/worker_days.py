@@ -102,9 +102,9 @@ def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     within each ticket vehicle, and those means are weighted by points. One car ticket makes all of
     the worker's rows on that date car rows.
     """
-    key, additive = [*BONUS_KEY, *by], _additive(placed)
+    key, additive, size = [*BONUS_KEY, *by], _additive(placed), input_bytes(placed)
     # All three groupings share this shuffle.
-    placed = placed.repartition(*BONUS_KEY)
+    placed = deal(placed, BONUS_KEY, size)
     parts = placed.groupBy(*key, "vehicle", "spread").agg(
         *named(**{name: f"sum({name} * copies)" for name in additive}),
         *named(**{name: f"if(spread IS NULL, sum({name}), max({name}))" for name in COUNTERS}),
@@ -116,7 +116,11 @@ def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         totals += named(**{name: weighted_mean.format(name) for name in DURATIONS})
     car_day = F.bool_or("by_car").over(Window.partitionBy(*WORKER_DAY, *by))
     vehicle = F.when(car_day, codes.CAR).otherwise(codes.MOTO)
-    return parts.groupBy(*key).agg(*totals).withColumn("vehicle", vehicle).drop("by_car")
+    finished = parts.groupBy(*key).agg(*totals)
+    if by:
+        # All variants of a day meet in one task, so that comparing them needs no further shuffle.
+        finished = deal(finished, WORKER_DAY, size)
+    return finished.withColumn("vehicle", vehicle).drop("by_car")
 
 
 def worker_days(
