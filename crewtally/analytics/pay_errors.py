@@ -26,6 +26,7 @@ from crewtally.operators.worker_days import (
 )
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
 from crewtally.skewsafe.joins import lookup
+from crewtally.skewsafe.sizing import deal, input_bytes
 from crewtally.sources.inputs import Sources
 from crewtally.sources.schemas import TICKET
 from crewtally.sources.scratch import materialize
@@ -97,10 +98,13 @@ def duplicate_overpayment(
 
     Copies only change how often points are added, so both versions share one set of tallies.
     """
-    tickets = exclude_workers(services, excluded_workers)
+    # Few rows are copies, so counting before the shuffle would hold whole files in memory in vain.
+    size = input_bytes(services, shifts)
+    tickets = deal(exclude_workers(services, excluded_workers), list(TICKET), size)
     distinct_tickets = tickets.groupBy(*TICKET).agg(*named(loads="count(*)"))
     roster = (
-        shifts.groupBy(*shifts.columns)
+        deal(shifts, ROSTER_DAY, size)
+        .groupBy(*shifts.columns)
         .agg(*named(repeats="count(*)"))
         .groupBy(*roster_entry())
         .agg(*named(all_rows="sum(repeats)", distinct_rows="count(*)"))

@@ -47,3 +47,14 @@ def test_restatements_are_totalled_and_compared_in_more_tasks(expect_more_tasks)
         services=[*tickets(5), *tickets(1, first_id=50, loaded_at=at(22, "00:00"))],
         shifts=[shift()],
     )
+
+
+def test_copies_are_counted_in_more_tasks(expect_more_tasks):
+    by_ticket, by_roster_day = r"service_id#.*completed_at#\d+", r"worker_id#\d+L, shift_date#\d+"
+    expect_more_tasks(
+        "duplicate_overpayment",
+        [BY_BONUS_KEY, BY_WORKER_DAY, by_ticket, by_roster_day],
+        [(1, aug(20), 12, 5, 145, 40, 105)],
+        services=[*tickets(5), *tickets(1)],
+        shifts=[shift()] * 2,
+    )
