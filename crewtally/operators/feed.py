@@ -1,5 +1,7 @@
 """Raw ticket change messages, parsed into typed tickets and applied to stored ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,12 +88,26 @@ def tickets_changed_by(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     return lookup(in_range, changes, ["service_id"], "semi")
 
 
-def apply_changes(tickets: DataFrame, latest: DataFrame) -> DataFrame:
+def apply_changes(tickets: DataFrame, latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Replace all rows of each changed ticket by its newest version, and add new tickets.
 
     Both inputs have the ``VERSION`` columns, which are null in a row that no change has touched.
     A stored change that is newer than the incoming one stays, so order and replays do not matter.
+
+    The result lies in ranges of the columns ``by``, ready to be stored by them. Whole tickets pass
+    through that one shuffle only: replaced rows are found by their keys, and dropped on arrival.
     """
-    untouched = lookup(tickets.where("feed_seq IS NULL"), latest, ["service_id"], "anti")
+    # The opening time spreads the rows that share an id or have none.
+    key = [*by, "service_id", "opened_at"]
+    loaded = tickets.where("feed_seq IS NULL")
+    replaced = lookup(loaded.select(*key), latest, ["service_id"], "semi")
     changed = latest_changes(tickets.where("feed_seq IS NOT NULL").unionByName(latest))
-    return untouched.unionByName(changed)
+    marks = replaced.withColumn("_mark", F.lit(True))
+    return (
+        loaded.unionByName(changed)
+        .unionByName(marks, allowMissingColumns=True)
+        .repartitionByRange(*key)
+        .withColumn("_replaced", F.max("_mark").over(Window.partitionBy(*key)))
+        .where("feed_seq IS NOT NULL OR _replaced IS NULL")
+        .drop("_mark", "_replaced")
+    )

@@ -1,6 +1,7 @@
 """Storing the ticket change feed, and keeping a ticket table up to date with it."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,12 +52,13 @@ class TicketStore:
     """
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        self.table = Table(spark, warehouse, "tickets", "opened_date")
+        self.table = Table(spark, warehouse, "tickets", "opened_date", arranged=True)
 
     def load(self, services: DataFrame) -> None:
         """Start over from these tickets, repeats included."""
         no_version = ("cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS feed_seq")
-        self.table.replace(_by_opening(services.selectExpr(*TICKET, *no_version)))
+        tickets = _by_opening(services.selectExpr(*TICKET, *no_version))
+        self.table.replace(tickets.hint("rebalance", "opened_date"))
 
     def apply(self, feed: DataFrame) -> None:
         """Merge a batch of raw messages. Rejected ones change nothing."""
@@ -64,7 +66,8 @@ class TicketStore:
 
     def apply_parsed(self, parsed: DataFrame) -> None:
         changes = _by_opening(latest_changes(accepted_changes(parsed)))
-        self.table.merge(changes, apply_changes, touches=tickets_changed_by)
+        combine = partial(apply_changes, by=["opened_date"])
+        self.table.merge(changes, combine, touches=tickets_changed_by)
 
     def read(self) -> DataFrame:
         """The tickets, with the ``feed_seq`` of the change that last wrote each, if any."""
