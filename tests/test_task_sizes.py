@@ -58,3 +58,17 @@ def test_copies_are_counted_in_more_tasks(expect_more_tasks):
         services=[*tickets(5), *tickets(1)],
         shifts=[shift()] * 2,
     )
+
+
+def test_feed_corrections_are_totalled_and_compared_in_more_tasks(expect_more_tasks):
+    # This message is made up for the test. It reopens one of the five tickets.
+    payload = '{"opened_at": "2025-08-20 11:00:00", "worker_id": 1, "status": 1}'
+    change = {"feed_seq": 1, "service_id": 2000, "changed_at": at(21, "12:00"), "payload": payload}
+    expect_more_tasks(
+        "feed_bonus_changes",
+        [BY_BONUS_KEY, BY_WORKER_DAY],
+        [(1, aug(20), 5, 4, 40, 0, -40)],
+        services=tickets(5),
+        shifts=[shift()],
+        ticket_feed=[change],
+    )
