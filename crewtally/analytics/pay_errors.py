@@ -151,7 +151,9 @@ def double_paid_shifts(
     beyond that, and is negative where the rows split the tickets between them.
     """
     as_listed = collapse_roster(shifts).withColumn("version", F.lit("paid"))
-    as_one = shifts.select(*ROSTER_DAY, shift_kind().alias("shift_kind")).distinct()
+    as_one = shifts.select(*ROSTER_DAY, shift_kind().alias("shift_kind"))
+    # These rows compress so well that Spark would hand millions of them to one task.
+    as_one = deal(as_one, ROSTER_DAY, input_bytes(shifts)).distinct()
     as_one = as_one.selectExpr("*", "1L AS copies", "'due' AS version")
     roster = as_listed.unionByName(as_one, allowMissingColumns=True)
     tallies = ticket_tallies(exclude_workers(services, excluded_workers), policy)

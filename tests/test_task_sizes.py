@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import pytest
 
+from crewtally import codes
 from crewtally.queries.index import QUERIES
 from crewtally.skewsafe import sizing
 from tests.comparison import tuples
@@ -72,3 +73,13 @@ def test_feed_corrections_are_totalled_and_compared_in_more_tasks(expect_more_ta
         shifts=[shift()],
         ticket_feed=[change],
     )
+
+
+def test_shifts_paid_twice_are_totalled_and_compared_in_more_tasks(expect_more_tasks):
+    expect_more_tasks(
+        "double_paid_shifts",
+        [BY_BONUS_KEY, BY_WORKER_DAY],
+        [(1, aug(20), codes.DAY_SHIFT, 2, "branch", 80, 40, 40)],
+        services=tickets(5),
+        shifts=[shift(), shift(branch="South")],
+    )
