@@ -25,7 +25,7 @@ from crewtally.operators.worker_days import (
     total_worker_days,
 )
 from crewtally.policy import DEFAULT_POLICY, CollectiveGoals, Policy
-from crewtally.skewsafe.joins import lookup
+from crewtally.skewsafe.joins import lookup, lookup_by_id
 from crewtally.skewsafe.sizing import deal, input_bytes
 from crewtally.sources.inputs import Sources
 from crewtally.sources.schemas import TICKET
@@ -81,7 +81,7 @@ def night_spillover_backpay(
     tickets = lookup(services, nights.select("worker_id").distinct(), ["worker_id"], "semi")
     tickets = exclude_workers(tickets, excluded_workers)
     covered = _with_roster_cover(tickets, shifts).where("rostered OR spillover")
-    placed = _placed(covered, collapse_roster(extended), "rostered", policy)
+    placed = _placed(covered, collapse_roster(extended, covered), "rostered", policy)
     versions = "explode(if(rostered, array('paid', 'due'), array('due'))) AS version"
     changed = _differing_days(placed.selectExpr("*", versions), "paid", "due", policy)
     shown = ["paid_points", "paid_bonus", "due_points", "due_bonus"]
@@ -128,11 +128,12 @@ def feed_bonus_changes(
     """
     changes = materialize(latest_changes(accepted_changes(parse_messages(ticket_feed))))
     replaced = changes.selectExpr("service_id", "'loaded' AS only_in")
-    tickets = lookup(services.select(*TICKET), replaced, ["service_id"]).unionByName(
+    size = input_bytes(services, ticket_feed)
+    tickets = lookup_by_id(services.select(*TICKET), replaced, "service_id", size).unionByName(
         changes.selectExpr(*TICKET, "'corrected' AS only_in")
     )
     tickets = exclude_workers(tickets, excluded_workers)
-    placed = _placed(tickets, collapse_roster(shifts), "only_in", policy)
+    placed = _placed(tickets, collapse_roster(shifts, tickets), "only_in", policy)
     versions = "explode(nvl2(only_in, array(only_in), array('loaded', 'corrected'))) AS version"
     changed = _differing_days(placed.selectExpr("*", versions), "loaded", "corrected", policy)
     return changed.selectExpr("*", "corrected_bonus - loaded_bonus AS difference")
@@ -150,7 +151,7 @@ def double_paid_shifts(
     prices the shift as one row, with each ticket row counted once. ``excess`` is what was paid
     beyond that, and is negative where the rows split the tickets between them.
     """
-    as_listed = collapse_roster(shifts).withColumn("version", F.lit("paid"))
+    as_listed = collapse_roster(shifts, services).withColumn("version", F.lit("paid"))
     as_one = shifts.select(*ROSTER_DAY, shift_kind().alias("shift_kind"))
     # These rows compress so well that Spark would hand millions of them to one task.
     as_one = deal(as_one, ROSTER_DAY, input_bytes(shifts)).distinct()
@@ -193,7 +194,7 @@ def late_ticket_corrections(
 
     services, shifts = sources.services.withColumn("load_date", day_of("loaded_at")), sources.shifts
     tickets = exclude_workers(services, sources.excluded_workers)
-    placed = _placed(tickets, collapse_roster(shifts), "load_date", policy)
+    placed = _placed(tickets, collapse_roster(shifts, tickets), "load_date", policy)
     totals = total_worker_days(placed.withColumn("version", versions("business_date")), ["version"])
     bonus = with_speed_flags(price_worker_days(totals, policy), sources.telemetry, policy)
     present = presence(services, shifts, policy).withColumn("version", versions("day"))
@@ -220,7 +221,7 @@ def bonus_restatements(
     tickets = exclude_workers(services, excluded_workers).withColumn(
         "load_date", day_of("loaded_at")
     )
-    placed = _placed(tickets, collapse_roster(shifts), "load_date", policy)
+    placed = _placed(tickets, collapse_roster(shifts, tickets), "load_date", policy)
     in_time = F.col("load_date") < F.date_add("business_date", lag_days)
     versions = F.explode(F.when(in_time, F.lit(["final", "told"])).otherwise(F.lit(["final"])))
     changed = _differing_days(placed.withColumn("version", versions), "told", "final", policy)

@@ -25,7 +25,7 @@ from crewtally.functions.tickets import (
 )
 from crewtally.operators.tickets import ROSTER_DAY, exclude_workers, roster_entry
 from crewtally.policy import DEFAULT_POLICY, Policy
-from crewtally.skewsafe.sizing import deal, input_bytes
+from crewtally.skewsafe.sizing import deal, deal_if_large, input_bytes
 
 WORKER_DAY = ["worker_id", "business_date"]
 # A worker has several bonus rows on a date if the roster shows several shifts, branches or
@@ -74,8 +74,13 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("service_id", *_SLOT).agg(*summed(*_additive(tallies)), *marks)
 
 
-def collapse_roster(shifts: DataFrame) -> DataFrame:
-    """One row per roster entry; ``copies`` counts its rows, each of which earns the points."""
+def collapse_roster(shifts: DataFrame, tickets: DataFrame | None = None) -> DataFrame:
+    """One row per roster entry; ``copies`` counts its rows, each of which earns the points.
+
+    Given the ``tickets`` to be placed on it, a large roster is collapsed in the tasks of that join.
+    """
+    if tickets is not None:
+        shifts = deal_if_large(shifts, ROSTER_DAY, input_bytes(tickets, shifts))
     return shifts.groupBy(*roster_entry()).agg(*named(copies="count(*)"))
 
 
@@ -89,10 +94,7 @@ def place_on_roster(
     addends = tallies.drop("service_id", *COUNTERS) if sums is None else sums
     both = addends.unionByName(_marks(tallies, by), allowMissingColumns=True)
     both = both.fillna(0, ["nth", *_additive(addends), *COUNTERS])
-    if sums is not None:
-        # Little is left to add up, so that shares the join's shuffle.
-        both = deal(both, ROSTER_DAY, input_bytes(tallies, roster))
-    return _place(both, roster, by)
+    return _place(both, roster, by, presummed=sums is not None)
 
 
 def total_worker_days(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -128,17 +130,17 @@ def worker_days(
 ) -> DataFrame:
     """The totals of :func:`total_worker_days`, straight from tickets and roster."""
     tallies = ticket_tallies(services, policy, timed=timed)
-    return total_worker_days(place_on_roster(tallies, collapse_roster(shifts)))
+    return total_worker_days(place_on_roster(tallies, collapse_roster(shifts, tallies)))
 
 
 def worker_day_durations(
     services: DataFrame, shifts: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Only the mean minutes per stage of each bonus key."""
-    # Ids matter to the counters alone. Without them, all tickets are summed before any shuffle.
+    # Ids matter to the counters alone. Without them, no ticket is shuffled by its id.
     tallies = ticket_tallies(services, policy, timed=True)
     anonymous = tallies.withColumns({"spread": F.lit(None).cast("int"), "nth": F.lit(0)})
-    totals = total_worker_days(_place(anonymous, collapse_roster(shifts)))
+    totals = total_worker_days(_place(anonymous, collapse_roster(shifts, tallies)))
     return totals.select(*BONUS_KEY, *DURATIONS)
 
 
@@ -178,13 +180,19 @@ def _marks(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     it as ``nth``. Ids with the same list share their fate, so they can be summed as well.
     """
     slots = F.sort_array(F.collect_set(F.struct(*_DATES, *by, *COUNTERS))).alias("slots")
-    ids = tallies.where("service_id IS NOT NULL").groupBy("service_id", "worker_id", "vehicle")
+    key, counted = ["service_id", "worker_id", "vehicle"], tallies.where("service_id IS NOT NULL")
+    ids = deal_if_large(counted, key, input_bytes(tallies)).groupBy(*key)
     placed = ids.agg(slots).selectExpr("*", "posexplode(slots) AS (nth, slot)")
     spread = "if(size(slots) > 1, slots, NULL) AS spread"
     return placed.selectExpr("worker_id", "vehicle", "slot.*", "nth", spread)
 
 
-def _place(tallies: DataFrame, roster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _place(
+    tallies: DataFrame, roster: DataFrame, by: Sequence[str] = (), presummed: bool = False
+) -> DataFrame:
+    # Summing shares the join's shuffle if little is left to add up, or if the input is large.
+    shuffle = deal if presummed else deal_if_large
+    tallies = shuffle(tallies, ROSTER_DAY, input_bytes(tallies, roster))
     measures = summed(*_additive(tallies), *COUNTERS)
     slots = tallies.groupBy("spread", "nth", *_SLOT, *by).agg(*measures)
     return slots.join(roster, ROSTER_DAY).withColumn("business_date", business_date())

@@ -1,10 +1,12 @@
-"""A join for keys that may be null or hot."""
+"""Joins for keys that may be null or hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewtally.skewsafe.sizing import deal_if_large, is_large
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on like-named columns, where null matches null.
@@ -17,3 +19,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     keys = {name: f"_lookup_{name}" for name in on}
     same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in keys.items()))
     return rows.join(table.withColumnsRenamed(keys), same_key, how).drop(*keys.values())
+
+
+def lookup_by_id(rows: DataFrame, table: DataFrame, on: str, size: float) -> DataFrame:
+    """A left :func:`lookup` in as many tasks as an input of ``size`` bytes needs.
+
+    The ids of ``table`` must be distinct and not null. A task holds only its share of them, and
+    ``rows`` stream past unsorted, so a repeated id costs no memory. Rows without an id can match
+    nothing and are not shuffled, as they would all meet in one task.
+    """
+    if not is_large(rows.sparkSession, size):
+        return lookup(rows, table, [on])
+    has_id = F.col(on).isNotNull()
+    shares = deal_if_large(table, [on], size).hint("shuffle_hash")
+    joined = deal_if_large(rows.where(has_id), [on], size).join(shares, on, "left")
+    both = joined.unionByName(rows.where(~has_id), allowMissingColumns=True)
+    return both.select(*rows.columns, *table.drop(on).columns)

@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crewtally.sources.files import file_size
 
 #: The stored input behind one task: up to 200,000 tickets, which fill about 150 MB of hash tables.
 INPUT_BYTES_PER_TASK = 4 * 2**20
+#: The same for a step that holds only sums or a few of its rows. Smaller tasks would save little
+#: memory there, and a shuffle has a block for every pair of tasks before and after it.
+INPUT_BYTES_PER_LIGHT_TASK = 16 * 2**20
 #: More tasks than this cost more to schedule than the spilling that they would save.
 MAX_TASKS = 2**15
 _FILES_MEASURED = 32
@@ -33,3 +36,21 @@ def deal(rows: DataFrame, key: Sequence[str], size: float) -> DataFrame:
     if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(*key)
     return rows.repartition(tasks, *key)
+
+
+def is_large(spark: SparkSession, size: float) -> bool:
+    """Whether an input of ``size`` bytes is more than one light task for each core."""
+    return _light_tasks(size) > spark.sparkContext.defaultParallelism
+
+
+def deal_if_large(rows: DataFrame, key: Sequence[str], size: float) -> DataFrame:
+    """Like :func:`deal`, ahead of a light step that would otherwise shuffle for itself.
+
+    Adaptive execution merges the session's partitions but adds none, so those grow with the input.
+    A small input is not shuffled here, and Spark stays free to broadcast it or to sum it first.
+    """
+    return rows.repartition(_light_tasks(size), *key) if is_large(rows.sparkSession, size) else rows
+
+
+def _light_tasks(size: float) -> int:
+    return min(int(size // INPUT_BYTES_PER_LIGHT_TASK), MAX_TASKS)

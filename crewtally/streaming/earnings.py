@@ -66,7 +66,7 @@ class WorkerBonusStream(StreamJob):
 
     def _price(self, tallies: DataFrame) -> DataFrame:
         shifts = roster_of(self.sources.read_latest("shifts"), tallies)
-        totals = total_worker_days(place_on_roster(tallies, collapse_roster(shifts)))
+        totals = total_worker_days(place_on_roster(tallies, collapse_roster(shifts, tallies)))
         return price_worker_days(totals, self.policy).selectExpr(*self.columns)
 
 

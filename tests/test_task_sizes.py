@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 import pytest
 
-from crewtally import codes
+from crewtally import Sources, codes
+from crewtally.queries import sql
 from crewtally.queries.index import QUERIES
 from crewtally.skewsafe import sizing
-from tests.comparison import tuples
-from tests.samples import at, aug, shift, tickets, write_tables
+from crewtally.skewsafe.joins import lookup_by_id
+from tests.comparison import assert_matches_sql, tuples
+from tests.samples import at, aug, shift, ticket, tickets, write_tables
 from tests.shuffles import shuffles_of
 
 BY_BONUS_KEY = r"business_date#\d+, shift_kind#.*worker_id#\d+L"
@@ -83,3 +85,45 @@ def test_shifts_paid_twice_are_totalled_and_compared_in_more_tasks(expect_more_t
         services=tickets(5),
         shifts=[shift(), shift(branch="South")],
     )
+
+
+@pytest.mark.parametrize(
+    ("query", "left_to_spark"),
+    [("feed_bonus_changes", []), ("bonus_restatements", []), ("worker_day_bonus", [BY_WORKER_DAY])],
+)
+def test_every_shuffle_of_tickets_and_roster_follows_a_large_input(
+    spark, tmp_path, monkeypatch, query, left_to_spark
+):
+    folder = write_tables(tmp_path, services=tickets(5), shifts=[shift()])
+
+    def tasks(file_size: int) -> list[tuple[str, int]]:
+        monkeypatch.setattr(sizing, "file_size", lambda *_: file_size)
+        shuffles = shuffles_of(QUERIES[query](spark, folder))
+        return [(how, int(re.search(r"(\d+)\), [A-Z_]+,", how)[1])) for _, how in shuffles]
+
+    pairs = list(zip(tasks(2**30), tasks(2**31), strict=True))
+    steady = [how for (how, before), (_, after) in pairs if after != 2 * before]
+    assert len(pairs) > len(steady) == len(left_to_spark)
+    assert all(map(re.search, left_to_spark, steady))
+
+
+@pytest.mark.parametrize(
+    "query",
+    ["feed_bonus_changes", "double_paid_shifts", "worker_day_totals", "worker_day_durations"],
+)
+def test_the_plan_for_a_large_input_gives_the_stated_rows(spark, dense_dir, monkeypatch, query):
+    size = sizing.input_bytes(Sources.in_folder(spark, dense_dir).services)
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_LIGHT_TASK", size // (cores + 1))
+    assert sizing.is_large(spark, size)
+    assert_matches_sql(QUERIES[query](spark, dense_dir), sql.statement(query), dense_dir)
+
+
+@pytest.mark.parametrize("tasks_per_core", [0, 2])
+def test_a_lookup_by_id_keeps_copies_and_rows_without_an_id(spark, table, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = table("services", *map(ticket, [1, 1, 2, None, None])).select("worker_id", "service_id")
+    notes = table("services", ticket(1), ticket(3)).selectExpr("service_id", "'seen' AS note")
+    found = lookup_by_id(rows, notes, "service_id", tasks * sizing.INPUT_BYTES_PER_LIGHT_TASK)
+    assert found.columns == ["worker_id", "service_id", "note"]
+    assert tuples(found) == [*[(1, 1, "seen")] * 2, (1, 2, None), *[(1, None, None)] * 2]
